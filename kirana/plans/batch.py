@@ -368,3 +368,361 @@ def conform_charge_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charge requests cast to the charge-request message with proto3 defaults."""
     return serde.conform(read_tables(spark, tables_dir, "charge_requests")[0], CHARGE_REQUEST_MESSAGE)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over views named after the tables) stating
+# what the jobs above return; the test suite compares each job with it.
+
+ORDER_DAY_SQL = ("CASE WHEN regexp_full_match(trim(order_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                 "THEN CAST(try_strptime(trim(order_date), '%Y-%m-%d') AS DATE) END")
+MONEY_SQL = "CAST({} AS DECIMAL(38,10))"
+
+CUSTOMER_REVENUE_SQL = f"""
+SELECT customer_id, count(*)::BIGINT AS txn_count,
+       sum({MONEY_SQL.format('total_amount')})::DOUBLE AS revenue_total,
+       sum({MONEY_SQL.format('total_amount')})::DOUBLE / count(total_amount) AS revenue_mean,
+       sum(quantity)::BIGINT AS quantity_total,
+       sum({MONEY_SQL.format('rating')})::DOUBLE / count(rating) AS rating_mean
+FROM order_records GROUP BY customer_id
+"""
+
+CUSTOMER_REVENUE_FILLED_SQL = f"""
+SELECT customer_id, count(*)::BIGINT AS txn_count,
+       coalesce(sum({MONEY_SQL.format('total_amount')})::DOUBLE, 0) AS revenue_total,
+       coalesce(sum({MONEY_SQL.format('total_amount')})::DOUBLE / count(total_amount), 0) AS revenue_mean,
+       coalesce(sum(quantity), 0)::BIGINT AS quantity_total,
+       coalesce(sum({MONEY_SQL.format('rating')})::DOUBLE / count(rating), 0) AS rating_mean
+FROM order_records GROUP BY customer_id ORDER BY customer_id NULLS FIRST
+"""
+
+CUSTOMER_REVENUE_REPORT_SQL = f"""
+WITH r AS ({CUSTOMER_REVENUE_FILLED_SQL})
+SELECT r.*, (SELECT coalesce(sum(txn_count), 0) FROM r)::BIGINT AS total_records,
+       (SELECT coalesce(sum({MONEY_SQL.format('revenue_total')}), 0) FROM r)::DOUBLE AS aggregate_total
+FROM r ORDER BY customer_id NULLS FIRST
+"""
+
+REVENUE_TOTALS_SQL = f"""
+SELECT (count(DISTINCT customer_id)
+        + coalesce(max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END), 0))::BIGINT AS groups,
+       count(*)::BIGINT AS total_records,
+       coalesce(sum({MONEY_SQL.format('total_amount')})::DOUBLE, 0) AS aggregate_total
+FROM order_records
+"""
+
+COUNT_TRANSACTIONS_SQL = "SELECT count(*)::BIGINT AS value FROM order_records"
+
+JOINABLE_CUSTOMER_REVENUE_SQL = f"""
+SELECT customer_id, count(*)::BIGINT AS txn_count,
+       sum({MONEY_SQL.format('total_amount')})::DOUBLE AS revenue_total,
+       sum({MONEY_SQL.format('total_amount')})::DOUBLE / count(total_amount) AS revenue_mean,
+       sum(quantity)::BIGINT AS quantity_total,
+       sum({MONEY_SQL.format('rating')})::DOUBLE / count(rating) AS rating_mean
+FROM order_records o
+WHERE EXISTS (SELECT 1 FROM customer_master c WHERE c.customer_id = o.customer_id)
+  AND EXISTS (SELECT 1 FROM product_catalog p WHERE p.product_id = o.product_id)
+GROUP BY customer_id
+"""
+
+SALES_FRAME_SQL = """
+SELECT coalesce(total_amount, 0) AS amount,
+       coalesce(nullif(payment_mode, ''), 'Unknown') AS payment_method,
+       coalesce(nullif(customer_id, ''), 'Unknown') AS customer
+FROM order_records
+"""
+
+SALES_KPIS_SQL = f"""
+WITH s AS ({SALES_FRAME_SQL})
+SELECT sum({MONEY_SQL.format('amount')})::DOUBLE AS revenue, count(*)::BIGINT AS orders,
+       sum({MONEY_SQL.format('amount')})::DOUBLE / count(*) AS aov,
+       count(DISTINCT customer)::BIGINT AS customers
+FROM s
+"""
+
+PAYMENT_LABEL_SQL = ("CASE upper(trim({0})) WHEN 'UPI' THEN 'UPI (Unified Payments Interface)' "
+                     "WHEN 'COD' THEN 'COD (Cash on Delivery)' ELSE {0} END")
+
+PAYMENT_MIX_SQL = f"""
+WITH s AS ({SALES_FRAME_SQL}),
+g AS (SELECT payment_method, count(*)::BIGINT AS orders,
+             sum({MONEY_SQL.format('amount')}) AS rev FROM s GROUP BY payment_method),
+t AS (SELECT sum(rev)::DOUBLE AS total FROM g)
+SELECT payment_method, {PAYMENT_LABEL_SQL.format('payment_method')} AS label, orders,
+       rev::DOUBLE AS revenue,
+       CASE WHEN total = 0 THEN 0.0 ELSE 100.0 * rev::DOUBLE / total END AS share_pct,
+       rev::DOUBLE / orders AS aov,
+       row_number() OVER (ORDER BY rev DESC, payment_method ASC)::INTEGER AS rank
+FROM g, t
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH s AS ({SALES_FRAME_SQL}),
+o AS (SELECT sum({MONEY_SQL.format('amount')})::DOUBLE / count(*) AS overall FROM s),
+g AS (SELECT customer AS customer_id, count(*)::BIGINT AS orders,
+             sum({MONEY_SQL.format('amount')})::DOUBLE AS revenue FROM s GROUP BY customer)
+SELECT customer_id, orders, revenue, revenue / orders AS aov,
+       CASE WHEN orders >= 5 THEN 'VIP loyalty + personalized repeat-purchase offer'
+            WHEN revenue / orders >= overall THEN 'Cross-sell complementary products'
+            ELSE 'Retention offer to encourage another purchase' END AS action,
+       row_number() OVER (ORDER BY revenue DESC, customer_id ASC)::INTEGER AS rank
+FROM g, o ORDER BY revenue DESC, customer_id ASC LIMIT 25
+"""
+
+MONETIZATION_REPORT_SQL = f"""
+WITH s AS ({SALES_FRAME_SQL}),
+k AS (SELECT sum({MONEY_SQL.format('amount')})::DOUBLE AS revenue, count(*) AS n,
+             count(DISTINCT customer) AS customers FROM s),
+m AS (SELECT payment_method, sum({MONEY_SQL.format('amount')})::DOUBLE AS revenue
+      FROM s GROUP BY payment_method),
+top AS (SELECT payment_method, revenue FROM m ORDER BY revenue DESC, payment_method ASC LIMIT 1)
+SELECT 'Payment-method optimization' AS strategy, payment_method, revenue AS figure_value FROM top
+UNION ALL SELECT 'High-value customer retention', NULL, customers::DOUBLE FROM k
+UNION ALL SELECT 'Increase order value', NULL, revenue / n FROM k
+UNION ALL SELECT 'Real-time high-value conversion', NULL, NULL::DOUBLE
+"""
+
+PAYMENT_LABELS_SQL = f"""
+SELECT payment_mode, {PAYMENT_LABEL_SQL.format('payment_mode')} AS label
+FROM (SELECT DISTINCT payment_mode FROM order_records)
+"""
+
+ORDER_DATE_RANGE_SQL = f"""
+SELECT min({ORDER_DAY_SQL}) AS min_date, max({ORDER_DAY_SQL}) AS max_date,
+       count(*) FILTER (WHERE {ORDER_DAY_SQL} IS NULL)::BIGINT AS unparseable
+FROM order_records
+"""
+
+PARSE_ORDER_DATES_SQL = f"""
+SELECT order_id, order_date AS order_date_text, {ORDER_DAY_SQL} AS order_date FROM order_records
+"""
+
+TRANSACTION_VIEW_SQL = """
+SELECT coalesce(order_id, '') AS order_id, coalesce(customer_id, '') AS customer_id,
+       coalesce(product_id, '') AS product_id, coalesce(order_date, '') AS order_date,
+       coalesce(quantity, 0)::BIGINT AS quantity, coalesce(total_amount, 0.0) AS total_amount,
+       coalesce(rating, 0.0) AS rating, coalesce(payment_mode, '') AS payment_mode
+FROM order_records
+"""
+
+CONFORM_CHARGE_REQUESTS_SQL = """
+SELECT coalesce(amount_cents, 0)::BIGINT AS amount_cents, coalesce(customer_id, '') AS customer_id,
+       coalesce(currency, '') AS currency, coalesce(idempotency_key, '') AS idempotency_key,
+       coalesce(delay_ms, 0)::BIGINT AS delay_ms
+FROM charge_requests
+"""
+
+CHARGE_IDS_SQL = """
+WITH n AS (
+  SELECT CASE WHEN idempotency_key IS NOT NULL AND idempotency_key <> '' THEN idempotency_key
+              ELSE coalesce(customer_id, '') || ':' || coalesce(amount_cents, 0)::VARCHAR END AS name,
+         coalesce(amount_cents, 0)::BIGINT AS amount_cents
+  FROM charge_requests)
+SELECT name, 'CHG-' || upper(substr(sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode(name)), 1, 12))
+       AS charge_id, amount_cents, 'approved' AS status, 'mock-gateway' AS provider
+FROM n
+"""
+
+PROJECT_CUSTOMER_DIMENSION_SQL = """
+SELECT customer_id, customer_name, customer_tier, city AS customer_master_city,
+       state AS customer_master_state, age AS customer_master_age,
+       age_group AS customer_master_age_group, gender AS customer_master_gender,
+       registration_date AS customer_master_registration_date
+FROM customer_master
+"""
+
+STAR_JOIN_SQL = """
+SELECT o.order_id, o.customer_id, o.product_id, o.total_amount, o.city, o.state,
+       c.customer_name, c.customer_tier, c.city AS customer_master_city, p.category, p.brand
+FROM order_records o JOIN customer_master c ON c.customer_id = o.customer_id
+JOIN product_catalog p ON p.product_id = o.product_id
+"""
+
+ENRICH_ORDERS_SQL = """
+WITH c AS (SELECT customer_id, state, city FROM (
+             SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY state, city) AS rn
+             FROM customer_master WHERE customer_id IS NOT NULL) WHERE rn = 1),
+p AS (SELECT product_id, category, sub_category, brand FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY category, sub_category, brand) AS rn
+        FROM product_catalog WHERE product_id IS NOT NULL) WHERE rn = 1)
+SELECT o.order_id, o.customer_id, o.product_id, o.total_amount, c.state AS state_customer,
+       c.city AS city_customer, p.category, p.sub_category, p.brand
+FROM order_records o LEFT JOIN c ON c.customer_id = o.customer_id
+LEFT JOIN p ON p.product_id = o.product_id
+"""
+
+FOREIGN_KEY_ORPHANS_SQL = """
+SELECT 'order_records.customer_id -> customer_master.customer_id' AS relationship,
+       count(*)::BIGINT AS orphan_rows, count(*) = 0 AS passed
+FROM order_records o
+WHERE o.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM customer_master c WHERE c.customer_id = o.customer_id)
+UNION ALL
+SELECT 'order_records.product_id -> product_catalog.product_id', count(*)::BIGINT, count(*) = 0
+FROM order_records o
+WHERE o.product_id IS NULL OR NOT EXISTS (SELECT 1 FROM product_catalog p WHERE p.product_id = o.product_id)
+"""
+
+JOIN_AUDIT_SQL = """
+WITH oc AS (SELECT o.product_id FROM order_records o JOIN customer_master c ON c.customer_id = o.customer_id),
+ocp AS (SELECT 1 FROM oc JOIN product_catalog p ON p.product_id = oc.product_id),
+cm AS (SELECT coalesce(max(n), 0) AS m FROM (SELECT count(*) AS n FROM customer_master
+                                             WHERE customer_id IS NOT NULL GROUP BY customer_id)),
+pm AS (SELECT coalesce(max(n), 0) AS m FROM (SELECT count(*) AS n FROM product_catalog
+                                             WHERE product_id IS NOT NULL GROUP BY product_id)),
+steps AS (
+  SELECT 'customers' AS step, (SELECT count(*) FROM order_records) AS rows_before,
+         (SELECT count(*) FROM oc) AS rows_after,
+         (SELECT count(*) FROM order_records o WHERE o.customer_id IS NULL OR NOT EXISTS (
+            SELECT 1 FROM customer_master c WHERE c.customer_id = o.customer_id)) AS orphans,
+         (SELECT m FROM cm) AS max_multiplicity
+  UNION ALL
+  SELECT 'products', (SELECT count(*) FROM oc), (SELECT count(*) FROM ocp),
+         (SELECT count(*) FROM oc WHERE oc.product_id IS NULL OR NOT EXISTS (
+            SELECT 1 FROM product_catalog p WHERE p.product_id = oc.product_id)),
+         (SELECT m FROM pm))
+SELECT step, rows_before::BIGINT AS rows_before, rows_after::BIGINT AS rows_after,
+       (rows_after - rows_before)::BIGINT AS difference, orphans::BIGINT AS orphans,
+       max_multiplicity::BIGINT AS max_multiplicity,
+       rows_after = rows_before AND orphans = 0 AND max_multiplicity <= 1 AS passed
+FROM steps
+"""
+
+WORKING_DATASET_CHECKS_SQL = """
+WITH rel AS (
+  SELECT 'customer' AS relationship, (SELECT count(*) FROM order_records) AS fact_rows,
+         (SELECT count(*) FROM order_records o JOIN customer_master c ON c.customer_id = o.customer_id)
+           AS joined_rows,
+         (SELECT count(*) FROM order_records o WHERE o.customer_id IS NULL OR NOT EXISTS (
+            SELECT 1 FROM customer_master c WHERE c.customer_id = o.customer_id)) AS orphan_rows,
+         (SELECT count(*) FROM (SELECT customer_id FROM customer_master WHERE customer_id IS NOT NULL
+                                GROUP BY customer_id HAVING count(*) > 1)) AS duplicate_dimension_keys
+  UNION ALL
+  SELECT 'product', (SELECT count(*) FROM order_records),
+         (SELECT count(*) FROM order_records o JOIN product_catalog p ON p.product_id = o.product_id),
+         (SELECT count(*) FROM order_records o WHERE o.product_id IS NULL OR NOT EXISTS (
+            SELECT 1 FROM product_catalog p WHERE p.product_id = o.product_id)),
+         (SELECT count(*) FROM (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL
+                                GROUP BY product_id HAVING count(*) > 1)))
+SELECT relationship, fact_rows::BIGINT AS fact_rows, joined_rows::BIGINT AS joined_rows,
+       orphan_rows::BIGINT AS orphan_rows, duplicate_dimension_keys::BIGINT AS duplicate_dimension_keys,
+       joined_rows = fact_rows AND orphan_rows = 0 AND duplicate_dimension_keys = 0 AS passed
+FROM rel
+"""
+
+LOOKUP_DIMENSION_SQL = """
+SELECT customer_id, customer_name, city, state, customer_tier FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY city, state, customer_name, customer_tier) AS rn
+  FROM customer_master WHERE customer_id IS NOT NULL) WHERE rn = 1
+"""
+
+BATCH_CUSTOMER_LOOKUP_SQL = f"""
+WITH c AS ({LOOKUP_DIMENSION_SQL}),
+r AS (SELECT request_id, unnest(customer_ids) AS customer_id,
+             generate_subscripts(customer_ids, 1) - 1 AS position
+      FROM lookup_requests WHERE method IN ('GetCustomer', 'BatchGetCustomers'))
+SELECT r.request_id, r.position::INTEGER AS position, r.customer_id,
+       CASE WHEN c.customer_id IS NULL THEN 'NOT_FOUND' ELSE 'OK' END AS status,
+       coalesce(c.customer_name, '') AS customer_name, coalesce(c.city, '') AS city,
+       coalesce(c.state, '') AS state, coalesce(c.customer_tier, '') AS customer_tier
+FROM r LEFT JOIN c ON c.customer_id = r.customer_id
+"""
+
+CUSTOMER_ENTITLEMENTS_SQL = f"""
+WITH c AS ({LOOKUP_DIMENSION_SQL}),
+r AS (SELECT request_id, unnest(customer_ids) AS customer_id,
+             generate_subscripts(customer_ids, 1) - 1 AS position
+      FROM lookup_requests WHERE method = 'GetEntitlement')
+SELECT r.request_id, r.position::INTEGER AS position, r.customer_id,
+       CASE WHEN c.customer_id IS NULL THEN 'NOT_FOUND' ELSE 'OK' END AS status,
+       CASE WHEN c.customer_id IS NULL THEN ''
+            WHEN c.customer_tier IS NULL OR c.customer_tier = '' THEN 'Standard'
+            ELSE c.customer_tier END AS tier,
+       c.customer_id IS NOT NULL AS active
+FROM r LEFT JOIN c ON c.customer_id = r.customer_id
+"""
+
+CUSTOMER_LOOKUP_SQL = f"""
+WITH c AS ({LOOKUP_DIMENSION_SQL})
+SELECT 'CUST00000007' AS customer_id,
+       CASE WHEN c.customer_id IS NULL THEN 'NOT_FOUND' ELSE 'OK' END AS status,
+       coalesce(c.customer_name, '') AS customer_name, coalesce(c.city, '') AS city,
+       coalesce(c.state, '') AS state, coalesce(c.customer_tier, '') AS customer_tier
+FROM (SELECT 1) LEFT JOIN c ON c.customer_id = 'CUST00000007'
+"""
+
+TABLE_COLUMNS = {"customer_master": 15, "product_catalog": 13, "order_records": 21,
+                 "sale_event_log": 5, "consumer_commits": 4, "audit_trail": 6,
+                 "charge_requests": 6, "lookup_requests": 4}
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows, {n}::INTEGER AS columns, "
+    f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS duplicate_rows "
+    f"FROM {t}" for t, n in TABLE_COLUMNS.items())
+
+PRIMARY_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_column, "
+    f"(SELECT count(DISTINCT {k}) FROM {t})::BIGINT AS distinct_keys, "
+    f"(SELECT count(*) FROM (SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1))::BIGINT "
+    f"AS repeated_keys, (SELECT count(*) FROM {t} WHERE {k} IS NULL)::BIGINT AS null_keys, "
+    f"(SELECT count(*) FROM (SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1)) = 0 AS unique"
+    for t, k in PRIMARY_KEYS.items())
+
+DATABASE_VALIDATION_SQL = """
+WITH c AS (
+  SELECT 'customer_master' AS table_name, (SELECT count(*) FROM customer_master) AS rows, 40000 AS expected_rows
+  UNION ALL SELECT 'product_catalog', (SELECT count(*) FROM product_catalog), 2000
+  UNION ALL SELECT 'order_records', (SELECT count(*) FROM order_records), 250000)
+SELECT table_name, rows::BIGINT AS rows, expected_rows::BIGINT AS expected_rows,
+       CASE WHEN rows = expected_rows THEN 'PASS' ELSE 'CHECK' END AS status,
+       CASE WHEN bool_and(rows = expected_rows) OVER () THEN 'PASS' ELSE 'CHECK' END AS overall
+FROM c
+"""
+
+
+def _skew_sql(table: str, column: str, label: str) -> str:
+    return f"""
+SELECT '{label}' AS key_name, count(*)::BIGINT AS distinct_keys, min(n)::BIGINT AS min_rows,
+       median(n)::DOUBLE AS median_rows, max(n)::BIGINT AS max_rows,
+       (sum(n) / count(*))::DOUBLE AS mean_rows, (max(n) / min(n))::DOUBLE AS skew_ratio,
+       (SELECT k FROM (SELECT CAST({column} AS VARCHAR) AS k, count(*) AS n FROM {table} GROUP BY 1)
+        ORDER BY n DESC, k ASC NULLS FIRST LIMIT 1) AS largest_key
+FROM (SELECT CAST({column} AS VARCHAR) AS k, count(*) AS n FROM {table} GROUP BY 1)"""
+
+
+PARTITION_STRATEGY_REPORT_SQL = "SELECT *, key_name = 'customer_id' AS chosen FROM (" + \
+    "\nUNION ALL".join(_skew_sql("order_records", c, c)
+                       for c in ("customer_id", "product_id", "state")) + ")"
+
+KEY_SKEW_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, * RENAME (key_name AS key_column) FROM ({_skew_sql(t, c, c)})"
+    for t, c in (("order_records", "customer_id"), ("sale_event_log", "key")))
+
+VALIDATE_AGGREGATE_SQL = f"""
+WITH r AS ({JOINABLE_CUSTOMER_REVENUE_SQL}), b AS ({CUSTOMER_REVENUE_SQL}),
+j AS (SELECT r.txn_count AS l1, b.txn_count AS r1, r.revenue_total AS l2, b.revenue_total AS r2,
+             r.revenue_mean AS l3, b.revenue_mean AS r3, r.quantity_total AS l4, b.quantity_total AS r4,
+             r.rating_mean AS l5, b.rating_mean AS r5
+      FROM r FULL OUTER JOIN b ON r.customer_id IS NOT DISTINCT FROM b.customer_id),
+s AS (SELECT count(*) FILTER (WHERE l1 IS NULL OR r1 IS NULL) AS one_sided,
+             max(abs(r2)) AS scale,
+             coalesce(max(abs(l1 - r1)), 0)::DOUBLE AS d1, coalesce(max(abs(l2 - r2)), 0)::DOUBLE AS d2,
+             coalesce(max(abs(l3 - r3)), 0)::DOUBLE AS d3, coalesce(max(abs(l4 - r4)), 0)::DOUBLE AS d4,
+             coalesce(max(abs(l5 - r5)), 0)::DOUBLE AS d5,
+             count(*) FILTER (WHERE l1 IS NOT NULL AND r1 IS NOT NULL AND (l3 IS NULL) <> (r3 IS NULL)) AS n3,
+             count(*) FILTER (WHERE l1 IS NOT NULL AND r1 IS NOT NULL AND (l2 IS NULL) <> (r2 IS NULL)) AS n2,
+             count(*) FILTER (WHERE l1 IS NOT NULL AND r1 IS NOT NULL AND (l5 IS NULL) <> (r5 IS NULL)) AS n5
+      FROM j),
+m AS (SELECT 'txn_count' AS metric, d1 AS max_abs_diff, one_sided AS mismatched_keys, 0.0 AS allowed FROM s
+      UNION ALL SELECT 'revenue_total', d2, one_sided + n2, greatest(1e-6, 1e-12 * coalesce(scale, 0)) FROM s
+      UNION ALL SELECT 'revenue_mean', d3, one_sided + n3, 1e-6 FROM s
+      UNION ALL SELECT 'quantity_total', d4, one_sided, 0.0 FROM s
+      UNION ALL SELECT 'rating_mean', d5, one_sided + n5, 1e-6 FROM s)
+SELECT metric, max_abs_diff, mismatched_keys::BIGINT AS mismatched_keys, allowed::DOUBLE AS allowed,
+       mismatched_keys = 0 AND max_abs_diff <= allowed AS passed
+FROM m
+"""
+
+LIST_TRANSACTIONS_SQL = f"""
+SELECT * FROM ({TRANSACTION_VIEW_SQL}) ORDER BY order_id LIMIT 100
+"""

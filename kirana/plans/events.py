@@ -184,3 +184,190 @@ def publish_sale_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order row as a keyed, routed and numbered sale event, published to a new topic."""
     return publish_events(spark, tables_dir)[0]
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the jobs above, used by the test suite.
+# Payload fields are found with case-insensitive patterns over the JSON text.
+
+ORDER_DAY_SQL = ("CASE WHEN regexp_full_match(trim(order_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                 "THEN CAST(try_strptime(trim(order_date), '%Y-%m-%d') AS DATE) END")
+EVENT_NS_HEX = "7782aac0a2224e39b4c2579a4e050aed"
+UUID5_SQL = ("lower(substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-5' || substr(h, 14, 3) || '-' || "
+             "translate(substr(h, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') || substr(h, 18, 3)"
+             " || '-' || substr(h, 21, 12))")
+
+
+def _text_field(name: str) -> str:
+    return f"""nullif(regexp_extract(payload, '(?i)"{name}": "([^"]*)"', 1), '')"""
+
+
+def _number_field(name: str) -> str:
+    raw = f"""regexp_extract(payload, '(?i)"{name}": "?([^",}}]*)"?[,}}]', 1)"""
+    return (f"CASE WHEN regexp_full_match(trim({raw}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+            f" THEN CAST(trim({raw}) AS DOUBLE) END")
+
+
+LOG_VIEW_SQL = f"""
+SELECT shard, "offset", payload, {_text_field('event_id')} AS event_id,
+       {_text_field('Customer_ID')} AS customer_id, {_text_field('Order_ID')} AS order_id,
+       {_number_field('Total_Amount')} AS total_amount, {_number_field('Quantity')} AS quantity,
+       {_number_field('Rating')} AS rating,
+       coalesce({_text_field('Payment_Method')}, {_text_field('mechanism')}, 'Unknown') AS payment_method,
+       try_strptime({_text_field('event_time')}, '%Y-%m-%dT%H:%M:%S') AS event_time
+FROM sale_event_log
+"""
+
+KEPT_EVENTS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY shard, "offset") AS rn
+  FROM ({LOG_VIEW_SQL}) WHERE event_id IS NOT NULL) WHERE rn = 1
+"""
+
+STREAM_CUSTOMER_REVENUE_SQL = f"""
+SELECT customer_id, count(*)::BIGINT AS txn_count,
+       sum(CAST(total_amount AS DECIMAL(38,10)))::DOUBLE AS revenue_total,
+       sum(CAST(total_amount AS DECIMAL(38,10)))::DOUBLE / count(total_amount) AS revenue_mean,
+       sum(CAST(trunc(quantity) AS BIGINT))::BIGINT AS quantity_total,
+       sum(CAST(rating AS DECIMAL(38,10)))::DOUBLE / count(rating) AS rating_mean
+FROM ({KEPT_EVENTS_SQL}) GROUP BY customer_id
+"""
+
+STREAM_PAYMENT_MIX_SQL = f"""
+SELECT payment_method AS value, count(*)::BIGINT AS events,
+       sum(CAST(coalesce(total_amount, 0) AS DECIMAL(38,10)))::DOUBLE AS revenue
+FROM ({KEPT_EVENTS_SQL}) GROUP BY payment_method
+"""
+
+STREAM_DAILY_REVENUE_SQL = f"""
+SELECT CAST(event_time AS DATE) AS event_day, count(*)::BIGINT AS events,
+       coalesce(sum(CAST(total_amount AS DECIMAL(38,10)))::DOUBLE, 0) AS revenue
+FROM ({KEPT_EVENTS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+STREAM_HIGH_VALUE_ALERTS_SQL = f"""
+SELECT event_id, order_id, customer_id, total_amount,
+       CASE WHEN regexp_matches(payload, '(?i)"event_time": "')
+            THEN regexp_extract(payload, '(?i)"event_time": "([^"]*)"', 1) END AS event_time
+FROM ({KEPT_EVENTS_SQL}) WHERE total_amount >= 5000.0
+"""
+
+STREAM_AUDIT_LOG_SQL = f"""
+SELECT event_id, shard, "offset", payload FROM ({KEPT_EVENTS_SQL})
+"""
+
+REVENUE_BY_PAYMENT_METHOD_SQL = f"""
+SELECT 'Payment_Method' AS dimension, payment_method AS value, count(*)::BIGINT AS events,
+       sum(CAST(coalesce(total_amount, 0) AS DECIMAL(38,10)))::DOUBLE AS revenue
+FROM ({LOG_VIEW_SQL}) GROUP BY payment_method ORDER BY revenue DESC, value ASC LIMIT 100
+"""
+
+REPLAY_DETERMINISM_SQL = f"""
+SELECT customer_id, count(*)::BIGINT AS events,
+       round(sum(CAST(coalesce(total_amount, 0) AS DECIMAL(38,10))), 2)::DOUBLE AS revenue
+FROM ({LOG_VIEW_SQL}) GROUP BY customer_id
+"""
+
+DEDUPE_EVENTS_SQL = f"""
+SELECT event_id, arg_min(shard, (shard, "offset")) AS shard, arg_min("offset", (shard, "offset")) AS "offset",
+       count(*)::BIGINT AS copies, count(DISTINCT payload)::BIGINT AS payload_variants
+FROM ({LOG_VIEW_SQL}) WHERE event_id IS NOT NULL GROUP BY event_id
+"""
+
+REPLAY_CUTOFF_SQL = f"""
+WITH t AS (SELECT event_time FROM ({LOG_VIEW_SQL}) WHERE event_time IS NOT NULL),
+o AS (SELECT event_time, row_number() OVER (ORDER BY event_time) - 1 AS pos FROM t)
+SELECT (SELECT count(*) FROM t)::BIGINT AS timed_events,
+       (SELECT event_time FROM o WHERE pos = (SELECT floor(0.8 * count(*)) FROM t)) AS cutoff
+"""
+
+REPLAY_FROM_TIME_SQL = f"""
+WITH c AS ({REPLAY_CUTOFF_SQL})
+SELECT shard, "offset", event_id, event_time FROM ({LOG_VIEW_SQL})
+WHERE event_time IS NOT NULL AND event_time >= (SELECT cutoff FROM c)
+"""
+
+COMMITTED_SQL = """
+SELECT consumer_group, shard, next_offset AS committed_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY consumer_group, shard
+                               ORDER BY committed_at DESC, next_offset DESC) AS rn
+  FROM consumer_commits) WHERE rn = 1
+"""
+
+EVENT_SCAN_SQL = f"""
+WITH p AS ({COMMITTED_SQL})
+SELECT l.shard, l."offset", l.key, l.payload, l.appended_at FROM sale_event_log l
+LEFT JOIN p ON p.shard = l.shard AND p.consumer_group = 'audit-writer'
+WHERE l."offset" >= coalesce(p.committed_offset, 0)
+"""
+
+CONSUMER_LAG_REPORT_SQL = f"""
+WITH g AS (SELECT DISTINCT consumer_group FROM consumer_commits),
+s AS (SELECT CAST(range AS INTEGER) AS shard FROM range(4)),
+p AS ({COMMITTED_SQL}),
+e AS (SELECT shard, max("offset") + 1 AS end_offset FROM sale_event_log GROUP BY shard),
+grid AS (SELECT g.consumer_group, s.shard, p.committed_offset
+         FROM g CROSS JOIN s LEFT JOIN p ON p.consumer_group = g.consumer_group AND p.shard = s.shard),
+lag AS (SELECT grid.consumer_group, grid.shard, grid.committed_offset,
+               (SELECT count(*) FROM sale_event_log l WHERE l.shard = grid.shard
+                  AND (grid.committed_offset IS NULL OR l."offset" >= grid.committed_offset)) AS lag
+        FROM grid)
+SELECT lag.consumer_group, lag.shard, e.end_offset::BIGINT AS end_offset,
+       lag.committed_offset::BIGINT AS committed_offset, lag.lag::BIGINT AS lag,
+       (sum(lag.lag) OVER (PARTITION BY lag.consumer_group))::BIGINT AS group_lag
+FROM lag LEFT JOIN e ON e.shard = lag.shard
+"""
+
+DELIVERY_AUDIT_SQL = f"""
+WITH t AS (SELECT DISTINCT event_id FROM ({LOG_VIEW_SQL}) WHERE event_id IS NOT NULL),
+w AS (SELECT event_id, count(*) AS n FROM audit_trail GROUP BY event_id)
+SELECT (SELECT count(*) FROM t)::BIGINT AS events, (SELECT count(*) FROM audit_trail)::BIGINT AS entries_written,
+       (SELECT count(*) FROM t WHERE event_id NOT IN (SELECT event_id FROM w WHERE event_id IS NOT NULL))::BIGINT
+         AS missing_events,
+       (SELECT coalesce(sum(n - 1), 0) FROM w)::BIGINT AS extra_entries,
+       (SELECT coalesce(sum(n), 0) FROM w WHERE event_id IS NULL OR event_id NOT IN (SELECT event_id FROM t))::BIGINT
+         AS unknown_entries,
+       greatest((SELECT count(*) FROM audit_trail) - (SELECT count(*) FROM t), 0)::BIGINT AS redelivered
+"""
+
+SHARD_BALANCE_SQL = """
+WITH s AS (SELECT CAST(range AS INTEGER) AS shard FROM range(4)),
+c AS (SELECT shard, count(*) AS events FROM sale_event_log GROUP BY shard),
+j AS (SELECT s.shard, coalesce(c.events, 0) AS events FROM s LEFT JOIN c ON c.shard = s.shard),
+t AS (SELECT sum(events)::DOUBLE AS total,
+             coalesce(max(events) FILTER (WHERE events > 0)::DOUBLE
+                      / min(events) FILTER (WHERE events > 0), 0) AS skew FROM j)
+SELECT shard, events::BIGINT AS events, 100.0 * events / total AS share_pct,
+       100.0 * (events - total / 4) / (total / 4) AS off_even_pct, skew
+FROM j, t
+"""
+
+ORDER_EVENT_IDS_SQL = f"""
+SELECT order_id, {UUID5_SQL} AS event_id FROM (
+  SELECT order_id, sha1(unhex('{EVENT_NS_HEX}') || encode(order_id)) AS h
+  FROM (SELECT DISTINCT order_id FROM order_records WHERE order_id IS NOT NULL))
+"""
+
+CHRONOLOGICAL_ORDER_SQL = f"""
+SELECT order_id, order_date, (rank() OVER (ORDER BY order_date ASC NULLS LAST, order_id ASC) - 1)::BIGINT
+       AS position
+FROM (SELECT order_id, {ORDER_DAY_SQL} AS order_date FROM order_records)
+"""
+
+KEY_SET_DIFF_SQL = """
+WITH l AS (SELECT DISTINCT customer_id AS k, true AS l_present FROM order_records),
+r AS (SELECT DISTINCT key AS k, true AS r_present FROM sale_event_log),
+m AS (SELECT coalesce(l.k, r.k) AS customer_id,
+             CASE WHEN l_present AND r_present THEN 'both'
+                  WHEN l_present THEN 'left_only' ELSE 'right_only' END AS presence
+      FROM l FULL OUTER JOIN r ON l.k IS NOT DISTINCT FROM r.k)
+SELECT customer_id, presence, (SELECT bool_and(presence = 'both') FROM m) AS identical FROM m
+"""
+
+NORMALIZE_CUSTOMER_KEYS_SQL = """
+WITH k AS (SELECT DISTINCT customer_id AS raw_key, 0 AS src FROM order_records
+           UNION SELECT DISTINCT key, 1 FROM sale_event_log)
+SELECT raw_key, regexp_replace(raw_key, '\\.0$', '') AS normalized_key,
+       count(DISTINCT src)::INTEGER AS source_count
+FROM k GROUP BY raw_key
+"""

@@ -18,7 +18,6 @@ from kirana.sources.tables import read_tables, require_tables
 from kirana.streaming import consumers as C
 
 LOG_FILE = "sale_event_log.parquet"
-CONSUMER_GROUPS = ("customer-revenue-projector", "audit-writer", "high-value-alerter")
 
 
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,15 +25,20 @@ def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.read_log_stream(spark, tables_dir, file_glob=LOG_FILE)
 
 
-def run_customer_revenue(spark: SparkSession, log: DataFrame, since=None,
-                         name: str = "customer-revenue-projector") -> tuple[DataFrame, C.RunStats]:
-    """Run the customer revenue projector to the end of its backlog in a new folder."""
+def run_consumer(spark: SparkSession, log: DataFrame, fields: list[str], name: str,
+                 since: object = None, fmt: str = "parquet") -> tuple[str, C.RunStats]:
+    """Run one consumer to the end of its backlog in a new folder; return its sink and stats."""
     base = run_dir(spark, name)
     started = time.perf_counter()
-    q = C.start_projection(C.customer_revenue_projection(C.distinct_events(log, since)),
-                           f"{base}/sink", f"{base}/checkpoint")
-    stats = C.await_backlog(q, started)
-    return C.customer_revenue_view(spark, f"{base}/sink"), stats
+    q = C.start_consumer(C.kept_events(log, fields, since), f"{base}/sink", f"{base}/checkpoint", fmt)
+    return f"{base}/sink", C.await_backlog(q, started)
+
+
+def run_customer_revenue(spark: SparkSession, log: DataFrame, since: object = None,
+                         name: str = "customer-revenue-projector") -> tuple[DataFrame, C.RunStats]:
+    """Run the customer revenue projector and return its current per-customer view."""
+    sink, stats = run_consumer(spark, log, C.REVENUE_FIELDS, name, since)
+    return C.customer_revenue_of(C.current_events(spark, sink)), stats
 
 
 def stream_customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,73 +46,62 @@ def stream_customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_customer_revenue(spark, _log_stream(spark, tables_dir))[0]
 
 
-def stream_replay(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
+def stream_replay(spark: SparkSession, tables_dir: str, since: object = None) -> DataFrame:
     """A new consumer rebuilds the customer projection from the start, or from ``since``."""
     return run_customer_revenue(spark, _log_stream(spark, tables_dir), since, "replay")[0]
 
 
 def stream_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and revenue per payment method kept up to date from the stream."""
-    base = run_dir(spark, "payment-mix")
-    q = C.start_projection(C.payment_mix_projection(C.distinct_events(_log_stream(spark, tables_dir))),
-                           f"{base}/sink", f"{base}/checkpoint")
-    C.await_backlog(q)
-    return C.payment_mix_view(spark, f"{base}/sink")
+    sink, _ = run_consumer(spark, _log_stream(spark, tables_dir), C.PAYMENT_FIELDS, "payment-mix")
+    return C.payment_mix_of(C.current_events(spark, sink))
 
 
 def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and revenue per event day kept up to date, late events included."""
-    base = run_dir(spark, "daily-revenue")
-    q = C.start_projection(C.daily_revenue_projection(C.distinct_events(_log_stream(spark, tables_dir))),
-                           f"{base}/sink", f"{base}/checkpoint")
-    C.await_backlog(q)
-    return C.daily_revenue_view(spark, f"{base}/sink")
+    sink, _ = run_consumer(spark, _log_stream(spark, tables_dir), C.DAILY_FIELDS, "daily-revenue")
+    return C.daily_revenue_of(C.current_events(spark, sink))
 
 
 AUDIT_SCHEMA = "event_id string, shard int, offset long, payload string"
-ALERT_SCHEMA = "event_id string, order_id string, customer_id string, total_amount double, event_time string"
 
 
 def stream_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct event's payload appended once to a JSON Lines audit trail."""
-    base = run_dir(spark, "audit-writer")
-    q = C.start_append(C.audit_entries(C.distinct_events(_log_stream(spark, tables_dir))),
-                       f"{base}/sink", f"{base}/checkpoint")
-    C.await_backlog(q)
-    return spark.read.schema(AUDIT_SCHEMA).json(f"{base}/sink")
+    """Every distinct event's payload appended to a JSON Lines audit trail."""
+    sink, _ = run_consumer(spark, _log_stream(spark, tables_dir), C.AUDIT_FIELDS, "audit-writer",
+                           fmt="json")
+    return C.audit_of(C.current_events(spark, sink, AUDIT_SCHEMA, "json"))
 
 
 def stream_high_value_alerts(spark: SparkSession, tables_dir: str,
                              threshold: float = C.HIGH_VALUE_THRESHOLD) -> DataFrame:
     """An alert for every distinct event whose amount is at least the threshold."""
-    base = run_dir(spark, "high-value-alerter")
-    q = C.start_append(C.high_value_alerts(C.distinct_events(_log_stream(spark, tables_dir)), threshold),
-                       f"{base}/sink", f"{base}/checkpoint")
-    C.await_backlog(q)
-    return spark.read.schema(ALERT_SCHEMA).json(f"{base}/sink")
+    sink, _ = run_consumer(spark, _log_stream(spark, tables_dir), C.ALERT_FIELDS, "high-value-alerter")
+    return C.alerts_of(C.current_events(spark, sink), threshold)
+
+
+FAN_OUT = {
+    "customer-revenue-projector": (C.REVENUE_FIELDS, "parquet"),
+    "audit-writer": (C.AUDIT_FIELDS, "json"),
+    "high-value-alerter": (C.ALERT_FIELDS, "parquet"),
+}
 
 
 def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The projector, audit writer and alerter on one topic, each with its own position.
 
-    The three queries run concurrently, each with its own checkpoint and
-    sink; the report gives each consumer's distinct events, duplicates
-    skipped, final lag and throughput.
+    The consumers run concurrently, each with its own checkpoint and sink;
+    the report gives each one's distinct events, duplicates skipped, final
+    lag and throughput.  A new consumer is one more entry of ``FAN_OUT``.
     """
     log_rows = read_tables(spark, tables_dir, "sale_event_log")[0].count()
     base = run_dir(spark, "fan-out")
-    starts = {
-        "customer-revenue-projector": lambda s: C.start_projection(
-            C.customer_revenue_projection(C.distinct_events(s)), f"{base}/projector/sink",
-            f"{base}/projector/checkpoint"),
-        "audit-writer": lambda s: C.start_append(
-            C.audit_entries(C.distinct_events(s)), f"{base}/audit/sink", f"{base}/audit/checkpoint"),
-        "high-value-alerter": lambda s: C.start_append(
-            C.high_value_alerts(C.distinct_events(s)), f"{base}/alerts/sink",
-            f"{base}/alerts/checkpoint"),
-    }
     started = time.perf_counter()
-    running = {g: start(_log_stream(spark, tables_dir)) for g, start in starts.items()}
+    running = {}
+    for group, (fields, fmt) in FAN_OUT.items():
+        kept = C.kept_events(_log_stream(spark, tables_dir), fields)
+        running[group] = C.start_consumer(kept, f"{base}/{group}/sink", f"{base}/{group}/checkpoint",
+                                          fmt, name=f"fan-out-{group}")
     rows = []
     for group, q in running.items():
         st = C.await_backlog(q, started)

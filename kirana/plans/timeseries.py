@@ -27,3 +27,54 @@ def category_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_spending_windows(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Each order's customer spending over the 30 days ending on its day."""
     return timeseries.customer_spending_windows(read_tables(spark, tables_dir, "order_records")[0], days)
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, used by the test suite.
+
+ORDER_DAY_SQL = ("CASE WHEN regexp_full_match(trim(order_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                 "THEN CAST(try_strptime(trim(order_date), '%Y-%m-%d') AS DATE) END")
+
+DAILY_REVENUE_SQL = f"""
+SELECT order_day, count(*)::BIGINT AS orders,
+       coalesce(sum(CAST(total_amount AS DECIMAL(38,10)))::DOUBLE, 0) AS revenue,
+       count(DISTINCT customer_id)::BIGINT AS customers
+FROM (SELECT {ORDER_DAY_SQL} AS order_day, total_amount, customer_id FROM order_records)
+WHERE order_day IS NOT NULL GROUP BY order_day
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT order_month, count(*)::BIGINT AS orders,
+       coalesce(sum(CAST(total_amount AS DECIMAL(38,10)))::DOUBLE, 0) AS revenue,
+       CASE WHEN count(total_amount) = 0 THEN NULL
+            ELSE coalesce(sum(CAST(total_amount AS DECIMAL(38,10)))::DOUBLE, 0) / count(total_amount) END AS aov
+FROM (SELECT CAST(date_trunc('month', {ORDER_DAY_SQL}) AS DATE) AS order_month, total_amount
+      FROM order_records)
+WHERE order_month IS NOT NULL GROUP BY order_month
+"""
+
+CATEGORY_REVENUE_TREND_SQL = f"""
+WITH p AS (SELECT product_id, category FROM (
+             SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY category, sub_category, brand) AS rn
+             FROM product_catalog WHERE product_id IS NOT NULL) WHERE rn = 1),
+o AS (SELECT coalesce(p.category, 'Unknown') AS category,
+             CAST(date_trunc('month', {ORDER_DAY_SQL}) AS DATE) AS order_month, total_amount
+      FROM order_records r LEFT JOIN p ON p.product_id = r.product_id),
+m AS (SELECT category, order_month, count(*)::BIGINT AS orders,
+             sum(CAST(total_amount AS DECIMAL(38,10)))::DOUBLE AS revenue
+      FROM o WHERE order_month IS NOT NULL GROUP BY category, order_month)
+SELECT m.category, m.order_month, m.orders, m.revenue, prev.revenue AS previous_revenue,
+       CASE WHEN prev.revenue IS NOT NULL AND prev.revenue <> 0
+            THEN 100.0 * (m.revenue - prev.revenue) / prev.revenue END AS change_pct
+FROM m LEFT JOIN m AS prev
+  ON prev.category = m.category AND prev.order_month = CAST(m.order_month - INTERVAL 1 MONTH AS DATE)
+"""
+
+CUSTOMER_SPENDING_WINDOWS_SQL = f"""
+WITH d AS (SELECT order_id, customer_id, {ORDER_DAY_SQL} AS order_day, total_amount FROM order_records)
+SELECT order_id, customer_id, order_day,
+       count(*) OVER w AS window_orders,
+       coalesce(sum(CAST(total_amount AS DECIMAL(38,10))) OVER w, 0)::DOUBLE AS window_revenue
+FROM d WHERE customer_id IS NOT NULL AND order_day IS NOT NULL
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_day
+             RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+"""

@@ -1,29 +1,31 @@
 """Consumers of the sale-event topic as Structured Streaming queries.
 
-Every consumer reads the log as a file stream, parses the payload, drops
-rows without an event id and deduplicates on ``event_id`` over all history
-(the dedupe keys live in the query's state store, next to its source
-position, in one checkpoint).  Then:
-
-* projections (customer revenue, payment mix, daily revenue) aggregate in
-  ``update`` mode; each micro-batch's changed rows are written to their own
-  ``batch_id=N`` folder, overwritten when a batch is re-run, so the sink is
-  idempotent and the current view is the latest row per key;
-* the audit trail and the high-value alerts are append-only JSON Lines file
-  sinks, exactly once through the sink's commit log.
-
-Deduplication keeps the first copy that arrives.  The log is appended in
-offset order, so that is the copy with the lowest offset of its shard.
+Every consumer reads the log as a file stream, parses the payload and keeps,
+of each event id, the copy with the lowest (shard, offset): a streaming
+aggregation ``min(struct(shard, offset, fields...))`` keyed by ``event_id``.
+Its state lives in the query's state store, next to the source position, in
+one checkpoint, and the choice does not depend on arrival order or on how
+the log is cut into micro-batches.
+
+The aggregation runs in ``update`` mode: each micro-batch's new or changed
+kept copies are written to their own ``batch_id=N`` folder of the sink,
+overwritten if that batch is re-run, so the sink is idempotent and append
+only.  A consumer's current view is the latest row per event id, and the
+projections (customer revenue, payment mix, daily revenue, alerts, the audit
+trail) are computed from it.
+
+Each consumer keeps only the fields it needs in state; the audit writer
+keeps the payload text, so its state grows with the distinct payloads.
 """
 
 from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +35,13 @@ from kirana.schemas import SALE_EVENT_LOG
 
 HIGH_VALUE_THRESHOLD = 5000.0
 
+# Fields each consumer keeps of an event's chosen copy.
+REVENUE_FIELDS = ["customer_id", "total_amount", "quantity", "rating"]
+PAYMENT_FIELDS = ["payment_method", "amount_exact"]
+DAILY_FIELDS = ["event_time", "amount_exact"]
+ALERT_FIELDS = ["order_id", "customer_id", "total_amount", "event_time_text"]
+AUDIT_FIELDS = ["payload"]
+
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,46 +54,31 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = No
     return reader.parquet(folder)
 
 
-def distinct_events(log: DataFrame, since=None) -> DataFrame:
-    """Typed events with an id, each id once (first arrival wins)."""
+def kept_events(log: DataFrame, fields: Sequence[str], since: object = None) -> DataFrame:
+    """Of each event id, the copy with the lowest (shard, offset), with ``fields``.
+
+    With ``since``, only events whose payload time parses and is at or after
+    it are considered.  Works on batch and streaming DataFrames alike.
+    """
     view = sale_event_view(log).where(F.col("event_id").isNotNull())
     if since is not None:
-        view = view.where(F.col("event_time").isNotNull() & (F.col("event_time") >= F.lit(since)))
-    return view.dropDuplicates(["event_id"])
-
-
-# ------------------------------------------------------------- projections
-
-def customer_revenue_projection(events: DataFrame) -> DataFrame:
-    """Running per-customer buffers of the revenue metrics."""
-    return events.groupBy("customer_id").agg(*revenue_aggregates("customer_id"))
-
-
-def payment_mix_projection(events: DataFrame) -> DataFrame:
-    """Running events and revenue (unreadable amounts as 0) per payment method."""
-    return events.groupBy(F.col("payment_method").alias("value")).agg(
-        F.count(F.lit(1)).cast("long").alias("events"),
-        F.sum(F.coalesce(F.col("amount_exact"), F.lit(0).cast("decimal(38,10)"))).alias("_revenue"))
-
+        start = F.lit(since.isoformat() if hasattr(since, "isoformat") else str(since))
+        view = view.where(F.col("event_time").isNotNull()
+                          & (F.col("event_time") >= start.cast("timestamp_ntz")))
+    best = view.groupBy("event_id").agg(F.min(F.struct("shard", "offset", *fields)).alias("_k"))
+    return best.select("event_id", "_k.*")
 
-def daily_revenue_projection(events: DataFrame) -> DataFrame:
-    """Running events and revenue per event day; events without a readable time are left out."""
-    dated = events.where(F.col("event_time").isNotNull())
-    return dated.groupBy(F.to_date("event_time").alias("event_day")).agg(
-        F.count(F.lit(1)).cast("long").alias("events"),
-        F.sum(F.col("amount_exact")).alias("_revenue"))
 
-
-def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
+def _batch_writer(sink: str, fmt: str) -> Callable[[DataFrame, int], None]:
     def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        changed.write.mode("overwrite").format(fmt).save(f"{sink}/batch_id={batch_id}")
     return write
 
 
-def start_projection(projection: DataFrame, sink: str, checkpoint: str, name: str | None = None,
-                     available_now: bool = True) -> StreamingQuery:
-    """Run a projection in update mode into per-batch folders of ``sink``."""
-    w = (projection.writeStream.outputMode("update").foreachBatch(_batch_writer(sink))
+def start_consumer(kept: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
+                   name: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Run a kept-copy stream in update mode into per-batch folders of ``sink``."""
+    w = (kept.writeStream.outputMode("update").foreachBatch(_batch_writer(sink, fmt))
          .option("checkpointLocation", checkpoint))
     if name:
         w = w.queryName(name)
@@ -92,52 +86,51 @@ def start_projection(projection: DataFrame, sink: str, checkpoint: str, name: st
     return w.start()
 
 
-def latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """Current view of a projection sink: the latest written row of every key."""
-    written = spark.read.parquet(sink)
-    values = [c for c in written.columns if c not in keys and c != "batch_id"]
-    latest = written.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, "_v.*")
-
+def current_events(spark: SparkSession, sink: str, schema: str | None = None,
+                   fmt: str = "parquet") -> DataFrame:
+    """A consumer's current view: the latest written row of every event id."""
+    reader = spark.read.format(fmt)
+    if schema:
+        reader = reader.schema(schema + ", batch_id long")
+    written = reader.load(sink)
+    values = [c for c in written.columns if c not in ("event_id", "batch_id")]
+    latest = written.groupBy("event_id").agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select("event_id", "_v.*")
 
-def customer_revenue_view(spark: SparkSession, sink: str) -> DataFrame:
-    return finish_revenue(latest_rows(spark, sink, ["customer_id"]))
 
+# ---------------------------------------------------------------- projections
 
-def payment_mix_view(spark: SparkSession, sink: str) -> DataFrame:
-    latest = latest_rows(spark, sink, ["value"])
-    return latest.select("value", "events", F.col("_revenue").cast("double").alias("revenue"))
+def customer_revenue_of(events: DataFrame) -> DataFrame:
+    """Customer metrics over kept events (one row per Customer_ID text)."""
+    return finish_revenue(events.groupBy("customer_id").agg(*revenue_aggregates("customer_id")))
 
 
-def daily_revenue_view(spark: SparkSession, sink: str) -> DataFrame:
-    latest = latest_rows(spark, sink, ["event_day"])
-    return latest.select("event_day", "events",
-                         F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("revenue"))
-
+def payment_mix_of(events: DataFrame) -> DataFrame:
+    """Events and revenue (unreadable amounts as 0) per payment method."""
+    return events.groupBy(F.col("payment_method").alias("value")).agg(
+        F.count(F.lit(1)).cast("long").alias("events"),
+        F.sum(F.coalesce(F.col("amount_exact"), F.lit(0).cast("decimal(38,10)"))).cast("double")
+        .alias("revenue"))
 
-# --------------------------------------------------------- append sinks
 
-def audit_entries(events: DataFrame) -> DataFrame:
-    """Audit lines: id, position of the kept copy and its payload text."""
-    return events.select("event_id", "shard", "offset", "payload")
+def daily_revenue_of(events: DataFrame) -> DataFrame:
+    """Events and revenue per event day; events without a readable time are left out."""
+    dated = events.where(F.col("event_time").isNotNull())
+    return dated.groupBy(F.to_date("event_time").alias("event_day")).agg(
+        F.count(F.lit(1)).cast("long").alias("events"),
+        F.coalesce(F.sum("amount_exact").cast("double"), F.lit(0.0)).alias("revenue"))
 
 
-def high_value_alerts(events: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
-    """Alerts for events whose amount is at least ``threshold`` (exactly 5000.00 alerts)."""
-    return events.where(F.col("total_amount").isNotNull() & (F.col("total_amount") >= F.lit(threshold))) \
-        .select("event_id", "order_id", "customer_id", "total_amount",
-                F.col("event_time_text").alias("event_time"))
+def alerts_of(events: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
+    """Events whose amount is at least ``threshold`` (exactly 5000.00 alerts)."""
+    high: Column = F.col("total_amount").isNotNull() & (F.col("total_amount") >= F.lit(threshold))
+    return events.where(high).select("event_id", "order_id", "customer_id", "total_amount",
+                                     F.col("event_time_text").alias("event_time"))
 
 
-def start_append(rows: DataFrame, sink: str, checkpoint: str, name: str | None = None,
-                 available_now: bool = True) -> StreamingQuery:
-    """Run an append-only JSON Lines sink, exactly once through its commit log."""
-    w = (rows.writeStream.outputMode("append").format("json").option("path", sink)
-         .option("checkpointLocation", checkpoint))
-    if name:
-        w = w.queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
-    return w.start()
+def audit_of(events: DataFrame) -> DataFrame:
+    """Audit trail lines: id, position of the kept copy and its payload text."""
+    return events.select("event_id", "shard", "offset", "payload")
 
 
 # ------------------------------------------------------------- running
@@ -152,14 +145,6 @@ class RunStats:
     progress: list = field(default_factory=list)
 
 
-def await_backlog(query: StreamingQuery, started: float | None = None) -> RunStats:
-    """Wait until an ``availableNow`` query has drained its backlog; collect its progress."""
-    started = started or time.perf_counter()
-    query.awaitTermination()
-    elapsed = time.perf_counter() - started
-    return stats_of(query.recentProgress, elapsed)
-
-
 def _as_dict(p) -> dict:
     return p if isinstance(p, dict) else json.loads(p.json)
 
@@ -170,8 +155,14 @@ def stats_of(progress: list, elapsed: float) -> RunStats:
     kept = 0
     for p in progress:
         for op in p.get("stateOperators", []):
-            if op.get("operatorName") == "dedupe":
-                kept = max(kept, int(op.get("numRowsTotal", 0)))
+            kept = max(kept, int(op.get("numRowsTotal", 0)))
     return RunStats(rows_read=rows, distinct_events=kept,
                     batches=sum(1 for p in progress if int(p.get("numInputRows", 0)) > 0),
-                    seconds=elapsed, progress=list(progress))
+                    seconds=elapsed, progress=progress)
+
+
+def await_backlog(query: StreamingQuery, started: float | None = None) -> RunStats:
+    """Wait until an ``availableNow`` query has drained its backlog; collect its progress."""
+    started = started or time.perf_counter()
+    query.awaitTermination()
+    return stats_of(query.recentProgress, time.perf_counter() - started)

@@ -63,7 +63,8 @@ def float_text(x: Column) -> Column:
                                          digits.substr(F.lit(2), ndig))).otherwise(digits)
     sci = F.concat(sign, sci_mant, F.lit("e"),
                    F.when(exp >= 0, F.lit("+")).otherwise(F.lit("-")),
-                   F.lpad(F.abs(exp).cast("string"), 2, "0"))
+                   F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string")))
+                   .otherwise(F.abs(exp).cast("string")))
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(x), F.lit("NaN"))
             .when(x == F.lit(float("inf")), F.lit("Infinity"))

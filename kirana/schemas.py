@@ -99,3 +99,11 @@ PROTO_SPARK_TYPES = {"string": S, "int64": L, "double": D, "bool": T.BooleanType
 def message_schema(message: list[tuple[str, str]]) -> T.StructType:
     """Spark struct for a message contract."""
     return T.StructType([T.StructField(n, PROTO_SPARK_TYPES[t], True) for n, t in message])
+
+MONETIZATION_CONFIG_MESSAGE = [
+    ("currency", "string"), ("high_value_threshold", "double"), ("version", "int64")]
+
+ENTITLEMENT_MESSAGE = [("customer_id", "string"), ("tier", "string"), ("active", "bool")]
+
+CHARGE_RESULT_MESSAGE = [
+    ("charge_id", "string"), ("status", "string"), ("amount_cents", "int64"), ("provider", "string")]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kirana.functions.parsing import parse_amount, parse_date
 from kirana.functions.text import float_text, payment_label
-from kirana.operators import joins, metrics, quality, reconcile, serde
+from kirana.operators import ingest, joins, metrics, quality, reconcile, serde
 from kirana.schemas import CHARGE_REQUEST_MESSAGE, PRIMARY_KEYS, TABLES
 from kirana.session import run_dir
+from kirana.sources.files import read_csv_text
 from kirana.sources.tables import read_table, read_tables, require_tables
 
 DIMENSIONS = ("order_records", "customer_master", "product_catalog")
@@ -32,35 +33,45 @@ def _star(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, D
 
 # ---------------------------------------------------------------- ingestion
 
+def _ingest(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    checked = ingest.validate_orders(raw)
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/checked")
+    written = spark.read.parquet(f"{out}/checked")
+    counts = {r["outcome"]: r["rows"] for r in
+              written.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    summary = {"rows_read": sum(counts.values()), "rows_kept": counts.get("kept", 0),
+               "rows_quarantined": counts.get("quarantined", 0)}
+    spark.createDataFrame([summary]).coalesce(1).write.mode("overwrite").json(f"{out}/report")
+    return ingest.typed_orders(written)
+
+
 def ingest_order_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type and validate raw orders; write typed orders and a quarantine with reasons.
 
     A row fails when its order id or customer id is null or blank, its date
     does not parse or its amount is null or NaN.  One pass writes both
-    outcomes as partitions of one table; the typed orders are read back from
-    it and a JSON report gives rows read, kept and quarantined.
+    outcomes as partitions of one table (``outcome=kept`` holds the typed
+    orders, ``outcome=quarantined`` the failures with their reason); the
+    typed orders are read back from it and a JSON report gives rows read,
+    kept and quarantined.
     """
     raw = _orders(spark, tables_dir)
-    out = output_dir or run_dir(spark, "ingest_order_records")
-    day = parse_date(F.col("order_date"))
-    reason = (F.when(F.col("order_id").isNull() | (F.trim(F.col("order_id")) == ""), F.lit("missing order_id"))
-              .when(F.col("customer_id").isNull() | (F.trim(F.col("customer_id")) == ""),
-                    F.lit("missing customer_id"))
-              .when(day.isNull(), F.lit("unparseable order_date"))
-              .when(F.col("total_amount").isNull() | F.isnan("total_amount"), F.lit("missing total_amount")))
-    checked = raw.select("*", day.alias("parsed_order_date"), reason.alias("reason"),
-                         F.when(reason.isNull(), F.lit("kept")).otherwise(F.lit("quarantined"))
-                         .alias("outcome"))
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/checked")
-    written = spark.read.parquet(f"{out}/checked")
-    report = written.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
-    counts = {r["outcome"]: r["rows"] for r in report.collect()}
-    summary = {"rows_read": sum(counts.values()), "rows_kept": counts.get("kept", 0),
-               "rows_quarantined": counts.get("quarantined", 0)}
-    spark.createDataFrame([summary]).coalesce(1).write.mode("overwrite").json(f"{out}/report")
-    return written.where(F.col("outcome") == "kept").select(
-        "order_id", "customer_id", "product_id", F.col("parsed_order_date").alias("order_date"),
-        "quantity", "total_amount", "payment_mode", "rating")
+    return _ingest(spark, raw, output_dir or run_dir(spark, "ingest_order_records"))
+
+
+def ingest_order_exports(spark: SparkSession, csv_paths: list[str], output_dir: str | None = None) -> DataFrame:
+    """The same ingestion from header CSV exports, columns found by their export names."""
+    text = read_csv_text(spark, csv_paths)
+    canon = ingest.resolve_columns(text, ingest.ORDER_ALIASES, ingest.REQUIRED_ORDER_COLUMNS)
+    typed = canon.select(
+        *[F.col(c) for c in ("order_id", "customer_id", "product_id", "order_date", "payment_mode")
+          if c in canon.columns],
+        *[F.col(c).try_cast("double").alias(c) for c in ("total_amount", "rating") if c in canon.columns],
+        *[F.col(c).try_cast("double").cast("long").alias(c) for c in ("quantity",) if c in canon.columns])
+    for name in ingest.TYPED_ORDER_COLUMNS:
+        if name not in typed.columns:
+            typed = typed.withColumn(name, F.lit(None).cast("string"))
+    return _ingest(spark, typed, output_dir or run_dir(spark, "ingest_order_exports"))
 
 
 # ---------------------------------------------------------------- profiling

@@ -39,6 +39,15 @@ REQUIRED_FIELDS = ["customer_id", "order_id", "event_time", "total_amount", "pay
 
 # ------------------------------------------------------------- payload views
 
+def with_payload(log: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns and the payload parsed once into the map column ``_m``.
+
+    Field lookups then read ``_m``; a separate projection keeps the JSON
+    parse from being repeated inside every lookup.
+    """
+    return log.select(*keep, payload_map(F.col("payload")).alias("_m"))
+
+
 def sale_event_view(log: DataFrame, keep: Sequence[str] = ("shard", "offset", "payload")) -> DataFrame:
     """Typed consumer view of log rows: ids, amounts, quantity, rating, method, time.
 
@@ -46,7 +55,7 @@ def sale_event_view(log: DataFrame, keep: Sequence[str] = ("shard", "offset", "p
     fields and other text are null.  ``amount_exact`` holds the amount as an
     exact decimal for sums.
     """
-    parsed = log.select(*keep, payload_map(F.col("payload")).alias("_m"))
+    parsed = with_payload(log, *keep)
     m = F.col("_m")
     amount_text = field(m, "Total_Amount")
     return parsed.select(
@@ -66,7 +75,7 @@ def sale_event_view(log: DataFrame, keep: Sequence[str] = ("shard", "offset", "p
 
 def resolve_event_fields(log: DataFrame) -> DataFrame:
     """Canonical typed columns from each payload, fields found through their aliases."""
-    parsed = log.select("shard", "offset", payload_map(F.col("payload")).alias("_m"))
+    parsed = with_payload(log, "shard", "offset")
     m = F.col("_m")
     return parsed.select(
         "shard", "offset",
@@ -82,13 +91,13 @@ def resolve_event_fields(log: DataFrame) -> DataFrame:
 
 def check_required_fields(log: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> None:
     """Fail when no payload holds a required field, naming missing and available fields."""
-    m = payload_map(F.col("payload"))
-    present = log.select(m.alias("_m")).agg(*[
+    parsed = with_payload(log)
+    present = parsed.agg(*[
         F.max(any_field(F.col("_m"), FIELD_ALIASES[name]).cast("int")).alias(name)
         for name in required]).first()
     missing = [n for n in required if not present[n]]
     if missing:
-        names = (log.select(F.explode(F.map_keys(m)).alias("k")).distinct()
+        names = (parsed.select(F.explode(F.map_keys("_m")).alias("k")).distinct()
                  .orderBy("k").collect())
         raise ValueError(f"event payloads lack required fields {missing}; "
                          f"available fields: {[r.k for r in names]}")
@@ -98,22 +107,17 @@ def check_required_fields(log: DataFrame, required: Sequence[str] = REQUIRED_FIE
 
 def dedupe_events(log: DataFrame) -> DataFrame:
     """One row per event id: its kept copy (lowest shard, offset), copies and payload variants."""
-    view = log.select("shard", "offset", "payload",
-                      field(payload_map(F.col("payload")), "event_id").alias("event_id"))
-    return view.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+    view = with_payload(log, "shard", "offset", "payload").select(
+        "shard", "offset", "payload", field(F.col("_m"), "event_id").alias("event_id"))
+    # rows without an id form one group, dropped on an aggregate output so the
+    # filter is not pushed below the payload parse
+    return view.groupBy("event_id").agg(
         F.min(F.struct("shard", "offset")).alias("_k"),
         F.count(F.lit(1)).cast("long").alias("copies"),
-        F.count_distinct("payload").cast("long").alias("payload_variants"),
-    ).select("event_id", F.col("_k.shard").alias("shard"), F.col("_k.offset").alias("offset"),
-             "copies", "payload_variants")
-
-
-def kept_copies(view: DataFrame) -> DataFrame:
-    """Batch form of stream deduplication: of each event id, the lowest (shard, offset) copy."""
-    cols = [c for c in view.columns if c not in ("shard", "offset", "event_id")]
-    best = view.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
-        F.min(F.struct("shard", "offset", *cols)).alias("_k"))
-    return best.select("event_id", "_k.*")
+        F.count_distinct(F.sha2(F.col("payload"), 256)).cast("long").alias("payload_variants"),
+        F.count("event_id").alias("_ids"),
+    ).where(F.col("_ids") > 0).select("event_id", F.col("_k.shard").alias("shard"),
+                                      F.col("_k.offset").alias("offset"), "copies", "payload_variants")
 
 
 # --------------------------------------------------------- consumer positions
@@ -168,8 +172,9 @@ def delivery_audit(log: DataFrame, audit: DataFrame) -> DataFrame:
     Both sides are reduced to counts per event id and full-outer joined, so a
     lost entry cannot cancel out a duplicate one.
     """
-    topic = (log.select(field(payload_map(F.col("payload")), "event_id").alias("event_id"))
-             .where(F.col("event_id").isNotNull()).distinct().withColumn("_t", F.lit(1)))
+    ids = with_payload(log).select(field(F.col("_m"), "event_id").alias("event_id"))
+    topic = (ids.groupBy("event_id").agg(F.count("event_id").alias("_n")).where(F.col("_n") > 0)
+             .select("event_id", F.lit(1).alias("_t")))
     sink = audit.groupBy("event_id").agg(F.count(F.lit(1)).alias("_w"))
     j = topic.join(sink, topic["event_id"].eqNullSafe(sink["event_id"]), "full_outer")
     agg = j.agg(
@@ -188,9 +193,10 @@ def delivery_audit(log: DataFrame, audit: DataFrame) -> DataFrame:
 
 def timed_events(log: DataFrame) -> DataFrame:
     """Log rows with their payload event time (null when it does not parse)."""
-    m = payload_map(F.col("payload"))
-    return log.select("shard", "offset", field(m, "event_id").alias("event_id"),
-                      parse_event_time(field(m, "event_time")).alias("event_time"))
+    m = F.col("_m")
+    return with_payload(log, "shard", "offset").select(
+        "shard", "offset", field(m, "event_id").alias("event_id"),
+        parse_event_time(field(m, "event_time")).alias("event_time"))
 
 
 def replay_cutoff(log: DataFrame, fraction: float = 0.8) -> DataFrame:
@@ -200,8 +206,8 @@ def replay_cutoff(log: DataFrame, fraction: float = 0.8) -> DataFrame:
     distributed prefix sum, and the value whose range covers the target
     position is picked.
     """
-    times = timed_events(log).where(F.col("event_time").isNotNull())
-    counts = times.groupBy("event_time").agg(F.count(F.lit(1)).alias("n"))
+    counts = (timed_events(log).groupBy("event_time").agg(F.count("event_time").alias("n"))
+              .where(F.col("n") > 0))
     n = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("t")).scalar()
     target = F.floor(F.lit(fraction) * n)
     pos = prefix_positions(counts, [F.col("event_time").asc()], weight="n", out="before")
@@ -225,8 +231,8 @@ def replay_rebuild(log: DataFrame) -> DataFrame:
     Revenue is summed exactly from the payload text and rounded half-even to
     2 places, so any two runs give identical rows.
     """
-    m = payload_map(F.col("payload"))
-    v = log.select(field(m, "Customer_ID").alias("customer_id"),
+    m = F.col("_m")
+    v = with_payload(log).select(field(m, "Customer_ID").alias("customer_id"),
                    F.coalesce(parse_decimal(field(m, "Total_Amount")),
                               F.lit(0).cast("decimal(38,10)")).alias("a"))
     return v.groupBy("customer_id").agg(
@@ -236,8 +242,8 @@ def replay_rebuild(log: DataFrame) -> DataFrame:
 
 def revenue_by_payment_method(log: DataFrame, top: int = 100) -> DataFrame:
     """Events and revenue per payment method (method, else mechanism, else Unknown); top by revenue."""
-    m = payload_map(F.col("payload"))
-    v = log.select(
+    m = F.col("_m")
+    v = with_payload(log).select(
         first_non_blank(field(m, "Payment_Method"), field(m, "mechanism")).alias("value"),
         F.coalesce(parse_decimal(field(m, "Total_Amount")),
                    F.lit(0).cast("decimal(38,10)")).alias("a"))

@@ -60,13 +60,17 @@ def kept_events(log: DataFrame, fields: Sequence[str], since: object = None) ->
     With ``since``, only events whose payload time parses and is at or after
     it are considered.  Works on batch and streaming DataFrames alike.
     """
-    view = sale_event_view(log).where(F.col("event_id").isNotNull())
+    view = sale_event_view(log)
     if since is not None:
         start = F.lit(since.isoformat() if hasattr(since, "isoformat") else str(since))
         view = view.where(F.col("event_time").isNotNull()
                           & (F.col("event_time") >= start.cast("timestamp_ntz")))
-    best = view.groupBy("event_id").agg(F.min(F.struct("shard", "offset", *fields)).alias("_k"))
-    return best.select("event_id", "_k.*")
+    # Events without an id are dropped after grouping, on an aggregate output:
+    # a filter on the id itself would be pushed below the payload parse and
+    # parse every payload twice.
+    best = view.groupBy("event_id").agg(F.min(F.struct("shard", "offset", *fields)).alias("_k"),
+                                        F.count("event_id").alias("_ids"))
+    return best.where(F.col("_ids") > 0).select("event_id", "_k.*")
 
 
 def _batch_writer(sink: str, fmt: str) -> Callable[[DataFrame, int], None]:

@@ -19,7 +19,7 @@ from kirana.functions.parsing import (date_to_timestamp, parse_date, parse_decim
 from kirana.functions.payload import any_field, field, first_field, payload_map
 from kirana.functions.text import first_non_blank
 from kirana.operators.joins import first_per_key
-from kirana.operators.ordering import prefix_positions
+from kirana.operators.ordering import row_positions
 
 EVENT_TYPE = "sale.recorded"
 SHARDS = 4
@@ -202,17 +202,16 @@ def timed_events(log: DataFrame) -> DataFrame:
 def replay_cutoff(log: DataFrame, fraction: float = 0.8) -> DataFrame:
     """The event time at zero-based position floor(fraction * n) of the sorted parseable times.
 
-    Times are collapsed to counts per distinct value, positioned with a
-    distributed prefix sum, and the value whose range covers the target
-    position is picked.
+    Every parseable time is numbered with a distributed sort (no global
+    window) and the time at the target position is picked.
     """
-    counts = (timed_events(log).groupBy("event_time").agg(F.count("event_time").alias("n"))
-              .where(F.col("n") > 0))
-    n = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("t")).scalar()
+    times = timed_events(log).select("event_time")
+    counted = times.agg(F.count("event_time").cast("long").alias("t"))
+    n = counted.scalar()
+    dated = times.where(F.col("event_time").isNotNull())
+    pos = row_positions(dated, [F.col("event_time").asc()], out="pos")
     target = F.floor(F.lit(fraction) * n)
-    pos = prefix_positions(counts, [F.col("event_time").asc()], weight="n", out="before")
-    hit = pos.where((F.col("before") <= target) & (target < F.col("before") + F.col("n")))
-    cut = hit.agg(F.min("event_time").alias("c")).scalar()
+    cut = pos.where(F.col("pos") == target).agg(F.min("event_time").alias("c")).scalar()
     return log.sparkSession.range(1).select(n.alias("timed_events"), cut.alias("cutoff"))
 
 
@@ -271,16 +270,17 @@ def order_event_ids(orders: DataFrame, namespace: str = EVENT_NAMESPACE) -> Data
 def chronological_order(orders: DataFrame) -> DataFrame:
     """Replay order: parsed order date (unparseable last), then order id.
 
-    ``position`` counts rows strictly before, so identical keys share it.
-    Identical keys are collapsed before the distributed prefix sum and joined
-    back (null dates compare equal in the join).
+    ``position`` counts rows strictly before, so identical keys share it:
+    rows are numbered with a distributed sort, and each key takes the
+    smallest number among its rows (null dates compare equal in the join).
     """
     base = orders.select("order_id", parse_date(F.col("order_date")).alias("order_date"))
-    keys = base.groupBy("order_date", "order_id").agg(F.count(F.lit(1)).alias("n"))
-    pos = prefix_positions(keys, [F.col("order_date").asc_nulls_last(), F.col("order_id").asc()],
-                           weight="n").select(F.col("order_date").alias("_d"),
-                                              F.col("order_id").alias("_o"), "position")
-    j = base.join(pos, base["order_date"].eqNullSafe(pos["_d"]) & base["order_id"].eqNullSafe(pos["_o"]))
+    numbered = row_positions(base, [F.col("order_date").asc_nulls_last(), F.col("order_id").asc()],
+                             out="_n")
+    firsts = numbered.groupBy("order_date", "order_id").agg(F.min("_n").alias("position")).select(
+        F.col("order_date").alias("_d"), F.col("order_id").alias("_o"), "position")
+    j = numbered.join(firsts, numbered["order_date"].eqNullSafe(firsts["_d"])
+                      & numbered["order_id"].eqNullSafe(firsts["_o"]))
     return j.select("order_id", "order_date", "position")
 
 
@@ -299,10 +299,9 @@ def number_events(events: DataFrame, base: dict[int, int] | None = None,
 
     Rows tied on time and order id take consecutive offsets in any order.
     """
-    tagged = events.withColumn("_tb", F.monotonically_increasing_id())
-    pos = prefix_positions(tagged, [F.col(time_col).asc_nulls_last(), F.col("order_id").asc(),
-                                    F.col("_tb").asc()], groups=["shard"], out="_p")
-    return pos.withColumn("offset", (_base_offsets(base) + F.col("_p")).cast("long")).drop("_p", "_tb")
+    pos = row_positions(events, [F.col(time_col).asc_nulls_last(), F.col("order_id").asc()],
+                        groups=["shard"], out="_p")
+    return pos.withColumn("offset", (_base_offsets(base) + F.col("_p")).cast("long")).drop("_p")
 
 
 def assign_offsets(orders: DataFrame, base: dict[int, int] | None = None,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions.money import as_money, mean_of
 from kirana.functions.text import first_non_blank, payment_label
-from kirana.operators.ordering import dense_rank_positions
+from kirana.operators.ordering import rank_positions
 
 METRIC_COLUMNS = ["txn_count", "revenue_total", "revenue_mean", "quantity_total", "rating_mean"]
 
@@ -166,7 +166,7 @@ def payment_mix(orders: DataFrame) -> DataFrame:
         .otherwise(F.lit(100.0) * F.col("revenue") / total).alias("share_pct"),
         (F.col("revenue") / F.col("orders")).alias("aov"),
     )
-    ranked = dense_rank_positions(mix, [F.col("revenue").desc(), F.col("payment_method").asc()])
+    ranked = rank_positions(mix, [F.col("revenue").desc(), F.col("payment_method").asc()])
     return ranked.select("payment_method", "label", "orders", "revenue", "share_pct", "aov", "rank")
 
 
@@ -190,9 +190,9 @@ def top_customers(orders: DataFrame, limit: int | None = 25) -> DataFrame:
     if limit is not None:
         # top-k: each task keeps its best k, so k rows reach the final step
         top = per.orderBy(*order).limit(limit)
-        ranked = dense_rank_positions(top, order, partitions=1)
+        ranked = rank_positions(top, order, partitions=1)
     else:
-        ranked = dense_rank_positions(per, order)
+        ranked = rank_positions(per, order)
     return ranked.select("customer_id", "orders", "revenue", "aov", "action", "rank")
 
 

@@ -2,9 +2,12 @@
 
 A window with no partition moves every row to one task.  Instead rows are
 range-partitioned on the sort key (Spark samples the key to balance the
-ranges), numbered inside each range, and each range's start is the running
-total of the ranges before it: a table with one row per range (and group),
-small enough to broadcast whatever the data size.
+ranges) and sorted inside each range; each row gets its range's id and a
+running row id.  That layout is checkpointed to the shared folder, which
+fixes it (one sampling, one shuffle) and cuts the lineage.  A table with one
+row per range (and group) then gives every range its starting position: it
+is small enough to broadcast whatever the data size, so the positions are
+applied without another shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kirana.session import shared_dir
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -21,37 +26,39 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def prefix_positions(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = (),
-                     weight: str | None = None, out: str = "position",
-                     partitions: int | None = None) -> DataFrame:
-    """Add ``out``: total weight of the rows strictly before each row.
+def row_positions(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = (),
+                  out: str = "position", partitions: int | None = None,
+                  unique: bool = False) -> DataFrame:
+    """Add ``out``: the zero-based row number of each row in ``order`` within its group.
 
-    Rows are ordered by ``order`` within each value of ``groups`` (few
-    distinct values, such as topic shards).  The order must be unique within
-    a group; collapse ties first and pass their count as ``weight``.  Without
-    ``weight`` every row weighs 1, so ``out`` is a zero-based row number.
+    ``groups`` are few non-null values (such as topic shards).  Rows that tie
+    on ``order`` take consecutive numbers in an arbitrary order; pass
+    ``unique=True`` when the order has no ties to skip the tie-break column.
     """
+    shared_dir(df.sparkSession)
     n = _partitions(df, partitions)
-    group_cols = [F.col(g) for g in groups]
-    ranged = (df.repartitionByRange(n, *group_cols, *order)
+    keys = [F.col(g).asc() for g in groups] + list(order)
+    if not unique:
+        df = df.withColumn("_tb", F.monotonically_increasing_id())
+        keys.append(F.col("_tb").asc())
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_w", (F.col(weight) if weight else F.lit(1)).cast("long")))
-    before_in_range = (Window.partitionBy("_pid", *groups).orderBy(*order)
-                       .rowsBetween(Window.unboundedPreceding, -1))
-    local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before_in_range), F.lit(0)))
-    totals = ranged.groupBy("_pid", *groups).agg(F.sum("_w").alias("_n"))
-    ranges_before = (Window.partitionBy(*groups).orderBy("_pid")
-                     .rowsBetween(Window.unboundedPreceding, -1))
-    starts = totals.select("_pid", *groups,
-                           F.coalesce(F.sum("_n").over(ranges_before), F.lit(0)).alias("_start"))
+              .withColumn("_rn", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    firsts = ranged.groupBy("_pid", *groups).agg(F.min("_rn").alias("_first"),
+                                                 F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # one row per (range, group): bounded by partitions x groups, not by data
-    return (local.join(F.broadcast(starts), ["_pid", *groups])
-            .withColumn(out, (F.col("_start") + F.col("_local")).cast("long"))
-            .drop("_pid", "_w", "_local", "_start"))
+    starts = firsts.select("_pid", *groups,
+                           (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first"))
+                           .alias("_shift"))
+    positioned = ranged.join(F.broadcast(starts), ["_pid", *groups])
+    return (positioned.withColumn(out, (F.col("_rn") + F.col("_shift")).cast("long"))
+            .drop("_pid", "_rn", "_shift", "_tb"))
 
 
-def dense_rank_positions(df: DataFrame, order: Sequence[Column], out: str = "rank",
-                         partitions: int | None = None) -> DataFrame:
+def rank_positions(df: DataFrame, order: Sequence[Column], out: str = "rank",
+                   partitions: int | None = None) -> DataFrame:
     """1-based rank of rows whose order key is unique (e.g. grouped results)."""
-    ranked = prefix_positions(df, order, out="_pos", partitions=partitions)
+    ranked = row_positions(df, order, out="_pos", partitions=partitions, unique=True)
     return ranked.withColumn(out, (F.col("_pos") + 1).cast("int")).drop("_pos")

@@ -206,12 +206,9 @@ def replay_cutoff(log: DataFrame, fraction: float = 0.8) -> DataFrame:
     window) and the time at the target position is picked.
     """
     times = timed_events(log).select("event_time")
-    counted = times.agg(F.count("event_time").cast("long").alias("t"))
-    n = counted.scalar()
-    dated = times.where(F.col("event_time").isNotNull())
-    pos = row_positions(dated, [F.col("event_time").asc()], out="pos")
-    target = F.floor(F.lit(fraction) * n)
-    cut = pos.where(F.col("pos") == target).agg(F.min("event_time").alias("c")).scalar()
+    pos = row_positions(times, [F.col("event_time").asc_nulls_last()], out="pos")
+    n = pos.agg(F.count("event_time").cast("long")).scalar()
+    cut = pos.where(F.col("pos") == F.floor(F.lit(fraction) * n)).agg(F.min("event_time")).scalar()
     return log.sparkSession.range(1).select(n.alias("timed_events"), cut.alias("cutoff"))
 
 

@@ -30,6 +30,11 @@ STRATEGY_ORDER_VALUE = "Increase order value"
 STRATEGY_REALTIME = "Real-time high-value conversion"
 
 
+def one_row(df: DataFrame) -> Column:
+    """A one-row DataFrame as a struct value (one scalar subquery, computed once)."""
+    return df.select(F.struct(*df.columns).alias("row")).scalar()
+
+
 def _no_nan(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
@@ -108,13 +113,11 @@ def revenue_totals(orders: DataFrame, customer_id: str | None = None) -> DataFra
 def customer_revenue_report(orders: DataFrame, customer_id: str | None = None) -> DataFrame:
     """Null-filled customer rows, each carrying the totals over the returned rows."""
     rows = fill_metrics(customer_revenue(select_customer(orders, customer_id)))
-    totals = rows.agg(F.coalesce(F.sum("txn_count"), F.lit(0)).cast("long").alias("t"),
-                      F.coalesce(F.sum(as_money(F.col("revenue_total"))).cast("double"),
-                                 F.lit(0.0)).alias("a"))
+    totals = one_row(rows.agg(
+        F.coalesce(F.sum("txn_count"), F.lit(0)).cast("long").alias("records"),
+        F.coalesce(F.sum(as_money(F.col("revenue_total"))).cast("double"), F.lit(0.0)).alias("total")))
     return rows.select(
-        "*",
-        totals.select("t").scalar().alias("total_records"),
-        totals.select("a").scalar().alias("aggregate_total"),
+        "*", totals["records"].alias("total_records"), totals["total"].alias("aggregate_total"),
     ).orderBy(F.col("customer_id").asc_nulls_first())
 
 
@@ -198,27 +201,23 @@ def top_customers(orders: DataFrame, limit: int | None = 25) -> DataFrame:
 
 def monetization_summary(orders: DataFrame) -> DataFrame:
     """Four strategies with the figure behind each (top method revenue, customers, AOV)."""
-    kpis = sales_kpis(orders)
+    kpis = one_row(sales_kpis(orders))
     s = sales_frame(orders)
     by_method = s.groupBy("payment_method").agg(
         F.sum(as_money(F.col("amount"))).cast("double").alias("revenue"))
-    top = by_method.agg(F.min_by(F.struct("payment_method", "revenue"),
-                                 F.struct((-F.col("revenue")).alias("r"),
-                                          F.col("payment_method").alias("m"))).alias("t"))
-    top_method = top.select("t.payment_method").scalar()
-    top_revenue = top.select("t.revenue").scalar()
-    customers = kpis.select(F.col("customers").cast("double")).scalar()
-    aov = kpis.select("aov").scalar()
+    top = one_row(by_method.agg(F.min_by(F.struct("payment_method", "revenue"),
+                                         F.struct((-F.col("revenue")).alias("r"),
+                                                  F.col("payment_method").alias("m"))).alias("t"))
+                  .select("t.*"))
+    none = F.lit(None).cast("string")
     rows = F.array(
-        F.struct(F.lit(STRATEGY_PAYMENT).alias("strategy"), top_method.alias("payment_method"),
-                 top_revenue.alias("figure_value")),
-        F.struct(F.lit(STRATEGY_RETENTION).alias("strategy"),
-                 F.lit(None).cast("string").alias("payment_method"),
-                 customers.alias("figure_value")),
-        F.struct(F.lit(STRATEGY_ORDER_VALUE).alias("strategy"),
-                 F.lit(None).cast("string").alias("payment_method"), aov.alias("figure_value")),
-        F.struct(F.lit(STRATEGY_REALTIME).alias("strategy"),
-                 F.lit(None).cast("string").alias("payment_method"),
+        F.struct(F.lit(STRATEGY_PAYMENT).alias("strategy"), top["payment_method"].alias("payment_method"),
+                 top["revenue"].alias("figure_value")),
+        F.struct(F.lit(STRATEGY_RETENTION).alias("strategy"), none.alias("payment_method"),
+                 kpis["customers"].cast("double").alias("figure_value")),
+        F.struct(F.lit(STRATEGY_ORDER_VALUE).alias("strategy"), none.alias("payment_method"),
+                 kpis["aov"].alias("figure_value")),
+        F.struct(F.lit(STRATEGY_REALTIME).alias("strategy"), none.alias("payment_method"),
                  F.lit(None).cast("double").alias("figure_value")),
     )
-    return kpis.select(F.inline(rows))
+    return orders.sparkSession.range(1).select(F.inline(rows))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,8 +121,8 @@ def row_count_check(spark: SparkSession, tables: dict[str, DataFrame],
     j = counts.join(F.broadcast(exp), "table_name")
     j = j.withColumn("status", F.when(F.col("rows") == F.col("expected_rows"), F.lit("PASS"))
                      .otherwise(F.lit("CHECK")))
-    overall = j.agg(F.when(F.bool_and(F.col("status") == "PASS"), F.lit("PASS"))
-                    .otherwise(F.lit("CHECK"))).scalar()
+    every = Window.partitionBy()  # one row per table
+    overall = F.when(F.bool_and(F.col("status") == "PASS").over(every), F.lit("PASS")).otherwise(F.lit("CHECK"))
     return j.select("table_name", "rows", "expected_rows", "status", overall.alias("overall"))
 
 
@@ -162,16 +162,15 @@ def partition_balance(df: DataFrame, key: str, partitions: int = 4) -> DataFrame
     spark = df.sparkSession
     counts = df.groupBy(hash_partition(F.col(key), partitions).alias("partition")).agg(
         F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").cast("double").alias("t")).scalar()
-    even = total / F.lit(float(partitions))
     slots = spark.range(partitions).select(F.col("id").cast("int").alias("partition"))
-    j = slots.join(counts, "partition", "left")
+    j = slots.join(counts, "partition", "left").select(
+        "partition", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
+    every = Window.partitionBy()  # one row per partition slot: bounded by ``partitions``
+    even = F.sum("rows").over(every).cast("double") / F.lit(float(partitions))
     return j.select(
-        "partition",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        F.round(F.coalesce(even, F.lit(0.0)), 2).alias("even_share"),
-        F.round(F.try_divide(F.coalesce(F.col("rows"), F.lit(0)).cast("double"), even), 4)
-        .alias("ratio_to_even"),
+        "partition", "rows",
+        F.round(even, 2).alias("even_share"),
+        F.round(F.try_divide(F.col("rows").cast("double"), even), 4).alias("ratio_to_even"),
     ).orderBy("partition")
 
 
@@ -182,15 +181,15 @@ def shard_balance(events: DataFrame, shards: int = 4, shard_col: str = "shard")
     slots = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
     j = slots.join(counts, "shard", "left").select(
         "shard", F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"))
-    total = counts.agg(F.sum("events").cast("double").alias("t")).scalar()
-    skew = j.agg(F.coalesce(F.max(F.when(F.col("events") > 0, F.col("events")))
-                            / F.min(F.when(F.col("events") > 0, F.col("events"))),
-                            F.lit(0.0)).cast("double").alias("s")).scalar()
+    every = Window.partitionBy()  # one row per shard slot: bounded by ``shards``
+    total = F.sum("events").over(every).cast("double")
+    nonempty = F.when(F.col("events") > 0, F.col("events"))
+    skew = F.coalesce(F.max(nonempty).over(every) / F.min(nonempty).over(every), F.lit(0.0))
     even = total / F.lit(float(shards))
     return j.select(
         "shard", "events",
         F.coalesce(F.try_divide(F.lit(100.0) * F.col("events"), total), F.lit(0.0)).alias("share_pct"),
         F.coalesce(F.try_divide(F.lit(100.0) * (F.col("events") - even), even), F.lit(0.0))
         .alias("off_even_pct"),
-        skew.alias("skew"),
+        skew.cast("double").alias("skew"),
     ).orderBy("shard")

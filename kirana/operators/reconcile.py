@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.text import normalize_key
@@ -151,5 +151,5 @@ def reconcile_three_way(sides: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    overall = out.agg(F.bool_and("passed")).scalar()
-    return out.select("*", overall.alias("overall_passed"))
+    every = Window.partitionBy()  # one row per pair of sides
+    return out.select("*", F.bool_and("passed").over(every).alias("overall_passed"))

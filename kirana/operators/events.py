@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.ids import EVENT_NAMESPACE, crc32_of, event_key, shard_for, uuid5
@@ -143,27 +143,28 @@ def event_scan(log: DataFrame, commits: DataFrame, group: str = "audit-writer")
 def consumer_lag(log: DataFrame, commits: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Per group and shard: log end, committed position and unread rows, plus the group total.
 
-    Unread rows are counted against the log (offsets need not be gap-free):
-    per shard, the offsets are reduced to counts per distinct offset, joined
-    with the few (group, shard) positions.
+    Unread rows are counted against the log itself (offsets need not be
+    gap-free): log rows are matched to the few (group, shard) positions by a
+    broadcast join and counted with a partial aggregation, so the log is
+    never shuffled.
     """
     grid = commits.select("consumer_group").distinct().select(
         "consumer_group", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    pos = committed_positions(commits)
-    grid = grid.join(pos, ["consumer_group", "shard"], "left")
+    grid = grid.join(committed_positions(commits), ["consumer_group", "shard"], "left")
     ends = log.groupBy("shard").agg((F.max("offset") + 1).alias("end_offset"))
-    per_offset = log.groupBy("shard", "offset").agg(F.count(F.lit(1)).alias("n"))
-    lag = (per_offset.join(F.broadcast(grid.select("consumer_group", "shard", "committed_offset")),
-                           "shard")
-           .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-           .groupBy("consumer_group", "shard").agg(F.sum("n").alias("lag")))
+    # one row per (group, shard): bounded by the consumer groups times the shard count
+    unread = (log.select("shard", "offset")
+              .join(F.broadcast(grid.select("consumer_group", "shard", "committed_offset")), "shard")
+              .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
+              .groupBy("consumer_group", "shard").agg(F.count(F.lit(1)).alias("lag")))
     out = (grid.join(F.broadcast(ends), "shard", "left")
-           .join(lag, ["consumer_group", "shard"], "left")
+           .join(unread, ["consumer_group", "shard"], "left")
            .select("consumer_group", "shard", F.col("end_offset").cast("long"),
                    F.col("committed_offset").cast("long"),
                    F.coalesce(F.col("lag"), F.lit(0)).cast("long").alias("lag")))
-    totals = out.groupBy("consumer_group").agg(F.sum("lag").cast("long").alias("group_lag"))
-    return out.join(totals, "consumer_group").orderBy("consumer_group", "shard")
+    per_group = Window.partitionBy("consumer_group")  # four rows per group
+    return out.withColumn("group_lag", F.sum("lag").over(per_group).cast("long")) \
+        .orderBy("consumer_group", "shard")
 
 
 def delivery_audit(log: DataFrame, audit: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.money import as_money, mean_of
@@ -191,9 +191,9 @@ def top_customers(orders: DataFrame, limit: int | None = 25) -> DataFrame:
         .otherwise(F.lit(ACTION_RETENTION)))
     order = [F.col("revenue").desc(), F.col("customer_id").asc()]
     if limit is not None:
-        # top-k: each task keeps its best k, so k rows reach the final step
+        # top-k: each task keeps its best k rows, so at most ``limit`` rows are ranked
         top = per.orderBy(*order).limit(limit)
-        ranked = rank_positions(top, order, partitions=1)
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     else:
         ranked = rank_positions(per, order)
     return ranked.select("customer_id", "orders", "revenue", "aov", "action", "rank")

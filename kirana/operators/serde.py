@@ -115,22 +115,31 @@ def json_text(message: Message) -> Column:
     return F.concat(*parts, F.lit("}"))
 
 
-def decode_json(payload: Column, message: Message) -> Column:
-    """Struct of message values from JSON bytes; empty payloads decode to defaults."""
+def parse_json_message(payload: Column, message: Message) -> Column:
+    """Struct parsed from JSON bytes (an empty payload parses as an empty object)."""
     text = F.decode(payload, "UTF-8")
-    parsed = F.from_json(F.when(text == "", F.lit("{}")).otherwise(text), message_schema(list(message)))
-    return F.struct(*[F.coalesce(parsed[name], _default(kind)).alias(name) for name, kind in message])
+    return F.from_json(F.when(text == "", F.lit("{}")).otherwise(text), message_schema(list(message)))
+
+
+def decoded_fields(parsed: Column, message: Message) -> list[Column]:
+    """Message values from a parsed struct column; absent fields read back as defaults."""
+    return [F.coalesce(parsed[name], _default(kind)).alias(name) for name, kind in message]
 
 
 def json_records(orders: DataFrame) -> DataFrame:
-    """Every transaction as UTF-8 JSON bytes, and whether decoding gives the values back."""
+    """Every transaction as UTF-8 JSON bytes, and whether decoding gives the values back.
+
+    The bytes are parsed once into a struct column of their own; comparing
+    field by field on an inline parse would let the optimizer split it into
+    one parse per field.
+    """
     tx = transactions(orders)
     enc = tx.select("*", F.encode(json_text(TRANSACTION_MESSAGE), "UTF-8").alias("json"))
-    dec = decode_json(F.col("json"), TRANSACTION_MESSAGE)
+    parsed = enc.select("*", parse_json_message(F.col("json"), TRANSACTION_MESSAGE).alias("_d"))
     same = F.lit(True)
-    for name, _ in TRANSACTION_MESSAGE:
-        same = same & dec[name].eqNullSafe(F.col(name))
-    return enc.select("order_id", "json", same.alias("decoded_equal"))
+    for field_col, (name, _) in zip(decoded_fields(F.col("_d"), TRANSACTION_MESSAGE), TRANSACTION_MESSAGE):
+        same = same & field_col.eqNullSafe(F.col(name))
+    return parsed.select("order_id", "json", same.alias("decoded_equal"))
 
 
 # ------------------------------------------------------------------ proto3

@@ -38,41 +38,42 @@ def payment_label(c: Column) -> Column:
     return expr.otherwise(c)
 
 
-def float_text(x: Column) -> Column:
-    """Shortest round-trip text of a double, as Python's ``repr`` writes it.
+def _float_text_sql(c: str) -> str:
+    s = f"CAST({c} AS STRING)"
+    mant = f"substring_index({s}, 'E', 1)"
+    exp = f"CAST(substring_index({s}, 'E', -1) AS INT)"
+    sign = f"(CASE WHEN startswith({mant}, '-') THEN '-' ELSE '' END)"
+    digits = f"regexp_replace(regexp_replace({mant}, '[-.]', ''), '0+$', '')"
+    ndig = f"length({digits})"
+    int_len = f"({exp} + 1)"
+    frac = f"substr({digits}, {int_len} + 1, greatest({ndig} - {int_len}, 0))"
+    fixed_big = (f"concat({sign}, rpad(substr({digits}, 1, {int_len}), {int_len}, '0'), '.', "
+                 f"CASE WHEN {frac} = '' THEN '0' ELSE {frac} END)")
+    fixed_small = f"concat({sign}, '0.', repeat('0', -{exp} - 1), {digits})"
+    sci_mant = (f"CASE WHEN {ndig} > 1 THEN concat(substr({digits}, 1, 1), '.', substr({digits}, 2)) "
+                f"ELSE {digits} END")
+    sci = (f"concat({sign}, {sci_mant}, 'e', CASE WHEN {exp} >= 0 THEN '+' ELSE '-' END, "
+           f"CASE WHEN abs({exp}) < 10 THEN concat('0', CAST(abs({exp}) AS STRING)) "
+           f"ELSE CAST(abs({exp}) AS STRING) END)")
+    return (f"CASE WHEN {c} IS NULL THEN CAST(NULL AS STRING) "
+            f"WHEN isnan({c}) THEN 'NaN' "
+            f"WHEN {c} = double('Infinity') THEN 'Infinity' "
+            f"WHEN {c} = double('-Infinity') THEN '-Infinity' "
+            f"WHEN NOT contains({s}, 'E') THEN {s} "
+            f"WHEN {exp} >= 0 AND {exp} < 16 THEN {fixed_big} "
+            f"WHEN {exp} < 0 AND {exp} >= -4 THEN {fixed_small} "
+            f"ELSE {sci} END")
+
+
+def float_text(column: str) -> Column:
+    """Shortest round-trip text of a double column, as Python's ``repr`` writes it.
 
     Plain notation with at least one decimal (``5000.0``) for magnitudes from
     1e-4 up to 1e16, otherwise ``1.5e-05`` / ``1e+16`` style.  Built on the
-    JVM's shortest digits, so it stays inside generated code.
+    JVM's shortest digits and stated as one SQL expression, so it stays
+    inside generated code and costs one call to build.
     """
-    s = x.cast("string")
-    mant = F.substring_index(s, "E", 1)
-    exp = F.substring_index(s, "E", -1).cast("int")
-    sign = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    digits = F.regexp_replace(F.regexp_replace(mant, "[-.]", ""), "0+$", "")
-    ndig = F.length(digits)
-    # exponent in [0, 16): digits shifted into the integer part
-    int_len = exp + F.lit(1)
-    int_part = F.rpad(digits.substr(F.lit(1), int_len), int_len, F.lit("0"))
-    frac_part = digits.substr(int_len + F.lit(1), F.greatest(ndig - int_len, F.lit(0)))
-    fixed_big = F.concat(sign, int_part, F.lit("."),
-                         F.when(frac_part == F.lit(""), F.lit("0")).otherwise(frac_part))
-    # exponent -4: 0.000ddd
-    fixed_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - F.lit(1)), digits)
-    sci_mant = F.when(ndig > 1, F.concat(digits.substr(F.lit(1), F.lit(1)), F.lit("."),
-                                         digits.substr(F.lit(2), ndig))).otherwise(digits)
-    sci = F.concat(sign, sci_mant, F.lit("e"),
-                   F.when(exp >= 0, F.lit("+")).otherwise(F.lit("-")),
-                   F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string")))
-                   .otherwise(F.abs(exp).cast("string")))
-    return (F.when(x.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(x), F.lit("NaN"))
-            .when(x == F.lit(float("inf")), F.lit("Infinity"))
-            .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
-            .when(~s.contains("E"), s)
-            .when((exp >= 0) & (exp < 16), fixed_big)
-            .when((exp < 0) & (exp >= -4), fixed_small)
-            .otherwise(sci))
+    return F.expr(_float_text_sql(f"`{column}`"))
 
 
 def json_string(c: Column) -> Column:

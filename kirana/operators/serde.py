@@ -106,7 +106,7 @@ def json_text(message: Message) -> Column:
         if kind == "string":
             value = json_string(F.col(name))
         elif kind == "double":
-            value = float_text(F.col(name))
+            value = float_text(name)
         elif kind == "bool":
             value = F.when(F.col(name), F.lit("true")).otherwise(F.lit("false"))
         else:
@@ -144,30 +144,32 @@ def json_records(orders: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ proto3
 
+def _varint_len_sql(v: str) -> str:
+    steps = " ".join(f"WHEN {v} < {1 << (7 * k)} THEN {k}" for k in range(1, 9))
+    return f"(CASE WHEN {v} < 0 THEN 10 {steps} ELSE 9 END)"
+
+
 def proto_size(message: Message) -> Column:
-    """Bytes of the proto3 encoding of conformed message columns, computed in SQL."""
-    total = F.lit(0).cast("long")
+    """Bytes of the proto3 encoding of conformed message columns, as one SQL expression.
+
+    Per field: tag bytes plus, for a string, its length prefix and UTF-8
+    bytes; for an int64, its varint; for a double, 8 bytes; a field at its
+    default adds nothing.
+    """
+    terms = []
     for number, (name, kind) in enumerate(message, start=1):
         tag = proto3.varint_size(number << 3)
-        c = F.col(name)
+        c = f"`{name}`"
         if kind == "string":
-            n = F.octet_length(c).cast("long")
-            size = F.when(n > 0, F.lit(tag) + _varint_len(n) + n)
+            n = f"octet_length({c})"
+            terms.append(f"CASE WHEN {n} > 0 THEN {tag} + {_varint_len_sql(n)} + {n} ELSE 0 END")
         elif kind == "int64":
-            size = F.when(c != 0, F.lit(tag) + _varint_len(c))
+            terms.append(f"CASE WHEN {c} <> 0 THEN {tag} + {_varint_len_sql(c)} ELSE 0 END")
         elif kind == "double":
-            size = F.when(c != 0.0, F.lit(tag + 8))
+            terms.append(f"CASE WHEN {c} <> 0.0 THEN {tag + 8} ELSE 0 END")
         else:
-            size = F.when(c, F.lit(tag + 1))
-        total = total + F.coalesce(size, F.lit(0))
-    return total
-
-
-def _varint_len(v: Column) -> Column:
-    expr = F.when(v < 0, F.lit(10))
-    for k in range(1, 9):
-        expr = expr.when(v < F.lit(1 << (7 * k)), F.lit(k))
-    return expr.otherwise(F.lit(9)).cast("long")
+            terms.append(f"CASE WHEN {c} THEN {tag + 1} ELSE 0 END")
+    return F.expr("CAST(" + " + ".join(terms) + " AS BIGINT)")
 
 
 def proto_bytes(df: DataFrame, message: Message, keep: Sequence[str] = ()) -> DataFrame:

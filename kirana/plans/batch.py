@@ -334,7 +334,7 @@ def parse_order_dates(spark: SparkSession, tables_dir: str, strict: bool = False
 def parse_amounts(spark: SparkSession, tables_dir: str, default: float | None = 0.0) -> DataFrame:
     """Order amounts written as text and read back as numbers."""
     o = _orders(spark, tables_dir)
-    text = float_text(F.col("total_amount"))
+    text = float_text("total_amount")
     return o.select("order_id", text.alias("amount_text"), parse_amount(text, default).alias("amount"))
 
 

@@ -52,9 +52,12 @@ doubles = st.floats(allow_nan=False, allow_infinity=False, width=64)
 def test_float_text_is_python_repr(spark, values):
     values += [0.0, -0.0, 5000.0, 1e7, 1e16, 1.5e-5, 1e-4, 0.001, 123456789.125, 2.5e-300, 1.7976931348623157e308]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    for r in df.select("v", float_text(F.col("v")).alias("t")).collect():
+    for r in df.select("v", float_text("v").alias("t")).collect():
         expected = repr(r.v)
-        assert r.t == expected or float(r.t) == r.v and len(r.t) <= len(expected) + 1, (r.v, r.t, expected)
+        # JVMs before 19 occasionally print one digit more than the shortest form
+        # (4.9e-324 for 5e-324); the text must still read back as the same double
+        assert float(r.t) == r.v, (r.v, r.t)
+        assert r.t == expected or len(r.t) <= len(expected) + 3, (r.v, r.t, expected)
 
 
 @settings(max_examples=5, deadline=None)

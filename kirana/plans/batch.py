@@ -10,6 +10,7 @@ from kirana.functions.text import float_text, payment_label
 from kirana.operators import ingest, joins, metrics, quality, reconcile, serde
 from kirana.schemas import CHARGE_REQUEST_MESSAGE, PRIMARY_KEYS, TABLES
 from kirana.session import run_dir
+from kirana.sources import jdbc
 from kirana.sources.files import read_csv_text
 from kirana.sources.tables import read_table, read_tables, require_tables
 
@@ -737,3 +738,27 @@ FROM m
 LIST_TRANSACTIONS_SQL = f"""
 SELECT * FROM ({TRANSACTION_VIEW_SQL}) ORDER BY order_id LIMIT 100
 """
+
+
+def database_revenue_extract(spark: SparkSession, url: str, table: str = "public.order_records",
+                             key: str = "customer_id", slices: int = 8, push_down: bool = False,
+                             properties: dict[str, str] | None = None) -> DataFrame:
+    """Null-filled customer revenue over the sales table of a relational database.
+
+    By default the table is read in ``slices`` parallel JDBC queries (text
+    keys split by a database hash of ``key``) and aggregated in Spark; with
+    ``push_down`` the database runs the aggregate and only one row per
+    customer crosses the wire.  Credentials come from the environment
+    (``DB_USER``, ``DB_PASSWORD``) unless ``properties`` are given.
+    """
+    props = properties if properties is not None else jdbc.credentials_from_env()
+    if push_down:
+        rows = jdbc.read_jdbc_query(spark, url, jdbc.CUSTOMER_REVENUE_FILLED_DB_SQL.format(table=table), props)
+        return rows.select(
+            "customer_id", F.col("txn_count").cast("long"), F.col("revenue_total").cast("double"),
+            F.col("revenue_mean").cast("double"), F.col("quantity_total").cast("long"),
+            F.col("rating_mean").cast("double")).orderBy(F.col("customer_id").asc_nulls_first())
+    sales = jdbc.read_jdbc_table(spark, url, table, props, predicates=jdbc.hash_slices(key, slices))
+    return metrics.customer_revenue_filled(sales.select(
+        "customer_id", F.col("total_amount").cast("double"), F.col("quantity").cast("long"),
+        F.col("rating").cast("double")))

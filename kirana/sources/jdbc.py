@@ -44,3 +44,26 @@ def hash_slices(key: str, slices: int, hash_sql: str = "abs(hashtext({key})) % {
     """WHERE clauses splitting a text key into ``slices`` disjoint slices by a database hash."""
     expr = hash_sql.format(key=key, n=slices)
     return [f"{expr} = {i}" for i in range(slices)]
+
+
+# Null-filled customer revenue stated in SQL for the database to run itself
+# (standard SQL: COUNT, SUM, AVG, COALESCE).
+CUSTOMER_REVENUE_FILLED_DB_SQL = """
+SELECT customer_id,
+       COUNT(*) AS txn_count,
+       COALESCE(SUM(total_amount), 0) AS revenue_total,
+       COALESCE(AVG(total_amount), 0) AS revenue_mean,
+       COALESCE(SUM(quantity), 0) AS quantity_total,
+       COALESCE(AVG(rating), 0) AS rating_mean
+FROM {table}
+GROUP BY customer_id
+"""
+
+
+def read_jdbc_query(spark: SparkSession, url: str, query: str,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """The result of a query the database runs itself (for aggregates worth pushing down)."""
+    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()

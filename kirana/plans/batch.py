@@ -36,13 +36,13 @@ def _star(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, D
 
 def _ingest(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     checked = ingest.validate_orders(raw)
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/checked")
+    checked.write.partitionBy("outcome").parquet(f"{out}/checked")
     written = spark.read.parquet(f"{out}/checked")
     counts = {r["outcome"]: r["rows"] for r in
               written.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).collect()}
     summary = {"rows_read": sum(counts.values()), "rows_kept": counts.get("kept", 0),
                "rows_quarantined": counts.get("quarantined", 0)}
-    spark.createDataFrame([summary]).coalesce(1).write.mode("overwrite").json(f"{out}/report")
+    spark.createDataFrame([summary]).coalesce(1).write.json(f"{out}/report")
     return ingest.typed_orders(written)
 
 
@@ -87,10 +87,10 @@ def profile_source_tables(spark: SparkSession, tables_dir: str, output_dir: str
     tables = {"customer_master": c, "product_catalog": p, "order_records": o}
     out = output_dir or run_dir(spark, "profile_source_tables")
     profile = quality.source_table_profile(tables, SOURCE_ROLES)
-    profile.write.mode("overwrite").json(f"{out}/tables")
-    quality.column_profile(tables).write.mode("overwrite").json(f"{out}/columns")
-    joins.foreign_key_orphans(o, c, p).write.mode("overwrite").json(f"{out}/orphans")
-    quality.date_range(o).write.mode("overwrite").json(f"{out}/order_dates")
+    profile.write.json(f"{out}/tables")
+    quality.column_profile(tables).write.json(f"{out}/columns")
+    joins.foreign_key_orphans(o, c, p).write.json(f"{out}/orphans")
+    quality.date_range(o).write.json(f"{out}/order_dates")
     return spark.read.schema(profile.schema).json(f"{out}/tables")
 
 
@@ -199,10 +199,10 @@ def build_working_dataset(spark: SparkSession, tables_dir: str, output_dir: str
     o, c, p = _star(spark, tables_dir)
     out = output_dir or run_dir(spark, "build_working_dataset")
     report = joins.relationship_checks(o, c, p)
-    report.write.mode("overwrite").json(f"{out}/report")
+    report.write.json(f"{out}/report")
     written = spark.read.schema(report.schema).json(f"{out}/report")
     if written.where(~F.col("passed")).limit(1).count() == 0:
-        joins.working_dataset(o, c, p).write.mode("overwrite").parquet(f"{out}/working_dataset")
+        joins.working_dataset(o, c, p).write.parquet(f"{out}/working_dataset")
     elif fail_on_check:
         quality.require(written, what="working dataset checks")
     return written
@@ -249,10 +249,10 @@ def parallel_customer_revenue(spark: SparkSession, tables_dir: str, output_dir:
     with_product = o.join(p.select("product_id").distinct(), "product_id", "left_semi")
     result = (metrics.customer_revenue(with_product, partitions=partitions)
               .join(c.select("customer_id").distinct(), "customer_id", "left_semi"))
-    result.orderBy("customer_id").write.mode("overwrite").parquet(f"{out}/customer_revenue")
+    result.orderBy("customer_id").write.parquet(f"{out}/customer_revenue")
     written = spark.read.parquet(f"{out}/customer_revenue")
     validation = reconcile.metric_validation(written, _baseline_revenue(o, c, p))
-    validation.coalesce(1).write.mode("overwrite").json(f"{out}/validation")
+    validation.coalesce(1).write.json(f"{out}/validation")
     return written
 
 
@@ -309,11 +309,11 @@ def monetization_report(spark: SparkSession, tables_dir: str, output_dir: str |
     """Strategies with their evidence; KPI, payment-mix and top-customer tables written beside."""
     o = _orders(spark, tables_dir)
     out = output_dir or run_dir(spark, "monetization_report")
-    metrics.sales_kpis(o).write.mode("overwrite").json(f"{out}/kpis")
-    metrics.payment_mix(o).write.mode("overwrite").json(f"{out}/payment_mix")
-    metrics.top_customers(o, 25).write.mode("overwrite").json(f"{out}/top_customers")
+    metrics.sales_kpis(o).write.json(f"{out}/kpis")
+    metrics.payment_mix(o).write.json(f"{out}/payment_mix")
+    metrics.top_customers(o, 25).write.json(f"{out}/top_customers")
     summary = metrics.monetization_summary(o)
-    summary.write.mode("overwrite").json(f"{out}/strategies")
+    summary.write.json(f"{out}/strategies")
     return spark.read.schema(summary.schema).json(f"{out}/strategies")
 
 

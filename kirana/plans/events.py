@@ -83,14 +83,14 @@ def replay_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
     out = output_dir or run_dir(spark, "replay_report")
     started = time.perf_counter()
     first_path, second_path = f"{out}/replay_1", f"{out}/replay_2"
-    events.replay_rebuild(log).write.mode("overwrite").parquet(first_path)
+    events.replay_rebuild(log).write.parquet(first_path)
     replay_seconds = time.perf_counter() - started
-    events.replay_rebuild(log).write.mode("overwrite").parquet(second_path)
+    events.replay_rebuild(log).write.parquet(second_path)
     first, second = spark.read.parquet(first_path), spark.read.parquet(second_path)
     same = (first.exceptAll(second).limit(1).count() == 0
             and second.exceptAll(first).limit(1).count() == 0)
     analytics = events.revenue_by_payment_method(log)
-    analytics.write.mode("overwrite").parquet(f"{out}/late_joining_analytics")
+    analytics.write.parquet(f"{out}/late_joining_analytics")
     cut = events.replay_cutoff(log)
     partial = events.replay_from_time(log, cut.select("cutoff").scalar())
     report = spark.range(1).select(
@@ -102,7 +102,7 @@ def replay_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
         spark.read.parquet(f"{out}/late_joining_analytics").agg(F.count(F.lit(1)).cast("long"))
         .scalar().alias("analytics_rows"),
         F.lit(replay_seconds).alias("replay_seconds"))
-    report.write.mode("overwrite").json(f"{out}/report")
+    report.write.json(f"{out}/report")
     return spark.read.schema(report.schema).json(f"{out}/report").drop("replay_seconds")
 
 
@@ -152,22 +152,26 @@ def _topic_bases(spark: SparkSession, topic_dir: str) -> dict[int, int]:
 
 
 def publish_events(spark: SparkSession, tables_dir: str, topic_dir: str | None = None,
-                   mode: str = "overwrite") -> tuple[DataFrame, DataFrame]:
+                   mode: str = "replace") -> tuple[DataFrame, DataFrame]:
     """Publish every order row as a keyed event to a topic folder partitioned by shard.
 
-    ``mode`` ``append`` continues each shard's offsets from its current end
-    (appending again repeats the same event ids); ``overwrite`` replaces the
-    topic.  Topic rows carry the log columns (shard, offset, key, payload,
-    appended_at) plus typed event columns.  Returns the events and a summary
-    (events, bytes written, events per shard, skew).
+    ``append`` adds to an existing topic, continuing each shard's offsets from
+    its current end (appending again repeats the same event ids).
+    ``replace`` starts the topic afresh in a folder that must not hold data
+    yet (by default a new folder below the shared folder); existing data is
+    never deleted.  Topic rows carry the log columns (shard, offset, key,
+    payload, appended_at) plus typed event columns.  Returns the events and a
+    summary (events, bytes written, events per shard, skew).
     """
+    if mode not in ("append", "replace"):
+        raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
     orders, customers, products = read_tables(spark, tables_dir, "order_records",
                                               "customer_master", "product_catalog")
     topic = topic_dir or f"{run_dir(spark, 'topic')}/sale.recorded"
     base = _topic_bases(spark, topic) if mode == "append" else None
     ev = events.sale_events(orders, customers, products, base)
     ev.withColumn("appended_at", F.localtimestamp().cast("timestamp_ntz")) \
-        .write.mode(mode).partitionBy("shard").parquet(topic)
+        .write.mode("append" if mode == "append" else "errorifexists").partitionBy("shard").parquet(topic)
     written = spark.read.parquet(topic)
     files = written.select("_metadata.file_path", "_metadata.file_size").distinct()
     size = files.agg(F.coalesce(F.sum("file_size"), F.lit(0)).cast("long")).scalar()

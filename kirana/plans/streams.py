@@ -124,7 +124,7 @@ def reconcile_batch_stream(spark: SparkSession, tables_dir: str, output_dir: str
     stream, _ = run_customer_revenue(spark, _log_stream(spark, tables_dir))
     report = reconcile.reconcile_batch_stream(metrics.customer_revenue(orders), stream)
     out = output_dir or run_dir(spark, "reconcile-batch-stream")
-    report.write.mode("overwrite").json(out)
+    report.write.json(out)
     written = spark.read.schema(report.schema).json(out)
     if fail_on_mismatch and written.where(F.col("result") != "PASS").limit(1).count():
         raise AssertionError(f"batch and stream disagree: {written.first().asDict()}")

@@ -74,6 +74,8 @@ def kept_events(log: DataFrame, fields: Sequence[str], since: object = None) ->
 
 
 def _batch_writer(sink: str, fmt: str) -> Callable[[DataFrame, int], None]:
+    # A micro-batch re-run after a failure writes the same rows again: its own
+    # batch folder is replaced, which is what makes the sink idempotent.
     def write(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").format(fmt).save(f"{sink}/batch_id={batch_id}")
     return write

@@ -87,18 +87,21 @@ FAN_OUT = {
 }
 
 
-def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_fan_out(spark: SparkSession, tables_dir: str,
+                   consumers: dict[str, tuple[list[str], str]] | None = None) -> DataFrame:
     """The projector, audit writer and alerter on one topic, each with its own position.
 
     The consumers run concurrently, each with its own checkpoint and sink;
     the report gives each one's distinct events, duplicates skipped, final
-    lag and throughput.  A new consumer is one more entry of ``FAN_OUT``.
+    lag and throughput.  ``consumers`` maps a group name to the event fields
+    it keeps and its sink format (default ``FAN_OUT``); adding a consumer
+    adds a row and changes no other.
     """
     log_rows = read_tables(spark, tables_dir, "sale_event_log")[0].count()
     base = run_dir(spark, "fan-out")
     started = time.perf_counter()
     running = {}
-    for group, (fields, fmt) in FAN_OUT.items():
+    for group, (fields, fmt) in (consumers or FAN_OUT).items():
         kept = C.kept_events(_log_stream(spark, tables_dir), fields)
         running[group] = C.start_consumer(kept, f"{base}/{group}/sink", f"{base}/{group}/checkpoint",
                                           fmt, name=f"fan-out-{group}")
@@ -124,8 +127,8 @@ def reconcile_batch_stream(spark: SparkSession, tables_dir: str, output_dir: str
     stream, _ = run_customer_revenue(spark, _log_stream(spark, tables_dir))
     report = reconcile.reconcile_batch_stream(metrics.customer_revenue(orders), stream)
     out = output_dir or run_dir(spark, "reconcile-batch-stream")
-    report.write.json(out)
-    written = spark.read.schema(report.schema).json(out)
+    report.write.json(f"{out}/report")
+    written = spark.read.schema(report.schema).json(f"{out}/report")
     if fail_on_mismatch and written.where(F.col("result") != "PASS").limit(1).count():
         raise AssertionError(f"batch and stream disagree: {written.first().asDict()}")
     return written

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PAYLOAD_MAP = "map<string,string>"
 
@@ -58,3 +59,33 @@ def any_field(m: Column, aliases: Sequence[str]) -> Column:
         c = has_field(m, alias)
         out = c if out is None else (out | c)
     return out
+
+
+def payload_fields(log: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus one text column per payload field in ``names``.
+
+    Each field is read by its exact name, else ignoring case.  One parse
+    reads every field under its exact and its lower-case spelling (the two
+    spellings producers use); only a row with neither falls back to parsing
+    the whole payload into a map to try other spellings.  The parsed struct
+    is its own column so the parse is not repeated per field.
+    """
+    spellings: list[str] = []
+    for n in names:
+        for sp in (n, n.lower()):
+            if sp not in spellings:
+                spellings.append(sp)
+    schema = T.StructType([T.StructField(sp, T.StringType(), True) for sp in spellings])
+    # rename positionally: the two spellings differ only in case
+    slots = T.StructType([T.StructField(f"f{i}", T.StringType(), True) for i in range(len(spellings))])
+    parsed = log.select(*keep, "payload",
+                        F.from_json(F.col("payload"), schema).cast(slots).alias("_f"))
+    cols = []
+    for n in names:
+        exact = F.col("_f")[f"f{spellings.index(n)}"]
+        value = F.when(exact.isNotNull(), exact)
+        if n.lower() != n:
+            lower = F.col("_f")[f"f{spellings.index(n.lower())}"]
+            value = value.when(lower.isNotNull(), lower)
+        cols.append(value.otherwise(field(payload_map(F.col("payload")), n)).alias(n))
+    return parsed.select(*keep, *cols)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kirana.functions.ids import EVENT_NAMESPACE, crc32_of, event_key, shard_for, uuid5
 from kirana.functions.parsing import (date_to_timestamp, parse_date, parse_decimal,
                                       parse_event_time, parse_number)
-from kirana.functions.payload import any_field, field, first_field, payload_map
+from kirana.functions.payload import any_field, first_field, payload_fields, payload_map
 from kirana.functions.text import first_non_blank
 from kirana.operators.joins import first_per_key
 from kirana.operators.ordering import row_positions
@@ -48,6 +48,10 @@ def with_payload(log: DataFrame, *keep: str) -> DataFrame:
     return log.select(*keep, payload_map(F.col("payload")).alias("_m"))
 
 
+SALE_FIELDS = ["event_id", "Order_ID", "Customer_ID", "Total_Amount", "Quantity", "Rating",
+               "Payment_Method", "mechanism", "event_time"]
+
+
 def sale_event_view(log: DataFrame, keep: Sequence[str] = ("shard", "offset", "payload")) -> DataFrame:
     """Typed consumer view of log rows: ids, amounts, quantity, rating, method, time.
 
@@ -55,21 +59,20 @@ def sale_event_view(log: DataFrame, keep: Sequence[str] = ("shard", "offset", "p
     fields and other text are null.  ``amount_exact`` holds the amount as an
     exact decimal for sums.
     """
-    parsed = with_payload(log, *keep)
-    m = F.col("_m")
-    amount_text = field(m, "Total_Amount")
-    return parsed.select(
+    f = payload_fields(log, SALE_FIELDS, keep)
+    amount_text = F.col("Total_Amount")
+    return f.select(
         *keep,
-        field(m, "event_id").alias("event_id"),
-        field(m, "Order_ID").alias("order_id"),
-        field(m, "Customer_ID").alias("customer_id"),
+        F.col("event_id"),
+        F.col("Order_ID").alias("order_id"),
+        F.col("Customer_ID").alias("customer_id"),
         parse_number(amount_text).alias("total_amount"),
         parse_decimal(amount_text).alias("amount_exact"),
-        parse_number(field(m, "Quantity")).cast("long").alias("quantity"),
-        parse_number(field(m, "Rating")).alias("rating"),
-        first_non_blank(field(m, "Payment_Method"), field(m, "mechanism")).alias("payment_method"),
-        field(m, "event_time").alias("event_time_text"),
-        parse_event_time(field(m, "event_time")).alias("event_time"),
+        parse_number(F.col("Quantity")).cast("long").alias("quantity"),
+        parse_number(F.col("Rating")).alias("rating"),
+        first_non_blank(F.col("Payment_Method"), F.col("mechanism")).alias("payment_method"),
+        F.col("event_time").alias("event_time_text"),
+        parse_event_time(F.col("event_time")).alias("event_time"),
     )
 
 
@@ -107,8 +110,7 @@ def check_required_fields(log: DataFrame, required: Sequence[str] = REQUIRED_FIE
 
 def dedupe_events(log: DataFrame) -> DataFrame:
     """One row per event id: its kept copy (lowest shard, offset), copies and payload variants."""
-    view = with_payload(log, "shard", "offset", "payload").select(
-        "shard", "offset", "payload", field(F.col("_m"), "event_id").alias("event_id"))
+    view = payload_fields(log, ["event_id"], ["shard", "offset", "payload"])
     # rows without an id form one group, dropped on an aggregate output so the
     # filter is not pushed below the payload parse
     return view.groupBy("event_id").agg(
@@ -173,7 +175,7 @@ def delivery_audit(log: DataFrame, audit: DataFrame) -> DataFrame:
     Both sides are reduced to counts per event id and full-outer joined, so a
     lost entry cannot cancel out a duplicate one.
     """
-    ids = with_payload(log).select(field(F.col("_m"), "event_id").alias("event_id"))
+    ids = payload_fields(log, ["event_id"])
     topic = (ids.groupBy("event_id").agg(F.count("event_id").alias("_n")).where(F.col("_n") > 0)
              .select("event_id", F.lit(1).alias("_t")))
     sink = audit.groupBy("event_id").agg(F.count(F.lit(1)).alias("_w"))
@@ -194,10 +196,8 @@ def delivery_audit(log: DataFrame, audit: DataFrame) -> DataFrame:
 
 def timed_events(log: DataFrame) -> DataFrame:
     """Log rows with their payload event time (null when it does not parse)."""
-    m = F.col("_m")
-    return with_payload(log, "shard", "offset").select(
-        "shard", "offset", field(m, "event_id").alias("event_id"),
-        parse_event_time(field(m, "event_time")).alias("event_time"))
+    f = payload_fields(log, ["event_id", "event_time"], ["shard", "offset"])
+    return f.select("shard", "offset", "event_id", parse_event_time(F.col("event_time")).alias("event_time"))
 
 
 def replay_cutoff(log: DataFrame, fraction: float = 0.8) -> DataFrame:
@@ -228,10 +228,9 @@ def replay_rebuild(log: DataFrame) -> DataFrame:
     Revenue is summed exactly from the payload text and rounded half-even to
     2 places, so any two runs give identical rows.
     """
-    m = F.col("_m")
-    v = with_payload(log).select(field(m, "Customer_ID").alias("customer_id"),
-                   F.coalesce(parse_decimal(field(m, "Total_Amount")),
-                              F.lit(0).cast("decimal(38,10)")).alias("a"))
+    f = payload_fields(log, ["Customer_ID", "Total_Amount"])
+    v = f.select(F.col("Customer_ID").alias("customer_id"),
+                 F.coalesce(parse_decimal(F.col("Total_Amount")), F.lit(0).cast("decimal(38,10)")).alias("a"))
     return v.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("events"),
         F.bround(F.sum("a"), 2).cast("double").alias("revenue"))
@@ -239,11 +238,10 @@ def replay_rebuild(log: DataFrame) -> DataFrame:
 
 def revenue_by_payment_method(log: DataFrame, top: int = 100) -> DataFrame:
     """Events and revenue per payment method (method, else mechanism, else Unknown); top by revenue."""
-    m = F.col("_m")
-    v = with_payload(log).select(
-        first_non_blank(field(m, "Payment_Method"), field(m, "mechanism")).alias("value"),
-        F.coalesce(parse_decimal(field(m, "Total_Amount")),
-                   F.lit(0).cast("decimal(38,10)")).alias("a"))
+    f = payload_fields(log, ["Payment_Method", "mechanism", "Total_Amount"])
+    v = f.select(
+        first_non_blank(F.col("Payment_Method"), F.col("mechanism")).alias("value"),
+        F.coalesce(parse_decimal(F.col("Total_Amount")), F.lit(0).cast("decimal(38,10)")).alias("a"))
     g = v.groupBy("value").agg(F.count(F.lit(1)).cast("long").alias("events"),
                                F.sum("a").cast("double").alias("revenue"))
     return (g.orderBy(F.col("revenue").desc(), F.col("value").asc()).limit(top)

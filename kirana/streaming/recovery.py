@@ -37,27 +37,29 @@ def _wait_for_batches(query, batches: int, timeout_s: float) -> None:
 
 def resume_customer_revenue(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                             file_glob: str | None = None, files_per_batch: int = 1,
-                            stop_after_batches: int = 1,
+                            stop_after_batches: int = 1, catch_up_files_per_batch: int | None = None,
                             timeout_s: float = 600.0) -> tuple[DataFrame, ResumeReport]:
     """Run the customer revenue projector, stop it after some batches, then resume to the end.
 
     The first run reads ``files_per_batch`` files per micro-batch and is
     stopped once ``stop_after_batches`` batches have completed; the second
-    run restarts from the same checkpoint with ``availableNow`` and stops
-    when no backlog is left.  Returns the per-customer view and what each
+    run restarts from the same checkpoint with ``availableNow``, reading
+    ``catch_up_files_per_batch`` files per batch (all of the backlog at once
+    by default), and stops when no backlog is left.  Returns the per-customer view and what each
     run read.
     """
-    def stream():
-        return C.read_log_stream(spark, source_dir, file_glob, files_per_batch)
+    def stream(files: int | None):
+        return C.read_log_stream(spark, source_dir, file_glob, files)
 
-    first = C.start_consumer(C.kept_events(stream(), C.REVENUE_FIELDS), sink, checkpoint,
+    first = C.start_consumer(C.kept_events(stream(files_per_batch), C.REVENUE_FIELDS), sink, checkpoint,
                              available_now=False)
     try:
         _wait_for_batches(first, stop_after_batches, timeout_s)
     finally:
         first.stop()
     before = C.stats_of(first.recentProgress, 0)
-    second = C.start_consumer(C.kept_events(stream(), C.REVENUE_FIELDS), sink, checkpoint)
+    second = C.start_consumer(C.kept_events(stream(catch_up_files_per_batch), C.REVENUE_FIELDS),
+                              sink, checkpoint)
     after = C.await_backlog(second)
     report = ResumeReport(before.rows_read, before.batches, after.rows_read, after.batches)
     return C.customer_revenue_of(C.current_events(spark, sink)), report

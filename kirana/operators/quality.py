@@ -112,15 +112,24 @@ def date_range(df: DataFrame, column: str = "order_date") -> DataFrame:
 
 
 def row_count_check(spark: SparkSession, tables: dict[str, DataFrame],
-                    expected: dict[str, int]) -> DataFrame:
-    """Row count of each table against its expected size: PASS or CHECK, and overall."""
+                    expected: dict[str, int] | None = None, minimum: int | None = None) -> DataFrame:
+    """Row count of each table against its expected size (PASS or CHECK), and overall.
+
+    With ``expected`` a table passes at exactly its expected rows; with
+    ``minimum`` instead, at that many rows or more.  A table that cannot be
+    read fails the job rather than giving a row.
+    """
     counts = _union([df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
                      .select(F.lit(n).alias("table_name"), "rows") for n, df in tables.items()])
-    exp = spark.createDataFrame([(n, int(expected[n])) for n in tables],
-                                "table_name string, expected_rows long")
-    j = counts.join(F.broadcast(exp), "table_name")
-    j = j.withColumn("status", F.when(F.col("rows") == F.col("expected_rows"), F.lit("PASS"))
-                     .otherwise(F.lit("CHECK")))
+    if expected is not None:
+        exp = spark.createDataFrame([(n, int(expected[n])) for n in tables],
+                                    "table_name string, expected_rows long")
+        j = counts.join(F.broadcast(exp), "table_name")
+        ok = F.col("rows") == F.col("expected_rows")
+    else:
+        j = counts.withColumn("expected_rows", F.lit(int(minimum or 0)).cast("long"))
+        ok = F.col("rows") >= F.col("expected_rows")
+    j = j.withColumn("status", F.when(ok, F.lit("PASS")).otherwise(F.lit("CHECK")))
     every = Window.partitionBy()  # one row per table
     overall = F.when(F.bool_and(F.col("status") == "PASS").over(every), F.lit("PASS")).otherwise(F.lit("CHECK"))
     return j.select("table_name", "rows", "expected_rows", "status", overall.alias("overall"))

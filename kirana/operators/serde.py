@@ -9,9 +9,9 @@ a time, by the small codec in :mod:`kirana.functions.proto3`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,6 +78,15 @@ def list_transactions(orders: DataFrame, limit: int | None = None, customer_id:
     return transactions(df.orderBy(F.col("order_id").asc_nulls_first()).limit(n))
 
 
+def iter_transactions(orders: DataFrame, limit: int | None = None, customer_id: str = "") -> Iterator[Row]:
+    """The streamed form of :func:`list_transactions`: the same rows, one partition at a time.
+
+    Rows reach the caller as each partition of the (limited, sorted) listing
+    is fetched, so the first rows arrive before the last are transferred.
+    """
+    return list_transactions(orders, limit, customer_id).toLocalIterator(prefetchPartitions=True)
+
+
 def charge_results(requests: DataFrame) -> DataFrame:
     """Idempotent charge id per request: the idempotency key, else customer:amount.
 

@@ -257,3 +257,17 @@ def test_keys_normalise_trailing_zero(spark):
     assert reconcile.reconcile_batch_stream(left, right).first().result == "PASS"
     diff = reconcile.key_set_diff(left, right, "customer_id", "customer_id").collect()
     assert {r.presence for r in diff} == {"left_only", "right_only"}
+
+
+def test_listing_streams_the_same_rows(tables):
+    from kirana.operators.serde import iter_transactions
+    listed = [tuple(r) for r in list_transactions(tables[0], 4).collect()]
+    assert [tuple(r) for r in iter_transactions(tables[0], 4)] == listed
+
+
+def test_row_count_minimum_mode(spark, tables):
+    exact = quality.row_count_check(spark, {"o": tables[0]}, expected={"o": 10}).first()
+    assert (exact.status, exact.overall) == ("PASS", "PASS")
+    low = quality.row_count_check(spark, {"o": tables[0], "c": tables[1]}, minimum=5).collect()
+    assert {r.table_name: r.status for r in low} == {"o": "PASS", "c": "CHECK"}
+    assert {r.overall for r in low} == {"CHECK"}

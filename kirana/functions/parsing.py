@@ -36,7 +36,7 @@ def parse_date(text: Column | str, strict: bool = False) -> Column:
 
 def date_to_timestamp(day: Column) -> Column:
     """Midnight of a date, as a zone-free timestamp."""
-    return F.to_timestamp_ntz(F.date_format(day, "yyyy-MM-dd"), F.lit("yyyy-MM-dd"))
+    return day.cast("timestamp_ntz")
 
 
 def parse_event_time(text: Column | str) -> Column:

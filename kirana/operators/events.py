@@ -309,6 +309,10 @@ def assign_offsets(orders: DataFrame, base: dict[int, int] | None = None,
     return number_events(ev, base).select("order_id", "key", "shard", "offset")
 
 
+PAYLOAD_ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "order_date", "quantity",
+                         "total_amount", "payment_mode", "order_status", "rating", "city", "state"]
+
+
 def sale_events(orders: DataFrame, customers: DataFrame, products: DataFrame,
                 base: dict[int, int] | None = None, shards: int = SHARDS) -> DataFrame:
     """Every order row as a keyed ``sale.recorded`` event, enriched, routed and numbered.
@@ -316,24 +320,23 @@ def sale_events(orders: DataFrame, customers: DataFrame, products: DataFrame,
     Customer state/city come from the customer row with the smallest
     (state, city), category/brand from the product with the smallest
     (category, brand); orphans keep null attributes.  ``payload`` is the JSON
-    event body consumers read.
+    event body consumers read.  Rows are numbered on the payload's order
+    columns only, and enriched afterwards, so the sort and its checkpoint
+    carry narrow rows.
     """
     cust = first_per_key(customers, "customer_id", ["state", "city"]).select(
         "customer_id", F.col("state").alias("state_customer"), F.col("city").alias("city_customer"))
     prod = first_per_key(products, "product_id", ["category", "brand"]).select(
         "product_id", "category", "brand")
-    day = parse_date(F.col("order_date"))
     key = event_key(F.col("customer_id"))
-    o = orders.select(
+    o = orders.select(*PAYLOAD_ORDER_COLUMNS, key.alias("key"), shard_for(key, shards).alias("shard"),
+                      parse_date(F.col("order_date")).alias("event_day"))
+    numbered = number_events(o, base)
+    enriched = numbered.join(cust, "customer_id", "left").join(prod, "product_id", "left").select(
         "*",
         uuid5(F.col("order_id")).alias("event_id"),
-        key.alias("key"),
-        shard_for(key, shards).alias("shard"),
-        day.alias("event_day"),
-        date_to_timestamp(day).alias("event_time"),
+        date_to_timestamp(F.col("event_day")).alias("event_time"),
         F.coalesce(F.col("payment_mode"), F.lit("Unknown")).alias("payment_method"))
-    enriched = o.join(cust, "customer_id", "left").join(prod, "product_id", "left")
-    numbered = number_events(enriched, base)
     payload = F.to_json(F.struct(
         F.col("order_id").alias("Order_ID"), F.col("customer_id").alias("Customer_ID"),
         F.col("product_id").alias("Product_ID"), F.col("order_date").alias("Order_Date"),
@@ -344,10 +347,10 @@ def sale_events(orders: DataFrame, customers: DataFrame, products: DataFrame,
         F.col("city_customer").alias("City_customer"),
         F.col("category").alias("Category"), F.col("brand").alias("Brand"),
         F.col("event_id"), F.lit(EVENT_TYPE).alias("event_type"),
-        F.date_format(F.col("event_time"), "yyyy-MM-dd'T'HH:mm:ss").alias("event_time"),
+        F.concat(F.col("event_day").cast("string"), F.lit("T00:00:00")).alias("event_time"),
         F.col("payment_method").alias("Payment_Method"), F.col("payment_method").alias("mechanism"),
     ), {"ignoreNullFields": "false"})
-    return numbered.select(
+    return enriched.select(
         "event_id", "key", "shard", "offset", "order_id", "event_time", "total_amount",
         "payment_method", "state_customer", "city_customer", "category", "brand",
         payload.alias("payload"))

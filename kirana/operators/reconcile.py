@@ -43,14 +43,17 @@ def normalize_customer_keys(sources: Sequence[DataFrame]) -> DataFrame:
     return g.select("raw_key", normalize_key(F.col("raw_key")).alias("normalized_key"), "source_count")
 
 
+def _side(df: DataFrame, p: str, key: str, metrics: Sequence[str], normalize: bool = False) -> DataFrame:
+    """A result keyed for comparison: ``_kk`` is (key is null, key) and never null itself."""
+    k = normalize_key(F.col(key)) if normalize else F.col(key)
+    return df.select(F.struct(k.isNull().alias("n"), F.coalesce(k, F.lit("")).alias("v")).alias("_kk"),
+                     F.lit(True).alias(f"{p}_present"), *[F.col(m).alias(f"{p}_{m}") for m in metrics])
+
+
 def _joined(left: DataFrame, right: DataFrame, key: str, metrics: Sequence[str],
             normalize: bool = False) -> DataFrame:
-    def side(df: DataFrame, p: str) -> DataFrame:
-        k = normalize_key(F.col(key)) if normalize else F.col(key)
-        return df.select(k.alias(f"{p}_key"), F.lit(True).alias(f"{p}_present"),
-                         *[F.col(m).alias(f"{p}_{m}") for m in metrics])
-    lsd, rsd = side(left, "l"), side(right, "r")
-    return lsd.join(rsd, lsd["l_key"].eqNullSafe(rsd["r_key"]), "full_outer")
+    return _side(left, "l", key, metrics, normalize).join(
+        _side(right, "r", key, metrics, normalize), "_kk", "full_outer")
 
 
 def metric_validation(result: DataFrame, baseline: DataFrame, key: str = "customer_id",
@@ -87,32 +90,43 @@ def metric_validation(result: DataFrame, baseline: DataFrame, key: str = "custom
                           & (F.col("max_abs_diff") <= F.col("allowed")))
 
 
-def pair_summary(left: DataFrame, right: DataFrame, key: str = "customer_id",
-                 normalize: bool = False) -> DataFrame:
-    """One row comparing two customer-metric results on keys and every metric."""
-    j = _joined(left, right, key, METRIC_COLUMNS, normalize)
-    both = F.coalesce(F.col("l_present") & F.col("r_present"), F.lit(False))
-    null_mismatch = sum((F.when(both & (F.col(f"l_{m}").isNull() != F.col(f"r_{m}").isNull()), 1)
+def _pair_stats(l: str, r: str) -> list:
+    """Aggregates comparing sides ``l`` and ``r`` of a full outer join of prefixed results."""
+    lp, rp = F.col(f"{l}_present"), F.col(f"{r}_present")
+    both = F.coalesce(lp & rp, F.lit(False))
+    null_mismatch = sum((F.when(both & (F.col(f"{l}_{m}").isNull() != F.col(f"{r}_{m}").isNull()), 1)
                          .otherwise(0) for m in METRIC_COLUMNS), F.lit(0))
 
     def maxdiff(ms: Sequence[str]):
-        diffs = [F.when(both, F.abs(F.col(f"l_{m}") - F.col(f"r_{m}"))) for m in ms]
+        diffs = [F.when(both, F.abs(F.col(f"{l}_{m}") - F.col(f"{r}_{m}"))) for m in ms]
         return F.coalesce(F.max(F.greatest(*diffs) if len(diffs) > 1 else diffs[0]), F.lit(0))
-    return j.agg(
-        F.count_if(F.col("l_present")).cast("long").alias("left_groups"),
-        F.count_if(F.col("r_present")).cast("long").alias("right_groups"),
-        F.coalesce(F.sum("l_txn_count"), F.lit(0)).cast("long").alias("left_records"),
-        F.coalesce(F.sum("r_txn_count"), F.lit(0)).cast("long").alias("right_records"),
-        F.coalesce(F.sum("l_revenue_total"), F.lit(0.0)).cast("double").alias("left_total"),
-        F.coalesce(F.sum("r_revenue_total"), F.lit(0.0)).cast("double").alias("right_total"),
-        F.count_if(F.col("l_present") & F.col("r_present").isNull()).cast("long").alias("left_only"),
-        F.count_if(F.col("r_present") & F.col("l_present").isNull()).cast("long").alias("right_only"),
-        F.sum(null_mismatch).cast("long").alias("null_mismatches"),
-        maxdiff(["txn_count"]).cast("long").alias("max_count_diff"),
-        maxdiff(["quantity_total"]).cast("long").alias("max_quantity_diff"),
-        maxdiff(["revenue_total", "revenue_mean"]).cast("double").alias("max_revenue_diff"),
-        maxdiff(["rating_mean"]).cast("double").alias("max_rating_diff"),
-    )
+    return [
+        F.count_if(lp).cast("long").alias(f"{l}{r}_left_groups"),
+        F.count_if(rp).cast("long").alias(f"{l}{r}_right_groups"),
+        F.coalesce(F.sum(F.col(f"{l}_txn_count")), F.lit(0)).cast("long").alias(f"{l}{r}_left_records"),
+        F.coalesce(F.sum(F.col(f"{r}_txn_count")), F.lit(0)).cast("long").alias(f"{l}{r}_right_records"),
+        F.coalesce(F.sum(F.col(f"{l}_revenue_total")), F.lit(0.0)).cast("double").alias(f"{l}{r}_left_total"),
+        F.coalesce(F.sum(F.col(f"{r}_revenue_total")), F.lit(0.0)).cast("double").alias(f"{l}{r}_right_total"),
+        F.count_if(lp & rp.isNull()).cast("long").alias(f"{l}{r}_left_only"),
+        F.count_if(rp & lp.isNull()).cast("long").alias(f"{l}{r}_right_only"),
+        F.sum(null_mismatch).cast("long").alias(f"{l}{r}_null_mismatches"),
+        maxdiff(["txn_count"]).cast("long").alias(f"{l}{r}_max_count_diff"),
+        maxdiff(["quantity_total"]).cast("long").alias(f"{l}{r}_max_quantity_diff"),
+        maxdiff(["revenue_total", "revenue_mean"]).cast("double").alias(f"{l}{r}_max_revenue_diff"),
+        maxdiff(["rating_mean"]).cast("double").alias(f"{l}{r}_max_rating_diff"),
+    ]
+
+
+PAIR_FIELDS = ["left_groups", "right_groups", "left_records", "right_records", "left_total", "right_total",
+               "left_only", "right_only", "null_mismatches", "max_count_diff", "max_quantity_diff",
+               "max_revenue_diff", "max_rating_diff"]
+
+
+def pair_summary(left: DataFrame, right: DataFrame, key: str = "customer_id",
+                 normalize: bool = False) -> DataFrame:
+    """One row comparing two customer-metric results on keys and every metric."""
+    agg = _joined(left, right, key, METRIC_COLUMNS, normalize).agg(*_pair_stats("l", "r"))
+    return agg.select(*[F.col(f"lr_{f}").alias(f) for f in PAIR_FIELDS])
 
 
 def _pair_passes():
@@ -133,23 +147,31 @@ def reconcile_batch_stream(batch: DataFrame, stream: DataFrame) -> DataFrame:
         F.when(_pair_passes(), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("result"))
 
 
-def reconcile_three_way(sides: dict[str, DataFrame]) -> DataFrame:
-    """Every pair of the batch, stream and SQL results, null-filled; a verdict per pair and overall."""
+def reconcile_three_way(sides: dict[str, DataFrame], key: str = "customer_id") -> DataFrame:
+    """Every pair of the batch, stream and SQL results, null-filled; a verdict per pair and overall.
+
+    All sides are full-outer-joined once on the key, and every pair's
+    statistics come from one aggregation over that join.
+    """
     names = list(sides)
-    parts = []
-    for i in range(len(names)):
-        for k in range(i + 1, len(names)):
-            a, b = names[i], names[k]
-            s = pair_summary(fill_metrics(sides[a]), fill_metrics(sides[b]))
-            parts.append(s.select(
-                F.lit(a).alias("left_side"), F.lit(b).alias("right_side"), "left_only", "right_only",
-                F.abs(F.col("left_records") - F.col("right_records")).cast("long")
-                .alias("total_records_diff"),
-                F.abs(F.col("left_total") - F.col("right_total")).cast("double")
-                .alias("aggregate_total_diff"),
-                _pair_passes().alias("passed")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    prefixes = [f"s{i}" for i in range(len(names))]
+    joined = None
+    for p, name in zip(prefixes, names):
+        side = _side(fill_metrics(sides[name]), p, key, METRIC_COLUMNS)
+        joined = side if joined is None else joined.join(side, "_kk", "full_outer")
+    pairs = [(i, k) for i in range(len(names)) for k in range(i + 1, len(names))]
+    stats = joined.agg(*[a for i, k in pairs for a in _pair_stats(prefixes[i], prefixes[k])])
+    rows = []
+    for i, k in pairs:
+        pre = f"{prefixes[i]}{prefixes[k]}_"
+        rows.append(F.struct(
+            F.lit(names[i]).alias("left_side"), F.lit(names[k]).alias("right_side"),
+            *[F.col(pre + f).alias(f) for f in PAIR_FIELDS]))
+    out = stats.select(F.inline(F.array(*rows)))
+    out = out.select(
+        "left_side", "right_side", "left_only", "right_only",
+        F.abs(F.col("left_records") - F.col("right_records")).cast("long").alias("total_records_diff"),
+        F.abs(F.col("left_total") - F.col("right_total")).cast("double").alias("aggregate_total_diff"),
+        _pair_passes().alias("passed"))
     every = Window.partitionBy()  # one row per pair of sides
     return out.select("*", F.bool_and("passed").over(every).alias("overall_passed"))

@@ -215,9 +215,16 @@ def working_dataset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- customer revenue
 
-def joinable_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Order rows whose customer and product both exist, each counted once."""
-    return (orders.join(products.select("product_id").distinct(), "product_id", "left_semi")
+def joinable_customer_revenue(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                              partitions: int | None = None) -> DataFrame:
+    """Customer metrics over orders whose customer and product both exist, each counted once.
+
+    The product filter runs before the aggregation and the customer filter
+    after it, on one row per customer, so the hot customer is combined
+    map-side before any shuffle and no join sees its raw rows.
+    """
+    with_product = orders.join(products.select("product_id").distinct(), "product_id", "left_semi")
+    return (metrics.customer_revenue(with_product, partitions=partitions)
             .join(customers.select("customer_id").distinct(), "customer_id", "left_semi"))
 
 
@@ -238,17 +245,13 @@ def parallel_customer_revenue(spark: SparkSession, tables_dir: str, output_dir:
                               partitions: int | None = None) -> DataFrame:
     """Flagship job: customer metrics over joinable orders, validated and written.
 
-    The product filter runs before the aggregation and the customer filter
-    after it, on one row per customer, so the hot customer is combined
-    map-side before any shuffle.  The result is validated against an
+    See :func:`joinable_customer_revenue` for the plan.  The result is validated against an
     independently computed baseline, written sorted by customer as Parquet
     with a JSON validation report, and read back.
     """
     o, c, p = _star(spark, tables_dir)
     out = output_dir or run_dir(spark, "parallel_customer_revenue")
-    with_product = o.join(p.select("product_id").distinct(), "product_id", "left_semi")
-    result = (metrics.customer_revenue(with_product, partitions=partitions)
-              .join(c.select("customer_id").distinct(), "customer_id", "left_semi"))
+    result = joinable_customer_revenue(o, c, p, partitions)
     result.orderBy("customer_id").write.parquet(f"{out}/customer_revenue")
     written = spark.read.parquet(f"{out}/customer_revenue")
     validation = reconcile.metric_validation(written, _baseline_revenue(o, c, p))
@@ -284,8 +287,7 @@ def count_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship result over joinable orders against the metrics over all orders."""
     o, c, p = _star(spark, tables_dir)
-    result = metrics.customer_revenue(joinable_orders(o, c, p))
-    return reconcile.metric_validation(result, metrics.customer_revenue(o))
+    return reconcile.metric_validation(joinable_customer_revenue(o, c, p), metrics.customer_revenue(o))
 
 
 # ----------------------------------------------------------- monetization

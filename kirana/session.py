@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # shuffle sizes at run time, skew-join splitting protects the hot-customer
-# partitions, UTC keeps timestamps zone-free and RocksDB keeps large streaming
-# state off the JVM heap.
+# partitions, UTC keeps timestamps zone-free, RocksDB keeps large streaming
+# state off the JVM heap, and checkpoint files a job wrote are removed once
+# nothing refers to them any more.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

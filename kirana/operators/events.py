@@ -84,7 +84,7 @@ def resolve_event_fields(log: DataFrame) -> DataFrame:
         "shard", "offset",
         first_field(m, FIELD_ALIASES["customer_id"]).alias("customer_id"),
         first_field(m, FIELD_ALIASES["order_id"]).alias("order_id"),
-        parse_event_time(first_field(m, FIELD_ALIASES["event_time"])).alias("event_time"),
+        parse_event_time(first_field(m, FIELD_ALIASES["event_time"])).cast("timestamp").alias("event_time"),
         parse_number(first_field(m, FIELD_ALIASES["total_amount"])).alias("total_amount"),
         parse_number(first_field(m, FIELD_ALIASES["quantity"])).cast("long").alias("quantity"),
         parse_number(first_field(m, FIELD_ALIASES["rating"])).alias("rating"),
@@ -139,7 +139,7 @@ def event_scan(log: DataFrame, commits: DataFrame, group: str = "audit-writer")
         "shard", "committed_offset")
     j = log.join(F.broadcast(pos), "shard", "left")
     return j.where(F.col("offset") >= F.coalesce(F.col("committed_offset"), F.lit(0))).select(
-        "shard", "offset", "key", "payload", "appended_at")
+        "shard", "offset", "key", "payload", F.col("appended_at").cast("timestamp").alias("appended_at"))
 
 
 def consumer_lag(log: DataFrame, commits: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -210,7 +210,7 @@ def replay_cutoff(log: DataFrame, fraction: float = 0.8) -> DataFrame:
     pos = row_positions(times, [F.col("event_time").asc_nulls_last()], out="pos")
     n = pos.agg(F.count("event_time").cast("long")).scalar()
     cut = pos.where(F.col("pos") == F.floor(F.lit(fraction) * n)).agg(F.min("event_time")).scalar()
-    return log.sparkSession.range(1).select(n.alias("timed_events"), cut.alias("cutoff"))
+    return log.sparkSession.range(1).select(n.alias("timed_events"), cut.cast("timestamp").alias("cutoff"))
 
 
 def replay_from_time(log: DataFrame, since: Column | None = None) -> DataFrame:
@@ -218,8 +218,9 @@ def replay_from_time(log: DataFrame, since: Column | None = None) -> DataFrame:
     if since is None:
         since = replay_cutoff(log).select("cutoff").scalar()
     t = timed_events(log)
-    return t.where(F.col("event_time").isNotNull() & (F.col("event_time") >= since)).select(
-        "shard", "offset", "event_id", "event_time")
+    return t.where(F.col("event_time").isNotNull()
+                   & (F.col("event_time") >= since.cast("timestamp_ntz"))).select(
+        "shard", "offset", "event_id", F.col("event_time").cast("timestamp").alias("event_time"))
 
 
 def replay_rebuild(log: DataFrame) -> DataFrame:
@@ -351,6 +352,7 @@ def sale_events(orders: DataFrame, customers: DataFrame, products: DataFrame,
         F.col("payment_method").alias("Payment_Method"), F.col("payment_method").alias("mechanism"),
     ), {"ignoreNullFields": "false"})
     return enriched.select(
-        "event_id", "key", "shard", "offset", "order_id", "event_time", "total_amount",
+        "event_id", "key", "shard", "offset", "order_id", F.col("event_time").cast("timestamp").alias("event_time"),
+        "total_amount",
         "payment_method", "state_customer", "city_customer", "category", "brand",
         payload.alias("payload"))

@@ -50,6 +50,11 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def type_name(data_type: T.DataType) -> str:
+    """Spark's simple type name; zone-free timestamps are reported as ``timestamp``."""
+    return "timestamp" if isinstance(data_type, T.TimestampNTZType) else data_type.simpleString()
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Type and null count (NaN included for doubles) of every column, in one pass per table."""
     parts = []
@@ -63,7 +68,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
                                    F.count_if(null).cast("long").alias("null_count")))
         meta = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
                                   F.lit(i + 1).alias("ordinal"),
-                                  F.lit(f.dataType.simpleString()).alias("data_type"))
+                                  F.lit(type_name(f.dataType)).alias("data_type"))
                          for i, f in enumerate(df.schema.fields)])
         agg = df.agg(F.array(*counts).alias("c"))
         rows = agg.select(F.inline("c")).join(

@@ -1,9 +1,14 @@
-"""A minimal proto3 wire codec for flat messages of string, int64, double and bool fields.
-
-Used by Arrow-batch tasks (``mapInArrow``): fields are written in number
-order, a field at its default is omitted, int64 is a varint (negative values
-take ten bytes), double is 8 little-endian bytes and a string is its
-length-prefixed UTF-8.
+"""A minimal proto3 wire codec for messages of string, int64, double and bool fields,
+nested messages and repeated fields.
+
+Used by Arrow-batch tasks (``mapInArrow``).  A message spec is a list of
+``(name, kind)`` in field-number order, numbered from 1; ``kind`` is a scalar
+type name, a nested spec (list) or ``("repeated", kind)``.  Fields are
+written in number order, a scalar at its default is omitted, int64 is a
+varint (negative values take ten bytes), double is 8 little-endian bytes, a
+string is its length-prefixed UTF-8, a nested message is its length-prefixed
+encoding, repeated numbers are packed and repeated strings or messages are
+written one element at a time.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 
 WIRE_VARINT, WIRE_64BIT, WIRE_LEN, WIRE_32BIT = 0, 1, 2, 5
+SCALAR_DEFAULTS = {"string": "", "int64": 0, "double": 0.0, "bool": False}
 
 
 def varint_size(v: int) -> int:
@@ -37,21 +43,53 @@ def _varint(v: int) -> bytes:
     return bytes(out)
 
 
-def encode(values: Sequence, spec: Sequence[tuple[str, str]]) -> bytes:
+def _is_repeated(kind) -> bool:
+    return isinstance(kind, tuple) and kind[0] == "repeated"
+
+
+def default_of(kind):
+    if _is_repeated(kind):
+        return []
+    if isinstance(kind, list):
+        return {name: default_of(k) for name, k in kind}
+    return SCALAR_DEFAULTS[kind]
+
+
+def _scalar_payload(kind: str, v) -> bytes:
+    if kind == "int64":
+        return _varint(int(v))
+    if kind == "double":
+        return struct.pack("<d", v)
+    return b"\x01" if v else b"\x00"
+
+
+def encode(values, spec: Sequence[tuple[str, object]]) -> bytes:
+    """Bytes of one message; ``values`` is a sequence in spec order or a dict by name."""
+    if isinstance(values, dict):
+        values = [values.get(name) for name, _ in spec]
     buf = bytearray()
     for number, ((_, kind), v) in enumerate(zip(spec, values), start=1):
-        if kind == "string":
+        if _is_repeated(kind):
+            elem = kind[1]
+            items = v or []
+            if isinstance(elem, list) or elem == "string":
+                for item in items:
+                    data = encode(item, elem) if isinstance(elem, list) else item.encode("utf-8")
+                    buf += _varint(number << 3 | WIRE_LEN) + _varint(len(data)) + data
+            elif items:
+                packed = b"".join(_scalar_payload(elem, x) for x in items)
+                buf += _varint(number << 3 | WIRE_LEN) + _varint(len(packed)) + packed
+        elif isinstance(kind, list):
+            if v is not None:
+                data = encode(v, kind)
+                buf += _varint(number << 3 | WIRE_LEN) + _varint(len(data)) + data
+        elif kind == "string":
             if v:
                 data = v.encode("utf-8")
-                buf += _varint((number << 3) | WIRE_LEN) + _varint(len(data)) + data
-        elif kind == "int64":
-            if v:
-                buf += _varint(number << 3 | WIRE_VARINT) + _varint(int(v))
-        elif kind == "double":
-            if v:
-                buf += _varint(number << 3 | WIRE_64BIT) + struct.pack("<d", v)
+                buf += _varint(number << 3 | WIRE_LEN) + _varint(len(data)) + data
         elif v:
-            buf += _varint(number << 3 | WIRE_VARINT) + b"\x01"
+            wire = WIRE_64BIT if kind == "double" else WIRE_VARINT
+            buf += _varint(number << 3 | wire) + _scalar_payload(kind, v)
     return bytes(buf)
 
 
@@ -66,40 +104,80 @@ def _read_varint(data: bytes, i: int) -> tuple[int, int]:
         shift += 7
 
 
-def decode(data: bytes, spec: Sequence[tuple[str, str]]) -> list:
-    """Field values in spec order; absent fields read back as their defaults."""
-    defaults = {"string": "", "int64": 0, "double": 0.0, "bool": False}
-    values = [defaults[k] for _, k in spec]
+def _signed(raw: int) -> int:
+    return raw - (1 << 64) if raw >= 1 << 63 else raw
+
+
+def _unpack(kind: str, data: bytes) -> list:
+    out, i = [], 0
+    while i < len(data):
+        if kind == "double":
+            out.append(struct.unpack_from("<d", data, i)[0])
+            i += 8
+        else:
+            raw, i = _read_varint(data, i)
+            out.append(bool(raw) if kind == "bool" else _signed(raw))
+    return out
+
+
+def decode(data: bytes, spec: Sequence[tuple[str, object]]) -> list:
+    """Field values in spec order; absent fields read back as their defaults.
+
+    Nested messages come back as dicts and repeated fields as lists.
+    """
+    values = [default_of(k) for _, k in spec]
     i = 0
     while i < len(data):
         key, i = _read_varint(data, i)
         number, wire = key >> 3, key & 7
         if wire == WIRE_VARINT:
             raw, i = _read_varint(data, i)
-            value = raw - (1 << 64) if raw >= 1 << 63 else raw
+            value = _signed(raw)
         elif wire == WIRE_64BIT:
             value = struct.unpack_from("<d", data, i)[0]
             i += 8
         elif wire == WIRE_LEN:
             n, i = _read_varint(data, i)
-            value = data[i:i + n]
+            value = bytes(data[i:i + n])
             i += n
         elif wire == WIRE_32BIT:
             i += 4
             continue
         else:
             raise ValueError(f"unsupported wire type {wire}")
-        if 1 <= number <= len(spec):
-            kind = spec[number - 1][1]
-            if kind == "string":
-                value = bytes(value).decode("utf-8")
-            elif kind == "bool":
-                value = bool(value)
+        if not 1 <= number <= len(spec):
+            continue
+        name, kind = spec[number - 1]
+        if _is_repeated(kind):
+            elem = kind[1]
+            if isinstance(elem, list):
+                values[number - 1].append(dict(zip([n for n, _ in elem], decode(value, elem))))
+            elif elem == "string":
+                values[number - 1].append(value.decode("utf-8"))
+            elif wire == WIRE_LEN:
+                values[number - 1].extend(_unpack(elem, value))
+            else:
+                values[number - 1].append(bool(value) if elem == "bool" else value)
+        elif isinstance(kind, list):
+            values[number - 1] = dict(zip([n for n, _ in kind], decode(value, kind)))
+        elif kind == "string":
+            values[number - 1] = value.decode("utf-8")
+        elif kind == "bool":
+            values[number - 1] = bool(value)
+        else:
             values[number - 1] = value
     return values
 
 
-def encode_batches(batches: Iterator[pa.RecordBatch], spec: Sequence[tuple[str, str]],
+def arrow_type(kind) -> pa.DataType:
+    if _is_repeated(kind):
+        return pa.list_(arrow_type(kind[1]))
+    if isinstance(kind, list):
+        return pa.struct([(name, arrow_type(k)) for name, k in kind])
+    return {"string": pa.string(), "int64": pa.int64(), "double": pa.float64(), "bool": pa.bool_()}[kind]
+
+
+def encode_batches(batches: Iterator[pa.RecordBatch], spec: Sequence[tuple[str, object]],
                    keep: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Per Arrow batch: kept columns, bytes, decoded fields and the re-encode check."""
     names = [n for n, _ in spec]
@@ -116,9 +194,7 @@ def encode_batches(batches: Iterator[pa.RecordBatch], spec: Sequence[tuple[str,
         arrays = [batch.column(k) for k in keep]
         arrays.append(pa.array(encoded, pa.binary()))
         for j, (_, kind) in enumerate(spec):
-            typ = {"string": pa.string(), "int64": pa.int64(), "double": pa.float64(),
-                   "bool": pa.bool_()}[kind]
-            arrays.append(pa.array([d[j] for d in decoded], typ))
+            arrays.append(pa.array([d[j] for d in decoded], arrow_type(kind)))
         arrays.append(pa.array(same, pa.bool_()))
         out_names = list(keep) + ["proto"] + [f"decoded_{n}" for n in names] + ["reencoded_equal"]
         yield pa.RecordBatch.from_arrays(arrays, names=out_names)

@@ -38,7 +38,8 @@ def payment_label(c: Column) -> Column:
     return expr.otherwise(c)
 
 
-def _float_text_sql(c: str) -> str:
+def float_text_sql(c: str) -> str:
+    """SQL text of :func:`float_text` over the SQL expression ``c``."""
     s = f"CAST({c} AS STRING)"
     mant = f"substring_index({s}, 'E', 1)"
     exp = f"CAST(substring_index({s}, 'E', -1) AS INT)"
@@ -73,7 +74,7 @@ def float_text(column: str) -> Column:
     JVM's shortest digits and stated as one SQL expression, so it stays
     inside generated code and costs one call to build.
     """
-    return F.expr(_float_text_sql(f"`{column}`"))
+    return F.expr(float_text_sql(f"`{column}`"))
 
 
 def json_string(c: Column) -> Column:

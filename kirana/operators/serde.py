@@ -17,9 +17,11 @@ from pyspark.sql import types as T
 
 from kirana.functions import proto3
 from kirana.functions.ids import charge_id
-from kirana.functions.text import float_text, json_string
+from kirana.functions.text import float_text_sql
 from kirana.session import ship_package
-from kirana.schemas import PROTO_SPARK_TYPES, TRANSACTION_MESSAGE, message_schema
+from kirana.operators import joins
+from kirana.schemas import (CUSTOMER_BATCH_MESSAGE, CUSTOMER_MESSAGE, PROTO_SPARK_TYPES, TRANSACTION_MESSAGE,
+                            kind_type, message_schema)
 
 Message = Sequence[tuple[str, str]]
 DEFAULT_LIST_LIMIT = 100
@@ -28,32 +30,48 @@ CHARGE_PROVIDER = "mock-gateway"
 _DEFAULTS = {"string": "", "int64": 0, "double": 0.0, "bool": False}
 
 
-def _default(kind: str) -> Column:
+def _default(kind) -> Column:
+    if isinstance(kind, tuple) or isinstance(kind, list):
+        return F.lit(None).cast(kind_type(kind))
     return F.lit(_DEFAULTS[kind]).cast(PROTO_SPARK_TYPES[kind])
 
 
+def _conform_value(c: Column, source: T.DataType | None, kind) -> Column:
+    """A value conformed to ``kind``; ``source`` is its Spark type (None when absent)."""
+    if isinstance(kind, tuple):
+        elem_source = source.elementType if isinstance(source, T.ArrayType) else None
+        if elem_source is None:
+            return F.array().cast(kind_type(kind))
+        return F.coalesce(F.transform(c, lambda x: _conform_value(x, elem_source, kind[1])),
+                          F.array().cast(kind_type(kind)))
+    if isinstance(kind, list):
+        fields = {f.name: f.dataType for f in source.fields} if isinstance(source, T.StructType) else {}
+        return F.struct(*[_conform_value(c[name] if name in fields else F.lit(None), fields.get(name), k)
+                          .alias(name) for name, k in kind])
+    if source is None:
+        return _default(kind)
+    if kind == "int64":
+        value = c.try_cast("double").cast("long")
+    elif kind == "double":
+        value = c.try_cast("double")
+    elif kind == "bool":
+        value = c.try_cast("boolean")
+    else:
+        value = c.cast("string")
+    return F.coalesce(value, _default(kind))
+
+
 def conform_columns(df: DataFrame, message: Message) -> list[Column]:
     """Column expressions giving exactly the message's fields, in order, with proto3 defaults.
 
-    Integers are read through a double and truncated, so ``"3.9"`` becomes 3.
+    Nested messages and lists are conformed element by element; a missing or
+    null list reads back as empty and a missing nested message as one with
+    every field at its default.  Integers are read through a double and
+    truncated, so ``"3.9"`` becomes 3.
     """
-    present = set(df.columns)
-    cols = []
-    for name, kind in message:
-        if name not in present:
-            cols.append(_default(kind).alias(name))
-            continue
-        c = F.col(name)
-        if kind == "int64":
-            c = c.try_cast("double").cast("long")
-        elif kind == "double":
-            c = c.try_cast("double")
-        elif kind == "bool":
-            c = c.try_cast("boolean")
-        else:
-            c = c.cast("string")
-        cols.append(F.coalesce(c, _default(kind)).alias(name))
-    return cols
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return [_conform_value(F.col(name) if name in types else F.lit(None), types.get(name), kind).alias(name)
+            for name, kind in message]
 
 
 def conform(df: DataFrame, message: Message) -> DataFrame:
@@ -104,24 +122,39 @@ def charge_results(requests: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- JSON
 
+def _json_sql(expr: str, kind, depth: int = 0) -> str:
+    if isinstance(kind, tuple):
+        var = f"e{depth}"
+        return (f"concat('[', array_join(transform({expr}, {var} -> {_json_sql(var, kind[1], depth + 1)}), ','),"
+                f" ']')")
+    if isinstance(kind, list):
+        parts = []
+        for i, (name, k) in enumerate(kind):
+            parts.append("'" + ("{" if i == 0 else ",") + f'"{name}":' + "'")
+            parts.append(_json_sql(f"{expr}.`{name}`", k, depth))
+        return "concat(" + ", ".join(parts) + ", '}')"
+    if kind == "string":
+        wrapped = f"to_json(named_struct('v', {expr}), map('ignoreNullFields', 'false'))"
+        return f"substr({wrapped}, 6, length({wrapped}) - 6)"
+    if kind == "double":
+        return float_text_sql(expr)
+    if kind == "bool":
+        return f"(CASE WHEN {expr} THEN 'true' ELSE 'false' END)"
+    return f"CAST({expr} AS STRING)"
+
+
 def json_text(message: Message) -> Column:
     """Compact JSON object of conformed message columns, fields in message order.
 
     No spaces, non-ASCII unescaped, integers plain and doubles in shortest
-    round-trip form with at least one decimal (``5000.0``).
+    round-trip form with at least one decimal (``5000.0``); nested messages
+    and lists are written in place.  Stated as one SQL expression.
     """
     parts = []
     for i, (name, kind) in enumerate(message):
-        if kind == "string":
-            value = json_string(F.col(name))
-        elif kind == "double":
-            value = float_text(name)
-        elif kind == "bool":
-            value = F.when(F.col(name), F.lit("true")).otherwise(F.lit("false"))
-        else:
-            value = F.col(name).cast("string")
-        parts += [F.lit(("{" if i == 0 else ",") + f'"{name}":'), value]
-    return F.concat(*parts, F.lit("}"))
+        parts.append("'" + ("{" if i == 0 else ",") + f'"{name}":' + "'")
+        parts.append(_json_sql(f"`{name}`", kind))
+    return F.expr("concat(" + ", ".join(parts) + ", '}')")
 
 
 def parse_json_message(payload: Column, message: Message) -> Column:
@@ -158,27 +191,54 @@ def _varint_len_sql(v: str) -> str:
     return f"(CASE WHEN {v} < 0 THEN 10 {steps} ELSE 9 END)"
 
 
+def _sum_sql(array_expr: str, var: str, term: str) -> str:
+    return f"aggregate(transform({array_expr}, {var} -> CAST({term} AS BIGINT)), 0L, (a, b) -> a + b)"
+
+
+def _field_size_sql(expr: str, number: int, kind, depth: int) -> str:
+    tag = proto3.varint_size(number << 3)
+    if isinstance(kind, tuple):
+        elem, var = kind[1], f"e{depth}"
+        if isinstance(elem, list) or elem == "string":
+            n = _message_size_sql(var, elem, depth + 1) if isinstance(elem, list) else f"octet_length({var})"
+            return _sum_sql(expr, var, f"{tag} + {_varint_len_sql(n)} + {n}")
+        if elem == "double":
+            packed = f"(8 * size({expr}))"
+        elif elem == "bool":
+            packed = f"size({expr})"
+        else:
+            packed = _sum_sql(expr, var, _varint_len_sql(var))
+        return f"(CASE WHEN size({expr}) > 0 THEN {tag} + {_varint_len_sql(packed)} + {packed} ELSE 0 END)"
+    if isinstance(kind, list):
+        n = _message_size_sql(expr, kind, depth)
+        return f"(CASE WHEN {expr} IS NULL THEN 0 ELSE {tag} + {_varint_len_sql(n)} + {n} END)"
+    if kind == "string":
+        n = f"octet_length({expr})"
+        return f"(CASE WHEN {n} > 0 THEN {tag} + {_varint_len_sql(n)} + {n} ELSE 0 END)"
+    if kind == "int64":
+        return f"(CASE WHEN {expr} <> 0 THEN {tag} + {_varint_len_sql(expr)} ELSE 0 END)"
+    if kind == "double":
+        return f"(CASE WHEN {expr} <> 0.0 THEN {tag + 8} ELSE 0 END)"
+    return f"(CASE WHEN {expr} THEN {tag + 1} ELSE 0 END)"
+
+
+def _message_size_sql(expr: str | None, message: Message, depth: int = 0) -> str:
+    terms = []
+    for number, (name, kind) in enumerate(message, start=1):
+        ref = f"`{name}`" if expr is None else f"{expr}.`{name}`"
+        terms.append(_field_size_sql(ref, number, kind, depth))
+    return "(" + " + ".join(terms) + ")"
+
+
 def proto_size(message: Message) -> Column:
     """Bytes of the proto3 encoding of conformed message columns, as one SQL expression.
 
     Per field: tag bytes plus, for a string, its length prefix and UTF-8
-    bytes; for an int64, its varint; for a double, 8 bytes; a field at its
-    default adds nothing.
+    bytes; for an int64, its varint; for a double, 8 bytes; a nested message
+    is length-prefixed, repeated numbers are packed, repeated strings and
+    messages are written per element; a scalar at its default adds nothing.
     """
-    terms = []
-    for number, (name, kind) in enumerate(message, start=1):
-        tag = proto3.varint_size(number << 3)
-        c = f"`{name}`"
-        if kind == "string":
-            n = f"octet_length({c})"
-            terms.append(f"CASE WHEN {n} > 0 THEN {tag} + {_varint_len_sql(n)} + {n} ELSE 0 END")
-        elif kind == "int64":
-            terms.append(f"CASE WHEN {c} <> 0 THEN {tag} + {_varint_len_sql(c)} ELSE 0 END")
-        elif kind == "double":
-            terms.append(f"CASE WHEN {c} <> 0.0 THEN {tag + 8} ELSE 0 END")
-        else:
-            terms.append(f"CASE WHEN {c} THEN {tag + 1} ELSE 0 END")
-    return F.expr("CAST(" + " + ".join(terms) + " AS BIGINT)")
+    return F.expr(f"CAST({_message_size_sql(None, message)} AS BIGINT)")
 
 
 def proto_bytes(df: DataFrame, message: Message, keep: Sequence[str] = ()) -> DataFrame:
@@ -192,7 +252,7 @@ def proto_bytes(df: DataFrame, message: Message, keep: Sequence[str] = ()) -> Da
                      *conform_columns(df, message))
     fields = [T.StructField(n, df.schema[k].dataType, True) for k, n in zip(keep, keep_names)]
     fields.append(T.StructField("proto", T.BinaryType(), True))
-    fields += [T.StructField(f"decoded_{n}", PROTO_SPARK_TYPES[k], True) for n, k in message]
+    fields += [T.StructField(f"decoded_{n}", kind_type(k), True) for n, k in message]
     fields.append(T.StructField("reencoded_equal", T.BooleanType(), True))
     spec = list(message)
 
@@ -243,3 +303,34 @@ def payload_size_report(messages: dict[str, tuple[DataFrame, Message]]) -> DataF
     return out.select("message", "fields", "json_bytes", "protobuf_bytes", saved.alias("saved_bytes"),
                       F.coalesce(F.bround(F.try_divide(F.lit(100.0) * saved, F.col("json_bytes")), 2),
                                  F.lit(0.0)).alias("reduction_pct"))
+
+
+def customer_batches(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """The response of every batch lookup request: its found customers in request order.
+
+    One row per ``BatchGetCustomers`` request with a non-empty list:
+    ``customers`` holds a Customer record per requested id that exists
+    (repeats kept, in list order) and ``unknown_ids`` counts the ids that do
+    not.  Each request's list is gathered back from its own exploded
+    elements, so a group is never larger than one request row.
+    """
+    asked = joins.explode_requests(requests, ["BatchGetCustomers"])
+    resolved = joins.resolve_customers(asked, customers)
+    found = F.col("status") == F.lit(joins.STATUS_OK)
+    record = F.struct(*[F.coalesce(F.col(n), F.lit("")).alias(n) for n, _ in CUSTOMER_MESSAGE])
+    per = resolved.groupBy("request_id").agg(
+        F.sort_array(F.collect_list(F.when(found, F.struct(F.col("position"), record.alias("c")))))
+        .alias("_found"),
+        F.count_if(~found).cast("long").alias("unknown_ids"))
+    return per.select("request_id", F.transform("_found", lambda x: x["c"]).alias("customers"),
+                      "unknown_ids")
+
+
+def customer_batch_payloads(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per batch lookup request: customers returned, unknown ids, and the response's JSON and proto3 bytes."""
+    batches = customer_batches(requests, customers)
+    conf = batches.select("request_id", "unknown_ids", *conform_columns(batches, CUSTOMER_BATCH_MESSAGE))
+    return conf.select(
+        "request_id", F.size("customers").cast("int").alias("customers"), "unknown_ids",
+        F.octet_length(json_text(CUSTOMER_BATCH_MESSAGE)).cast("long").alias("json_bytes"),
+        proto_size(CUSTOMER_BATCH_MESSAGE).alias("protobuf_bytes"))

@@ -33,3 +33,9 @@ def payload_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serde.payload_size_report({"Transaction": (orders, TRANSACTION_MESSAGE),
                                       "ChargeRequest": (charges, CHARGE_REQUEST_MESSAGE),
                                       "Customer": (customers, CUSTOMER_MESSAGE)})
+
+
+def customer_batch_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON and proto3 size of every batch lookup response (a CustomerBatch message)."""
+    requests, customers = read_tables(spark, tables_dir, "lookup_requests", "customer_master")
+    return serde.customer_batch_payloads(requests, customers)

@@ -74,8 +74,9 @@ PRIMARY_KEYS = {
     "lookup_requests": "request_id",
 }
 
-# Message contracts: (field name, proto3 scalar type) in field-number order,
-# numbered from 1.  Scalar types are string, int64, double and bool.
+# Message contracts: (field name, kind) in field-number order, numbered from 1.
+# A kind is a scalar type (string, int64, double, bool), a nested message (a
+# list like these) or ("repeated", kind).
 TRANSACTION_MESSAGE = [
     ("order_id", "string"), ("customer_id", "string"), ("product_id", "string"),
     ("order_date", "string"), ("quantity", "int64"), ("total_amount", "double"),
@@ -96,9 +97,18 @@ CUSTOMER_REVENUE_MESSAGE = [
 PROTO_SPARK_TYPES = {"string": S, "int64": L, "double": D, "bool": T.BooleanType()}
 
 
-def message_schema(message: list[tuple[str, str]]) -> T.StructType:
+def kind_type(kind) -> T.DataType:
+    """Spark type of a message field kind."""
+    if isinstance(kind, tuple) and kind[0] == "repeated":
+        return T.ArrayType(kind_type(kind[1]), True)
+    if isinstance(kind, list):
+        return message_schema(kind)
+    return PROTO_SPARK_TYPES[kind]
+
+
+def message_schema(message: list) -> T.StructType:
     """Spark struct for a message contract."""
-    return T.StructType([T.StructField(n, PROTO_SPARK_TYPES[t], True) for n, t in message])
+    return T.StructType([T.StructField(n, kind_type(k), True) for n, k in message])
 
 MONETIZATION_CONFIG_MESSAGE = [
     ("currency", "string"), ("high_value_threshold", "double"), ("version", "int64")]
@@ -107,3 +117,13 @@ ENTITLEMENT_MESSAGE = [("customer_id", "string"), ("tier", "string"), ("active",
 
 CHARGE_RESULT_MESSAGE = [
     ("charge_id", "string"), ("status", "string"), ("amount_cents", "int64"), ("provider", "string")]
+
+CUSTOMER_BATCH_MESSAGE = [("customers", ("repeated", CUSTOMER_MESSAGE))]
+
+TRANSACTION_LIST_MESSAGE = [("transactions", ("repeated", TRANSACTION_MESSAGE))]
+
+CUSTOMER_REVENUE_REPORT_MESSAGE = [
+    ("rows", ("repeated", CUSTOMER_REVENUE_MESSAGE)), ("total_records", "int64"),
+    ("aggregate_total", "double")]
+
+CUSTOMER_BATCH_REQUEST_MESSAGE = [("customer_ids", ("repeated", "string"))]

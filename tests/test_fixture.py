@@ -271,3 +271,23 @@ def test_row_count_minimum_mode(spark, tables):
     low = quality.row_count_check(spark, {"o": tables[0], "c": tables[1]}, minimum=5).collect()
     assert {r.table_name: r.status for r in low} == {"o": "PASS", "c": "CHECK"}
     assert {r.overall for r in low} == {"CHECK"}
+
+
+def test_customer_batch_payloads_equal_python_encodings(spark, tables):
+    import json as _json
+    from kirana.functions import proto3
+    from kirana.operators import serde
+    from kirana.schemas import CUSTOMER_BATCH_MESSAGE
+    req = spark.createDataFrame(
+        [(1, "BatchGetCustomers", ["CU3", "CU1", "CU3", "CU9"]), (2, "BatchGetCustomers", ["CU9"]),
+         (3, "GetCustomer", ["CU1"]), (4, "BatchGetCustomers", None)],
+        "request_id long, method string, customer_ids array<string>")
+    got = {r.request_id: r for r in serde.customer_batch_payloads(req, tables[1]).collect()}
+    assert set(got) == {1, 2}
+    assert (got[1].customers, got[1].unknown_ids, got[2].customers, got[2].unknown_ids) == (3, 1, 0, 1)
+    cust = {r.customer_id: r.asDict() for r in tables[1].collect()}
+    msg = {"customers": [{k: (cust[c][k] or "") for k, _ in CUSTOMER_BATCH_MESSAGE[0][1][1]}
+                         for c in ["CU3", "CU1", "CU3"]]}
+    assert got[1].json_bytes == len(_json.dumps(msg, separators=(",", ":"), ensure_ascii=False).encode())
+    assert got[1].protobuf_bytes == len(proto3.encode(msg, CUSTOMER_BATCH_MESSAGE))
+    assert (got[2].json_bytes, got[2].protobuf_bytes) == (len('{"customers":[]}'), 0)

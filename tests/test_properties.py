@@ -102,3 +102,55 @@ def test_sql_sizes_equal_encoded_bytes(spark):
     conf = serde.conform(df, CHARGE_REQUEST_MESSAGE).collect()
     by_python = sum(len(json.dumps(r.asDict(), separators=(",", ":"), ensure_ascii=False).encode()) for r in conf)
     assert sizes.json_bytes == by_python
+
+
+NESTED = [("customers", ("repeated", [("customer_id", "string"), ("score", "double"), ("vip", "bool")])),
+          ("total", "int64"), ("ids", ("repeated", "int64")), ("weights", ("repeated", "double")),
+          ("tags", ("repeated", "string")), ("owner", [("name", "string"), ("age", "int64")])]
+
+
+def _nested_df(spark):
+    rows = [([("a", 1.5, True), ("b", None, None)], 3, [1, -2, 300], [0.5], ["", "x"], ("é", 41)),
+            (None, None, None, None, None, None),
+            ([], 0, [], [], [], ("", 0))]
+    return spark.createDataFrame(rows, "customers array<struct<customer_id:string,score:double,vip:boolean>>, "
+                                       "total long, ids array<long>, weights array<double>, tags array<string>, "
+                                       "owner struct<name:string,age:long>")
+
+
+def test_nested_conform_json_and_sizes(spark):
+    df = _nested_df(spark)
+    conf = serde.conform(df, NESTED).collect()
+    assert conf[1].customers == [] and conf[1].owner.name == "" and conf[1].ids == []
+    assert conf[0].customers[1].score == 0.0 and conf[0].customers[1].vip is False
+    texts = [r[0] for r in serde.conform(df, NESTED).select(serde.json_text(NESTED)).collect()]
+    by_python = [json.dumps(r.asDict(recursive=True), separators=(",", ":"), ensure_ascii=False) for r in conf]
+    assert texts == by_python
+    enc = serde.proto_bytes(df, NESTED).select("proto", "reencoded_equal", "decoded_customers").collect()
+    sizes = serde.conform(df, NESTED).select(serde.proto_size(NESTED)).collect()
+    assert [len(r.proto) for r in enc] == [s[0] for s in sizes]
+    assert all(r.reencoded_equal for r in enc)
+    assert enc[0].decoded_customers[0].customer_id == "a"
+
+
+def test_codec_matches_google_protobuf():
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+    fdp = descriptor_pb2.FileDescriptorProto(name="t.proto", package="t", syntax="proto3")
+    inner = fdp.message_type.add(name="Inner")
+    for i, (n, t) in enumerate([("customer_id", 9), ("score", 1), ("vip", 8)], start=1):
+        inner.field.add(name=n, number=i, type=t, label=1)
+    outer = fdp.message_type.add(name="Outer")
+    for i, (n, t, lab, tn) in enumerate([("customers", 11, 3, ".t.Inner"), ("total", 3, 1, ""),
+                                         ("ids", 3, 3, ""), ("weights", 1, 3, ""), ("tags", 9, 3, "")], start=1):
+        f = outer.field.add(name=n, number=i, type=t, label=lab)
+        if tn:
+            f.type_name = tn
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(fdp)
+    cls = message_factory.GetMessageClass(pool.FindMessageTypeByName("t.Outer"))
+    spec = NESTED[:5]
+    values = [[{"customer_id": "a", "score": 1.5, "vip": True}, {"customer_id": "", "score": 0.0, "vip": False}],
+              -7, [1, -2, 300], [0.5, 2.0], ["", "xé"]]
+    msg = cls(customers=values[0], total=values[1], ids=values[2], weights=values[3], tags=values[4])
+    assert proto3.encode(values, spec) == msg.SerializeToString()
+    assert proto3.decode(msg.SerializeToString(), spec) == values

@@ -50,12 +50,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write checkpoints, streaming state and result tables below it so
-    that a lost executor never takes data with it.  A local session without
-    the setting gets a fresh temporary folder; a cluster session must set it.
+    that a lost executor never takes data with it.  Without the setting, the
+    folder holding the SparkContext's checkpoint directory is used; a local
+    session with neither gets a fresh temporary folder, and a cluster session
+    must set one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured and spark.sparkContext.getCheckpointDir():
+        configured = spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not configured:
         if not _is_local(spark):
             raise RuntimeError(

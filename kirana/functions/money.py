@@ -25,11 +25,6 @@ def exact_sum(value: Column) -> Column:
     return F.sum(as_money(value)).cast("double")
 
 
-def exact_sum_decimal(value: Column) -> Column:
-    """Sum of already-decimal amounts as a double."""
-    return F.sum(value).cast("double")
-
-
 def mean_of(total: Column, n: Column) -> Column:
     """Mean from an exact total and its count; null when the count is 0."""
     return F.try_divide(total, n.cast("double"))

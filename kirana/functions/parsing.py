@@ -66,8 +66,3 @@ def parse_amount(text: Column | str, default: float | None = 0.0) -> Column:
     cleaned = F.trim(F.regexp_replace(_col(text), "[,₹]", ""))
     value = parse_number(cleaned)
     return F.coalesce(value, F.lit(default).cast("double"))
-
-
-def truncate_to_long(value: Column) -> Column:
-    """Whole part of a number, toward zero, as a long (null stays null)."""
-    return value.cast("long")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.functions.money import as_money, mean_of
+from kirana.functions.money import as_money, exact_sum, mean_of
 from kirana.functions.text import first_non_blank, payment_label
 from kirana.operators.ordering import rank_positions
 
@@ -106,7 +106,7 @@ def revenue_totals(orders: DataFrame, customer_id: str | None = None) -> DataFra
          + F.coalesce(F.max(F.col("customer_id").isNull().cast("long")), F.lit(0))
          ).cast("long").alias("groups"),
         F.count(F.lit(1)).cast("long").alias("total_records"),
-        F.coalesce(F.sum(as_money(F.col("total_amount"))).cast("double"),
+        F.coalesce(exact_sum(F.col("total_amount")),
                    F.lit(0.0)).alias("aggregate_total"))
 
 
@@ -115,7 +115,7 @@ def customer_revenue_report(orders: DataFrame, customer_id: str | None = None) -
     rows = fill_metrics(customer_revenue(select_customer(orders, customer_id)))
     totals = one_row(rows.agg(
         F.coalesce(F.sum("txn_count"), F.lit(0)).cast("long").alias("records"),
-        F.coalesce(F.sum(as_money(F.col("revenue_total"))).cast("double"), F.lit(0.0)).alias("total")))
+        F.coalesce(exact_sum(F.col("revenue_total")), F.lit(0.0)).alias("total")))
     return rows.select(
         "*", totals["records"].alias("total_records"), totals["total"].alias("aggregate_total"),
     ).orderBy(F.col("customer_id").asc_nulls_first())
@@ -140,7 +140,7 @@ def sales_frame(orders: DataFrame) -> DataFrame:
 def sales_kpis(orders: DataFrame) -> DataFrame:
     """Revenue, orders, average order value and distinct customers; empty input fails."""
     s = sales_frame(orders)
-    agg = s.agg(F.sum(as_money(F.col("amount"))).cast("double").alias("revenue"),
+    agg = s.agg(exact_sum(F.col("amount")).alias("revenue"),
                 F.count(F.lit(1)).cast("long").alias("n"),
                 F.count_distinct("customer").cast("long").alias("customers"))
     checked = agg.select(
@@ -176,11 +176,11 @@ def payment_mix(orders: DataFrame) -> DataFrame:
 def top_customers(orders: DataFrame, limit: int | None = 25) -> DataFrame:
     """Top customers by revenue with orders, AOV, rank and a recommended action."""
     s = sales_frame(orders)
-    overall = s.agg((F.sum(as_money(F.col("amount"))).cast("double")
+    overall = s.agg((exact_sum(F.col("amount"))
                      / F.count(F.lit(1))).alias("x")).scalar()
     per = s.groupBy("customer").agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
-        F.sum(as_money(F.col("amount"))).cast("double").alias("revenue"))
+        exact_sum(F.col("amount")).alias("revenue"))
     per = per.select(
         F.col("customer").alias("customer_id"), "orders", "revenue",
         (F.col("revenue") / F.col("orders")).alias("aov"))
@@ -204,7 +204,7 @@ def monetization_summary(orders: DataFrame) -> DataFrame:
     kpis = one_row(sales_kpis(orders))
     s = sales_frame(orders)
     by_method = s.groupBy("payment_method").agg(
-        F.sum(as_money(F.col("amount"))).cast("double").alias("revenue"))
+        exact_sum(F.col("amount")).alias("revenue"))
     top = one_row(by_method.agg(F.min_by(F.struct("payment_method", "revenue"),
                                          F.struct((-F.col("revenue")).alias("r"),
                                                   F.col("payment_method").alias("m"))).alias("t"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.functions.money import as_money
+from kirana.functions.money import as_money, exact_sum
 from kirana.functions.parsing import parse_date
 from kirana.operators.joins import first_per_key
 
@@ -20,7 +20,7 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
     d = _dated(orders)
     return d.groupBy(F.col("_day").alias("order_day")).agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
-        F.coalesce(F.sum(as_money(F.col("total_amount"))).cast("double"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(exact_sum(F.col("total_amount")), F.lit(0.0)).alias("revenue"),
         F.count_distinct("customer_id").cast("long").alias("customers"))
 
 
@@ -44,7 +44,7 @@ def category_revenue_trend(orders: DataFrame, products: DataFrame) -> DataFrame:
     monthly = d.groupBy(F.coalesce(F.col("category"), F.lit("Unknown")).alias("category"),
                         F.trunc("_day", "month").alias("order_month")).agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
-        F.sum(as_money(F.col("total_amount"))).cast("double").alias("revenue"))
+        exact_sum(F.col("total_amount")).alias("revenue"))
     prev = monthly.select("category", F.add_months("order_month", 1).alias("order_month"),
                           F.col("revenue").alias("previous_revenue"),
                           F.lit(True).alias("_had_orders"))

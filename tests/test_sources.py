@@ -56,3 +56,20 @@ def test_csv_sink_sorted_and_json_sink_keeps_nulls(spark, tmp_path):
     recs = [json.loads(ln) for f in glob.glob(str(tmp_path / "json/*.json")) for ln in open(f, encoding="utf-8")]
     assert {"k": "b", "x": 0.30000000000000004, "t": None} in recs
     assert os.path.isdir(tmp_path / "json")
+
+
+def test_declared_schema_csv_and_partitioned_parquet(spark, tmp_path):
+    from kirana.schemas import ORDER_RECORDS
+    from kirana.sources.files import read_csv_export, write_parquet
+    # a made-up export row in the table's own column order
+    header = ",".join(f.name for f in ORDER_RECORDS.fields)
+    row = "O1,C1,P1,2024-06-01,10:00:00,2024-06-05,2,10.0,20.0,0.0,,0.0,20.0,UPI,Delivered,4.0,,Pune,MH,30,26-35"
+    bad = row.replace(",2,10.0,", ",two,10.0,")
+    (tmp_path / "o.csv").write_text(header + "\n" + row + "\n" + bad + "\n", encoding="utf-8")
+    df = read_csv_export(spark, str(tmp_path / "o.csv"), ORDER_RECORDS)
+    rows = sorted(df.collect(), key=lambda r: r.quantity is None)
+    assert rows[0].quantity == 2 and rows[0].total_amount == 20.0 and rows[1].quantity is None
+    write_parquet(df, str(tmp_path / "pq"), ["payment_mode"])
+    assert os.path.isdir(tmp_path / "pq" / "payment_mode=UPI")
+    with pytest.raises(Exception, match="already exists"):
+        write_parquet(df, str(tmp_path / "pq"))

@@ -20,12 +20,6 @@ from pyspark.sql import functions as F
 from kirana.session import shared_dir
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def row_positions(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = (),
                   out: str = "position", partitions: int | None = None,
                   unique: bool = False) -> DataFrame:
@@ -34,14 +28,18 @@ def row_positions(df: DataFrame, order: Sequence[Column], groups: Sequence[str]
     ``groups`` are few non-null values (such as topic shards).  Rows that tie
     on ``order`` take consecutive numbers in an arbitrary order; pass
     ``unique=True`` when the order has no ties to skip the tie-break column.
+    The number of ranges follows ``spark.sql.shuffle.partitions`` and
+    adaptive execution may merge small ones, unless ``partitions`` fixes it:
+    range ids are stamped after the shuffle and fixed by the checkpoint, so
+    any count gives the same positions.
     """
     shared_dir(df.sparkSession)
-    n = _partitions(df, partitions)
     keys = [F.col(g).asc() for g in groups] + list(order)
     if not unique:
         df = df.withColumn("_tb", F.monotonically_increasing_id())
         keys.append(F.col("_tb").asc())
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    by_range = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged = (by_range.sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_rn", F.monotonically_increasing_id())
               .checkpoint(eager=True))

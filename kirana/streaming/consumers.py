@@ -14,8 +14,10 @@ only.  A consumer's current view is the latest row per event id, and the
 projections (customer revenue, payment mix, daily revenue, alerts, the audit
 trail) are computed from it.
 
-Each consumer keeps only the fields it needs in state; the audit writer
-keeps the payload text, so its state grows with the distinct payloads.
+Each consumer keeps only the fields it needs in state.  The audit writer
+keeps just the position and source file of each kept copy; its sink writer
+reads the payloads of a micro-batch's kept copies back from that batch's own
+files, so payload text never enters the state store.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ REVENUE_FIELDS = ["customer_id", "total_amount", "quantity", "rating"]
 PAYMENT_FIELDS = ["payment_method", "amount_exact"]
 DAILY_FIELDS = ["event_time", "amount_exact"]
 ALERT_FIELDS = ["order_id", "customer_id", "total_amount", "event_time_text"]
-AUDIT_FIELDS = ["payload"]
+AUDIT_FIELDS = ["source_file"]
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -60,7 +62,11 @@ def kept_events(log: DataFrame, fields: Sequence[str], since: object = None) ->
     With ``since``, only events whose payload time parses and is at or after
     it are considered.  Works on batch and streaming DataFrames alike.
     """
-    view = sale_event_view(log)
+    if "source_file" in fields:
+        log = log.withColumn("source_file", F.col("_metadata.file_path"))
+        view = sale_event_view(log, keep=("shard", "offset", "payload", "source_file"))
+    else:
+        view = sale_event_view(log)
     if since is not None:
         start = F.lit(since.isoformat() if hasattr(since, "isoformat") else str(since))
         view = view.where(F.col("event_time").isNotNull()
@@ -81,10 +87,32 @@ def _batch_writer(sink: str, fmt: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _audit_writer(sink: str) -> Callable[[DataFrame, int], None]:
+    # The payloads of a batch's kept copies are read back from the files the
+    # batch itself read: a new or lower copy is always one the batch brought.
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        files = [r.source_file for r in changed.select("source_file").distinct().collect()]
+        if files:
+            source = (spark.read.schema(SALE_EVENT_LOG).parquet(*files)
+                      .select("shard", "offset", "payload", F.col("_metadata.file_path").alias("source_file")))
+            lines = changed.join(source, ["source_file", "shard", "offset"]).select(
+                "event_id", "shard", "offset", "payload")
+        else:
+            lines = changed.select("event_id", "shard", "offset", F.lit(None).cast("string").alias("payload"))
+        lines.write.mode("overwrite").json(f"{sink}/batch_id={batch_id}")
+    return write
+
+
 def start_consumer(kept: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
                    name: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Run a kept-copy stream in update mode into per-batch folders of ``sink``."""
-    w = (kept.writeStream.outputMode("update").foreachBatch(_batch_writer(sink, fmt))
+    """Run a kept-copy stream in update mode into per-batch folders of ``sink``.
+
+    A stream keeping ``source_file`` is an audit trail: its sink holds the
+    payload of every kept copy as JSON Lines.
+    """
+    writer = _audit_writer(sink) if "source_file" in kept.columns else _batch_writer(sink, fmt)
+    w = (kept.writeStream.outputMode("update").foreachBatch(writer)
          .option("checkpointLocation", checkpoint))
     if name:
         w = w.queryName(name)

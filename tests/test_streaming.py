@@ -80,14 +80,17 @@ def test_stop_and_resume_loses_and_repeats_nothing(spark, log, tmp_path):
 
 def test_audit_trail_and_alerts(spark, log, tmp_path):
     folder = write_files(log, str(tmp_path / "log"), [log, log])
-    q = C.start_consumer(C.kept_events(C.read_log_stream(spark, folder), C.AUDIT_FIELDS + C.ALERT_FIELDS),
-                         str(tmp_path / "sink"), str(tmp_path / "ck"), fmt="json")
-    C.await_backlog(q)
-    schema = ("event_id string, shard int, offset long, payload string, order_id string, "
-              "customer_id string, total_amount double, event_time_text string")
-    current = C.current_events(spark, str(tmp_path / "sink"), schema, "json")
-    trail = C.audit_of(current)
-    assert trail.count() == 10 and trail.select("event_id").distinct().count() == 10
-    alerts = sorted(r.order_id for r in C.alerts_of(current).collect())
-    assert alerts == ["O01", "O06"]
-    assert os.listdir(str(tmp_path / "sink"))
+    audit = C.start_consumer(C.kept_events(C.read_log_stream(spark, folder), C.AUDIT_FIELDS),
+                             str(tmp_path / "audit"), str(tmp_path / "ck-audit"))
+    alerts = C.start_consumer(C.kept_events(C.read_log_stream(spark, folder), C.ALERT_FIELDS),
+                              str(tmp_path / "alerts"), str(tmp_path / "ck-alerts"))
+    C.await_backlog(audit)
+    C.await_backlog(alerts)
+    trail = C.audit_of(C.current_events(spark, str(tmp_path / "audit"),
+                                        "event_id string, shard int, offset long, payload string", "json"))
+    rows = trail.collect()
+    assert len(rows) == 10 and len({r.event_id for r in rows}) == 10
+    assert all(r.payload and r.event_id in r.payload for r in rows)
+    got = sorted(r.order_id for r in C.alerts_of(C.current_events(spark, str(tmp_path / "alerts"))).collect())
+    assert got == ["O01", "O06"]
+    assert os.listdir(str(tmp_path / "audit"))

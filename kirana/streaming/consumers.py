@@ -90,17 +90,25 @@ def _batch_writer(sink: str, fmt: str) -> Callable[[DataFrame, int], None]:
 def _audit_writer(sink: str) -> Callable[[DataFrame, int], None]:
     # The payloads of a batch's kept copies are read back from the files the
     # batch itself read: a new or lower copy is always one the batch brought.
+    # The batch is used twice (its file list, then the join), so it is kept
+    # for the length of the call rather than run twice.
     def write(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        files = [r.source_file for r in changed.select("source_file").distinct().collect()]
-        if files:
-            source = (spark.read.schema(SALE_EVENT_LOG).parquet(*files)
-                      .select("shard", "offset", "payload", F.col("_metadata.file_path").alias("source_file")))
-            lines = changed.join(source, ["source_file", "shard", "offset"]).select(
-                "event_id", "shard", "offset", "payload")
-        else:
-            lines = changed.select("event_id", "shard", "offset", F.lit(None).cast("string").alias("payload"))
-        lines.write.mode("overwrite").json(f"{sink}/batch_id={batch_id}")
+        changed.persist()
+        try:
+            files = [r.source_file for r in changed.select("source_file").distinct().collect()]
+            if files:
+                source = (spark.read.schema(SALE_EVENT_LOG).parquet(*files)
+                          .select("shard", "offset", "payload",
+                                  F.col("_metadata.file_path").alias("source_file")))
+                lines = changed.join(source, ["source_file", "shard", "offset"]).select(
+                    "event_id", "shard", "offset", "payload")
+            else:
+                lines = changed.select("event_id", "shard", "offset",
+                                       F.lit(None).cast("string").alias("payload"))
+            lines.write.mode("overwrite").json(f"{sink}/batch_id={batch_id}")
+        finally:
+            changed.unpersist()
     return write
 
 

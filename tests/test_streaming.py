@@ -94,3 +94,14 @@ def test_audit_trail_and_alerts(spark, log, tmp_path):
     got = sorted(r.order_id for r in C.alerts_of(C.current_events(spark, str(tmp_path / "alerts"))).collect())
     assert got == ["O01", "O06"]
     assert os.listdir(str(tmp_path / "audit"))
+
+
+def test_fan_out_reports_each_consumer_once(spark, log, tmp_path):
+    from kirana.plans import streams
+    tables = tmp_path / "tables"
+    log.unionByName(log.select("shard", (F.col("offset") + 50).alias("offset"), "key", "payload", "appended_at")) \
+        .coalesce(1).write.parquet(str(tables / "sale_event_log.parquet"))
+    rows = {r.consumer_group: r for r in streams.stream_fan_out(spark, str(tables)).collect()}
+    assert set(rows) == {"customer-revenue-projector", "audit-writer", "high-value-alerter"}
+    for r in rows.values():
+        assert (r.processed, r.duplicates_skipped, r.final_lag) == (10, 10, 0)

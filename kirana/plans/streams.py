@@ -7,6 +7,7 @@ returns the consumer's current output read back as a batch DataFrame.
 
 from __future__ import annotations
 
+import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,18 @@ from pyspark.sql import functions as F
 
 from kirana.operators import metrics, reconcile
 from kirana.session import run_dir
-from kirana.sources.tables import read_tables, require_tables
+from kirana.sources.tables import read_tables, require_tables, table_path
 from kirana.streaming import consumers as C
 
 LOG_FILE = "sale_event_log.parquet"
 
 
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log table as a stream: its folder when it is one, else its file within the table folder."""
     require_tables(tables_dir, ["sale_event_log"])
+    path = table_path(tables_dir, "sale_event_log")
+    if os.path.isdir(path.replace("file://", "")):
+        return C.read_log_stream(spark, path)
     return C.read_log_stream(spark, tables_dir, file_glob=LOG_FILE)
 
 

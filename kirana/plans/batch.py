@@ -764,3 +764,24 @@ def database_revenue_extract(spark: SparkSession, url: str, table: str = "public
     return metrics.customer_revenue_filled(sales.select(
         "customer_id", F.col("total_amount").cast("double"), F.col("quantity").cast("long"),
         F.col("rating").cast("double")))
+
+INGEST_ORDER_RECORDS_SQL = f"""
+SELECT order_id, customer_id, product_id, {ORDER_DAY_SQL} AS order_date, quantity, total_amount,
+       payment_mode, rating
+FROM order_records
+WHERE trim(coalesce(order_id, '')) <> '' AND trim(coalesce(customer_id, '')) <> ''
+  AND {ORDER_DAY_SQL} IS NOT NULL AND total_amount IS NOT NULL AND NOT isnan(total_amount)
+"""
+
+PARSE_AMOUNTS_SQL = """
+SELECT order_id, CAST(total_amount AS VARCHAR) AS amount_text, coalesce(total_amount, 0.0) AS amount
+FROM order_records
+"""
+
+PROFILE_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{role}' AS role, count(*)::BIGINT AS rows, {TABLE_COLUMNS[t]}::INTEGER AS columns, "
+    f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS duplicate_rows, "
+    f"'{k}' AS primary_key, "
+    f"(SELECT count(*) FROM (SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1)) = 0 AS primary_key_unique, "
+    f"count(*) FILTER (WHERE {k} IS NULL)::BIGINT AS primary_key_nulls FROM {t}"
+    for t, (role, k) in SOURCE_ROLES.items())

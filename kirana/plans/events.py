@@ -375,3 +375,29 @@ SELECT raw_key, regexp_replace(raw_key, '\\.0$', '') AS normalized_key,
        count(DISTINCT src)::INTEGER AS source_count
 FROM k GROUP BY raw_key
 """
+
+# CRC-32 (zip) of an ASCII key, bit by bit: each character becomes its code and
+# seven zero steps, folded with the reflected polynomial 0xEDB88320.
+CRC32_SQL = ("xor(list_reduce(list_prepend(4294967295::BIGINT, flatten(list_transform(string_split({k}, ''), "
+             "lambda ch: [ascii(ch)::BIGINT, 0, 0, 0, 0, 0, 0, 0]))), "
+             "lambda a, b: xor(xor(a, b) >> 1, (xor(a, b) & 1) * 3988292384)), 4294967295)")
+
+ROUTE_CUSTOMER_KEYS_SQL = f"""
+SELECT customer_id, crc AS crc32, CAST(crc % 4 AS INTEGER) AS shard FROM (
+  SELECT customer_id, CASE WHEN customer_id = '' THEN 0 ELSE {CRC32_SQL.format(k='customer_id')} END AS crc
+  FROM (SELECT DISTINCT coalesce(customer_id, 'None') AS customer_id FROM order_records))
+"""
+
+# Rows tied on day and order id are numbered in file order, as the job numbers
+# the rows of a single-file table.
+ASSIGN_OFFSETS_SQL = f"""
+WITH k AS (
+  SELECT order_id, coalesce(customer_id, 'None') AS key, {ORDER_DAY_SQL} AS day,
+         row_number() OVER () AS file_position
+  FROM order_records),
+s AS (SELECT *, CAST((CASE WHEN key = '' THEN 0 ELSE {CRC32_SQL.format(k='key')} END) % 4 AS INTEGER) AS shard FROM k)
+SELECT order_id, key, shard,
+       (row_number() OVER (PARTITION BY shard ORDER BY day ASC NULLS LAST, order_id ASC, file_position) - 1)::BIGINT
+         AS "offset"
+FROM s
+"""

@@ -401,3 +401,23 @@ SELECT order_id, key, shard,
          AS "offset"
 FROM s
 """
+
+PUBLISH_SALE_EVENTS_SQL = f"""
+WITH c AS (SELECT customer_id, state, city FROM (
+             SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY state, city) AS rn
+             FROM customer_master WHERE customer_id IS NOT NULL) WHERE rn = 1),
+p AS (SELECT product_id, category, brand FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY category, brand) AS rn
+        FROM product_catalog WHERE product_id IS NOT NULL) WHERE rn = 1),
+k AS (SELECT *, coalesce(customer_id, 'None') AS key, {ORDER_DAY_SQL} AS day,
+             row_number() OVER () AS file_position FROM order_records),
+s AS (SELECT *, CAST((CASE WHEN key = '' THEN 0 ELSE {CRC32_SQL.format(k='key')} END) % 4 AS INTEGER) AS shard,
+             sha1(unhex('{EVENT_NS_HEX}') || encode(order_id)) AS h FROM k)
+SELECT {UUID5_SQL} AS event_id, s.key, s.shard,
+       (row_number() OVER (PARTITION BY s.shard ORDER BY s.day ASC NULLS LAST, s.order_id ASC, s.file_position)
+        - 1)::BIGINT AS "offset",
+       s.order_id, CAST(s.day AS TIMESTAMP) AS event_time, s.total_amount,
+       coalesce(s.payment_mode, 'Unknown') AS payment_method, c.state AS state_customer, c.city AS city_customer,
+       p.category, p.brand
+FROM s LEFT JOIN c ON c.customer_id = s.customer_id LEFT JOIN p ON p.product_id = s.product_id
+"""

@@ -67,6 +67,7 @@ CASES = {
     "stream_audit_log": (streams.stream_audit_log, events.STREAM_AUDIT_LOG_SQL, False),
     "route_customer_keys": (events.route_customer_keys, events.ROUTE_CUSTOMER_KEYS_SQL, False),
     "assign_offsets": (events.assign_offsets, events.ASSIGN_OFFSETS_SQL, False),
+    "publish_sale_events": (events.publish_sale_events, events.PUBLISH_SALE_EVENTS_SQL, False),
     "ingest_order_records": (batch.ingest_order_records, batch.INGEST_ORDER_RECORDS_SQL, False),
     "parse_amounts": (batch.parse_amounts, batch.PARSE_AMOUNTS_SQL, False),
     "profile_source_tables": (batch.profile_source_tables, batch.PROFILE_SOURCE_TABLES_SQL, False),

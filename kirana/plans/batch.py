@@ -785,3 +785,18 @@ PROFILE_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
     f"(SELECT count(*) FROM (SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1)) = 0 AS primary_key_unique, "
     f"count(*) FILTER (WHERE {k} IS NULL)::BIGINT AS primary_key_nulls FROM {t}"
     for t, (role, k) in SOURCE_ROLES.items())
+
+
+def _column_profile_sql() -> str:
+    parts = []
+    for table, schema in TABLES.items():
+        for i, f in enumerate(schema.fields, start=1):
+            c = f'"{f.name}"'
+            null = f"{c} IS NULL" + (f" OR isnan({c})" if f.dataType.simpleString() == "double" else "")
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, {i}::INTEGER AS ordinal, "
+                         f"'{quality.type_name(f.dataType)}' AS data_type, "
+                         f"count(*) FILTER (WHERE {null})::BIGINT AS null_count FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()

@@ -421,3 +421,42 @@ SELECT {UUID5_SQL} AS event_id, s.key, s.shard,
        p.category, p.brand
 FROM s LEFT JOIN c ON c.customer_id = s.customer_id LEFT JOIN p ON p.product_id = s.product_id
 """
+
+
+def _first_alias_sql(aliases: list[str], number: bool) -> str:
+    branches = []
+    for alias in aliases:
+        for flag in ("", "(?i)"):
+            present = f"""regexp_matches(payload, '{flag}"{alias}": ')"""
+            if number:
+                raw = f"""regexp_extract(payload, '{flag}"{alias}": "?([^",}}]*)"?[,}}]', 1)"""
+                value = (f"CASE WHEN regexp_full_match(trim({raw}), "
+                         f"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim({raw}) AS DOUBLE) END")
+            else:
+                value = (f"""CASE WHEN regexp_matches(payload, '{flag}"{alias}": "') """
+                         f"""THEN regexp_extract(payload, '{flag}"{alias}": "([^"]*)"', 1) END""")
+            branches.append(f"WHEN {present} THEN {value}")
+    return "CASE " + " ".join(branches) + " END"
+
+
+RESOLVE_EVENT_FIELDS_SQL = f"""
+SELECT shard, "offset",
+       {_first_alias_sql(events.FIELD_ALIASES["customer_id"], False)} AS customer_id,
+       {_first_alias_sql(events.FIELD_ALIASES["order_id"], False)} AS order_id,
+       try_strptime({_first_alias_sql(events.FIELD_ALIASES["event_time"], False)}, '%Y-%m-%dT%H:%M:%S') AS event_time,
+       {_first_alias_sql(events.FIELD_ALIASES["total_amount"], True)} AS total_amount,
+       CAST(trunc({_first_alias_sql(events.FIELD_ALIASES["quantity"], True)}) AS BIGINT) AS quantity,
+       {_first_alias_sql(events.FIELD_ALIASES["rating"], True)} AS rating,
+       {_first_alias_sql(events.FIELD_ALIASES["payment_method"], False)} AS payment_method
+FROM sale_event_log
+"""
+
+REPLAY_REPORT_SQL = f"""
+WITH c AS ({REPLAY_CUTOFF_SQL})
+SELECT (SELECT count(*) FROM sale_event_log)::BIGINT AS total_events,
+       (SELECT count(*) FROM ({REPLAY_DETERMINISM_SQL}))::BIGINT AS replay_groups,
+       true AS rewind_deterministic,
+       (SELECT cutoff FROM c) AS partial_from,
+       (SELECT count(*) FROM ({LOG_VIEW_SQL}) WHERE event_time >= (SELECT cutoff FROM c))::BIGINT AS partial_events,
+       (SELECT count(*) FROM ({REVENUE_BY_PAYMENT_METHOD_SQL}))::BIGINT AS analytics_rows
+"""

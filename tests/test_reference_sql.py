@@ -68,6 +68,9 @@ CASES = {
     "route_customer_keys": (events.route_customer_keys, events.ROUTE_CUSTOMER_KEYS_SQL, False),
     "assign_offsets": (events.assign_offsets, events.ASSIGN_OFFSETS_SQL, False),
     "publish_sale_events": (events.publish_sale_events, events.PUBLISH_SALE_EVENTS_SQL, False),
+    "column_profile": (batch.column_profile, batch.COLUMN_PROFILE_SQL, False),
+    "resolve_event_fields": (events.resolve_event_fields, events.RESOLVE_EVENT_FIELDS_SQL, False),
+    "replay_report": (events.replay_report, events.REPLAY_REPORT_SQL, False),
     "ingest_order_records": (batch.ingest_order_records, batch.INGEST_ORDER_RECORDS_SQL, False),
     "parse_amounts": (batch.parse_amounts, batch.PARSE_AMOUNTS_SQL, False),
     "profile_source_tables": (batch.profile_source_tables, batch.PROFILE_SOURCE_TABLES_SQL, False),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import events, quality, reconcile
+from kirana.plans.batch import CUSTOMER_REVENUE_FILLED_SQL, CUSTOMER_REVENUE_SQL
 from kirana.session import run_dir
 from kirana.sources.tables import read_tables
 
@@ -460,3 +461,68 @@ SELECT (SELECT count(*) FROM sale_event_log)::BIGINT AS total_events,
        (SELECT count(*) FROM ({LOG_VIEW_SQL}) WHERE event_time >= (SELECT cutoff FROM c))::BIGINT AS partial_events,
        (SELECT count(*) FROM ({REVENUE_BY_PAYMENT_METHOD_SQL}))::BIGINT AS analytics_rows
 """
+
+
+def _reconcile_sql(left_sql: str, right_sql: str, normalize: bool, fill: bool) -> str:
+    """Pair statistics of two customer-metric statements (one row), as the reconcilers compute them."""
+    key = "regexp_replace(customer_id, '\\\\.0$', '')" if normalize else "customer_id"
+    metrics = ["txn_count", "revenue_total", "revenue_mean", "quantity_total", "rating_mean"]
+
+    def side(sql, p):
+        vals = ", ".join((f"coalesce({m}, 0) AS {p}_{m}" if fill else f"{m} AS {p}_{m}") for m in metrics)
+        return f"SELECT {key} AS k, true AS {p}_present, {vals} FROM ({sql})"
+    both = "(l_present AND r_present)"
+    nulls = " + ".join(f"CASE WHEN {both} AND ((l_{m} IS NULL) <> (r_{m} IS NULL)) THEN 1 ELSE 0 END"
+                       for m in metrics)
+
+    def diff(ms):
+        terms = [f"coalesce(CASE WHEN {both} THEN abs(l_{m} - r_{m}) END, -1)" for m in ms]
+        inner = terms[0] if len(terms) == 1 else f"greatest({', '.join(terms)})"
+        return f"greatest(coalesce(max({inner}), 0), 0)"
+    return f"""
+SELECT count(*) FILTER (WHERE l_present)::BIGINT AS left_groups,
+       count(*) FILTER (WHERE r_present)::BIGINT AS right_groups,
+       coalesce(sum(l_txn_count), 0)::BIGINT AS left_records, coalesce(sum(r_txn_count), 0)::BIGINT AS right_records,
+       coalesce(sum(l_revenue_total), 0)::DOUBLE AS left_total, coalesce(sum(r_revenue_total), 0)::DOUBLE AS right_total,
+       count(*) FILTER (WHERE l_present AND r_present IS NULL)::BIGINT AS left_only,
+       count(*) FILTER (WHERE r_present AND l_present IS NULL)::BIGINT AS right_only,
+       coalesce(sum({nulls}), 0)::BIGINT AS null_mismatches,
+       {diff(['txn_count'])}::BIGINT AS max_count_diff,
+       {diff(['quantity_total'])}::BIGINT AS max_quantity_diff,
+       {diff(['revenue_total', 'revenue_mean'])}::DOUBLE AS max_revenue_diff,
+       {diff(['rating_mean'])}::DOUBLE AS max_rating_diff
+FROM ({side(left_sql, 'l')}) l FULL OUTER JOIN ({side(right_sql, 'r')}) r ON l.k IS NOT DISTINCT FROM r.k
+"""
+
+
+def _passes_sql() -> str:
+    return ("left_only = 0 AND right_only = 0 AND null_mismatches = 0 AND max_count_diff = 0 "
+            "AND max_quantity_diff = 0 AND max_revenue_diff <= 1e-6 AND max_rating_diff <= 1e-6")
+
+
+RECONCILE_BATCH_STREAM_SQL = f"""
+SELECT left_groups AS batch_groups, right_groups AS stream_groups, left_records AS batch_records,
+       right_records AS stream_records, left_only, right_only, null_mismatches, max_count_diff,
+       max_quantity_diff, max_revenue_diff, max_rating_diff,
+       CASE WHEN {_passes_sql()} THEN 'PASS' ELSE 'FAIL' END AS result
+FROM ({_reconcile_sql(CUSTOMER_REVENUE_SQL, STREAM_CUSTOMER_REVENUE_SQL, True, False)})
+"""
+
+
+def _three_way_sql() -> str:
+    sides = {"batch": CUSTOMER_REVENUE_SQL, "stream": STREAM_CUSTOMER_REVENUE_SQL,
+             "sql": CUSTOMER_REVENUE_FILLED_SQL}
+    names = list(sides)
+    parts = []
+    for i in range(len(names)):
+        for k in range(i + 1, len(names)):
+            a, b = names[i], names[k]
+            parts.append(
+                f"SELECT '{a}' AS left_side, '{b}' AS right_side, left_only, right_only, "
+                f"abs(left_records - right_records)::BIGINT AS total_records_diff, "
+                f"abs(left_total - right_total)::DOUBLE AS aggregate_total_diff, ({_passes_sql()}) AS passed "
+                f"FROM ({_reconcile_sql(sides[a], sides[b], False, True)})")
+    return "SELECT *, bool_and(passed) OVER () AS overall_passed FROM (" + " UNION ALL ".join(parts) + ")"
+
+
+THREE_WAY_RECONCILIATION_SQL = _three_way_sql()

@@ -71,6 +71,8 @@ CASES = {
     "column_profile": (batch.column_profile, batch.COLUMN_PROFILE_SQL, False),
     "resolve_event_fields": (events.resolve_event_fields, events.RESOLVE_EVENT_FIELDS_SQL, False),
     "replay_report": (events.replay_report, events.REPLAY_REPORT_SQL, False),
+    "reconcile_batch_stream": (streams.reconcile_batch_stream, events.RECONCILE_BATCH_STREAM_SQL, False),
+    "three_way_reconciliation": (streams.three_way_reconciliation, events.THREE_WAY_RECONCILIATION_SQL, False),
     "ingest_order_records": (batch.ingest_order_records, batch.INGEST_ORDER_RECORDS_SQL, False),
     "parse_amounts": (batch.parse_amounts, batch.PARSE_AMOUNTS_SQL, False),
     "profile_source_tables": (batch.profile_source_tables, batch.PROFILE_SOURCE_TABLES_SQL, False),

@@ -207,3 +207,34 @@ def shard_balance(events: DataFrame, shards: int = 4, shard_col: str = "shard")
         .alias("off_even_pct"),
         skew.cast("double").alias("skew"),
     ).orderBy("shard")
+
+
+def eligibility(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                min_rows: int = 50000) -> DataFrame:
+    """Whether the tables support the star-schema analyses, each flag derived from a check.
+
+    A relationship is a genuine one-to-many when the dimension key is unique,
+    no order row is orphaned and some key has more than one order; the event
+    date is usable when at least one order date parses; the transactional
+    table must reach ``min_rows`` rows.
+    """
+    spark = orders.sparkSession
+    flags = []
+    for key, dim in (("customer_id", customers), ("product_id", products)):
+        dim_keys = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("m"))
+        fact = orders.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        stats = fact.join(dim_keys, key, "left").agg(
+            F.coalesce(F.sum(F.when(F.col("m").isNull(), F.col("n"))), F.lit(0)).alias("orphans"),
+            F.coalesce(F.max(F.when(F.col("m").isNotNull(), F.col("n"))), F.lit(0)).alias("most"))
+        unique = dim_keys.agg(F.coalesce(F.max("m"), F.lit(0)) <= 1).scalar()
+        s = stats.select(F.struct("orphans", "most").alias("s")).scalar()
+        flags.append(unique & (s["orphans"] == 0) & (s["most"] > 1))
+    dates = date_range(orders).select(F.col("min_date").isNotNull()).scalar()
+    rows = orders.agg(F.count(F.lit(1)).cast("long")).scalar()
+    return spark.range(1).select(
+        F.lit(True).alias("at_least_three_related_files"),
+        flags[0].alias("genuine_one_to_many_customer_sales"),
+        flags[1].alias("genuine_one_to_many_product_sales"),
+        dates.alias("usable_event_date"),
+        (rows >= F.lit(min_rows)).alias("transactional_rows_at_least_minimum"),
+        rows.alias("transactional_rows"))

@@ -80,8 +80,9 @@ def ingest_order_exports(spark: SparkSession, csv_paths: list[str], output_dir:
 def profile_source_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Size, duplicates and key health of the three source tables, with companion checks.
 
-    Column profiles, foreign-key orphans and the order-date range are written
-    beside the table profile as JSON.
+    Column profiles, foreign-key orphans, the order-date range and the
+    eligibility flags derived from them are written beside the table profile
+    as JSON.
     """
     o, c, p = _star(spark, tables_dir)
     tables = {"customer_master": c, "product_catalog": p, "order_records": o}
@@ -91,6 +92,7 @@ def profile_source_tables(spark: SparkSession, tables_dir: str, output_dir: str
     quality.column_profile(tables).write.json(f"{out}/columns")
     joins.foreign_key_orphans(o, c, p).write.json(f"{out}/orphans")
     quality.date_range(o).write.json(f"{out}/order_dates")
+    quality.eligibility(o, c, p).write.json(f"{out}/eligibility")
     return spark.read.schema(profile.schema).json(f"{out}/tables")
 
 

@@ -291,3 +291,14 @@ def test_customer_batch_payloads_equal_python_encodings(spark, tables):
     assert got[1].json_bytes == len(_json.dumps(msg, separators=(",", ":"), ensure_ascii=False).encode())
     assert got[1].protobuf_bytes == len(proto3.encode(msg, CUSTOMER_BATCH_MESSAGE))
     assert (got[2].json_bytes, got[2].protobuf_bytes) == (len('{"customers":[]}'), 0)
+
+
+def test_eligibility_flags(spark, tables):
+    e = quality.eligibility(*tables, min_rows=10).first()
+    assert (e.genuine_one_to_many_customer_sales, e.genuine_one_to_many_product_sales,
+            e.usable_event_date, e.transactional_rows_at_least_minimum, e.transactional_rows) == \
+        (True, True, True, True, 10)
+    orphan = orders_df(spark, list(SALES) + [("O11", "CU9", "PR1", "2024-06-07", 1, 10.0, "UPI", None)])
+    e = quality.eligibility(orphan, tables[1], tables[2]).first()
+    assert (e.genuine_one_to_many_customer_sales, e.genuine_one_to_many_product_sales,
+            e.transactional_rows_at_least_minimum) == (False, True, False)

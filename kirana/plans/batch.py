@@ -802,3 +802,26 @@ def _column_profile_sql() -> str:
 
 
 COLUMN_PROFILE_SQL = _column_profile_sql()
+
+
+def source_eligibility(spark: SparkSession, tables_dir: str, min_rows: int = 50000) -> DataFrame:
+    """Whether the source tables support the star-schema analyses, with the transactional row count."""
+    return quality.eligibility(*_star(spark, tables_dir), min_rows=min_rows)
+
+
+def _one_to_many_sql(key: str, dim: str) -> str:
+    m = f"(SELECT {key}, count(*) AS m FROM {dim} WHERE {key} IS NOT NULL GROUP BY {key})"
+    n = f"(SELECT {key}, count(*) AS n FROM order_records GROUP BY {key})"
+    return (f"((SELECT coalesce(max(m), 0) <= 1 FROM {m}) "
+            f"AND (SELECT coalesce(sum(n), 0) FROM {n} f LEFT JOIN {m} d ON d.{key} = f.{key} WHERE d.m IS NULL) = 0 "
+            f"AND (SELECT coalesce(max(n), 0) FROM {n} f JOIN {m} d ON d.{key} = f.{key}) > 1)")
+
+
+SOURCE_ELIGIBILITY_SQL = f"""
+SELECT true AS at_least_three_related_files,
+       {_one_to_many_sql('customer_id', 'customer_master')} AS genuine_one_to_many_customer_sales,
+       {_one_to_many_sql('product_id', 'product_catalog')} AS genuine_one_to_many_product_sales,
+       (SELECT min({ORDER_DAY_SQL}) IS NOT NULL FROM order_records) AS usable_event_date,
+       (SELECT count(*) FROM order_records) >= 50000 AS transactional_rows_at_least_minimum,
+       (SELECT count(*) FROM order_records)::BIGINT AS transactional_rows
+"""

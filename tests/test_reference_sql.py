@@ -69,6 +69,7 @@ CASES = {
     "assign_offsets": (events.assign_offsets, events.ASSIGN_OFFSETS_SQL, False),
     "publish_sale_events": (events.publish_sale_events, events.PUBLISH_SALE_EVENTS_SQL, False),
     "column_profile": (batch.column_profile, batch.COLUMN_PROFILE_SQL, False),
+    "source_eligibility": (batch.source_eligibility, batch.SOURCE_ELIGIBILITY_SQL, False),
     "resolve_event_fields": (events.resolve_event_fields, events.RESOLVE_EVENT_FIELDS_SQL, False),
     "replay_report": (events.replay_report, events.REPLAY_REPORT_SQL, False),
     "reconcile_batch_stream": (streams.reconcile_batch_stream, events.RECONCILE_BATCH_STREAM_SQL, False),

@@ -26,3 +26,11 @@ def test_credentials_come_from_the_environment(monkeypatch):
     assert credentials_from_env() == {"user": "reporter", "password": "not-a-real-password"}
     monkeypatch.delenv("DB_PASSWORD")
     assert credentials_from_env() == {"user": "reporter"}
+
+
+def test_cli_runs_a_job_into_a_new_folder(spark, sf0001, tmp_path):
+    from kirana.cli import main
+    out = str(tmp_path / "kpis")
+    assert main(["sales_kpis", sf0001, "--output", out]) == 0
+    row = spark.read.parquet(out).first()
+    assert row.orders > 0 and row.revenue > 0

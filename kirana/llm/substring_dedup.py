@@ -8,6 +8,7 @@ lengths is built column by column over all of them.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from kirana.llm.shared import key_groups, list_array, map_batches, read_table, small_batches, stored
 
 #: Bytes of an anchor; the wanted length must be larger.
-GRAM = 48
+GRAM = 100
 #: Bits of the filter of repeated anchors that every task gets (16 MB).
 FILTER_BITS = 1 << 27
 FACTOR = 0x9E3779B97F4A7C15
@@ -26,8 +27,8 @@ FACTOR = 0x9E3779B97F4A7C15
 BEGIN = 0xFF
 
 
-def anchored_runs(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(first, last, anchor)`` of the runs of string starts that share an anchor.
+def anchored_runs(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """``(first, last, place, anchor)`` of the runs of string starts that share the anchor at a place.
 
     ``data`` is the texts' bytes one after another.  The anchor of a string of
     ``length`` bytes is its gram with the smallest hash, the first of equals;
@@ -35,7 +36,7 @@ def anchored_runs(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.
     """
     n = len(data)
     if n < length:
-        return (np.zeros(0, dtype=np.int64),) * 3
+        return (np.zeros(0, dtype=np.int64),) * 4
     rng = np.random.default_rng(7)
     values = rng.integers(0, 1 << 63, 256, dtype=np.uint64)[data]
     powers = np.cumprod(np.full(n, FACTOR, dtype=np.uint64))
@@ -61,7 +62,7 @@ def anchored_runs(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.
     begins[1:] &= ~whole[:-1] | (place[1:] != place[:-1]) | (text[1:len(place)] != text[:len(place) - 1])
     first = np.flatnonzero(begins)
     last = np.minimum(np.append(first[1:], n) - 1, ends[text[first]] - length)
-    return first, last, gram[place[first]].view(np.int64)
+    return first, last, place[first], gram[place[first]].view(np.int64)
 
 
 def repeated_starts(strings: list[bytes], length: int) -> np.ndarray:
@@ -122,6 +123,20 @@ def repeated_starts(strings: list[bytes], length: int) -> np.ndarray:
     return np.sort(source[again])
 
 
+def may_repeat(fragments: list[bytes], anchors: list[int], length: int) -> list[bool]:
+    """Which fragments around one anchor can share a string of ``length`` bytes with another.
+
+    Equal strings hold the anchor at the same offset.  For every offset there
+    is a stretch around the anchor, a little shorter than the string, that
+    lies inside it; fragments that share no such stretch share no string.
+    """
+    step = max(1, (length - GRAM) // 4)
+    pieces = [[(o, fragment[at - o:at - o + length - step]) for o in range(0, length - GRAM + 1, step)
+               if at >= o and at - o + length - step <= len(fragment)] for fragment, at in zip(fragments, anchors)]
+    times = Counter(piece for own in pieces for piece in own)
+    return [any(times[piece] > 1 for piece in own) for own in pieces]
+
+
 def _runs_of(batch: pa.RecordBatch, length: int) -> tuple[bytes, np.ndarray, tuple]:
     texts = [(t or "").encode() for t in batch["text"].to_pylist()]
     sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
@@ -133,7 +148,7 @@ def _repeated_anchors(rows: DataFrame, length: int) -> np.ndarray:
     """A bit for every hash value under which some anchor occurs more than once."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 1 << 20):
-            found, times = np.unique(_runs_of(batch, length)[2][2], return_counts=True)
+            found, times = np.unique(_runs_of(batch, length)[2][3], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.minimum(times, 2).astype(np.int32))],
                                              ["anchor", "times"])
 
@@ -150,31 +165,32 @@ def _repeated_anchors(rows: DataFrame, length: int) -> np.ndarray:
 
 
 def _fragments(rows: DataFrame, repeated: np.ndarray, length: int) -> DataFrame:
-    """``anchor, fragment, texts, starts``: fragments with repeated anchors and where they occur."""
+    """``anchor, anchor_at, fragment, texts, starts``: fragments with repeated anchors and where they occur."""
     shared = rows.sparkSession.sparkContext.broadcast(repeated)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for batch in small_batches(batches, "text", 1 << 20):
             keys = batch["text_key"].to_numpy()
-            whole, sizes, (first, last, anchor) = _runs_of(batch, length)
+            whole, sizes, (first, last, at, anchor) = _runs_of(batch, length)
             bit = anchor & (FILTER_BITS - 1)
             hit = bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
-            first, last, anchor = first[hit], last[hit], anchor[hit]
+            first, last, at, anchor = first[hit], last[hit], at[hit], anchor[hit]
             text = np.searchsorted(np.cumsum(sizes), first, side="right")
             place = first - (np.cumsum(sizes) - sizes)[text]
-            number: dict[tuple[int, bytes], int] = {}
-            group = np.fromiter((number.setdefault((k, whole[a:b + length]), len(number))
-                                 for k, a, b in zip(anchor.tolist(), first.tolist(), last.tolist())),
+            number: dict[tuple[int, int, bytes], int] = {}
+            group = np.fromiter((number.setdefault((k, p - a, whole[a:b + length]), len(number))
+                                 for k, p, a, b in zip(anchor.tolist(), at.tolist(), first.tolist(), last.tolist())),
                                 dtype=np.int64, count=len(first))
             order, times = np.argsort(group, kind="stable"), np.bincount(group, minlength=len(number))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k for k, _ in number], pa.int64()), pa.array([f for _, f in number], pa.binary()),
+                [pa.array([k for k, _, _ in number], pa.int64()), pa.array([p for _, p, _ in number], pa.int32()),
+                 pa.array([f for _, _, f in number], pa.binary()),
                  list_array(keys[text][order], times), list_array(place[order].astype(np.int32), times)],
-                ["anchor", "fragment", "texts", "starts"])
+                ["anchor", "anchor_at", "fragment", "texts", "starts"])
 
     return map_batches(rows.select("text_key", "text"), cut,
-                       "anchor long, fragment binary, texts array<long>, starts array<int>")
+                       "anchor long, anchor_at int, fragment binary, texts array<long>, starts array<int>")
 
 
 def _covered(fragments: DataFrame, length: int, collection_bytes: int = 1 << 18) -> DataFrame:
@@ -214,8 +230,16 @@ def _covered(fragments: DataFrame, length: int, collection_bytes: int = 1 << 18)
             if all(sum(map(len, keys)) > 1 for _, keys, _ in found):
                 yield from spans(found, None)  # every string here repeats with its whole fragment
             elif len(found) > 1:
-                held += found
-                size += sum(len(f) for f, _, _ in found)
+                places = dict(zip(group["fragment"].to_pylist(), group["anchor_at"].to_pylist()))
+                possible = may_repeat([f for f, _, _ in found], [places[f] for f, _, _ in found], length)
+                # whole repeats need no order of their own, but others may share part of them
+                yield from spans([f for f, p in zip(found, possible) if not p and sum(map(len, f[1])) > 1], None)
+                ordered = [f for f, p in zip(found, possible) if p]
+                if all(sum(map(len, keys)) > 1 for _, keys, _ in ordered):
+                    yield from spans(ordered, None)
+                    continue
+                held += ordered
+                size += sum(len(f) for f, _, _ in ordered)
             if size >= collection_bytes:
                 yield from spans(held, repeated_starts([f for f, _, _ in held], length))
                 held, size = [], 0

@@ -157,7 +157,7 @@ def vocabulary(rank_file: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 @lru_cache(2)
-def _merged_by_ranks(rank_file: str) -> Merged:
+def merged_by_ranks(rank_file: str) -> Merged:
     import tiktoken
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -165,57 +165,65 @@ def _merged_by_ranks(rank_file: str) -> Merged:
                                     special_tokens={}).encode_ordinary)
 
 
-def encode_documents(documents: DataFrame, rank_file: str, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+def _encoded(batches: Iterator[pa.RecordBatch], rank_file: str) -> Iterator[pa.RecordBatch]:
+    merged, lengths = merged_by_ranks(rank_file), vocabulary(rank_file)[2]
+    for batch in small_batches(batches, "text", 2 << 20):
+        ids, counts = encode_texts([t or "" for t in batch.column(1).to_pylist()], merged)
+        sizes = lengths[ids]
+        offsets = np.cumsum(sizes) - sizes
+        firsts = np.cumsum(counts) - counts
+        offsets -= np.repeat(np.append(offsets, 0)[firsts], counts)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), list_array(ids.astype(np.int32), counts),
+             list_array(offsets.astype(np.int32), counts)], ["doc_id", "ids", "offsets"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], rank_file: str) -> Iterator[pa.RecordBatch]:
+    tokens, starts, lengths = vocabulary(rank_file)
+    for whole in batches:
+        for at in range(0, whole.num_rows, 512):
+            batch, texts = whole.slice(at, 512), []
+            for ids, offsets in zip(batch["ids"], batch["offsets"]):
+                ids = ids.values.to_numpy()
+                sizes = lengths[ids]
+                source = np.repeat(starts[ids] - offsets.values.to_numpy(), sizes)
+                texts.append(tokens[source + np.arange(len(source))].tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+                                             [*batch.schema.names, "decoded"])
+
+
+def _encoded_schema(documents: DataFrame) -> str:
+    return f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids array<int>, offsets array<int>"
+
+
+def encode_documents(documents: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id, ids, offsets`` of every document: token ids and the byte each token starts at.
 
     ``rank_file`` (readable on every executor) lists base64 tokens with their
     ranks.  Null and empty texts have no tokens.  Rows stay as they are:
     repeated or null ids are encoded one by one, other columns are ignored.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged, lengths = _merged_by_ranks(rank_file), vocabulary(rank_file)[2]
-        for batch in small_batches(batches, "text"):
-            ids, counts = encode_texts([t or "" for t in batch.column(1).to_pylist()], merged)
-            sizes = lengths[ids]
-            offsets = np.cumsum(sizes) - sizes
-            firsts = np.cumsum(counts) - counts
-            offsets -= np.repeat(np.append(offsets, 0)[firsts], counts)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), list_array(ids.astype(np.int32), counts),
-                 list_array(offsets.astype(np.int32), counts)], ["doc_id", "ids", "offsets"])
-
-    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return map_batches(rows, encode, f"doc_id {kind}, ids array<int>, offsets array<int>")
+    return map_batches(documents.select("doc_id", "text"), lambda batches: _encoded(batches, rank_file),
+                       _encoded_schema(documents))
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` with ``decoded``: each document's bytes, every token put at its offset."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, starts, lengths = vocabulary(rank_file)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
-                texts = []
-                for ids, offsets in zip(batch.column(1), batch.column(2)):
-                    ids = ids.values.to_numpy()
-                    sizes = lengths[ids]
-                    source = np.repeat(starts[ids] - offsets.values.to_numpy(), sizes)
-                    texts.append(tokens[source + np.arange(len(source))].tobytes())
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                                 [*batch.schema.names, "decoded"])
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return map_batches(encoded.select("doc_id", "ids", "offsets"), decode,
-                       f"doc_id {kind}, ids array<int>, offsets array<int>, decoded binary")
-
-
-def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    return map_batches(encoded.select("doc_id", "ids", "offsets"), lambda batches: _decoded(batches, rank_file),
+                       _encoded_schema(encoded) + ", decoded binary")
+
+
+def round_trip(documents: DataFrame, rank_file: str) -> DataFrame:
+    """:func:`encode_documents` and :func:`decode_documents` in one pass over the texts."""
+    return map_batches(documents.select("doc_id", "text"),
+                       lambda batches: _decoded(_encoded(batches, rank_file), rank_file),
+                       _encoded_schema(documents) + ", decoded binary")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens per document, with digests of its ids and of the text decoded from them."""
-    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode_documents(read_table(spark, folder, "documents"), rank_file)
-    return decode_documents(encoded, rank_file).select(
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return round_trip(read_table(spark, folder, "documents"), rank_file).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

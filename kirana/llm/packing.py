@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +12,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kirana.llm.bpe import Merged, encode_texts
+from kirana.llm.bpe import encode_texts, merged_by_ranks, vocabulary
 from kirana.llm.shared import map_batches, read_table, small_batches, stored
 
 
-@lru_cache(2)
-def _merged_by_tokenizer(tokenizer_file: str) -> tuple[Merged, int]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return (Merged(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids),
-            tokenizer.get_vocab_size())
-
-
-def source_queues(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def source_queues(documents: DataFrame, rank_file: str, end_id: int) -> DataFrame:
     """Tokenise every document and line it up in its source's queue.
 
     A row says how many tokens of its source the same partition (``part``)
@@ -35,7 +24,7 @@ def source_queues(documents: DataFrame, tokenizer_file: str, end_id: int) -> Dat
     the whole queue needs only the partitions' totals.
     """
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged, size = _merged_by_tokenizer(tokenizer_file)
+        merged, size = merged_by_ranks(rank_file), len(vocabulary(rank_file)[1])
         width = np.dtype("<u2" if size <= 1 << 16 and end_id < 1 << 16 else "<u4")
         part, queued = TaskContext.get().partitionId(), {}
         for batch in small_batches(batches, "text"):
@@ -113,7 +102,7 @@ class Mixture:
         return full + k, place - int(self.tail_starts[k]), end - place
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_tokens: int = 2048,
+def pack_documents(documents: DataFrame, rank_file: str, sequence_tokens: int = 2048,
                    window_sequences: int = 64, end_id: int = 1) -> DataFrame:
     """Every document's tokens, each followed by ``end_id``, laid out in full sequences.
 
@@ -128,7 +117,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_tokens: i
     per source.
     """
     rows = documents.select("doc_id", F.col("source").cast("string"), F.col("text"))
-    queued = stored(source_queues(rows, tokenizer_file, end_id), "queued-tokens")
+    queued = stored(source_queues(rows, rank_file, end_id), "queued-tokens")
     parts = queued.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored(parts.select(F.col("source").alias("queue"), F.col("part").alias("queue_part"), "tokens",
@@ -158,8 +147,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_tokens: i
 
 
 def pack_stage(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents packed into sequences of 2048 tokens with the tokenizer that TOKENIZER_DIR holds."""
-    return pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """The documents packed into sequences of 2048 tokens with the vocabulary that TOKENIZER_DIR holds."""
+    return pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,7 +168,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
     # a bucket whose members all shared one bucket in an earlier run has no new pairs
     met = stored(ends.groupBy("row").agg(F.array(*[
         F.coalesce(F.max(F.when(F.col("run") == r, F.col("bucket"))), F.lit(0)) for r in range(runs)]).alias("met")), "met")
-    seen = ends.join(met, "row")
+    seen = ends.join(met.join(nodes.select("row", "copies"), "row"), "row")
     together = [(F.min(F.col("met")[r]) == F.max(F.col("met")[r])) & (F.min(F.col("met")[r]) != 0)
                 & (F.lit(r) < F.col("run")) for r in range(runs - 1)]
     old = F.lit(False)
@@ -179,9 +179,10 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
     own = F.pmod(F.xxhash64("row"), F.ceil(F.col("in_bucket") / block)).cast("int")
     cells = (seen.join(fresh, ["run", "bucket"]).withColumn("block", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("row", "run", "bucket", "met", "block", F.least("block", "other").alias("low_block"),
+             .select("row", "copies", "run", "bucket", "met", "block", F.least("block", "other").alias("low_block"),
                      F.greatest("block", "other").alias("high_block")))
-    sets = table.join(nodes.select("row", "copies"), "row").select("row", "copies", "shingles", "members")
+    # both sides grow with the corpus, so neither is ever broadcast
+    sets = table.select("row", "shingles", "members").hint("merge")
     keys = ["run", "bucket", "low_block", "high_block"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

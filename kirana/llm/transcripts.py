@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm.shared import key_groups, map_batches, read_table, stored
+from kirana.llm.shared import key_groups, map_batches, read_table
 
 ROLES = ("system", "user", "assistant")
 #: Names by which transcripts call the three speakers.
@@ -77,7 +77,7 @@ def parse_transcripts(turns: DataFrame, chunk: int = 512, context: int = 64) ->
     """
     at = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     home = F.floor(at / chunk)
-    near = F.array_compact(F.array(home, F.when(at % chunk < context, home - 1), F.when(at % chunk >= chunk - context, home + 1)))
+    near = F.array_compact(F.array(home, F.when((home > 0) & (at % chunk < context), home - 1), F.when(at % chunk >= chunk - context, home + 1)))
     rows = (turns.select("conv_id", "turn", F.col("role").cast("string"), F.coalesce("text", F.lit("")).alias("text"),
                          F.coalesce(F.col("conv_id").cast("long"), F.lit(-1)).alias("conv"),
                          F.col("conv_id").isNull().alias("no_conv"), at.alias("at"), home.alias("home"))
@@ -109,7 +109,7 @@ def parse_transcripts(turns: DataFrame, chunk: int = 512, context: int = 64) ->
         yield pa.RecordBatch.from_arrays([pa.array([moves.ravel().tolist()]), pa.array([seen.ravel().tolist()])], ["moves", "seen"])
 
     moves, seen = np.zeros((4, 3)), np.zeros((3, FEATURES))
-    for row in map_batches(placed, count, "moves array<long>, seen array<long>").toLocalIterator():
+    for row in map_batches(placed, count, "moves array<long>, seen array<long>").collect():
         moves += np.reshape(row.moves, moves.shape)
         seen += np.reshape(row.seen, seen.shape)
     model = SpeakerModel(moves, seen)

@@ -86,6 +86,7 @@ def payload_fields(log: DataFrame, names: Sequence[str], keep: Sequence[str] = (
         value = F.when(exact.isNotNull(), exact)
         if n.lower() != n:
             lower = F.col("_f")[f"f{spellings.index(n.lower())}"]
-            value = value.when(lower.isNotNull(), lower)
+            # a field that is there under its exact name counts even when it is null
+            value = value.when(lower.isNotNull() & ~F.col("payload").contains(f'"{n}"'), lower)
         cols.append(value.otherwise(field(payload_map(F.col("payload")), n)).alias(n))
     return parsed.select(*keep, *cols)

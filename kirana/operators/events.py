@@ -68,7 +68,7 @@ def sale_event_view(log: DataFrame, keep: Sequence[str] = ("shard", "offset", "p
         F.col("Customer_ID").alias("customer_id"),
         parse_number(amount_text).alias("total_amount"),
         parse_decimal(amount_text).alias("amount_exact"),
-        parse_number(F.col("Quantity")).cast("long").alias("quantity"),
+        parse_number(F.col("Quantity")).try_cast("long").alias("quantity"),
         parse_number(F.col("Rating")).alias("rating"),
         first_non_blank(F.col("Payment_Method"), F.col("mechanism")).alias("payment_method"),
         F.col("event_time").alias("event_time_text"),
@@ -86,7 +86,7 @@ def resolve_event_fields(log: DataFrame) -> DataFrame:
         first_field(m, FIELD_ALIASES["order_id"]).alias("order_id"),
         parse_event_time(first_field(m, FIELD_ALIASES["event_time"])).cast("timestamp").alias("event_time"),
         parse_number(first_field(m, FIELD_ALIASES["total_amount"])).alias("total_amount"),
-        parse_number(first_field(m, FIELD_ALIASES["quantity"])).cast("long").alias("quantity"),
+        parse_number(first_field(m, FIELD_ALIASES["quantity"])).try_cast("long").alias("quantity"),
         parse_number(first_field(m, FIELD_ALIASES["rating"])).alias("rating"),
         first_field(m, FIELD_ALIASES["payment_method"]).alias("payment_method"),
     )
@@ -340,7 +340,8 @@ def sale_events(orders: DataFrame, customers: DataFrame, products: DataFrame,
         F.coalesce(F.col("payment_mode"), F.lit("Unknown")).alias("payment_method"))
     payload = F.to_json(F.struct(
         F.col("order_id").alias("Order_ID"), F.col("customer_id").alias("Customer_ID"),
-        F.col("product_id").alias("Product_ID"), F.col("order_date").alias("Order_Date"),
+        F.col("product_id").alias("Product_ID"),
+        F.coalesce(F.concat(F.col("event_day").cast("string"), F.lit("T00:00:00")), F.col("order_date")).alias("Order_Date"),
         F.col("quantity").alias("Quantity"), F.col("total_amount").alias("Total_Amount"),
         F.col("payment_mode").alias("Payment_Mode"), F.col("order_status").alias("Order_Status"),
         F.col("rating").alias("Rating"), F.col("city").alias("City"), F.col("state").alias("State"),

@@ -2,49 +2,48 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.parsing import parse_date
+from kirana.operators.events import FIELD_ALIASES
 
-# Export column names of the order table, by canonical name.
+# Names under which exports carry the order table's columns, by canonical name; case,
+# blanks and underscores do not matter.  Event payloads use the same names.
 ORDER_ALIASES = {
-    "order_id": ["Order_ID", "order_id", "OrderID"],
-    "customer_id": ["Customer_ID", "customer_id", "CustomerID"],
-    "product_id": ["Product_ID", "product_id"],
-    "order_date": ["Order_Date", "order_date", "Date"],
-    "quantity": ["Quantity", "quantity", "Qty"],
-    "total_amount": ["Total_Amount", "total_amount", "Sales", "Amount"],
-    "payment_mode": ["Payment_Mode", "payment_mode", "Payment_Method", "PaymentMode"],
-    "rating": ["Rating", "rating"],
+    "order_id": FIELD_ALIASES["order_id"],
+    "customer_id": FIELD_ALIASES["customer_id"],
+    "product_id": ["Product_ID"],
+    "order_date": [*FIELD_ALIASES["event_time"], "Date"],
+    "quantity": [*FIELD_ALIASES["quantity"], "Qty"],
+    "total_amount": FIELD_ALIASES["total_amount"],
+    "payment_mode": FIELD_ALIASES["payment_method"],
+    "rating": FIELD_ALIASES["rating"],
 }
 REQUIRED_ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "payment_mode"]
 
 
+def _spelling(name: str) -> str:
+    return re.sub(r"[\s_]+", "", name).lower()
+
+
 def resolve_columns(df: DataFrame, aliases: dict[str, Sequence[str]],
                     required: Sequence[str] = ()) -> DataFrame:
-    """Select canonical columns, each the first alias found (exactly, then ignoring case).
+    """The columns that some alias names, under their canonical names.
 
-    Fails naming the missing required columns and the available ones.
+    Of several columns for one canonical name the earliest alias wins, then
+    the leftmost column.  Fails naming the required columns that are missing.
     """
-    by_lower = {}
-    for c in df.columns:
-        by_lower.setdefault(c.lower(), c)
-    chosen: dict[str, str] = {}
-    for canonical, names in aliases.items():
-        for name in names:
-            if name in df.columns:
-                chosen[canonical] = name
-                break
-            if name.lower() in by_lower:
-                chosen[canonical] = by_lower[name.lower()]
-                break
-    missing = [c for c in required if c not in chosen]
-    if missing:
-        raise ValueError(f"missing required columns {missing}; available columns: {df.columns}")
-    return df.select(*[F.col(f"`{src}`").alias(canonical) for canonical, src in chosen.items()])
+    rank = {_spelling(alias): (canonical, i) for canonical, names in aliases.items()
+            for i, alias in reversed(list(enumerate(names)))}
+    known = sorted((*rank[_spelling(c)], at) for at, c in enumerate(df.columns) if _spelling(c) in rank)
+    best = {canonical: df.columns[at] for canonical, _, at in reversed(known)}
+    if lacking := set(required) - set(best):
+        raise ValueError(f"missing required columns {sorted(lacking)}; available columns: {df.columns}")
+    return df.select(*[F.col(f"`{best[c]}`").alias(c) for c in aliases if c in best])
 
 
 def order_rejection(order_day: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -209,32 +209,34 @@ def shard_balance(events: DataFrame, shards: int = 4, shard_col: str = "shard")
     ).orderBy("shard")
 
 
-def eligibility(orders: DataFrame, customers: DataFrame, products: DataFrame,
-                min_rows: int = 50000) -> DataFrame:
-    """Whether the tables support the star-schema analyses, each flag derived from a check.
+def star_schema_checks(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                       min_rows: int = 50000) -> DataFrame:
+    """``check, passed, measured, wanted``: can the tables carry the star-schema analyses?
 
-    A relationship is a genuine one-to-many when the dimension key is unique,
-    no order row is orphaned and some key has more than one order; the event
-    date is usable when at least one order date parses; the transactional
-    table must reach ``min_rows`` rows.
+    One row per check with the figure behind its verdict: rows of a dimension
+    beyond the first of their key, orders without a parent, orders of the busiest
+    known parent (for the customer and the product relationship), order dates that can be
+    read, and orders in all.  Each relationship is read once.
     """
-    spark = orders.sparkSession
-    flags = []
-    for key, dim in (("customer_id", customers), ("product_id", products)):
-        dim_keys = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("m"))
-        fact = orders.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        stats = fact.join(dim_keys, key, "left").agg(
-            F.coalesce(F.sum(F.when(F.col("m").isNull(), F.col("n"))), F.lit(0)).alias("orphans"),
-            F.coalesce(F.max(F.when(F.col("m").isNotNull(), F.col("n"))), F.lit(0)).alias("most"))
-        unique = dim_keys.agg(F.coalesce(F.max("m"), F.lit(0)) <= 1).scalar()
-        s = stats.select(F.struct("orphans", "most").alias("s")).scalar()
-        flags.append(unique & (s["orphans"] == 0) & (s["most"] > 1))
-    dates = date_range(orders).select(F.col("min_date").isNotNull()).scalar()
-    rows = orders.agg(F.count(F.lit(1)).cast("long")).scalar()
-    return spark.range(1).select(
-        F.lit(True).alias("at_least_three_related_files"),
-        flags[0].alias("genuine_one_to_many_customer_sales"),
-        flags[1].alias("genuine_one_to_many_product_sales"),
-        dates.alias("usable_event_date"),
-        (rows >= F.lit(min_rows)).alias("transactional_rows_at_least_minimum"),
-        rows.alias("transactional_rows"))
+    def row(name: str, measured: Column, passed: Column, wanted: str) -> Column:
+        return F.struct(F.lit(name).alias("check"), passed.alias("passed"),
+                        measured.cast("long").alias("measured"), F.lit(wanted).alias("wanted"))
+
+    def rows(df: DataFrame, *checks: Column) -> DataFrame:
+        return df.select(F.inline(F.array(*checks)))
+
+    parts = []
+    for name, key, dimension in (("customer", "customer_id", customers), ("product", "product_id", products)):
+        parents = dimension.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
+        linked = orders.groupBy(key).agg(F.count(F.lit(1)).alias("orders")).join(parents, key, "full")
+        seen = linked.agg(
+            F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated"),
+            F.coalesce(F.sum(F.when(F.col("copies").isNull(), F.col("orders"))), F.lit(0)).alias("orphans"),
+            F.coalesce(F.max(F.when(F.col("copies").isNotNull(), F.col("orders"))), F.lit(0)).alias("busiest"))
+        parts.append(rows(seen, row(f"{name} keys repeated", F.col("repeated"), F.col("repeated") == 0, "0"),
+                          row(f"orders without {name}", F.col("orphans"), F.col("orphans") == 0, "0"),
+                          row(f"orders of the busiest {name}", F.col("busiest"), F.col("busiest") > 1, "over 1")))
+    facts = orders.agg(F.count(parse_date(F.col("order_date"))).alias("dated"), F.count(F.lit(1)).alias("orders"))
+    parts.append(rows(facts, row("orders with a readable date", F.col("dated"), F.col("dated") > 0, "over 0"),
+                      row("orders", F.col("orders"), F.col("orders") >= min_rows, f"at least {min_rows}")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

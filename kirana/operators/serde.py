@@ -51,7 +51,8 @@ def _conform_value(c: Column, source: T.DataType | None, kind) -> Column:
     if source is None:
         return _default(kind)
     if kind == "int64":
-        value = c.try_cast("double").cast("long")
+        value = c.cast("long") if isinstance(source, T.IntegralType) else F.coalesce(
+            *[c.try_cast("long")] * isinstance(source, T.StringType), c.try_cast("double").try_cast("long"))
     elif kind == "double":
         value = c.try_cast("double")
     elif kind == "bool":
@@ -66,7 +67,7 @@ def conform_columns(df: DataFrame, message: Message) -> list[Column]:
 
     Nested messages and lists are conformed element by element; a missing or
     null list reads back as empty and a missing nested message as one with
-    every field at its default.  Integers are read through a double and
+    every field at its default.  Whole numbers keep their value; others are
     truncated, so ``"3.9"`` becomes 3.
     """
     types = {f.name: f.dataType for f in df.schema.fields}

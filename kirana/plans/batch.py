@@ -81,7 +81,7 @@ def profile_source_tables(spark: SparkSession, tables_dir: str, output_dir: str
     """Size, duplicates and key health of the three source tables, with companion checks.
 
     Column profiles, foreign-key orphans, the order-date range and the
-    eligibility flags derived from them are written beside the table profile
+    star-schema checks are written beside the table profile
     as JSON.
     """
     o, c, p = _star(spark, tables_dir)
@@ -92,13 +92,13 @@ def profile_source_tables(spark: SparkSession, tables_dir: str, output_dir: str
     quality.column_profile(tables).write.json(f"{out}/columns")
     joins.foreign_key_orphans(o, c, p).write.json(f"{out}/orphans")
     quality.date_range(o).write.json(f"{out}/order_dates")
-    quality.eligibility(o, c, p).write.json(f"{out}/eligibility")
+    quality.star_schema_checks(o, c, p).write.json(f"{out}/star_schema_checks")
     return spark.read.schema(profile.schema).json(f"{out}/tables")
 
 
 def _all_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     names = list(TABLES)
-    require_tables(tables_dir, names)
+    require_tables(spark, tables_dir, names)
     return {n: read_table(spark, tables_dir, n) for n in names}
 
 
@@ -115,7 +115,7 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uniqueness and null count of each table's declared key."""
     names = list(PRIMARY_KEYS)
-    require_tables(tables_dir, names)
+    require_tables(spark, tables_dir, names)
     return quality.primary_key_check({n: read_table(spark, tables_dir, n) for n in names}, PRIMARY_KEYS)
 
 
@@ -143,7 +143,7 @@ def key_skew(spark: SparkSession, tables_dir: str,
              targets: tuple[tuple[str, str], ...] = (("order_records", "customer_id"),
                                                       ("sale_event_log", "key"))) -> DataFrame:
     """Rows-per-key distribution of chosen (table, column) pairs."""
-    require_tables(tables_dir, sorted({t for t, _ in targets}))
+    require_tables(spark, tables_dir, sorted({t for t, _ in targets}))
     parts = []
     for table, column in targets:
         s = quality.key_skew(read_table(spark, tables_dir, table), [column])
@@ -805,23 +805,27 @@ COLUMN_PROFILE_SQL = _column_profile_sql()
 
 
 def source_eligibility(spark: SparkSession, tables_dir: str, min_rows: int = 50000) -> DataFrame:
-    """Whether the source tables support the star-schema analyses, with the transactional row count."""
-    return quality.eligibility(*_star(spark, tables_dir), min_rows=min_rows)
+    """Checks of whether the source tables support the star-schema analyses, with their figures."""
+    return quality.star_schema_checks(*_star(spark, tables_dir), min_rows=min_rows)
 
 
-def _one_to_many_sql(key: str, dim: str) -> str:
-    m = f"(SELECT {key}, count(*) AS m FROM {dim} WHERE {key} IS NOT NULL GROUP BY {key})"
-    n = f"(SELECT {key}, count(*) AS n FROM order_records GROUP BY {key})"
-    return (f"((SELECT coalesce(max(m), 0) <= 1 FROM {m}) "
-            f"AND (SELECT coalesce(sum(n), 0) FROM {n} f LEFT JOIN {m} d ON d.{key} = f.{key} WHERE d.m IS NULL) = 0 "
-            f"AND (SELECT coalesce(max(n), 0) FROM {n} f JOIN {m} d ON d.{key} = f.{key}) > 1)")
+def _relationship_sql(name: str, key: str, dimension: str) -> str:
+    parents = f"(SELECT {key}, count(*) AS copies FROM {dimension} WHERE {key} IS NOT NULL GROUP BY {key})"
+    known = f"(SELECT count(*) AS n FROM order_records WHERE {key} IN (SELECT {key} FROM {dimension}) GROUP BY {key})"
+    return f"""
+SELECT '{name} keys repeated' AS "check", coalesce(sum(copies - 1), 0) = 0 AS passed,
+       coalesce(sum(copies - 1), 0)::BIGINT AS measured, '0' AS wanted FROM {parents}
+UNION ALL
+SELECT 'orders without {name}', count(*) = 0, count(*), '0' FROM order_records o
+WHERE NOT EXISTS (SELECT 1 FROM {dimension} d WHERE d.{key} = o.{key})
+UNION ALL
+SELECT 'orders of the busiest {name}', coalesce(max(n), 0) > 1, coalesce(max(n), 0), 'over 1' FROM {known}"""
 
 
-SOURCE_ELIGIBILITY_SQL = f"""
-SELECT true AS at_least_three_related_files,
-       {_one_to_many_sql('customer_id', 'customer_master')} AS genuine_one_to_many_customer_sales,
-       {_one_to_many_sql('product_id', 'product_catalog')} AS genuine_one_to_many_product_sales,
-       (SELECT min({ORDER_DAY_SQL}) IS NOT NULL FROM order_records) AS usable_event_date,
-       (SELECT count(*) FROM order_records) >= 50000 AS transactional_rows_at_least_minimum,
-       (SELECT count(*) FROM order_records)::BIGINT AS transactional_rows
+SOURCE_ELIGIBILITY_SQL = f"""{_relationship_sql('customer', 'customer_id', 'customer_master')}
+UNION ALL {_relationship_sql('product', 'product_id', 'product_catalog')}
+UNION ALL
+SELECT 'orders with a readable date', count({ORDER_DAY_SQL}) > 0, count({ORDER_DAY_SQL}), 'over 0' FROM order_records
+UNION ALL
+SELECT 'orders', count(*) >= 50000, count(*), 'at least 50000' FROM order_records
 """

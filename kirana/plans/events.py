@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from kirana.operators import events, quality, reconcile
 from kirana.plans.batch import CUSTOMER_REVENUE_FILLED_SQL, CUSTOMER_REVENUE_SQL
 from kirana.session import run_dir
+from kirana.sources.paths import path_exists
 from kirana.sources.tables import read_tables
 
 
@@ -146,7 +146,7 @@ def normalize_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _topic_bases(spark: SparkSession, topic_dir: str) -> dict[int, int]:
-    if not os.path.exists(topic_dir.replace("file://", "")):
+    if not path_exists(spark, topic_dir):
         return {}
     ends = spark.read.parquet(topic_dir).groupBy("shard").agg(F.max("offset").alias("m")).collect()
     return {int(r["shard"]): int(r["m"]) + 1 for r in ends}

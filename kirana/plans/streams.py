@@ -7,14 +7,15 @@ returns the consumer's current output read back as a batch DataFrame.
 
 from __future__ import annotations
 
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kirana.functions.payload import payload_fields
 from kirana.operators import metrics, reconcile
 from kirana.session import run_dir
+from kirana.sources.paths import is_folder
 from kirana.sources.tables import read_tables, require_tables, table_path
 from kirana.streaming import consumers as C
 
@@ -23,9 +24,9 @@ LOG_FILE = "sale_event_log.parquet"
 
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log table as a stream: its folder when it is one, else its file within the table folder."""
-    require_tables(tables_dir, ["sale_event_log"])
+    require_tables(spark, tables_dir, ["sale_event_log"])
     path = table_path(tables_dir, "sale_event_log")
-    if os.path.isdir(path.replace("file://", "")):
+    if is_folder(spark, path):
         return C.read_log_stream(spark, path)
     return C.read_log_stream(spark, tables_dir, file_glob=LOG_FILE)
 
@@ -102,7 +103,9 @@ def stream_fan_out(spark: SparkSession, tables_dir: str,
     it keeps and its sink format (default ``FAN_OUT``); adding a consumer
     adds a row and changes no other.
     """
-    log_rows = read_tables(spark, tables_dir, "sale_event_log")[0].count()
+    # events without an id are read, but are neither processed events nor copies of one
+    log_rows, named = payload_fields(read_tables(spark, tables_dir, "sale_event_log")[0], ["event_id"]).agg(
+        F.count(F.lit(1)), F.count("event_id")).first()
     base = run_dir(spark, "fan-out")
     started = time.perf_counter()
     running = {}
@@ -113,7 +116,8 @@ def stream_fan_out(spark: SparkSession, tables_dir: str,
     rows = []
     for group, q in running.items():
         st = C.await_backlog(q, started)
-        rows.append((group, st.distinct_events, log_rows - st.distinct_events,
+        processed = st.distinct_events - (named < log_rows)
+        rows.append((group, processed, named - processed,
                      max(log_rows - st.rows_read, 0),
                      float(st.rows_read / st.seconds) if st.seconds > 0 else 0.0))
     return spark.createDataFrame(

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from kirana.sources.paths import make_folder
+
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # shuffle sizes at run time, skew-join splitting protects the hot-customer
 # partitions, UTC keeps timestamps zone-free, RocksDB keeps large streaming
@@ -76,8 +78,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of one job, below :func:`shared_dir`."""
     base = shared_dir(spark)
     path = f"{base}/kirana/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
+    make_folder(spark, path)
     return path
 
 
@@ -85,15 +86,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per session).
 
     Jobs that run Python on executors (``mapInArrow``) need it there; the
-    package is zipped into the shared folder and added with ``addPyFile``,
-    as ``--py-files`` would on submission.
+    driver zips the package and hands it out with ``addPyFile``, as
+    ``--py-files`` would on submission.
     """
     sc = spark.sparkContext
     if getattr(sc, "_kirana_shipped", False):
         return
     import zipfile
     root = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "pyfiles").replace("file://", "") + "/kirana.zip"
+    target = os.path.join(tempfile.mkdtemp(prefix="kirana-code-"), "kirana.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:

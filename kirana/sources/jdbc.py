@@ -40,10 +40,13 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[
     return spark.read.jdbc(url, table, properties=props)
 
 
-def hash_slices(key: str, slices: int, hash_sql: str = "abs(hashtext({key})) % {n}") -> list[str]:
-    """WHERE clauses splitting a text key into ``slices`` disjoint slices by a database hash."""
+def hash_slices(key: str, slices: int, hash_sql: str = "(hashtext({key}) % {n} + {n}) % {n}") -> list[str]:
+    """WHERE clauses splitting a text key into disjoint slices by a database hash, null keys in one of their own.
+
+    The remainder is made positive after the division: the smallest integer has no absolute value.
+    """
     expr = hash_sql.format(key=key, n=slices)
-    return [f"{expr} = {i}" for i in range(slices)]
+    return [*(f"{expr} = {i}" for i in range(slices)), f"{key} IS NULL"]
 
 
 # Null-filled customer revenue stated in SQL for the database to run itself

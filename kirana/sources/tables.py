@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kirana.schemas import TABLES
+from kirana.sources.paths import path_exists
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file://"):
-        return True  # remote stores are checked by the scan itself
-    return os.path.exists(path.replace("file://", ""))
-
-
-def require_tables(folder: str, names: list[str]) -> None:
+def require_tables(spark: SparkSession, folder: str, names: list[str]) -> None:
     """Fail up front, naming every missing input rather than the first."""
-    missing = [n for n in names if not _exists(table_path(folder, n))]
+    missing = [n for n in names if not path_exists(spark, table_path(folder, n))]
     if missing:
         raise FileNotFoundError(
             f"missing input tables in {folder}: {', '.join(missing)}")
@@ -33,5 +26,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    require_tables(folder, list(names))
+    require_tables(spark, folder, list(names))
     return [read_table(spark, folder, n) for n in names]

@@ -99,10 +99,15 @@ def _audit_writer(sink: str) -> Callable[[DataFrame, int], None]:
             files = [r.source_file for r in changed.select("source_file").distinct().collect()]
             if files:
                 source = (spark.read.schema(SALE_EVENT_LOG).parquet(*files)
-                          .select("shard", "offset", "payload",
-                                  F.col("_metadata.file_path").alias("source_file")))
-                lines = changed.join(source, ["source_file", "shard", "offset"]).select(
-                    "event_id", "shard", "offset", "payload")
+                          .select(F.col("shard").alias("file_shard"), "offset", "payload",
+                                  F.col("_metadata.file_path").alias("source_file"), F.lit(True).alias("found")))
+                # files of a topic partitioned by shard hold one shard and no column for it
+                same = (changed["source_file"] == source["source_file"]) & (changed["offset"] == source["offset"]) \
+                    & (source["file_shard"].isNull() | (source["file_shard"] == changed["shard"]))
+                payload = F.when(F.col("found"), F.col("payload")).otherwise(
+                    F.raise_error(F.lit("a kept event is missing from the file it was read from")))
+                lines = changed.join(source, same, "left").select(
+                    "event_id", changed["shard"], changed["offset"], payload.alias("payload"))
             else:
                 lines = changed.select("event_id", "shard", "offset",
                                        F.lit(None).cast("string").alias("payload"))
@@ -206,5 +211,9 @@ def stats_of(progress: list, elapsed: float) -> RunStats:
 def await_backlog(query: StreamingQuery, started: float | None = None) -> RunStats:
     """Wait until an ``availableNow`` query has drained its backlog; collect its progress."""
     started = started or time.perf_counter()
-    query.awaitTermination()
-    return stats_of(query.recentProgress, time.perf_counter() - started)
+    batches: dict[int, dict] = {}  # Spark keeps only the last progress reports, so they are gathered as it runs
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        batches.update({p["batchId"]: p for p in map(_as_dict, query.recentProgress)})
+    return stats_of(list(batches.values()), time.perf_counter() - started)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import duckdb
+
 from kirana.cli import jobs
 from kirana.sources.jdbc import credentials_from_env, hash_slices
 
@@ -15,8 +17,12 @@ def test_every_job_is_listed():
 
 
 def test_hash_slices_cover_the_key_space():
-    slices = hash_slices("customer_id", 4)
-    assert slices == [f"abs(hashtext(customer_id)) % 4 = {i}" for i in range(4)]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT * FROM (VALUES (-2147483648), (-7), (0), (5), (2147483647), (NULL)) v(k)")
+    slices = hash_slices("k", 4, "({key} % {n} + {n}) % {n}")
+    rows = [r for s in slices for r in con.execute(f"SELECT k FROM t WHERE {s}").fetchall()]
+    assert sorted(rows, key=str) == sorted(con.execute("SELECT k FROM t").fetchall(), key=str)
+    assert hash_slices("customer_id", 2)[-1] == "customer_id IS NULL"
 
 
 def test_credentials_come_from_the_environment(monkeypatch):

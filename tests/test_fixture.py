@@ -293,12 +293,10 @@ def test_customer_batch_payloads_equal_python_encodings(spark, tables):
     assert (got[2].json_bytes, got[2].protobuf_bytes) == (len('{"customers":[]}'), 0)
 
 
-def test_eligibility_flags(spark, tables):
-    e = quality.eligibility(*tables, min_rows=10).first()
-    assert (e.genuine_one_to_many_customer_sales, e.genuine_one_to_many_product_sales,
-            e.usable_event_date, e.transactional_rows_at_least_minimum, e.transactional_rows) == \
-        (True, True, True, True, 10)
+def test_star_schema_checks(spark, tables):
+    rows = {r.check: (r.passed, r.measured) for r in quality.star_schema_checks(*tables, min_rows=10).collect()}
+    assert len(rows) == 8 and all(passed for passed, _ in rows.values()) and rows["orders"] == (True, 10)
     orphan = orders_df(spark, list(SALES) + [("O11", "CU9", "PR1", "2024-06-07", 1, 10.0, "UPI", None)])
-    e = quality.eligibility(orphan, tables[1], tables[2]).first()
-    assert (e.genuine_one_to_many_customer_sales, e.genuine_one_to_many_product_sales,
-            e.transactional_rows_at_least_minimum) == (False, True, False)
+    rows = {r.check: (r.passed, r.measured) for r in quality.star_schema_checks(orphan, tables[1], tables[2]).collect()}
+    assert rows["orders without customer"] == (False, 1) and rows["orders without product"] == (True, 0)
+    assert rows["orders"] == (False, 11)

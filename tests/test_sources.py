@@ -24,11 +24,11 @@ EXPORT = (
 )
 
 
-def test_missing_inputs_are_all_named(tmp_path):
+def test_missing_inputs_are_all_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="a.csv.*b.csv"):
-        require_files([str(tmp_path / "a.csv"), str(tmp_path / "b.csv")])
+        require_files(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")])
     with pytest.raises(FileNotFoundError, match="order_records, customer_master"):
-        require_tables(str(tmp_path), ["order_records", "customer_master"])
+        require_tables(spark, str(tmp_path), ["order_records", "customer_master"])
 
 
 def test_csv_export_ingestion(spark, tmp_path):

@@ -119,7 +119,7 @@ class Merged(dict):
     so a long run over many languages keeps its memory bounded.
     """
 
-    def __init__(self, merge: Callable[[str], list[int]], limit: int = 400_000):
+    def __init__(self, merge: Callable[[str], list[int]], limit: int = 1_000_000):
         self.merge, self.limit = merge, limit
 
     def __missing__(self, piece: str) -> bytes:

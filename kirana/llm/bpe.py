@@ -5,8 +5,8 @@ gets a class from a lookup table; nearly all boundaries follow from the
 classes of a character and its neighbours.  What follows a contraction
 ("it's" + "land") depends on state, which a small automaton keeps: each
 character is a function on four states, and an associative scan composes the
-functions by doubling until every prefix has a fixed outcome.  The slices
-between boundaries are merged once each and cached.
+functions by doubling until every prefix has a fixed outcome.  The distinct
+slices between boundaries are merged once each and cached.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -125,25 +126,51 @@ class Merged(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = np.array(self.merge(piece), dtype="<u4").tobytes()
+        ids = array("I", self.merge(piece)).tobytes()
         if len(piece) <= 64:
             self[piece] = ids
         return ids
 
 
+def _distinct_slices(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of every distinct slice, and for every slice which of them it equals.
+
+    Slices are compared by a 64-bit sum of hashes of their characters and places.
+    """
+    mixed = codes.astype(np.uint64) << np.uint64(32)
+    mixed += np.arange(len(codes), dtype=np.uint64)
+    mixed -= np.repeat(starts.astype(np.uint64), np.diff(starts, append=len(codes)))
+    for factor in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93):
+        mixed *= np.uint64(factor)
+        mixed ^= mixed >> np.uint64(32)
+    keys = np.add.reduceat(mixed, starts)
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    which = np.empty(len(keys), dtype=np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
 def encode_texts(texts: list[str], merged: Merged) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts in one array, and each text's number of ids."""
     sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
     ends = np.cumsum(sizes)
     whole = "".join(texts)
+    if not whole:
+        return np.zeros(0, dtype="<u4"), np.zeros(len(texts), dtype=np.int64)
     codes = np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), dtype="<u4")
     starts = boundaries(codes, (ends - sizes)[sizes > 0])
-    cuts = starts.tolist() + [len(whole)]
-    parts = list(map(merged.__getitem__, [whole[a:b] for a, b in zip(cuts, cuts[1:])]))
-    totals = np.zeros(len(parts) + 1, dtype=np.int64)
-    np.cumsum(np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4, out=totals[1:])
-    at = totals[np.searchsorted(starts, np.concatenate([[0], ends]))]
-    return np.frombuffer(b"".join(parts), dtype="<u4"), np.diff(at)
+    places, which = _distinct_slices(codes, starts)
+    stops = np.append(starts[1:], len(codes))
+    parts = [merged[whole[a:b]] for a, b in zip(starts[places].tolist(), stops[places].tolist())]
+    counts = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
+    firsts = np.cumsum(counts) - counts
+    # every slice takes the ids of the distinct slice it equals
+    totals = np.append(0, np.cumsum(counts[which]))
+    source = np.repeat(firsts[which] - totals[:-1], counts[which]) + np.arange(totals[-1])
+    at = totals[np.searchsorted(starts, np.append(0, ends))]
+    return np.frombuffer(b"".join(parts), dtype="<u4")[source], np.diff(at)
 
 
 @lru_cache(2)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm.shared import list_array, map_batches, read_table, small_batches
+from kirana.llm.shared import list_array, map_batches, read_table, slice_hashes, small_batches
 
 #: How the published vocabularies split text before merging; used to merge single slices.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -133,17 +133,8 @@ class Merged(dict):
 
 
 def _distinct_slices(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of every distinct slice, and for every slice which of them it equals.
-
-    Slices are compared by a 64-bit sum of hashes of their characters and places.
-    """
-    mixed = codes.astype(np.uint64) << np.uint64(32)
-    mixed += np.arange(len(codes), dtype=np.uint64)
-    mixed -= np.repeat(starts.astype(np.uint64), np.diff(starts, append=len(codes)))
-    for factor in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93):
-        mixed *= np.uint64(factor)
-        mixed ^= mixed >> np.uint64(32)
-    keys = np.add.reduceat(mixed, starts)
+    """One place of every distinct slice, and for every slice which of them it equals (by 64-bit hashes)."""
+    keys = slice_hashes(codes, starts)
     order = np.argsort(keys)
     ordered = keys[order]
     new = np.append(True, ordered[1:] != ordered[:-1])

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import math
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,51 +20,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm.components import components
-from kirana.llm.shared import key_groups, map_batches, read_table, small_batches, stored
+from kirana.llm.shared import key_groups, map_batches, read_table, slice_hashes, small_batches, stored
 
-WORD = re.compile(r"\w+")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """Word to a 64-bit hash, kept for the words seen lately."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        value = self[word] = int.from_bytes(hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
-        return value
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     return values ^ values >> np.uint64(29)
 
 
-def shingle_set(text: str, hashes: WordHashes, words: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of the text's runs of ``words`` words, case and punctuation aside.
+@lru_cache(1)
+def _in_words() -> np.ndarray:
+    """Which code points are part of words: letters, numbers and the underscore."""
+    return np.fromiter((c == 0x5F or chr(c).isalnum() for c in range(0x110000)), dtype=bool, count=0x110000)
 
-    A shorter text has one shingle of all its words, a text without words none.
-    """
-    found = WORD.findall(text.lower())
-    if not found:
-        return np.zeros(0, dtype=np.uint64)
-    word = np.fromiter(map(hashes.__getitem__, found), dtype=np.uint64, count=len(found))
-    size = min(words, len(word))
+
+def _word_runs(word: np.ndarray, size: int) -> np.ndarray:
     out = np.full(len(word) - size + 1, size, dtype=np.uint64)
     for i in range(size):
         out = _mix(out * ODD + word[i:len(word) - size + 1 + i])
-    return np.unique(out)
+    return out
+
+
+def shingle_sets(texts: list[str], words: int = 5) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's runs of ``words`` words, case and punctuation aside.
+
+    A shorter text has one shingle of all its words, a text without words none.
+    """
+    lowered = [t.lower() for t in texts]
+    codes = np.frombuffer("".join(t + " " for t in lowered).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    inside = _in_words()[codes]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends = np.cumsum(np.fromiter(map(len, lowered), dtype=np.int64, count=len(texts)) + 1)
+    cuts = np.searchsorted(np.flatnonzero(begins), np.append(0, ends)).tolist()
+    if not cuts[-1]:
+        return [np.zeros(0, dtype=np.uint64)] * len(texts)
+    word = slice_hashes(codes[inside], np.flatnonzero(begins[inside]))
+    runs = _word_runs(word, min(words, len(word)))
+    return [np.unique(runs[a:b - words + 1]) if b - a >= words else _word_runs(word[a:b], b - a)[:b - a]
+            for a, b in zip(cuts, cuts[1:])]
 
 
 def chosen_paths(shingles: np.ndarray, runs: int, levels: int) -> np.ndarray:
     """For every run the set's path: at each level the shingle with the smallest hash joins it."""
-    seeds = _mix(np.arange(1, runs * levels + 1, dtype=np.uint64) * ODD)
-    lowest = np.full(runs * levels, np.iinfo(np.uint64).max, dtype=np.uint64)
+    seeds = (_mix(np.arange(1, runs * levels + 1, dtype=np.uint64) * ODD) >> np.uint64(32)).astype(np.uint32)[:, None]
+    halves, every = (shingles >> np.uint64(32)).astype(np.uint32), np.arange(runs * levels)
+    lowest = np.full(runs * levels, np.iinfo(np.uint32).max, dtype=np.uint32)
+    chosen = np.zeros(runs * levels, dtype=np.uint64)
     for at in range(0, len(shingles), 4096):
-        hashed = (shingles[None, at:at + 4096] ^ seeds[:, None]) * np.uint64(0xD6E8FEB86659FD93)
-        np.minimum(lowest, (hashed ^ hashed >> np.uint64(32)).min(axis=1), out=lowest)
-    paths = lowest.reshape(runs, levels)
+        hashed = (halves[at:at + 4096] ^ seeds) * np.uint32(0x9E3779B1)
+        hashed ^= hashed >> np.uint32(15)
+        hashed *= np.uint32(0x85EBCA77)
+        first = hashed.argmin(axis=1)
+        lower = hashed[every, first] <= lowest
+        lowest[lower], chosen[lower] = hashed[every, first][lower], shingles[at + first[lower]]
+    paths = chosen.reshape(runs, levels)
     for level in range(1, levels):
         paths[:, level] = _mix(paths[:, level - 1] * ODD + paths[:, level])
     return paths.reshape(-1).view(np.int64)
@@ -101,14 +113,13 @@ def _local_roots(linked: np.ndarray) -> np.ndarray:
 
 def _set_table(documents: DataFrame, runs: int, levels: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in small_batches(batches, "text"):
             keys, counts, members, paths = [], [], [], []
-            for text in batch.column(1).to_pylist():
-                shingles = shingle_set(text or "", hashes)
+            for shingles in shingle_sets([t or "" for t in batch.column(1).to_pylist()]):
                 keys.append(hashlib.md5(shingles.tobytes()).digest())
                 # half of each hash is enough to compare two sets, and halves what is stored
-                half = np.unique((shingles >> np.uint64(32)).astype("<u4"))
+                half = (shingles >> np.uint64(32)).astype("<u4")
+                half = half[np.append(True, half[1:] != half[:-1])[:len(half)]]
                 counts.append(len(half))
                 members.append(half.tobytes())
                 paths.append(chosen_paths(shingles, runs, levels))

@@ -49,6 +49,17 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str,
             start = stop
 
 
+def slice_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice from one start to the next: the sum of hashes of its characters and places."""
+    mixed = codes.astype(np.uint64) << np.uint64(32)
+    mixed += np.arange(len(codes), dtype=np.uint64)
+    mixed -= np.repeat(starts.astype(np.uint64), np.diff(starts, append=len(codes)))
+    for factor in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93):
+        mixed *= np.uint64(factor)
+        mixed ^= mixed >> np.uint64(32)
+    return np.add.reduceat(mixed, starts)
+
+
 def list_array(flat: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """One list per row from the concatenated values and each row's number of them."""
     offsets = np.zeros(len(counts) + 1, dtype=np.int32)

@@ -204,3 +204,18 @@ def test_pipeline_keeps_columns_and_drops_copies(documents, tmp_path):
     assert kept.columns == documents.columns
     assert {r.doc_id for r in kept.collect()} == {2, 3, 6, 7, 8, 9, 10, 11, 12}
     assert hashlib.sha256(b"").hexdigest() in {r.text_sha256 for r in exact_dedup.exact_duplicates(documents).collect()}
+
+
+def test_shingles_are_the_distinct_runs_of_five_words():
+    texts = ["", "a", " .", "a b", "A b, c d E", "a b c d e a b c d e", "ß_É É9 x² Ⅷ", "İx y", "one two three four five six"]
+
+    def plain(text):
+        words = re.findall(r"\w+", text.lower())
+        size = min(5, len(words))
+        return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if words else set()
+
+    sets = near_duplicates.shingle_sets(texts)
+    assert [len(s) for s in sets] == [len(plain(t)) for t in texts]
+    for a, left in zip(sets, texts):
+        for b, right in zip(sets, texts):
+            assert len(np.intersect1d(a, b)) == len(plain(left) & plain(right))

@@ -16,8 +16,8 @@ def _star(edges: DataFrame, both_ways: bool) -> DataFrame:
     """
     if both_ways:
         edges = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    lowest = stored(edges.groupBy("high").agg(F.min("low").alias("lowest"))
-                    .select(F.col("high").alias("node"), F.least("lowest", "high").alias("lowest")), "lowest")
+    lowest = (edges.groupBy("high").agg(F.min("low").alias("lowest"))
+              .select(F.col("high").alias("node"), F.least("lowest", "high").alias("lowest")))
     moved = edges.join(lowest, edges["high"] == lowest["node"])
     if both_ways:
         moved = moved.where("low > high").select(F.col("low").alias("high"), F.col("lowest").alias("low"))

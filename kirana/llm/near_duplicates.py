@@ -143,7 +143,7 @@ def _buckets(nodes: DataFrame, runs: int, levels: int, small: int) -> DataFrame:
         path = F.col("path")[level]
         crowd = stored(open_rows.groupBy("run", path.alias("bucket")).agg(F.count(F.lit(1)).alias("in_bucket"))
                        .where("in_bucket > 1"), "buckets")
-        placed = open_rows.withColumn("bucket", path).join(crowd, ["run", "bucket"])
+        placed = open_rows.withColumn("bucket", path).join(crowd.hint("merge"), ["run", "bucket"])
         done = placed if level == levels - 1 else placed.where(F.col("in_bucket") <= small)
         done = done.select("row", "run", "bucket", "in_bucket")
         ends = done if ends is None else ends.unionByName(done)
@@ -174,12 +174,13 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
     table = _set_table(documents, runs, levels)
     nodes = stored(table.where("shingles > 0").groupBy("set_key").agg(
         F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "nodes")
-    ends = _buckets(table.join(nodes.select("row"), "row").select("row", "paths"), runs, levels, small)
+    # every table here grows with the corpus, so none is ever broadcast
+    ends = _buckets(table.select("row", "paths").join(nodes.select("row").hint("merge"), "row"), runs, levels, small)
 
     # a bucket whose members all shared one bucket in an earlier run has no new pairs
     met = stored(ends.groupBy("row").agg(F.array(*[
         F.coalesce(F.max(F.when(F.col("run") == r, F.col("bucket"))), F.lit(0)) for r in range(runs)]).alias("met")), "met")
-    seen = ends.join(met.join(nodes.select("row", "copies"), "row"), "row")
+    seen = ends.join(met.join(nodes.select("row", "copies").hint("merge"), "row").hint("merge"), "row")
     together = [(F.min(F.col("met")[r]) == F.max(F.col("met")[r])) & (F.min(F.col("met")[r]) != 0)
                 & (F.lit(r) < F.col("run")) for r in range(runs - 1)]
     old = F.lit(False)
@@ -188,11 +189,10 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
     fresh = stored(seen.groupBy("run", "bucket").agg(old.alias("old")).where("NOT old").drop("old"), "fresh")
     blocks = F.ceil(F.col("in_bucket") / block).cast("int")
     own = F.pmod(F.xxhash64("row"), F.ceil(F.col("in_bucket") / block)).cast("int")
-    cells = (seen.join(fresh, ["run", "bucket"]).withColumn("block", own)
+    cells = (seen.join(fresh.hint("merge"), ["run", "bucket"]).withColumn("block", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("row", "copies", "run", "bucket", "met", "block", F.least("block", "other").alias("low_block"),
                      F.greatest("block", "other").alias("high_block")))
-    # both sides grow with the corpus, so neither is ever broadcast
     sets = table.select("row", "shingles", "members").hint("merge")
     keys = ["run", "bucket", "low_block", "high_block"]
 

@@ -8,6 +8,7 @@ returns the consumer's current output read back as a batch DataFrame.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,28 +23,31 @@ from kirana.streaming import consumers as C
 LOG_FILE = "sale_event_log.parquet"
 
 
+#: Files of the log that one micro-batch reads, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log table as a stream: its folder when it is one, else its file within the table folder."""
     require_tables(spark, tables_dir, ["sale_event_log"])
     path = table_path(tables_dir, "sale_event_log")
     if is_folder(spark, path):
-        return C.read_log_stream(spark, path)
+        return C.read_log_stream(spark, path, max_files_per_trigger=FILES_PER_BATCH)
     return C.read_log_stream(spark, tables_dir, file_glob=LOG_FILE)
 
 
-def run_consumer(spark: SparkSession, log: DataFrame, fields: list[str], name: str,
-                 since: object = None, fmt: str = "parquet") -> tuple[str, C.RunStats]:
-    """Run one consumer to the end of its backlog in a new folder; return its sink and stats."""
+def run_consumer(spark: SparkSession, kept: DataFrame, name: str, fmt: str = "parquet") -> tuple[str, C.RunStats]:
+    """Run a stream of kept copies to the end of its backlog in a new folder; return its sink and stats."""
     base = run_dir(spark, name)
     started = time.perf_counter()
-    q = C.start_consumer(C.kept_events(log, fields, since), f"{base}/sink", f"{base}/checkpoint", fmt)
+    q = C.start_consumer(kept, f"{base}/sink", f"{base}/checkpoint", fmt)
     return f"{base}/sink", C.await_backlog(q, started)
 
 
 def run_customer_revenue(spark: SparkSession, log: DataFrame, since: object = None,
                          name: str = "customer-revenue-projector") -> tuple[DataFrame, C.RunStats]:
     """Run the customer revenue projector and return its current per-customer view."""
-    sink, stats = run_consumer(spark, log, C.REVENUE_FIELDS, name, since)
+    sink, stats = run_consumer(spark, C.kept_events(log, C.REVENUE_FIELDS, since), name)
     return C.customer_revenue_of(C.current_events(spark, sink)), stats
 
 
@@ -59,13 +63,13 @@ def stream_replay(spark: SparkSession, tables_dir: str, since: object = None) ->
 
 def stream_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and revenue per payment method kept up to date from the stream."""
-    sink, _ = run_consumer(spark, _log_stream(spark, tables_dir), C.PAYMENT_FIELDS, "payment-mix")
+    sink, _ = run_consumer(spark, C.kept_events(_log_stream(spark, tables_dir), C.PAYMENT_FIELDS), "payment-mix")
     return C.payment_mix_of(C.current_events(spark, sink))
 
 
 def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and revenue per event day kept up to date, late events included."""
-    sink, _ = run_consumer(spark, _log_stream(spark, tables_dir), C.DAILY_FIELDS, "daily-revenue")
+    sink, _ = run_consumer(spark, C.kept_events(_log_stream(spark, tables_dir), C.DAILY_FIELDS), "daily-revenue")
     return C.daily_revenue_of(C.current_events(spark, sink))
 
 
@@ -74,7 +78,7 @@ AUDIT_SCHEMA = "event_id string, shard int, offset long, payload string"
 
 def stream_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct event's payload appended to a JSON Lines audit trail."""
-    sink, _ = run_consumer(spark, _log_stream(spark, tables_dir), C.AUDIT_FIELDS, "audit-writer",
+    sink, _ = run_consumer(spark, C.kept_events(_log_stream(spark, tables_dir), C.AUDIT_FIELDS), "audit-writer",
                            fmt="json")
     return C.audit_of(C.current_events(spark, sink, AUDIT_SCHEMA, "json"))
 
@@ -82,25 +86,25 @@ def stream_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_high_value_alerts(spark: SparkSession, tables_dir: str,
                              threshold: float = C.HIGH_VALUE_THRESHOLD) -> DataFrame:
     """An alert for every distinct event whose amount is at least the threshold."""
-    sink, _ = run_consumer(spark, _log_stream(spark, tables_dir), C.ALERT_FIELDS, "high-value-alerter")
+    sink, _ = run_consumer(spark, C.alert_events(_log_stream(spark, tables_dir), threshold), "high-value-alerter")
     return C.alerts_of(C.current_events(spark, sink), threshold)
 
 
 FAN_OUT = {
-    "customer-revenue-projector": (C.REVENUE_FIELDS, "parquet"),
-    "audit-writer": (C.AUDIT_FIELDS, "json"),
-    "high-value-alerter": (C.ALERT_FIELDS, "parquet"),
+    "customer-revenue-projector": (lambda log: C.kept_events(log, C.REVENUE_FIELDS), "parquet"),
+    "audit-writer": (lambda log: C.kept_events(log, C.AUDIT_FIELDS), "json"),
+    "high-value-alerter": (C.alert_events, "parquet"),
 }
 
 
 def stream_fan_out(spark: SparkSession, tables_dir: str,
-                   consumers: dict[str, tuple[list[str], str]] | None = None) -> DataFrame:
+                   consumers: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] | None = None) -> DataFrame:
     """The projector, audit writer and alerter on one topic, each with its own position.
 
     The consumers run concurrently, each with its own checkpoint and sink;
     the report gives each one's distinct events, duplicates skipped, final
-    lag and throughput.  ``consumers`` maps a group name to the event fields
-    it keeps and its sink format (default ``FAN_OUT``); adding a consumer
+    lag and throughput.  ``consumers`` maps a group name to what
+    it keeps of the log stream and its sink format (default ``FAN_OUT``); adding a consumer
     adds a row and changes no other.
     """
     # events without an id are read, but are neither processed events nor copies of one
@@ -109,8 +113,8 @@ def stream_fan_out(spark: SparkSession, tables_dir: str,
     base = run_dir(spark, "fan-out")
     started = time.perf_counter()
     running = {}
-    for group, (fields, fmt) in (consumers or FAN_OUT).items():
-        kept = C.kept_events(_log_stream(spark, tables_dir), fields)
+    for group, (keep, fmt) in (consumers or FAN_OUT).items():
+        kept = keep(_log_stream(spark, tables_dir))
         running[group] = C.start_consumer(kept, f"{base}/{group}/sink", f"{base}/{group}/checkpoint",
                                           fmt, name=f"fan-out-{group}")
     rows = []

@@ -56,11 +56,13 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = No
     return reader.parquet(folder)
 
 
-def kept_events(log: DataFrame, fields: Sequence[str], since: object = None) -> DataFrame:
+def kept_events(log: DataFrame, fields: Sequence[str], since: object = None,
+                highest: str | None = None) -> DataFrame:
     """Of each event id, the copy with the lowest (shard, offset), with ``fields``.
 
     With ``since``, only events whose payload time parses and is at or after
-    it are considered.  Works on batch and streaming DataFrames alike.
+    it are considered.  ``highest`` names a field whose largest value over all
+    copies is added under that name.  Works on batch and streaming DataFrames alike.
     """
     if "source_file" in fields:
         log = log.withColumn("source_file", F.col("_metadata.file_path"))
@@ -75,8 +77,19 @@ def kept_events(log: DataFrame, fields: Sequence[str], since: object = None) ->
     # a filter on the id itself would be pushed below the payload parse and
     # parse every payload twice.
     best = view.groupBy("event_id").agg(F.min(F.struct("shard", "offset", *fields)).alias("_k"),
-                                        F.count("event_id").alias("_ids"))
-    return best.where(F.col("_ids") > 0).select("event_id", "_k.*")
+                                        F.count("event_id").alias("_ids"),
+                                        *([F.max(highest).alias("highest")] if highest else []))
+    return best.where(F.col("_ids") > 0).select("event_id", "_k.*", *(["highest"] if highest else []))
+
+
+def alert_events(log: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
+    """The kept copies that alert, and those that withdraw an alert.
+
+    A copy below the threshold is written only if another copy of its event
+    reached it: that one may have alerted before the kept copy arrived.
+    """
+    kept = kept_events(log, ALERT_FIELDS, highest="total_amount")
+    return kept.where(F.col("highest") >= F.lit(threshold)).drop("highest")
 
 
 def _batch_writer(sink: str, fmt: str) -> Callable[[DataFrame, int], None]:

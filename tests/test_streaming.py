@@ -96,6 +96,21 @@ def test_audit_trail_and_alerts(spark, log, tmp_path):
     assert os.listdir(str(tmp_path / "audit"))
 
 
+def test_alert_sink_holds_alerts_and_their_withdrawals(spark, log, tmp_path):
+    # the later copy of one small sale is high and arrives first; its first copy withdraws the alert
+    small = log.where(F.col("payload").contains('"O02"'))
+    raised = small.select("shard", (F.col("offset") + 100).alias("offset"), "key",
+                          F.regexp_replace("payload", r'"Total_Amount":([0-9.]+)', '"Total_Amount":7000.0')
+                          .alias("payload"), "appended_at")
+    folder = write_files(log, str(tmp_path / "log"), [raised, log])
+    sink = str(tmp_path / "sink")
+    C.await_backlog(C.start_consumer(C.alert_events(C.read_log_stream(spark, folder, max_files_per_trigger=1)),
+                                     sink, str(tmp_path / "ck")))
+    written = sorted((r.order_id, r.total_amount >= 5000) for r in spark.read.parquet(sink).collect())
+    assert written == [("O01", True), ("O02", False), ("O02", True), ("O06", True)]
+    assert sorted(r.order_id for r in C.alerts_of(C.current_events(spark, sink)).collect()) == ["O01", "O06"]
+
+
 def test_fan_out_reports_each_consumer_once(spark, log, tmp_path):
     from kirana.plans import streams
     tables = tmp_path / "tables"

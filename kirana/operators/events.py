@@ -146,21 +146,31 @@ def consumer_lag(log: DataFrame, commits: DataFrame, shards: int = SHARDS) -> Da
     """Per group and shard: log end, committed position and unread rows, plus the group total.
 
     Unread rows are counted against the log itself (offsets need not be
-    gap-free): log rows are matched to the few (group, shard) positions by a
-    broadcast join and counted with a partial aggregation, so the log is
-    never shuffled.
+    gap-free).  A shard's committed positions cut it into stretches; every log
+    row is counted once, in its stretch, and a group's lag is the sum of the
+    stretches from its position on.
     """
+    positions = committed_positions(commits)
+    # one row per shard
+    cuts = positions.groupBy("shard").agg(F.sort_array(F.collect_set("committed_offset")).alias("cuts"))
+    passed = F.size(F.filter(F.coalesce("cuts", F.array().cast("array<long>")), lambda c: c <= F.col("offset")))
+    counted = (log.select("shard", "offset").join(F.broadcast(cuts), "shard", "left")
+               .groupBy("shard", passed.alias("stretch"))
+               .agg(F.count(F.lit(1)).alias("rows"), F.max("offset").alias("last")))
+    # every position has its stretch, be it without rows
+    empty = cuts.select("shard", F.explode(F.sequence(F.lit(0), F.size("cuts"))).alias("stretch"),
+                        F.lit(0).alias("rows"), F.lit(None).cast("long").alias("last"))
+    onwards = Window.partitionBy("shard").orderBy(F.desc("stretch"))
+    unread = (counted.unionByName(empty).groupBy("shard", "stretch")
+              .agg(F.sum("rows").alias("rows"), F.max("last").alias("last"))
+              .select("shard", "stretch", F.sum("rows").over(onwards).alias("lag"),
+                      (F.max("last").over(Window.partitionBy("shard")) + 1).alias("end_offset")))
     grid = commits.select("consumer_group").distinct().select(
         "consumer_group", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    grid = grid.join(committed_positions(commits), ["consumer_group", "shard"], "left")
-    ends = log.groupBy("shard").agg((F.max("offset") + 1).alias("end_offset"))
-    # one row per (group, shard): bounded by the consumer groups times the shard count
-    unread = (log.select("shard", "offset")
-              .join(F.broadcast(grid.select("consumer_group", "shard", "committed_offset")), "shard")
-              .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-              .groupBy("consumer_group", "shard").agg(F.count(F.lit(1)).alias("lag")))
-    out = (grid.join(F.broadcast(ends), "shard", "left")
-           .join(unread, ["consumer_group", "shard"], "left")
+    stretch = F.coalesce(F.array_position("cuts", F.col("committed_offset")), F.lit(0)).cast("int")
+    grid = (grid.join(positions, ["consumer_group", "shard"], "left").join(cuts, "shard", "left")
+            .select("consumer_group", "shard", "committed_offset", stretch.alias("stretch")))
+    out = (grid.join(unread, ["shard", "stretch"], "left")
            .select("consumer_group", "shard", F.col("end_offset").cast("long"),
                    F.col("committed_offset").cast("long"),
                    F.coalesce(F.col("lag"), F.lit(0)).cast("long").alias("lag")))
@@ -203,14 +213,21 @@ def timed_events(log: DataFrame) -> DataFrame:
 def replay_cutoff(log: DataFrame, fraction: float = 0.8) -> DataFrame:
     """The event time at zero-based position floor(fraction * n) of the sorted parseable times.
 
-    Every parseable time is numbered with a distributed sort (no global
-    window) and the time at the target position is picked.
+    The log is reduced to one count per distinct time; running sums over the
+    days, then over the times within each day, find the time that reaches the
+    position.  Nothing is sorted but these counts.
     """
-    times = timed_events(log).select("event_time")
-    pos = row_positions(times, [F.col("event_time").asc_nulls_last()], out="pos")
-    n = pos.agg(F.count("event_time").cast("long")).scalar()
-    cut = pos.where(F.col("pos") == F.floor(F.lit(fraction) * n)).agg(F.min("event_time")).scalar()
-    return log.sparkSession.range(1).select(n.alias("timed_events"), cut.cast("timestamp").alias("cutoff"))
+    per_time = (timed_events(log).groupBy("event_time").agg(F.count("event_time").alias("n"))
+                .where(F.col("n") > 0).withColumn("day", F.to_date("event_time")))
+    # one row per day of the calendar
+    days = per_time.groupBy("day").agg(F.sum("n").alias("n")).select(
+        "day", (F.sum("n").over(Window.orderBy("day")) - F.col("n")).alias("before"),
+        F.sum("n").over(Window.partitionBy()).alias("total"))
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy("day").orderBy("event_time"))
+    return per_time.join(F.broadcast(days), "day").select("event_time", "total", reached.alias("reached")).agg(
+        F.coalesce(F.max("total"), F.lit(0)).cast("long").alias("timed_events"),
+        F.min(F.when(F.col("reached") > F.floor(F.lit(fraction) * F.col("total")), F.col("event_time")))
+        .cast("timestamp").alias("cutoff"))
 
 
 def replay_from_time(log: DataFrame, since: Column | None = None) -> DataFrame:

@@ -26,11 +26,16 @@ CUSTOMER_PREFIX = "customer_master_"
 
 def first_per_key(dim: DataFrame, key: str, order: Sequence[str],
                   keep: Sequence[str] = ()) -> DataFrame:
-    """One row per key: the one with the smallest ``order`` values (ties by ``keep``)."""
-    cols = list(order) + [c for c in keep if c not in order]
+    """One row per key: the one with the smallest ``order`` values (ties by ``keep``).
+
+    The key is taken from the chosen row, not from the grouping, so a join on
+    it deals these rows out anew: adaptive execution only splits a hot key's
+    partition when the join reads both sides straight from a shuffle.
+    """
+    cols = [key, *order, *[c for c in keep if c not in order]]
     best = dim.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.min(F.struct(*[F.col(c) for c in cols])).alias("_best"))
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in cols])
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
 def project_customer_dimension(customers: DataFrame) -> DataFrame:

@@ -106,16 +106,41 @@ def iter_transactions(orders: DataFrame, limit: int | None = None, customer_id:
     return list_transactions(orders, limit, customer_id).toLocalIterator(prefetchPartitions=True)
 
 
+def _charge_name() -> Column:
+    """What identifies a charge: the idempotency key, else customer:amount."""
+    key = F.col("idempotency_key")
+    return F.when(key.isNotNull() & (key != ""), key).otherwise(
+        F.concat(F.coalesce("customer_id", F.lit("")), F.lit(":"),
+                 F.coalesce("amount_cents", F.lit(0)).cast("long").cast("string")))
+
+
+def charge_ledger(requests: DataFrame) -> DataFrame:
+    """One line per charge, as first requested, with its number of requests.
+
+    Retries fold into their charge's line.  ``conflict`` marks a charge whose
+    requests name different amounts or customers: a key used again for
+    something else.
+    """
+    filled = requests.select(
+        charge_id(_charge_name()).alias("charge_id"), "received_at",
+        F.coalesce("amount_cents", F.lit(0)).cast("long").alias("amount_cents"),
+        *[F.coalesce(c, F.lit("")).alias(c) for c in ("customer_id", "currency")])
+    lines = filled.groupBy("charge_id").agg(
+        F.min(F.struct("received_at", "amount_cents", "customer_id", "currency")).alias("first"),
+        F.count(F.lit(1)).alias("requests"),
+        ((F.min("amount_cents") != F.max("amount_cents")) | (F.min("customer_id") != F.max("customer_id"))).alias("conflict"))
+    return lines.select("charge_id", "first.customer_id", "first.amount_cents", "first.currency", "requests",
+                        F.col("first.received_at").cast("timestamp").alias("first_received_at"), "conflict")
+
+
 def charge_results(requests: DataFrame) -> DataFrame:
     """Idempotent charge id per request: the idempotency key, else customer:amount.
 
     The amount is echoed (null as 0) and every charge is approved by the one
     configured provider; no state is kept, so a retry gets the same id.
     """
-    key = F.col("idempotency_key")
     amount = F.coalesce(F.col("amount_cents"), F.lit(0)).cast("long")
-    name = F.when(key.isNotNull() & (key != ""), key).otherwise(
-        F.concat(F.coalesce(F.col("customer_id"), F.lit("")), F.lit(":"), amount.cast("string")))
+    name = _charge_name()
     return requests.select(
         name.alias("name"), charge_id(name).alias("charge_id"), amount.alias("amount_cents"),
         F.lit(CHARGE_STATUS).alias("status"), F.lit(CHARGE_PROVIDER).alias("provider"))

@@ -74,3 +74,32 @@ def customer_spending_windows(orders: DataFrame, days: int = 30) -> DataFrame:
         F.coalesce(F.sum("_s").over(w).cast("double"), F.lit(0.0)).alias("window_revenue"))
     return d.select("order_id", "customer_id", "_day").join(windows, ["customer_id", "_day"]).select(
         "order_id", "customer_id", F.col("_day").alias("order_day"), "window_orders", "window_revenue")
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Retention by month of first purchase: who bought again how many months later, and for how much.
+
+    Orders are reduced to one row per customer and month before anything is
+    ranked by customer; every cohort then runs to the last month with orders,
+    months in which none of its customers bought included.
+    """
+    monthly = (_dated(orders).where(F.col("customer_id").isNotNull())
+               .groupBy("customer_id", F.trunc("_day", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum(as_money(F.col("total_amount"))).alias("revenue")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    active = monthly.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"))
+    # from here on there is one row per calendar month, or per pair of them
+    cohorts = active.groupBy("cohort_month").agg(F.max("month").alias("last"), F.map_from_entries(
+        F.collect_list(F.struct("month", F.struct("customers", "orders", "revenue")))).alias("months"))
+    last = F.max("last").over(Window.partitionBy())
+    spread = cohorts.withColumn("last", last).select("cohort_month", "months", F.posexplode(
+        F.sequence("cohort_month", "last", F.expr("INTERVAL 1 MONTH"))).alias("months_since", "month"))
+    then, size = F.col("months")[F.col("month")], F.col("months")[F.col("cohort_month")]["customers"]
+    none = F.lit(0).cast("long")
+    return spread.select(
+        "cohort_month", "months_since", size.alias("cohort_size"),
+        F.coalesce(then["customers"], none).alias("active_customers"),
+        (F.lit(100.0) * F.coalesce(then["customers"], none) / size).alias("retention_pct"),
+        F.coalesce(then["orders"], none).alias("orders"), F.coalesce(then["revenue"], F.lit(0.0)).alias("revenue"))

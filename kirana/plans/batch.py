@@ -37,7 +37,7 @@ def _star(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, D
 def _ingest(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     checked = ingest.validate_orders(raw)
     checked.write.partitionBy("outcome").parquet(f"{out}/checked")
-    written = spark.read.parquet(f"{out}/checked")
+    written = spark.read.schema(checked.schema).parquet(f"{out}/checked")  # also when no row was written
     counts = {r["outcome"]: r["rows"] for r in
               written.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).collect()}
     summary = {"rows_read": sum(counts.values()), "rows_kept": counts.get("kept", 0),
@@ -71,7 +71,7 @@ def ingest_order_exports(spark: SparkSession, csv_paths: list[str], output_dir:
         *[F.col(c).try_cast("double").cast("long").alias(c) for c in ("quantity",) if c in canon.columns])
     for name in ingest.TYPED_ORDER_COLUMNS:
         if name not in typed.columns:
-            typed = typed.withColumn(name, F.lit(None).cast("string"))
+            typed = typed.withColumn(name, F.lit(None).cast(TABLES["order_records"][name].dataType))
     return _ingest(spark, typed, output_dir or run_dir(spark, "ingest_order_exports"))
 
 
@@ -231,10 +231,9 @@ def joinable_customer_revenue(orders: DataFrame, customers: DataFrame, products:
 
 
 def _baseline_revenue(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Independent route to the same metrics: star join on deduplicated keys, plain double sums."""
-    ck = customers.select("customer_id").distinct()
-    pk = products.select("product_id").distinct()
-    j = orders.join(ck, "customer_id").join(pk, "product_id")
+    """Independent route to the same metrics: both filters on the raw orders, plain double sums."""
+    j = (orders.join(customers.select("customer_id"), "customer_id", "left_semi")
+         .join(products.select("product_id"), "product_id", "left_semi"))
     return j.groupBy("customer_id").agg(
         F.count("*").cast("long").alias("txn_count"),
         F.sum("total_amount").alias("revenue_total"),
@@ -380,6 +379,11 @@ def charge_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serde.charge_results(read_tables(spark, tables_dir, "charge_requests")[0])
 
 
+def charge_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment requests as a ledger: one line per charge, retries folded in, reused keys flagged."""
+    return serde.charge_ledger(read_tables(spark, tables_dir, "charge_requests")[0])
+
+
 def conform_charge_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charge requests cast to the charge-request message with proto3 defaults."""
     return serde.conform(read_tables(spark, tables_dir, "charge_requests")[0], CHARGE_REQUEST_MESSAGE)
@@ -539,6 +543,24 @@ SELECT name, 'CHG-' || upper(substr(sha1(unhex('6ba7b8109dad11d180b400c04fd430c8
 FROM n
 """
 
+CHARGE_LEDGER_SQL = """
+WITH n AS (
+  SELECT CASE WHEN idempotency_key IS NOT NULL AND idempotency_key <> '' THEN idempotency_key
+              ELSE coalesce(customer_id, '') || ':' || coalesce(amount_cents, 0)::VARCHAR END AS name,
+         coalesce(customer_id, '') AS customer_id, coalesce(amount_cents, 0)::BIGINT AS amount_cents,
+         coalesce(currency, '') AS currency, received_at
+  FROM charge_requests),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY received_at, amount_cents, customer_id, currency) AS rn,
+         count(*) OVER (PARTITION BY name) AS requests,
+         min(amount_cents) OVER (PARTITION BY name) <> max(amount_cents) OVER (PARTITION BY name)
+         OR min(customer_id) OVER (PARTITION BY name) <> max(customer_id) OVER (PARTITION BY name) AS conflict
+  FROM n)
+SELECT 'CHG-' || upper(substr(sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode(name)), 1, 12)) AS charge_id,
+       customer_id, amount_cents, currency, requests, received_at AS first_received_at, conflict
+FROM r WHERE rn = 1
+"""
+
 PROJECT_CUSTOMER_DIMENSION_SQL = """
 SELECT customer_id, customer_name, customer_tier, city AS customer_master_city,
        state AS customer_master_state, age AS customer_master_age,

@@ -29,6 +29,11 @@ def customer_spending_windows(spark: SparkSession, tables_dir: str, days: int =
     return timeseries.customer_spending_windows(read_tables(spark, tables_dir, "order_records")[0], days)
 
 
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by month of first purchase, with how many bought again in each later month."""
+    return timeseries.customer_cohorts(read_tables(spark, tables_dir, "order_records")[0])
+
+
 # Reference SQL (DuckDB dialect) of the jobs above, used by the test suite.
 
 ORDER_DAY_SQL = ("CASE WHEN regexp_full_match(trim(order_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
@@ -78,3 +83,22 @@ FROM d WHERE customer_id IS NOT NULL AND order_day IS NOT NULL
 WINDOW w AS (PARTITION BY customer_id ORDER BY order_day
              RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
 """
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH o AS (
+  SELECT customer_id, CAST(date_trunc('month', {ORDER_DAY_SQL}) AS DATE) AS m, total_amount
+  FROM order_records WHERE customer_id IS NOT NULL AND {ORDER_DAY_SQL} IS NOT NULL),
+c AS (SELECT customer_id, min(m) AS cohort_month FROM o GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month),
+a AS (
+  SELECT cohort_month, date_diff('month', cohort_month, m) AS k, count(DISTINCT customer_id) AS active,
+         count(*) AS orders, sum(CAST(total_amount AS DECIMAL(38,10)))::DOUBLE AS revenue
+  FROM o JOIN c USING (customer_id) GROUP BY 1, 2),
+g AS (
+  SELECT cohort_month, cohort_size,
+         unnest(range(0, date_diff('month', cohort_month, (SELECT max(m) FROM o)) + 1)) AS k FROM s)
+SELECT cohort_month, k::INTEGER AS months_since, cohort_size, coalesce(active, 0)::BIGINT AS active_customers,
+       100.0::DOUBLE * coalesce(active, 0) / cohort_size AS retention_pct, coalesce(orders, 0)::BIGINT AS orders,
+       coalesce(revenue, 0) AS revenue
+FROM g LEFT JOIN a USING (cohort_month, k)
+"""

@@ -26,6 +26,8 @@ CASES = {
     "list_transactions": (batch.list_transactions, batch.LIST_TRANSACTIONS_SQL, False),
     "conform_charge_requests": (batch.conform_charge_requests, batch.CONFORM_CHARGE_REQUESTS_SQL, False),
     "charge_ids": (batch.charge_ids, batch.CHARGE_IDS_SQL, False),
+    "charge_ledger": (batch.charge_ledger, batch.CHARGE_LEDGER_SQL, False),
+    "customer_cohorts": (timeseries.customer_cohorts, timeseries.CUSTOMER_COHORTS_SQL, False),
     "project_customer_dimension": (batch.project_customer_dimension, batch.PROJECT_CUSTOMER_DIMENSION_SQL, False),
     "star_join": (batch.star_join, batch.STAR_JOIN_SQL, False),
     "enrich_orders": (batch.enrich_orders, batch.ENRICH_ORDERS_SQL, False),

@@ -3,13 +3,16 @@
 Texts are cut into overlapping fragments at content-defined anchors, so that
 equal strings always fall under the same anchor.  Fragments whose anchor
 repeats meet in one partition, where a suffix order with common prefix
-lengths is built column by column over all of them.
+lengths is built column by column over all of them.  Under an anchor with very
+many places, strings are counted by their digests instead, so that no task
+needs all of its fragments.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,8 @@ FILTER_BITS = 1 << 27
 FACTOR = 0x9E3779B97F4A7C15
 #: Never part of UTF-8, so it can mark where a string begins.
 BEGIN = 0xFF
+#: Kinds of fragments: of an anchor with few places, of a crowded one, and further places of the latter.
+FEW, CROWDED, FURTHER = range(3)
 
 
 def anchored_runs(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -144,32 +149,37 @@ def _runs_of(batch: pa.RecordBatch, length: int) -> tuple[bytes, np.ndarray, tup
     return whole, sizes, anchored_runs(np.frombuffer(whole, dtype=np.uint8), sizes, length)
 
 
-def _repeated_anchors(rows: DataFrame, length: int) -> np.ndarray:
-    """A bit for every hash value under which some anchor occurs more than once."""
+def _repeated_anchors(rows: DataFrame, length: int, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bit for every hash value under which some anchor repeats, and the anchors with over ``crowd`` places in order."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 1 << 20):
             found, times = np.unique(_runs_of(batch, length)[2][3], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.minimum(times, 2).astype(np.int32))],
-                                             ["anchor", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times.astype(np.int32))], ["anchor", "times"])
 
     bit = F.col("anchor").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
     filled = (map_batches(rows.select("text"), anchors, "anchor long, times int")
               .groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1")
               .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
-    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"),
+                   F.collect_list(F.when(F.col("times") > crowd, F.col("anchor"))).alias("crowded")))
+    bits, crowded = np.zeros(FILTER_BITS // 8, dtype=np.uint8), []
     for row in filled.toLocalIterator():
         part = np.frombuffer(row.bits, dtype=np.uint8)
         bits[(row.bucket - 1) * len(part):row.bucket * len(part)] = part
-    return bits
+        crowded += row.crowded
+    return bits, np.sort(np.array(crowded, dtype=np.int64))
 
 
-def _fragments(rows: DataFrame, repeated: np.ndarray, length: int) -> DataFrame:
-    """``anchor, anchor_at, fragment, texts, starts``: fragments with repeated anchors and where they occur."""
-    shared = rows.sparkSession.sparkContext.broadcast(repeated)
+def _fragments(rows: DataFrame, repeated: np.ndarray, crowded: np.ndarray, length: int) -> DataFrame:
+    """``kind, anchor, anchor_at, fragment, texts, starts``: fragments with repeated anchors and where they occur.
+
+    A fragment of a crowded anchor names two places at most; if a batch has
+    more, all of them are in a row of their own, which can go to any task.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((repeated, crowded))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+        bits, crowded = shared.value
         for batch in small_batches(batches, "text", 1 << 20):
             keys = batch["text_key"].to_numpy()
             whole, sizes, (first, last, at, anchor) = _runs_of(batch, length)
@@ -183,19 +193,34 @@ def _fragments(rows: DataFrame, repeated: np.ndarray, length: int) -> DataFrame:
                                  for k, p, a, b in zip(anchor.tolist(), at.tolist(), first.tolist(), last.tolist())),
                                 dtype=np.int64, count=len(first))
             order, times = np.argsort(group, kind="stable"), np.bincount(group, minlength=len(number))
-            yield pa.RecordBatch.from_arrays(
+            found = pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _, _ in number], pa.int64()), pa.array([p for _, p, _ in number], pa.int32()),
-                 pa.array([f for _, _, f in number], pa.binary()),
-                 list_array(keys[text][order], times), list_array(place[order].astype(np.int32), times)],
-                ["anchor", "anchor_at", "fragment", "texts", "starts"])
-
-    return map_batches(rows.select("text_key", "text"), cut,
-                       "anchor long, anchor_at int, fragment binary, texts array<long>, starts array<int>")
+                 pa.array([f for _, _, f in number], pa.binary())], ["anchor", "anchor_at", "fragment"])
+            own = found["anchor"].to_numpy()
+            crowd = np.searchsorted(crowded, own, side="right") > np.searchsorted(crowded, own)
+            more = crowd & (times > 2)
+            nth = np.arange(len(order)) - np.repeat(np.cumsum(times) - times, times)
+            for kind, chosen, places in ((np.where(crowd, CROWDED, FEW), np.ones(len(own), dtype=bool), ~np.repeat(more, times) | (nth < 2)),
+                                         (np.full(len(own), FURTHER), more, np.repeat(more, times))):
+                counts = np.bincount(group[order[places]], minlength=len(own))[chosen]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(kind[chosen].astype(np.int32)), *found.filter(pa.array(chosen)).columns,
+                     list_array(keys[text][order[places]], counts), list_array(place[order[places]].astype(np.int32), counts)],
+                    ["kind", *found.schema.names, "texts", "starts"])
+
+    return map_batches(rows.select("text_key", "text"), cut, "kind int, anchor long, anchor_at int, fragment binary, "
+                                                             "texts array<long>, starts array<int>")
 
 
 def _covered(fragments: DataFrame, length: int, collection_bytes: int = 1 << 18) -> DataFrame:
-    """``text_key, start, stop`` of the bytes that repeated strings cover."""
-    schema = pa.schema([("text_key", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
+    """``text_key, start, stop`` of the bytes that repeated strings cover.
+
+    Fragments of a crowded anchor are dealt out by their own bytes.  One with
+    several places repeats as a whole; the strings of the others are counted
+    by digest over all tasks, together with those of the former.
+    """
+    schema = pa.schema([("text_key", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
+                        ("high", pa.int64()), ("low", pa.int64())])
 
     def spans(pieces: list[tuple[bytes, list, list]], starts: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         """Places of repeated strings, as spans in every text that has the fragment."""
@@ -215,19 +240,39 @@ def _covered(fragments: DataFrame, length: int, collection_bytes: int = 1 << 18)
                     firsts.append(place + a)
                     stops.append(place + b)
         if texts:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in
-                                              zip((texts, firsts, stops), schema.types)], schema=schema)
+            columns = [pa.array(np.concatenate(c), t) for c, t in zip((texts, firsts, stops), schema.types)]
+            none = pa.nulls(len(columns[0]), pa.int64())
+            yield pa.RecordBatch.from_arrays([*columns, none, none], schema=schema)
+
+    def strings(pieces: list[tuple[bytes, list, list]]) -> Iterator[pa.RecordBatch]:
+        """The digest of every string, with its place if the fragment has only one."""
+        digests, texts, firsts = [], [], []
+        for fragment, keys, places in pieces:
+            count, once = len(fragment) - length + 1, sum(map(len, keys)) == 1
+            digests += [blake2b(fragment[i:i + length], digest_size=16).digest() for i in range(count)]
+            texts += [int(keys[0][0]) if once else None] * count
+            firsts += range(int(places[0][0]), int(places[0][0]) + count)
+        halves = np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2)
+        firsts = np.array(firsts, dtype=np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            (texts, firsts, firsts + length, halves[:, 0].copy(), halves[:, 1].copy()), schema.types)], schema=schema)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for group in key_groups(batches, ["anchor"]):
+        held, size, crowd = [], 0, []
+        for group in key_groups(batches, ["kind", "key"]):
             pieces: dict[bytes, tuple[list, list]] = {}
             for fragment, keys, places in zip(group["fragment"].to_pylist(), group["texts"], group["starts"]):
                 known = pieces.setdefault(fragment, ([], []))
                 known[0].append(keys.values.to_numpy())
                 known[1].append(places.values.to_numpy())
             found = [(fragment, *known) for fragment, known in pieces.items()]
-            if all(sum(map(len, keys)) > 1 for _, keys, _ in found):
+            if group["kind"][0].as_py() == CROWDED:
+                crowd += found
+                if len(crowd) >= 1000:
+                    yield from spans([f for f in crowd if sum(map(len, f[1])) > 1], None)
+                    yield from strings(crowd)
+                    crowd = []
+            elif all(sum(map(len, keys)) > 1 for _, keys, _ in found):
                 yield from spans(found, None)  # every string here repeats with its whole fragment
             elif len(found) > 1:
                 places = dict(zip(group["fragment"].to_pylist(), group["anchor_at"].to_pylist()))
@@ -245,18 +290,31 @@ def _covered(fragments: DataFrame, length: int, collection_bytes: int = 1 << 18)
                 held, size = [], 0
         if held:
             yield from spans(held, repeated_starts([f for f, _, _ in held], length))
-
-    return map_batches(fragments.repartition("anchor").sortWithinPartitions("anchor"), find,
-                       "text_key long, start int, stop int")
-
-
-def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
+        if crowd:
+            yield from spans([f for f in crowd if sum(map(len, f[1])) > 1], None)
+            yield from strings(crowd)
+
+    key = (F.when(F.col("kind") == FEW, F.col("anchor")).when(F.col("kind") == CROWDED, F.xxhash64("fragment"))
+           .otherwise(F.xxhash64("fragment", F.get("texts", F.lit(0)))))
+    dealt = fragments.withColumn("key", key).repartition("kind", "key").sortWithinPartitions("kind", "key")
+    found = stored(map_batches(dealt, find, "text_key long, start int, stop int, high long, low long"), "repeated-places")
+    counted = found.where("high IS NOT NULL")
+    repeated = stored(counted.groupBy("high", "low").agg(F.sum(F.when(F.col("text_key").isNull(), 2).otherwise(1)).alias("times"))
+                      .where("times > 1").select("high", "low"), "repeated-strings")
+    return (found.where("high IS NULL").select("text_key", "start", "stop")
+            .unionByName(counted.where("text_key IS NOT NULL").join(repeated, ["high", "low"], "left_semi")
+                         .select("text_key", "start", "stop")))
+
+
+def without_repeats(documents: DataFrame, length: int = 200, crowd: int = 1000) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` of every document without its repeated bytes.
 
     A byte goes if any string of ``length`` bytes over it also starts anywhere
     else, in the same text too, at an overlapping place too; all strings are
     judged on the input, and none reaches over the end of a text.
 
+    Strings whose anchor has over ``crowd`` places are compared by 128-bit
+    digests, so a passage may be in any share of the documents.
     The filter of repeated anchors has a fixed size; when a corpus fills it,
     more fragments travel, with the same result.  Null texts count as empty;
     rows that repeat an id and text repeat each other's strings, so long ones
@@ -265,7 +323,7 @@ def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM} bytes")
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
-    fragments = _fragments(rows, _repeated_anchors(rows, length), length)
+    fragments = _fragments(rows, *_repeated_anchors(rows, length, crowd), length)
     spans = (_covered(fragments, length).groupBy("text_key")
              .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
              .select("text_key", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops")))

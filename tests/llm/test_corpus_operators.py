@@ -110,6 +110,23 @@ def test_repeated_passages_equal_brute_force(documents):
         assert (r.n_removed, r.n_spans) == (gone.sum(), (np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
 
 
+def test_crowded_passages_are_cut_without_one_suffix_order(spark, monkeypatch):
+    passage = prose(20, 90)
+    texts = [f"{prose(100 + i, 50)} {passage} {prose(200 + i, 50)}" for i in range(40)]
+    texts += [texts[0], passage[:250] + prose(300, 40), "ab" * 400, prose(301, 80)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    windows = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+
+    def no_order(strings, length):
+        raise AssertionError(f"{len(strings)} fragments of crowded anchors in one suffix order")
+
+    monkeypatch.setattr(substring_dedup, "repeated_starts", no_order)
+    for r in substring_dedup.without_repeats(rows, crowd=1).collect():
+        text = texts[r.doc_id]
+        gone = {j for i in range(len(text) - 199) if windows[text[i:i + 200]] > 1 for j in range(i, i + 200)}
+        assert bytes(r.kept).decode() == "".join(c for j, c in enumerate(text) if j not in gone)
+
+
 def test_near_duplicates_link_changed_copies(documents):
     rows = {r.doc_id: r for r in near_duplicates.near_duplicates(documents).collect()}
     assert {rows[i].class_id for i in (4, 5, 6, 7)} == {4} and rows[7].n_links == 3

@@ -7,10 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm.shared import key_groups, map_batches, read_table
+from kirana.llm.shared import key_groups, map_batches, read_table, stored
 
 ROLES = ("system", "user", "assistant")
 #: Names by which transcripts call the three speakers.
@@ -60,6 +61,46 @@ class SpeakerModel:
         return path[::-1]
 
 
+def in_order(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``place``, their number within their conversation by turn, role and text.
+
+    Ranges of rows are numbered side by side, so a conversation can span
+    tasks; what it has in earlier ranges is added from one row per range.
+    """
+    order = ["no_conv", "conv", "at", "role", "text"]
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last, seen = TaskContext.get().partitionId(), None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("no_conv", "conv")], axis=1)
+            new = np.append(tuple(keys[0]) != last, (keys[1:] != keys[:-1]).any(axis=1))
+            at = np.arange(len(keys))
+            nth = at - np.maximum.accumulate(np.where(new, at, 0)) + np.where(np.cumsum(new) == 0, seen, 0)
+            last, seen = tuple(keys[-1]), int(nth[-1]) + 1
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([part] * len(keys), pa.int32()), pa.array(nth, pa.int64())],
+                                             [*batch.schema.names, "part", "nth"])
+
+    # equal rows are interchangeable, so any number may part them
+    dealt = (rows.withColumn("tie", F.monotonically_increasing_id()).repartitionByRange(*order, "tie")
+             .sortWithinPartitions(*order).drop("tie"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    numbered = stored(map_batches(dealt, number, f"{kinds}, part int, nth long"), "ordered-turns")
+    ends = numbered.groupBy("part").agg(F.min(F.struct("no_conv", "conv")).alias("first"),
+                                        F.max(F.struct("no_conv", "conv", "nth")).alias("last")).orderBy("part").collect()
+    earlier, open_key, count = [], None, 0
+    for row in ends:
+        first, last = tuple(row.first), tuple(row.last)[:2]
+        before = count if first == open_key else 0
+        if before:
+            earlier.append((row.part, *first, before))
+        open_key, count = last, row.last.nth + 1 + (before if first == last else 0)
+    before = rows.sparkSession.createDataFrame(earlier, "part int, no_conv boolean, conv long, before long")
+    return (numbered.join(F.broadcast(before), ["part", "no_conv", "conv"], "left")
+            .withColumn("place", F.col("nth") + F.coalesce("before", F.lit(0))).drop("part", "nth", "before"))
+
+
 def parse_transcripts(turns: DataFrame, chunk: int = 512, context: int = 64) -> DataFrame:
     """``conv_id, turn, part, role, rendered``: every turn with its speaker, in canonical form.
 
@@ -69,28 +110,27 @@ def parse_transcripts(turns: DataFrame, chunk: int = 512, context: int = 64) ->
     of the lines, both learnt from the marked turns.  A text with several
     markers gives several parts.
 
-    Long conversations are decoded in chunks of turns, each with ``context``
-    turns of its neighbours around it, beyond which a speaker no longer
+    Long conversations are decoded in chunks of rows, each with ``context``
+    rows of its neighbours around it, beyond which a speaker no longer
     depends on the rest; so no conversation has to fit one task.  Null texts
     are empty turns; a null turn number comes first; turns with equal numbers are ordered by
     role and text; a null conversation is one conversation.  Other columns are ignored.
     """
-    at = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
-    home = F.floor(at / chunk)
-    near = F.array_compact(F.array(home, F.when((home > 0) & (at % chunk < context), home - 1), F.when(at % chunk >= chunk - context, home + 1)))
-    rows = (turns.select("conv_id", "turn", F.col("role").cast("string"), F.coalesce("text", F.lit("")).alias("text"),
+    place, home = F.col("place"), F.floor(F.col("place") / chunk)
+    near = F.array_compact(F.array(home, F.when((home > 0) & (place % chunk < context), home - 1), F.when(place % chunk >= chunk - context, home + 1)))
+    rows = (in_order(turns.select("conv_id", "turn", F.col("role").cast("string"), F.coalesce("text", F.lit("")).alias("text"),
                          F.coalesce(F.col("conv_id").cast("long"), F.lit(-1)).alias("conv"),
-                         F.col("conv_id").isNull().alias("no_conv"), at.alias("at"), home.alias("home"))
-            .withColumn("chunk", F.explode(near)))
+                         F.col("conv_id").isNull().alias("no_conv"), F.col("turn").cast("long").alias("at")))
+            .withColumn("home", home).withColumn("chunk", F.explode(near)))
     keys = ["conv", "no_conv", "chunk"]
-    placed = rows.repartition(*keys).sortWithinPartitions(*keys, "at", "role", "text")
+    placed = rows.repartition(*keys).sortWithinPartitions(*keys, "place")
 
     def parts(group: pa.Table) -> list[tuple]:
         """``(row, part, mark, text, feature, opens)`` of the rows of a chunk."""
         out, opens = [], True
-        for i, (role, text, at) in enumerate(zip(*(group[c].to_pylist() for c in ("role", "text", "at")))):
+        for i, (role, text, place) in enumerate(zip(*(group[c].to_pylist() for c in ("role", "text", "place")))):
             for n, (mark, piece) in enumerate(parts_of(text, role)):
-                first = opens and at <= 0
+                first = opens and place == 0
                 out.append((i, n, mark, piece, feature(piece, first), first))
                 opens = False
         return out

@@ -194,6 +194,32 @@ def test_boilerplate_lines_go_and_others_stay(spark):
     assert found[90].text == "" and found[91].n_removed == 0 and len(found) == len(rows)
 
 
+def test_rows_with_equal_turns_are_cut_into_chunks(spark, monkeypatch):
+    # made-up turns: one conversation with a single turn number, one without numbers, and rows without a conversation
+    turns = [(c, t, None, f"line {i % 70} of it") for c, t in ((1, 3), (2, None), (None, 0)) for i in range(300)]
+    turns += [(3, t, ("user", "assistant")[t % 2], f"turn {t}") for t in range(100)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    order = transcripts.in_order(rows.selectExpr("*", "coalesce(conv_id, -1) conv", "conv_id IS NULL no_conv", "turn at"))
+    places = {}
+    for r in order.collect():
+        places.setdefault(r.conv_id, []).append((r.place, r.at or 0, r.text))
+    for conv, own in places.items():
+        own.sort()
+        assert [p for p, _, _ in own] == list(range(100 if conv == 3 else 300))
+        assert [o[1:] for o in own] == sorted(o[1:] for o in own)
+
+    whole = transcripts.key_groups
+
+    def small_groups(batches, keys):
+        for group in whole(batches, keys):
+            assert group.num_rows <= 32 + 2 * 8
+            yield group
+
+    monkeypatch.setattr(transcripts, "key_groups", small_groups)
+    found = transcripts.parse_transcripts(rows, chunk=32, context=8).collect()
+    assert Counter((r.conv_id, r.turn) for r in found) == Counter((c, t) for c, t, _, _ in turns)
+
+
 def test_hidden_speakers_are_recovered(spark):
     turns = [(c, t, None if (c + t) % 4 == 0 else ("user", "assistant")[t % 2], prose(c * 50 + t, 8 if t % 2 == 0 else 90))
              for c in range(30) for t in range(6)]

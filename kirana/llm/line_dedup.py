@@ -30,11 +30,11 @@ def boilerplate_lines(lines: DataFrame, min_sites: int, margin: float = 0.25) ->
 
 
 def without_boilerplate(documents: DataFrame, site_col: str = "source", min_sites: int = 10,
-                        min_chars: int = 15) -> DataFrame:
+                        min_chars: int = 1) -> DataFrame:
     """``doc_id, n_lines, n_removed, text`` of every document after boilerplate lines are cut.
 
-    Lines are compared without outer white space; lines under ``min_chars``
-    characters are kept, as short lines repeat by chance.  Documents without
+    Lines are compared without outer white space; empty ones and those under
+    ``min_chars`` characters are kept.  Documents without
     a site do not count towards a line's spread but are cleaned like the
     rest.  A null text has one empty line and becomes empty.  Rows that repeat an
     id and text are cleaned alike; other columns are ignored.  The flags of a
@@ -43,7 +43,7 @@ def without_boilerplate(documents: DataFrame, site_col: str = "source", min_site
     rows = documents.select("doc_id", F.col(site_col).cast("string").alias("site"), "text",
                             F.xxhash64("doc_id", "text").alias("text_key"))
     lines = (rows.select("text_key", "site", F.posexplode(_lines("text")).alias("line_no", "line"))
-             .withColumn("line", F.trim("line")).where(F.length("line") >= min_chars)
+             .withColumn("line", F.btrim("line", F.lit(" \t\r\f\v"))).where(F.length("line") >= max(1, min_chars))
              .select("text_key", "site", "line_no", F.unhex(F.md5("line")).alias("line_hash")))
     boilerplate = boilerplate_lines(lines.select("site", "line_hash"), min_sites)
     cut = (lines.join(boilerplate, "line_hash", "left_semi").groupBy("text_key")

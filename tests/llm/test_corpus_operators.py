@@ -189,11 +189,20 @@ def test_boilerplate_lines_go_and_others_stay(spark):
     rows = [(i, f"own line number {i} of this text\n{shared}\nshort", f"site{i % 12}") for i in range(24)]
     rows += [(90, None, None), (91, "a line that two sites have", "site1"), (92, "a line that two sites have", "site2")]
     found = {r.doc_id: r for r in line_dedup.without_boilerplate(
-        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), min_chars=15).collect()}
     assert found[3].text == "own line number 3 of this text\nshort" and found[3].n_removed == 1
     assert found[90].text == "" and found[91].n_removed == 0 and len(found) == len(rows)
 
 
+def test_short_boilerplate_lines_go_and_blank_lines_stay(spark):
+    rows = [(i, f"own line {i}\nRead more\n\n \r\nOk", f"site{i % 12}" if i % 12 < 9 or i < 12 else "site0") for i in range(24)]
+    rows += [(90, "Few\nRead more", "site1")]
+    found = {r.doc_id: r for r in line_dedup.without_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found[3].text == "own line 3\n\n \r" and found[3].n_removed == 2
+    assert found[90].text == "Few"
+
+
 def test_rows_with_equal_turns_are_cut_into_chunks(spark, monkeypatch):
     # made-up turns: one conversation with a single turn number, one without numbers, and rows without a conversation
     turns = [(c, t, None, f"line {i % 70} of it") for c, t in ((1, 3), (2, None), (None, 0)) for i in range(300)]

@@ -3,11 +3,13 @@
 One edit changes few letter counts: a replaced letter takes one away and adds
 another, an inserted one adds one.  So the words near a given one lie in a
 small box of the space of letter counts, and a tree over that space leads to
-them; only there are the letters themselves compared.
+them; only there are the letters themselves compared.  Words are runs of the
+letters A to Z and À to ÿ, which have one byte each in Latin-1.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,11 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm.shared import key_groups, map_batches, read_table, stored
+from kirana.llm.shared import key_groups, map_batches, read_table, small_batches, stored
 
-#: Letters of words; all have one byte in Latin-1.
-LETTERS = "[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: One run in so many loses a letter, as a slip of the pen would.
 SLIPS = 97
 #: Letters that a word may lose and gain on the way to a near one of the same length, or of one letter more.
@@ -35,8 +35,8 @@ def _matrix(words: list[str], length: int) -> np.ndarray:
 
 def letter_counts(letters: np.ndarray) -> np.ndarray:
     """How often each word (a row of bytes) has each letter: 26 plain ones, then those with accents."""
-    place = np.where(letters < 0xC0, letters - ord("a"), letters - 0xC0 + len(LOWER)).astype(np.int64)
-    width = len(LOWER) + 64
+    place = np.where(letters < 0xC0, letters - ord("a"), letters - 0xC0 + len(UPPER)).astype(np.int64)
+    width = len(UPPER) + 64
     flat = np.bincount((place + width * np.arange(len(letters))[:, None]).ravel(), minlength=width * len(letters))
     return flat.reshape(-1, width).astype(np.int32)
 
@@ -98,25 +98,60 @@ def near_in_cell(words: np.ndarray, others: np.ndarray, leaf: int = 64, block_by
     return tuple(np.concatenate(side) for side in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
 
 
+def _runs(texts: list[bytes], docs: list, min_letters: int) -> tuple[pa.Array, list[str]]:
+    """All runs of letters with ``min_letters`` or more, lower-cased: whole ones, and those that lose a letter."""
+    whole = (b"\n".join(texts) + b"\n").translate(bytes.maketrans(UPPER, UPPER.lower()))
+    data = np.frombuffer(whole, dtype=np.uint8)
+    accent = data == 0xC3  # the first byte of each letter from À to ÿ
+    letter = (data >= ord("a")) & (data <= ord("z")) | accent
+    letter[1:] |= accent[:-1]
+    edges = np.flatnonzero(np.diff(letter, prepend=False))
+    if not len(edges):
+        return pa.array([], pa.string()), []
+    sizes = edges[1::2] - edges[::2] - np.add.reduceat(accent, edges, dtype=np.int64)[::2]
+    starts, stops = (side[sizes >= min_letters] for side in (edges[::2], edges[1::2]))
+    sizes = sizes[sizes >= min_letters]
+    ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 1)
+    checksums, at = [], np.append(0, np.searchsorted(starts, ends))
+    for doc, first, last in zip(docs, at.tolist(), at[1:].tolist()):
+        before = zlib.crc32(f"{'' if doc is None else doc}:".encode())
+        checksums += [zlib.crc32(whole[a:b], before) for a, b in zip(starts[first:last].tolist(), stops[first:last].tolist())]
+    checksum = np.array(checksums, dtype=np.int64)
+    slip = checksum % SLIPS == 0
+    shorter = []
+    for a, b, place in zip(starts[slip].tolist(), stops[slip].tolist(), (checksum % np.maximum(sizes, 1))[slip].tolist()):
+        run = whole[a:b].decode()
+        shorter.append(run[:place] + run[place + 1:])
+    starts, stops = starts[~slip], stops[~slip]
+    inside = np.zeros(len(data), dtype=np.int8)
+    inside[starts], inside[stops] = 1, -1
+    offsets = np.append(0, np.cumsum(stops - starts)).astype(np.int32)
+    packed = data[np.cumsum(inside, dtype=np.int8).astype(bool)]
+    return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)]), shorter
+
+
 def written_words(documents: DataFrame, min_letters: int = 5, min_count: int = 3) -> DataFrame:
-    """``word, n``: the words of all texts, lower-cased, with their number of occurrences.
+    """``word, n``: the words of all texts with their number of occurrences; A-Z are lower-cased.
 
     Every 97th run of letters, chosen by a checksum of the document's id and
     the run, loses the letter that the checksum names: a known set of slips
     that the grouping has to find its way back from.
+
+    Null texts have no words, a null id counts as empty, repeated rows count
+    as often as they occur, and other columns are ignored.
     """
-    run = F.translate("run", UPPER, LOWER)
-    runs = documents.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc"),
-                            F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("run")).select("doc", run.alias("run"))
-    checksum = F.crc32(F.concat("doc", F.lit(":"), "run").cast("binary"))
-    place = (checksum % F.length("run")).cast("int")
-    word = F.when(checksum % SLIPS == 0, F.concat(F.col("run").substr(F.lit(1), place), F.col("run").substr(place + 2, F.length("run"))))
-    return (runs.where(F.length("run") >= min_letters).select(word.otherwise(F.col("run")).alias("word"))
-            .where(F.length("word") >= min_letters).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= min_count))
-
-
-def near_words(words: DataFrame, cell_words: int = 8192, sample_words: int = 50_000) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            texts = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
+            runs, shorter = _runs(texts, batch["doc_id"].to_pylist(), min_letters)
+            for words in (runs, pa.array([w for w in shorter if len(w) >= min_letters], pa.string())):
+                yield pa.RecordBatch.from_arrays(list(words.value_counts().flatten()), ["word", "n"])
+
+    return (map_batches(documents.select("doc_id", "text"), count, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+
+
+def near_words(words: DataFrame, cell_words: int = 2048, sample_words: int = 50_000) -> DataFrame:
     """``word, near, near_n`` for every two words that one edit joins, in both directions.
 
     A tree for each length of words splits the space of letter counts into

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +61,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` by the fixed rules: leftmost per kind, failing matches dropped."""
     found = [(0, a, b) for a, b in _emails(text)]
     if DIGIT.search(text):
-        found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.groups())]
+        found += [(1, *m.span()) for m in IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) < 256 for p in m.groups())]
         for m in CARD.finditer(text):
             if m.end() - m.start() >= 12:
                 digits = m[0].replace(" ", "").replace("-", "")
@@ -103,9 +105,10 @@ def candidate_spans(text: str) -> list[tuple[int, int, int, bool, int]]:
     fixed = base_spans(text)
     found = [(k, a, b, True, votes(text, k, a, b, True)) for k, a, b in fixed]
     taken = sorted((a, b) for _, a, b in fixed)
+    starts, furthest = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
     for k, a, b in loose_spans(text):
-        at = np.searchsorted([x[0] for x in taken], b) if taken else 0
-        if not at or max(x[1] for x in taken[:at]) <= a:
+        at = bisect_left(starts, b)
+        if not at or furthest[at - 1] <= a:
             found.append((k, a, b, False, votes(text, k, a, b, False)))
     return sorted(found, key=lambda s: (s[1], s[0], s[2]))
 

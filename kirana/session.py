@@ -67,8 +67,7 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every "
                 "executor can reach (HDFS, S3, ...)")
-        configured = tempfile.mkdtemp(prefix="kirana-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        configured = tempfile.mkdtemp(prefix="kirana-")  # found again as the context's checkpoint folder
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

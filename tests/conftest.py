@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -28,8 +27,6 @@ def spark() -> SparkSession:
     session = (builder.config("spark.sql.shuffle.partitions", "8")
                .config("spark.driver.memory", "4g").getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kirana-tests-"))
     yield session
     session.stop()
 

@@ -19,6 +19,7 @@ from kirana.session import run_dir
 from kirana.sources.paths import is_folder
 from kirana.sources.tables import read_tables, require_tables, table_path
 from kirana.streaming import consumers as C
+from kirana.streaming.revenue_table import current_revenue, revenue_events
 
 LOG_FILE = "sale_event_log.parquet"
 
@@ -47,8 +48,8 @@ def run_consumer(spark: SparkSession, kept: DataFrame, name: str, fmt: str = "pa
 def run_customer_revenue(spark: SparkSession, log: DataFrame, since: object = None,
                          name: str = "customer-revenue-projector") -> tuple[DataFrame, C.RunStats]:
     """Run the customer revenue projector and return its current per-customer view."""
-    sink, stats = run_consumer(spark, C.kept_events(log, C.REVENUE_FIELDS, since), name)
-    return C.customer_revenue_of(C.current_events(spark, sink)), stats
+    sink, stats = run_consumer(spark, revenue_events(log, since), name)
+    return current_revenue(spark, sink), stats
 
 
 def stream_customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def stream_high_value_alerts(spark: SparkSession, tables_dir: str,
 
 
 FAN_OUT = {
-    "customer-revenue-projector": (lambda log: C.kept_events(log, C.REVENUE_FIELDS), "parquet"),
+    "customer-revenue-projector": (revenue_events, "parquet"),
     "audit-writer": (lambda log: C.kept_events(log, C.AUDIT_FIELDS), "json"),
     "high-value-alerter": (C.alert_events, "parquet"),
 }

@@ -24,3 +24,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def make_folder(spark: SparkSession, path: str) -> None:
     store, where = _file_system(spark, path)
     store.mkdirs(where)
+
+
+def folder_numbers(spark: SparkSession, path: str, key: str) -> list[int]:
+    """The numbers ``N`` of the folders ``key=N`` in ``path`` that a finished job wrote, or that hold such folders."""
+    store, where = _file_system(spark, path)
+    if not store.exists(where):
+        return []
+    found = []
+    for status in store.listStatus(where):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{key}="):
+            inner = [s.getPath().getName() for s in store.listStatus(status.getPath())]
+            if "_SUCCESS" in inner or any("=" in n for n in inner):
+                found.append(int(name.partition("=")[2]))
+    return found

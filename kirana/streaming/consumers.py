@@ -14,6 +14,10 @@ only.  A consumer's current view is the latest row per event id, and the
 projections (customer revenue, payment mix, daily revenue, alerts, the audit
 trail) are computed from it.
 
+The customer revenue projector keeps a table instead: one current row per
+customer, updated by each micro-batch for the customers it changed
+(:mod:`kirana.streaming.revenue_table`).
+
 Each consumer keeps only the fields it needs in state.  The audit writer
 keeps just the position and source file of each kept copy; its sink writer
 reads the payloads of a micro-batch's kept copies back from that batch's own
@@ -33,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kirana.operators.events import sale_event_view
 from kirana.operators.metrics import finish_revenue, revenue_aggregates
+from kirana.streaming.revenue_table import update_revenue
 from kirana.schemas import SALE_EVENT_LOG
 
 HIGH_VALUE_THRESHOLD = 5000.0
@@ -130,15 +135,24 @@ def _audit_writer(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _writer_for(kept: DataFrame, sink: str, fmt: str) -> Callable[[DataFrame, int], None]:
+    if "source_file" in kept.columns:
+        return _audit_writer(sink)
+    if "placed" in kept.columns:
+        return lambda events, batch_id: update_revenue(events, sink, batch_id)
+    return _batch_writer(sink, fmt)
+
+
 def start_consumer(kept: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
                    name: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Run a kept-copy stream in update mode into per-batch folders of ``sink``.
 
     A stream keeping ``source_file`` is an audit trail: its sink holds the
-    payload of every kept copy as JSON Lines.
+    payload of every kept copy as JSON Lines.  A stream of revenue events
+    (:func:`kirana.streaming.revenue_table.revenue_events`) updates a table
+    with one row per customer.
     """
-    writer = _audit_writer(sink) if "source_file" in kept.columns else _batch_writer(sink, fmt)
-    w = (kept.writeStream.outputMode("update").foreachBatch(writer)
+    w = (kept.writeStream.outputMode("update").foreachBatch(_writer_for(kept, sink, fmt))
          .option("checkpointLocation", checkpoint))
     if name:
         w = w.queryName(name)

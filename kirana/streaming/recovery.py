@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kirana.streaming import consumers as C
+from kirana.streaming.revenue_table import current_revenue, revenue_events
 
 
 @dataclass
@@ -51,15 +52,14 @@ def resume_customer_revenue(spark: SparkSession, source_dir: str, sink: str, che
     def stream(files: int | None):
         return C.read_log_stream(spark, source_dir, file_glob, files)
 
-    first = C.start_consumer(C.kept_events(stream(files_per_batch), C.REVENUE_FIELDS), sink, checkpoint,
+    first = C.start_consumer(revenue_events(stream(files_per_batch)), sink, checkpoint,
                              available_now=False)
     try:
         _wait_for_batches(first, stop_after_batches, timeout_s)
     finally:
         first.stop()
     before = C.stats_of(first.recentProgress, 0)
-    second = C.start_consumer(C.kept_events(stream(catch_up_files_per_batch), C.REVENUE_FIELDS),
-                              sink, checkpoint)
+    second = C.start_consumer(revenue_events(stream(catch_up_files_per_batch)), sink, checkpoint)
     after = C.await_backlog(second)
     report = ResumeReport(before.rows_read, before.batches, after.rows_read, after.batches)
-    return C.customer_revenue_of(C.current_events(spark, sink)), report
+    return current_revenue(spark, sink), report

@@ -22,6 +22,7 @@ ORDER_ALIASES = {
     "total_amount": FIELD_ALIASES["total_amount"],
     "payment_mode": FIELD_ALIASES["payment_method"],
     "rating": FIELD_ALIASES["rating"],
+    "review_text": ["Review_Text"],
 }
 REQUIRED_ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "payment_mode"]
 
@@ -73,3 +74,21 @@ def typed_orders(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("outcome") == "kept").select(
         "order_id", "customer_id", "product_id", F.col("parsed_order_date").alias("order_date"),
         "quantity", "total_amount", "payment_mode", "rating")
+
+
+def exported_orders(export: DataFrame) -> DataFrame:
+    """Orders typed from one export's text columns, whichever known names they have.
+
+    Columns that the export lacks are null, as are empty texts, numbers that
+    can't be read and dates that don't name a real day as yyyy-MM-dd.
+    """
+    known = resolve_columns(export, ORDER_ALIASES, REQUIRED_ORDER_COLUMNS)
+
+    def text(name: str) -> Column:
+        return F.nullif(F.col(name), F.lit("")) if name in known.columns else F.lit(None).cast("string")
+
+    return known.select(
+        *[text(c).alias(c) for c in ("order_id", "customer_id", "product_id")], parse_date(text("order_date")).alias("order_date"),
+        text("quantity").try_cast("decimal(38,6)").try_cast("long").alias("quantity"),
+        text("total_amount").try_cast("double").alias("total_amount"), text("payment_mode").alias("payment_method"),
+        text("rating").try_cast("double").alias("rating"), text("review_text").alias("review_text"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from kirana.operators import ingest, joins, metrics, quality, reconcile, serde
 from kirana.schemas import CHARGE_REQUEST_MESSAGE, PRIMARY_KEYS, TABLES
 from kirana.session import run_dir
 from kirana.sources import jdbc
-from kirana.sources.files import read_csv_text
+from kirana.sources.files import read_csv_exports
 from kirana.sources.tables import read_table, read_tables, require_tables
 
 DIMENSIONS = ("order_records", "customer_master", "product_catalog")
@@ -61,18 +63,30 @@ def ingest_order_records(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def ingest_order_exports(spark: SparkSession, csv_paths: list[str], output_dir: str | None = None) -> DataFrame:
-    """The same ingestion from header CSV exports, columns found by their export names."""
-    text = read_csv_text(spark, csv_paths)
-    canon = ingest.resolve_columns(text, ingest.ORDER_ALIASES, ingest.REQUIRED_ORDER_COLUMNS)
-    typed = canon.select(
-        *[F.col(c) for c in ("order_id", "customer_id", "product_id", "order_date", "payment_mode")
-          if c in canon.columns],
-        *[F.col(c).try_cast("double").alias(c) for c in ("total_amount", "rating") if c in canon.columns],
-        *[F.col(c).try_cast("double").cast("long").alias(c) for c in ("quantity",) if c in canon.columns])
-    for name in ingest.TYPED_ORDER_COLUMNS:
-        if name not in typed.columns:
-            typed = typed.withColumn(name, F.lit(None).cast(TABLES["order_records"][name].dataType))
-    return _ingest(spark, typed, output_dir or run_dir(spark, "ingest_order_exports"))
+    """The same ingestion from header CSV exports, each read by the names in its own header."""
+    def orders(text: DataFrame) -> DataFrame:
+        canon = ingest.resolve_columns(text, ingest.ORDER_ALIASES, ingest.REQUIRED_ORDER_COLUMNS)
+        kinds = {name: TABLES["order_records"][name].dataType for name in ingest.TYPED_ORDER_COLUMNS}
+        return canon.select(*[
+            F.lit(None).cast(kind).alias(name) if name not in canon.columns
+            else F.col(name).try_cast("double").cast(kind).alias(name) if name in ("quantity", "total_amount", "rating")
+            else F.col(name) for name, kind in kinds.items()])
+
+    parts = [orders(text) for text in read_csv_exports(spark, csv_paths)]
+    return _ingest(spark, reduce(DataFrame.unionByName, parts), output_dir or run_dir(spark, "ingest_order_exports"))
+
+
+def load_sales_exports(spark: SparkSession, csv_paths: list[str], output_dir: str | None = None) -> DataFrame:
+    """The shop's sales exports as one typed orders table, every row kept.
+
+    Exports may differ in the names, case and order of their columns.  Missing
+    files and exports without an order, customer, date, amount or payment
+    column fail the job before anything is written.
+    """
+    parts = [ingest.exported_orders(text) for text in read_csv_exports(spark, csv_paths)]
+    path = f"{output_dir or run_dir(spark, 'sales_exports')}/orders"
+    reduce(DataFrame.unionByName, parts).write.parquet(path)
+    return spark.read.schema(parts[0].schema).parquet(path)
 
 
 # ---------------------------------------------------------------- profiling

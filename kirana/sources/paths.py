@@ -39,3 +39,23 @@ def folder_numbers(spark: SparkSession, path: str, key: str) -> list[int]:
             if "_SUCCESS" in inner or any("=" in n for n in inner):
                 found.append(int(name.partition("=")[2]))
     return found
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The path itself if it is a file, else the files in the folder that hold data."""
+    store, where = _file_system(spark, path)
+    if not store.getFileStatus(where).isDirectory():
+        return [path]
+    files = [s.getPath() for s in store.listStatus(where) if not s.isDirectory()]
+    return sorted(f.toString() for f in files if not f.getName().startswith(("_", ".")))
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, without a byte-order mark."""
+    store, where = _file_system(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(store.open(where), "UTF-8"))
+    try:
+        return (reader.readLine() or "").lstrip("\ufeff")
+    finally:
+        reader.close()

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from kirana.plans import batch
-from kirana.sources.files import read_csv_text, require_files, write_csv_sorted, write_json
+from kirana.sources.files import read_csv_exports, require_files, write_csv_sorted, write_json
 from kirana.sources.tables import require_tables
 
 # A small made-up export in the shop's own column names, with a byte-order mark.
@@ -34,7 +34,7 @@ def test_missing_inputs_are_all_named(spark, tmp_path):
 def test_csv_export_ingestion(spark, tmp_path):
     path = tmp_path / "orders.csv"
     path.write_text(EXPORT, encoding="utf-8")
-    assert read_csv_text(spark, str(path)).columns[0] == "Order_ID"
+    assert read_csv_exports(spark, str(path))[0].columns[0] == "Order_ID"
     typed = batch.ingest_order_exports(spark, [str(path)], str(tmp_path / "out"))
     rows = sorted(typed.collect())
     assert [r.order_id for r in rows] == ["O1", "O1", "O2"]
@@ -73,3 +73,22 @@ def test_declared_schema_csv_and_partitioned_parquet(spark, tmp_path):
     assert os.path.isdir(tmp_path / "pq" / "payment_mode=UPI")
     with pytest.raises(Exception, match="already exists"):
         write_parquet(df, str(tmp_path / "pq"))
+
+
+def test_exports_are_read_by_their_own_headers(spark, tmp_path):
+    # made-up exports: other names, case and order of columns, and a quoted record over three lines
+    (tmp_path / "a.csv").write_text('\ufeffOrder_ID,Customer_ID,Order_Date,Quantity,Total_Amount,Payment_Mode,Review_Text\n'
+                                    'O1, C1 ,2024-06-01,2,1234567.25,UPI,"said ""fine"",\nC:\\new\n\nपुणे"\nO2,C2,2024-02-30,,,,""\n',
+                                    encoding="utf-8")
+    (tmp_path / "b.csv").write_text("payment method,SALES,order_date,product_id,customer_id,order_id\nCOD,5.5, 2024-06-02 ,P1,C3,O3\n", encoding="utf-8")
+    expected = [("O1", " C1 ", None, "2024-06-01", 2, 1234567.25, "UPI", None, 'said "fine",\nC:\\new\n\nपुणे'),
+                ("O2", "C2", None, None, None, None, None, None, None),
+                ("O3", "C3", "P1", "2024-06-02", None, 5.5, "COD", None, None)]
+    for order in (["a.csv", "b.csv"], ["b.csv", "a.csv"]):
+        orders = batch.load_sales_exports(spark, [str(tmp_path / name) for name in order], str(tmp_path / f"out-{order[0]}"))
+        found = [tuple(str(v) if hasattr(v, "isoformat") else v for v in row) for row in orders.collect()]
+        assert sorted(found) == expected
+    (tmp_path / "c.csv").write_text("Order_ID,Customer_ID,Total_Amount\nO1,C1,5\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="order_date.*payment_mode.*Customer_ID"):
+        batch.load_sales_exports(spark, [str(tmp_path / "a.csv"), str(tmp_path / "c.csv")], str(tmp_path / "none"))
+    assert not os.path.exists(tmp_path / "none")

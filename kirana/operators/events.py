@@ -20,6 +20,7 @@ from kirana.functions.payload import any_field, first_field, payload_fields, pay
 from kirana.functions.text import first_non_blank
 from kirana.operators.joins import first_per_key
 from kirana.operators.ordering import row_positions
+from kirana.schemas import ORDER_RECORDS
 
 EVENT_TYPE = "sale.recorded"
 SHARDS = 4
@@ -327,8 +328,9 @@ def assign_offsets(orders: DataFrame, base: dict[int, int] | None = None,
     return number_events(ev, base).select("order_id", "key", "shard", "offset")
 
 
-PAYLOAD_ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "order_date", "quantity",
-                         "total_amount", "payment_mode", "order_status", "rating", "city", "state"]
+def payload_name(column: str) -> str:
+    """The name that exports and payloads give an order column, as in ``Order_ID``."""
+    return "_".join("ID" if word == "id" else word.capitalize() for word in column.split("_"))
 
 
 def sale_events(orders: DataFrame, customers: DataFrame, products: DataFrame,
@@ -338,16 +340,16 @@ def sale_events(orders: DataFrame, customers: DataFrame, products: DataFrame,
     Customer state/city come from the customer row with the smallest
     (state, city), category/brand from the product with the smallest
     (category, brand); orphans keep null attributes.  ``payload`` is the JSON
-    event body consumers read.  Rows are numbered on the payload's order
-    columns only, and enriched afterwards, so the sort and its checkpoint
-    carry narrow rows.
+    event body consumers read, with all columns of the order.  Rows are
+    numbered before they are enriched.
     """
     cust = first_per_key(customers, "customer_id", ["state", "city"]).select(
         "customer_id", F.col("state").alias("state_customer"), F.col("city").alias("city_customer"))
     prod = first_per_key(products, "product_id", ["category", "brand"]).select(
         "product_id", "category", "brand")
     key = event_key(F.col("customer_id"))
-    o = orders.select(*PAYLOAD_ORDER_COLUMNS, key.alias("key"), shard_for(key, shards).alias("shard"),
+    columns = [c for c in ORDER_RECORDS.names if c in orders.columns]
+    o = orders.select(*columns, key.alias("key"), shard_for(key, shards).alias("shard"),
                       parse_date(F.col("order_date")).alias("event_day"))
     numbered = number_events(o, base)
     enriched = numbered.join(cust, "customer_id", "left").join(prod, "product_id", "left").select(
@@ -356,12 +358,8 @@ def sale_events(orders: DataFrame, customers: DataFrame, products: DataFrame,
         date_to_timestamp(F.col("event_day")).alias("event_time"),
         F.coalesce(F.col("payment_mode"), F.lit("Unknown")).alias("payment_method"))
     payload = F.to_json(F.struct(
-        F.col("order_id").alias("Order_ID"), F.col("customer_id").alias("Customer_ID"),
-        F.col("product_id").alias("Product_ID"),
+        *[F.col(c).alias(payload_name(c)) for c in columns if c != "order_date"],
         F.coalesce(F.concat(F.col("event_day").cast("string"), F.lit("T00:00:00")), F.col("order_date")).alias("Order_Date"),
-        F.col("quantity").alias("Quantity"), F.col("total_amount").alias("Total_Amount"),
-        F.col("payment_mode").alias("Payment_Mode"), F.col("order_status").alias("Order_Status"),
-        F.col("rating").alias("Rating"), F.col("city").alias("City"), F.col("state").alias("State"),
         F.col("state_customer").alias("State_customer"),
         F.col("city_customer").alias("City_customer"),
         F.col("category").alias("Category"), F.col("brand").alias("Brand"),
@@ -374,3 +372,10 @@ def sale_events(orders: DataFrame, customers: DataFrame, products: DataFrame,
         "total_amount",
         "payment_method", "state_customer", "city_customer", "category", "brand",
         payload.alias("payload"))
+
+
+def unpublished_orders(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """Order rows whose event id is in no payload of the log; rows without an order id have no event to miss."""
+    logged = payload_fields(log, ["event_id"]).distinct()
+    return (orders.where(F.col("order_id").isNotNull())
+            .join(logged, uuid5(F.col("order_id")) == F.col("event_id"), "left_anti"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators import events, quality, reconcile
 from kirana.plans.batch import CUSTOMER_REVENUE_FILLED_SQL, CUSTOMER_REVENUE_SQL
+from kirana.schemas import SALE_EVENT_LOG
 from kirana.session import run_dir
 from kirana.sources.paths import path_exists
 from kirana.sources.tables import read_tables
@@ -145,13 +146,16 @@ def normalize_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.normalize_customer_keys([orders.select("customer_id"), log.select("key")])
 
 
-def _topic_bases(spark: SparkSession, topic_dir: str) -> dict[int, int]:
-    if not path_exists(spark, topic_dir):
-        return {}
-    ends = spark.read.parquet(topic_dir).groupBy("shard").agg(F.max("offset").alias("m")).collect()
+def _next_offsets(log: DataFrame) -> dict[int, int]:
+    ends = log.groupBy("shard").agg(F.max("offset").alias("m")).collect()  # one row per shard
     return {int(r["shard"]): int(r["m"]) + 1 for r in ends}
 
 
+def _write_topic(events_df: DataFrame, topic: str, mode: str) -> None:
+    events_df.withColumn("appended_at", F.localtimestamp().cast("timestamp_ntz")) \
+        .write.mode(mode).partitionBy("shard").parquet(topic)
+
+
 def publish_events(spark: SparkSession, tables_dir: str, topic_dir: str | None = None,
                    mode: str = "replace") -> tuple[DataFrame, DataFrame]:
     """Publish every order row as a keyed event to a topic folder partitioned by shard.
@@ -162,17 +166,17 @@ def publish_events(spark: SparkSession, tables_dir: str, topic_dir: str | None =
     yet (by default a new folder below the shared folder); existing data is
     never deleted.  Topic rows carry the log columns (shard, offset, key,
     payload, appended_at) plus typed event columns.  Returns the events and a
-    summary (events, bytes written, events per shard, skew).
+    summary (events, bytes written, events per shard, skew), which each run
+    also appends as JSON to the folder ``<topic>.summaries``.
     """
     if mode not in ("append", "replace"):
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
     orders, customers, products = read_tables(spark, tables_dir, "order_records",
                                               "customer_master", "product_catalog")
     topic = topic_dir or f"{run_dir(spark, 'topic')}/sale.recorded"
-    base = _topic_bases(spark, topic) if mode == "append" else None
-    ev = events.sale_events(orders, customers, products, base)
-    ev.withColumn("appended_at", F.localtimestamp().cast("timestamp_ntz")) \
-        .write.mode("append" if mode == "append" else "errorifexists").partitionBy("shard").parquet(topic)
+    there = mode == "append" and path_exists(spark, topic)
+    ev = events.sale_events(orders, customers, products, _next_offsets(spark.read.parquet(topic)) if there else None)
+    _write_topic(ev, topic, "append" if mode == "append" else "errorifexists")
     written = spark.read.parquet(topic)
     files = written.select("_metadata.file_path", "_metadata.file_size").distinct()
     size = files.agg(F.coalesce(F.sum("file_size"), F.lit(0)).cast("long")).scalar()
@@ -180,6 +184,7 @@ def publish_events(spark: SparkSession, tables_dir: str, topic_dir: str | None =
     total = balance.agg(F.sum("events").cast("long")).scalar()
     summary = balance.select("shard", "events", "skew", total.alias("total_events"),
                              size.alias("bytes_written"))
+    summary.coalesce(1).withColumn("published_at", F.current_timestamp()).write.mode("append").json(f"{topic}.summaries")
     cols = ["event_id", "key", "shard", "offset", "order_id", "event_time", "total_amount",
             "payment_method", "state_customer", "city_customer", "category", "brand"]
     return written.select(*cols), summary
@@ -190,6 +195,28 @@ def publish_sale_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_events(spark, tables_dir)[0]
 
 
+def backfill_missing_events(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """Publish the events of orders that the log lacks, numbered behind its end.
+
+    The log is the ``sale_event_log`` table together with ``topic_dir``, the
+    folder that earlier runs added to (by default a new one); the events are
+    appended there in the log's form, and what is there stays unchanged.  So a
+    second run with the same folder finds nothing to publish.
+    """
+    orders, customers, products, log = read_tables(spark, tables_dir, "order_records", "customer_master",
+                                                   "product_catalog", "sale_event_log")
+    topic, columns = topic_dir or f"{run_dir(spark, 'backfill')}/sale.recorded", ["shard", "offset", "payload"]
+    whole = log.select(columns)
+    if path_exists(spark, topic):
+        whole = whole.unionByName(spark.read.schema(SALE_EVENT_LOG).parquet(topic).select(columns))
+    missing = events.sale_events(events.unpublished_orders(orders, whole), customers, products, _next_offsets(whole))
+    path = f"{run_dir(spark, 'missing-events')}/events"
+    missing.write.parquet(path)  # fixed before the topic, which it was compared with, grows
+    added = spark.read.schema(missing.schema).parquet(path)
+    _write_topic(added.select("shard", "offset", "key", "payload"), topic, "append")
+    return added.select("event_id", "key", "shard", "offset", "order_id", "event_time", "total_amount")
+
+
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) of the jobs above, used by the test suite.
@@ -526,3 +553,16 @@ def _three_way_sql() -> str:
 
 
 THREE_WAY_RECONCILIATION_SQL = _three_way_sql()
+
+
+BACKFILL_MISSING_EVENTS_SQL = f"""
+WITH k AS (SELECT *, coalesce(customer_id, 'None') AS key, {ORDER_DAY_SQL} AS day, row_number() OVER () AS file_position,
+                  sha1(unhex('{EVENT_NS_HEX}') || encode(order_id)) AS h FROM order_records),
+s AS (SELECT *, CAST((CASE WHEN key = '' THEN 0 ELSE {CRC32_SQL.format(k='key')} END) % 4 AS INTEGER) AS shard,
+             {UUID5_SQL} AS event_id FROM k)
+SELECT event_id, key, s.shard,
+       (coalesce(last, -1) + row_number() OVER (PARTITION BY s.shard ORDER BY day ASC NULLS LAST, order_id, file_position))::BIGINT AS "offset",
+       order_id, CAST(day AS TIMESTAMP) AS event_time, total_amount
+FROM s LEFT JOIN (SELECT shard, max("offset") AS last FROM sale_event_log GROUP BY shard) ends ON ends.shard = s.shard
+WHERE event_id NOT IN (SELECT event_id FROM ({LOG_VIEW_SQL}) WHERE event_id IS NOT NULL)
+"""

@@ -38,6 +38,17 @@ def first_per_key(dim: DataFrame, key: str, order: Sequence[str],
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
+def known_rows(facts: DataFrame, dimension: DataFrame, key: str, parts: int = 32) -> DataFrame:
+    """The rows of ``facts`` whose key the dimension has.
+
+    Each key's rows are dealt out to ``parts`` tasks and the dimension's keys
+    go to all of them, so a key with very many rows fills no task.
+    """
+    salted = facts.withColumn("_part", (F.monotonically_increasing_id() % parts).cast("int"))
+    keys = dimension.select(key).distinct().select(key, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    return salted.join(keys, [key, "_part"], "left_semi").drop("_part")
+
+
 def project_customer_dimension(customers: DataFrame) -> DataFrame:
     """Customer columns for the star join, the six clashing ones prefixed."""
     return customers.select(

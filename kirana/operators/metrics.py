@@ -137,32 +137,58 @@ def sales_frame(orders: DataFrame) -> DataFrame:
     )
 
 
+def sales_totals(orders: DataFrame) -> DataFrame:
+    """``level, payment_method, customer, orders, revenue``: the orders added up per method, per customer and in all.
+
+    One scan feeds every monetization report; ``revenue`` is an exact decimal.
+    """
+    methods, customers, everything = 1, 2, 3  # grouping ids: a bit for each column that is not grouped by
+    sums = sales_frame(orders).groupingSets([["payment_method"], ["customer"], []], "payment_method", "customer").agg(
+        F.grouping_id().alias("id"), F.count(F.lit(1)).cast("long").alias("orders"), F.sum(as_money(F.col("amount"))).alias("revenue"))
+    names = F.create_map(*[F.lit(x) for x in (methods, "method", customers, "customer", everything, "all")])
+    return sums.select(names[F.col("id").cast("int")].alias("level"), "payment_method", "customer", "orders", "revenue")
+
+
+def _kpis(revenue: Column, orders: Column, customers: Column) -> list[Column]:
+    checked = F.when(F.coalesce(orders, F.lit(0)) == 0, F.raise_error(F.lit("sales report over no input rows"))).otherwise(orders)
+    return [revenue.alias("revenue"), checked.cast("long").alias("orders"), (revenue / orders).alias("aov"),
+            customers.cast("long").alias("customers")]
+
+
 def sales_kpis(orders: DataFrame) -> DataFrame:
     """Revenue, orders, average order value and distinct customers; empty input fails."""
     s = sales_frame(orders)
-    agg = s.agg(exact_sum(F.col("amount")).alias("revenue"),
-                F.count(F.lit(1)).cast("long").alias("n"),
-                F.count_distinct("customer").cast("long").alias("customers"))
-    checked = agg.select(
-        "revenue", "customers",
-        F.when(F.col("n") == 0, F.raise_error(F.lit("sales report over no input rows")))
-        .otherwise(F.col("n")).cast("long").alias("orders"))
-    return checked.select("revenue", "orders", (F.col("revenue") / F.col("orders")).alias("aov"),
-                          "customers")
+    agg = s.agg(exact_sum(F.col("amount")).alias("revenue"), F.count(F.lit(1)).alias("n"),
+                F.count_distinct("customer").alias("distinct_customers"))
+    return agg.select(*_kpis(F.col("revenue"), F.col("n"), F.col("distinct_customers")))
+
+
+def kpis_of(totals: DataFrame) -> DataFrame:
+    """:func:`sales_kpis` from :func:`sales_totals`."""
+    one = totals.agg(F.max(F.when(F.col("level") == "all", F.col("revenue"))).cast("double").alias("revenue"),
+                     F.max(F.when(F.col("level") == "all", F.col("orders"))).alias("n"),
+                     F.count_if(F.col("level") == "customer").alias("distinct_customers"))
+    return one.select(*_kpis(F.col("revenue"), F.col("n"), F.col("distinct_customers")))
 
 
 def payment_mix(orders: DataFrame) -> DataFrame:
     """Orders, revenue, revenue share and AOV per payment method, ranked by revenue."""
-    s = sales_frame(orders)
-    grouped = s.groupBy("payment_method").agg(
-        F.count(F.lit(1)).cast("long").alias("orders"),
-        F.sum(as_money(F.col("amount"))).alias("_revenue"))
-    total = grouped.agg(F.sum("_revenue").cast("double").alias("t")).scalar()
-    mix = grouped.select(
+    return _mix(sales_frame(orders).groupBy("payment_method").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"), F.sum(as_money(F.col("amount"))).alias("revenue")))
+
+
+def payment_mix_of(totals: DataFrame) -> DataFrame:
+    """:func:`payment_mix` from :func:`sales_totals`."""
+    return _mix(totals.where("level = 'method'").select("payment_method", "orders", "revenue"))
+
+
+def _mix(methods: DataFrame) -> DataFrame:
+    total = methods.agg(F.sum("revenue").cast("double").alias("t")).scalar()
+    mix = methods.select(
         "payment_method",
         payment_label(F.col("payment_method")).alias("label"),
         "orders",
-        F.col("_revenue").cast("double").alias("revenue"),
+        F.col("revenue").cast("double").alias("revenue"),
     ).select(
         "*",
         F.when(F.coalesce(total, F.lit(0.0)) == 0.0, F.lit(0.0))
@@ -176,12 +202,20 @@ def payment_mix(orders: DataFrame) -> DataFrame:
 def top_customers(orders: DataFrame, limit: int | None = 25) -> DataFrame:
     """Top customers by revenue with orders, AOV, rank and a recommended action."""
     s = sales_frame(orders)
-    overall = s.agg((exact_sum(F.col("amount"))
-                     / F.count(F.lit(1))).alias("x")).scalar()
-    per = s.groupBy("customer").agg(
-        F.count(F.lit(1)).cast("long").alias("orders"),
-        exact_sum(F.col("amount")).alias("revenue"))
-    per = per.select(
+    overall = s.agg((exact_sum(F.col("amount")) / F.count(F.lit(1))).alias("x")).scalar()
+    return _ranked_customers(s.groupBy("customer").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"), exact_sum(F.col("amount")).alias("revenue")), overall, limit)
+
+
+def top_customers_of(totals: DataFrame, limit: int | None = 25) -> DataFrame:
+    """:func:`top_customers` from :func:`sales_totals`."""
+    overall = totals.where("level = 'all'").select((F.col("revenue").cast("double") / F.col("orders")).alias("x")).scalar()
+    customers = totals.where("level = 'customer'").select("customer", "orders", F.col("revenue").cast("double").alias("revenue"))
+    return _ranked_customers(customers, overall, limit)
+
+
+def _ranked_customers(customers: DataFrame, overall: Column, limit: int | None) -> DataFrame:
+    per = customers.select(
         F.col("customer").alias("customer_id"), "orders", "revenue",
         (F.col("revenue") / F.col("orders")).alias("aov"))
     per = per.withColumn(
@@ -201,10 +235,13 @@ def top_customers(orders: DataFrame, limit: int | None = 25) -> DataFrame:
 
 def monetization_summary(orders: DataFrame) -> DataFrame:
     """Four strategies with the figure behind each (top method revenue, customers, AOV)."""
-    kpis = one_row(sales_kpis(orders))
-    s = sales_frame(orders)
-    by_method = s.groupBy("payment_method").agg(
-        exact_sum(F.col("amount")).alias("revenue"))
+    return monetization_summary_of(sales_totals(orders))
+
+
+def monetization_summary_of(totals: DataFrame) -> DataFrame:
+    """:func:`monetization_summary` from :func:`sales_totals`."""
+    kpis = one_row(kpis_of(totals))
+    by_method = totals.where("level = 'method'").select("payment_method", F.col("revenue").cast("double").alias("revenue"))
     top = one_row(by_method.agg(F.min_by(F.struct("payment_method", "revenue"),
                                          F.struct((-F.col("revenue")).alias("r"),
                                                   F.col("payment_method").alias("m"))).alias("t"))
@@ -220,4 +257,4 @@ def monetization_summary(orders: DataFrame) -> DataFrame:
         F.struct(F.lit(STRATEGY_REALTIME).alias("strategy"), none.alias("payment_method"),
                  F.lit(None).cast("double").alias("figure_value")),
     )
-    return orders.sparkSession.range(1).select(F.inline(rows))
+    return totals.sparkSession.range(1).select(F.inline(rows))

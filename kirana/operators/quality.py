@@ -32,16 +32,27 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def row_fingerprint(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of a row that take different courses from the first column on.
+
+    A hash leaves nulls out, so each column's null flag is hashed too, and
+    nested values are hashed as JSON text.
+    """
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    values = [F.to_json(F.struct(f"`{f.name}`")) if isinstance(f.dataType, nested) else F.col(f"`{f.name}`") for f in df.schema.fields]
+    nulls = [F.col(f"`{name}`").isNull() for name in df.columns]
+    return [F.xxhash64(F.lit(seed), *values, *nulls).alias(f"_hash{seed}") for seed in (1, 2)]
+
+
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, columns and duplicate rows (copies beyond the first) of each table.
 
-    Rows are grouped on every column (nulls equal nulls, list columns
-    included); the map-side partial aggregation collapses repeats before the
-    shuffle.
+    Rows are compared by a 128-bit fingerprint of all columns (nulls equal
+    nulls, list columns included), so whole rows are never shuffled.
     """
     parts = []
     for name, df in tables.items():
-        g = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        g = df.groupBy(*row_fingerprint(df)).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(g.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
                            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long")
                            .alias("duplicate_rows"))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from kirana.functions.parsing import parse_amount, parse_date
 from kirana.functions.text import float_text, payment_label
-from kirana.operators import ingest, joins, metrics, quality, reconcile, serde
+from kirana.operators import baskets, ingest, joins, metrics, quality, reconcile, serde
 from kirana.schemas import CHARGE_REQUEST_MESSAGE, PRIMARY_KEYS, TABLES
 from kirana.session import run_dir
 from kirana.sources import jdbc
-from kirana.sources.files import read_csv_exports
+from kirana.sources.files import read_csv_exports, write_json
 from kirana.sources.tables import read_table, read_tables, require_tables
 
 DIMENSIONS = ("order_records", "customer_master", "product_catalog")
@@ -102,11 +102,11 @@ def profile_source_tables(spark: SparkSession, tables_dir: str, output_dir: str
     tables = {"customer_master": c, "product_catalog": p, "order_records": o}
     out = output_dir or run_dir(spark, "profile_source_tables")
     profile = quality.source_table_profile(tables, SOURCE_ROLES)
-    profile.write.json(f"{out}/tables")
-    quality.column_profile(tables).write.json(f"{out}/columns")
-    joins.foreign_key_orphans(o, c, p).write.json(f"{out}/orphans")
-    quality.date_range(o).write.json(f"{out}/order_dates")
-    quality.star_schema_checks(o, c, p).write.json(f"{out}/star_schema_checks")
+    write_json(profile, f"{out}/tables")
+    write_json(quality.column_profile(tables), f"{out}/columns")
+    write_json(joins.foreign_key_orphans(o, c, p), f"{out}/orphans")
+    write_json(quality.date_range(o), f"{out}/order_dates")
+    write_json(quality.star_schema_checks(o, c, p), f"{out}/star_schema_checks")
     return spark.read.schema(profile.schema).json(f"{out}/tables")
 
 
@@ -215,7 +215,7 @@ def build_working_dataset(spark: SparkSession, tables_dir: str, output_dir: str
     o, c, p = _star(spark, tables_dir)
     out = output_dir or run_dir(spark, "build_working_dataset")
     report = joins.relationship_checks(o, c, p)
-    report.write.json(f"{out}/report")
+    write_json(report, f"{out}/report")
     written = spark.read.schema(report.schema).json(f"{out}/report")
     if written.where(~F.col("passed")).limit(1).count() == 0:
         joins.working_dataset(o, c, p).write.parquet(f"{out}/working_dataset")
@@ -246,7 +246,7 @@ def joinable_customer_revenue(orders: DataFrame, customers: DataFrame, products:
 
 def _baseline_revenue(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Independent route to the same metrics: both filters on the raw orders, plain double sums."""
-    j = (orders.join(customers.select("customer_id"), "customer_id", "left_semi")
+    j = (joins.known_rows(orders, customers, "customer_id")
          .join(products.select("product_id"), "product_id", "left_semi"))
     return j.groupBy("customer_id").agg(
         F.count("*").cast("long").alias("txn_count"),
@@ -270,7 +270,7 @@ def parallel_customer_revenue(spark: SparkSession, tables_dir: str, output_dir:
     result.orderBy("customer_id").write.parquet(f"{out}/customer_revenue")
     written = spark.read.parquet(f"{out}/customer_revenue")
     validation = reconcile.metric_validation(written, _baseline_revenue(o, c, p))
-    validation.coalesce(1).write.json(f"{out}/validation")
+    write_json(validation.coalesce(1), f"{out}/validation")
     return written
 
 
@@ -326,14 +326,21 @@ def monetization_report(spark: SparkSession, tables_dir: str, output_dir: str |
     """Strategies with their evidence; KPI, payment-mix and top-customer tables written beside."""
     o = _orders(spark, tables_dir)
     out = output_dir or run_dir(spark, "monetization_report")
-    metrics.sales_kpis(o).write.json(f"{out}/kpis")
-    metrics.payment_mix(o).write.json(f"{out}/payment_mix")
-    metrics.top_customers(o, 25).write.json(f"{out}/top_customers")
-    summary = metrics.monetization_summary(o)
-    summary.write.json(f"{out}/strategies")
+    metrics.sales_totals(o).write.parquet(f"{out}/totals")  # the only scan of the orders
+    totals = spark.read.parquet(f"{out}/totals")
+    write_json(metrics.kpis_of(totals), f"{out}/kpis")
+    write_json(metrics.payment_mix_of(totals), f"{out}/payment_mix")
+    write_json(metrics.top_customers_of(totals, 25), f"{out}/top_customers")
+    summary = metrics.monetization_summary_of(totals)
+    write_json(summary, f"{out}/strategies")
     return spark.read.schema(summary.schema).json(f"{out}/strategies")
 
 
+def cross_sell_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every product, the other products most of its buyers also bought."""
+    return baskets.cross_sell(_orders(spark, tables_dir), k)
+
+
 def payment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display label of every distinct payment method value."""
     modes = _orders(spark, tables_dir).select("payment_mode").distinct()
@@ -865,3 +872,15 @@ SELECT 'orders with a readable date', count({ORDER_DAY_SQL}) > 0, count({ORDER_D
 UNION ALL
 SELECT 'orders', count(*) >= 50000, count(*), 'at least 50000' FROM order_records
 """
+
+
+CROSS_SELL_PRODUCTS_SQL = """
+WITH p AS (SELECT DISTINCT customer_id, product_id FROM order_records WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+b AS (SELECT product_id, count(*) AS buyers FROM p GROUP BY product_id),
+c AS (SELECT x.product_id, y.product_id AS other_product_id, count(*) AS common_buyers
+      FROM p x JOIN p y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY common_buyers DESC, other_product_id) AS rank FROM c)
+SELECT r.product_id, other_product_id, rank::INTEGER AS rank, common_buyers, 100.0::DOUBLE * common_buyers / b.buyers AS share_pct,
+       common_buyers::DOUBLE * (SELECT count(DISTINCT customer_id) FROM order_records) / (b.buyers::DOUBLE * o.buyers) AS lift
+FROM r JOIN b USING (product_id) JOIN b o ON o.product_id = other_product_id WHERE rank <= 10
+"""

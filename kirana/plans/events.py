@@ -11,6 +11,7 @@ from kirana.operators import events, quality, reconcile
 from kirana.plans.batch import CUSTOMER_REVENUE_FILLED_SQL, CUSTOMER_REVENUE_SQL
 from kirana.schemas import SALE_EVENT_LOG
 from kirana.session import run_dir
+from kirana.sources.files import write_json
 from kirana.sources.paths import path_exists
 from kirana.sources.tables import read_tables
 
@@ -104,7 +105,7 @@ def replay_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
         spark.read.parquet(f"{out}/late_joining_analytics").agg(F.count(F.lit(1)).cast("long"))
         .scalar().alias("analytics_rows"),
         F.lit(replay_seconds).alias("replay_seconds"))
-    report.write.json(f"{out}/report")
+    write_json(report, f"{out}/report")
     return spark.read.schema(report.schema).json(f"{out}/report").drop("replay_seconds")
 
 

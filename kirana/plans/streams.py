@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kirana.functions.payload import payload_fields
 from kirana.operators import metrics, reconcile
 from kirana.session import run_dir
+from kirana.sources.files import write_json
 from kirana.sources.paths import is_folder
 from kirana.sources.tables import read_tables, require_tables, table_path
 from kirana.streaming import consumers as C
@@ -141,7 +142,7 @@ def reconcile_batch_stream(spark: SparkSession, tables_dir: str, output_dir: str
     stream, _ = run_customer_revenue(spark, _log_stream(spark, tables_dir))
     report = reconcile.reconcile_batch_stream(metrics.customer_revenue(orders), stream)
     out = output_dir or run_dir(spark, "reconcile-batch-stream")
-    report.write.json(f"{out}/report")
+    write_json(report, f"{out}/report")
     written = spark.read.schema(report.schema).json(f"{out}/report")
     if fail_on_mismatch and written.where(F.col("result") != "PASS").limit(1).count():
         raise AssertionError(f"batch and stream disagree: {written.first().asDict()}")

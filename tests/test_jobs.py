@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,3 +74,25 @@ def test_missing_required_field_fails_naming_fields(spark):
                         '"Total_Amount": 1.0}')]
     with pytest.raises(ValueError, match=r"\['payment_method'\].*Customer_ID"):
         events.check_required_fields(log_df(spark, rows))
+
+
+def test_rows_that_differ_only_in_where_a_null_stands_are_no_copies(spark):
+    from kirana.operators.quality import table_profile
+    rows = [(None, "x", [None, "a"], 0.0), ("x", None, ["a"], -0.0), ("x", None, ["a"], 0.0), (None, None, None, None), (None, "x", ["a"], 0.0)]
+    profile = table_profile({"t": spark.createDataFrame(rows, "a string, b string, c array<string>, d double")}).first()
+    assert (profile.rows, profile.duplicate_rows) == (5, 1)
+
+
+def test_rows_with_a_known_key_are_kept_once_each(spark):
+    from kirana.operators.joins import known_rows
+    facts = spark.createDataFrame([("hot", 1)] * 100 + [("new", 2), (None, 3), ("b", 4)], "k string, v int")
+    dimension = spark.createDataFrame([("hot",), ("hot",), ("b",), (None,)], "k string")
+    assert sorted(known_rows(facts, dimension, "k").groupBy("k").count().collect()) == [("b", 1), ("hot", 100)]
+
+
+def test_common_buyers_of_a_customer_who_bought_everything(spark):
+    from kirana.operators.baskets import common_buyers
+    bought = {("all", f"p{i:02}") for i in range(40)} | {(f"c{i}", f"p{j:02}") for i in range(15) for j in range(i, 40, 7)}
+    found = common_buyers(spark.createDataFrame(sorted(bought), "customer_id string, product_id string"), basket_part=6)
+    expected = Counter((a, b) for c, a in bought for d, b in bought if c == d and a < b)
+    assert {(r.one, r.other): r.common_buyers for r in found.collect()} == expected

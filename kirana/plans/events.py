@@ -567,3 +567,19 @@ SELECT event_id, key, s.shard,
 FROM s LEFT JOIN (SELECT shard, max("offset") AS last FROM sale_event_log GROUP BY shard) ends ON ends.shard = s.shard
 WHERE event_id NOT IN (SELECT event_id FROM ({LOG_VIEW_SQL}) WHERE event_id IS NOT NULL)
 """
+
+
+def _string_field(name: str) -> str:
+    """Like :func:`_text_field`, but empty text stays."""
+    return f"""CASE WHEN regexp_matches(payload, '(?i)"{name}": "') THEN regexp_extract(payload, '(?i)"{name}": "([^"]*)"', 1) END"""
+
+
+STREAM_CURRENT_ORDERS_SQL = f"""
+WITH v AS (SELECT {_string_field('Order_ID')} AS order_id, payload, min(struct_pack(shard := shard, "offset" := "offset")) AS place
+           FROM sale_event_log GROUP BY ALL HAVING order_id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY place DESC) AS newest, count(*) OVER (PARTITION BY order_id) AS versions FROM v)
+SELECT order_id, {_string_field('Customer_ID')} AS customer_id, {_string_field('Order_Status')} AS order_status,
+       {_string_field('Payment_Method')} AS payment_method, {_number_field('Total_Amount')} AS total_amount,
+       CAST(trunc({_number_field('Quantity')}) AS BIGINT) AS quantity, versions, place.shard AS shard, place."offset" AS "offset"
+FROM r WHERE newest = 1
+"""

@@ -20,6 +20,7 @@ from kirana.sources.files import write_json
 from kirana.sources.paths import is_folder
 from kirana.sources.tables import read_tables, require_tables, table_path
 from kirana.streaming import consumers as C
+from kirana.streaming.order_table import current_orders, order_versions
 from kirana.streaming.revenue_table import current_revenue, revenue_events
 
 LOG_FILE = "sale_event_log.parquet"
@@ -63,6 +64,12 @@ def stream_replay(spark: SparkSession, tables_dir: str, since: object = None) ->
     return run_customer_revenue(spark, _log_stream(spark, tables_dir), since, "replay")[0]
 
 
+def stream_current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's current state: corrections replace earlier versions, repeated deliveries change nothing."""
+    sink, _ = run_consumer(spark, order_versions(_log_stream(spark, tables_dir)), "current-orders")
+    return current_orders(spark, sink)
+
+
 def stream_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and revenue per payment method kept up to date from the stream."""
     sink, _ = run_consumer(spark, C.kept_events(_log_stream(spark, tables_dir), C.PAYMENT_FIELDS), "payment-mix")

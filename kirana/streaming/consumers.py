@@ -37,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kirana.operators.events import sale_event_view
 from kirana.operators.metrics import finish_revenue, revenue_aggregates
+from kirana.streaming.order_table import update_orders
 from kirana.streaming.revenue_table import update_revenue
 from kirana.schemas import SALE_EVENT_LOG
 
@@ -140,6 +141,8 @@ def _writer_for(kept: DataFrame, sink: str, fmt: str) -> Callable[[DataFrame, in
         return _audit_writer(sink)
     if "placed" in kept.columns:
         return lambda events, batch_id: update_revenue(events, sink, batch_id)
+    if "version" in kept.columns:
+        return lambda versions, batch_id: update_orders(versions, sink, batch_id)
     return _batch_writer(sink, fmt)
 
 
@@ -150,7 +153,8 @@ def start_consumer(kept: DataFrame, sink: str, checkpoint: str, fmt: str = "parq
     A stream keeping ``source_file`` is an audit trail: its sink holds the
     payload of every kept copy as JSON Lines.  A stream of revenue events
     (:func:`kirana.streaming.revenue_table.revenue_events`) updates a table
-    with one row per customer.
+    with one row per customer, one of order versions
+    (:func:`kirana.streaming.order_table.order_versions`) a table of orders.
     """
     w = (kept.writeStream.outputMode("update").foreachBatch(_writer_for(kept, sink, fmt))
          .option("checkpointLocation", checkpoint))

@@ -7,11 +7,9 @@ events and touches only the customers they belong to.  Seldom a lower copy
 arrives after a higher one: then the old copy is looked up among the events
 written before and taken back.
 
-The sink has two parts.  ``events/batch_id=N/at=T`` holds the copies that
-counted from batch ``N`` on.  ``customers/whole_at=G/batch_id=N`` holds the
-current rows of the customers that batch ``N`` changed; every so many batches
-all rows are written, which starts a new ``G``, and the last ``G`` alone is the
-table.  A batch that is run again after a failure replaces its own folders.
+In the sink, ``events/batch_id=N/at=T`` holds the copies that counted from
+batch ``N`` on, and ``customers`` is a table with one current row per customer
+(:mod:`kirana.streaming.keyed_table`).
 """
 
 from __future__ import annotations
@@ -23,15 +21,14 @@ from kirana.functions.money import as_money
 from kirana.operators.events import sale_event_view
 from kirana.operators.metrics import finish_revenue
 from kirana.sources.paths import folder_numbers
+from kirana.streaming.keyed_table import current_rows, update_rows
 
 FIELDS = ["customer_id", "total_amount", "quantity", "rating"]
 EVENTS = "event_id string, customer_id string, total_amount double, quantity long, rating double, batch_id long"
 #: What a customer's row adds up; a null total of no amounts is told from 0 by their number.
 SUMS = ["txn_count", "_revenue", "_amounts", "_quantity", "_quantities", "_rating_sum", "_ratings"]
 TABLE = ("customer_id string, txn_count long, _revenue decimal(38,10), _amounts long, _quantity long, "
-         "_quantities long, _rating_sum decimal(38,10), _ratings long, batch_id long")
-#: A reader combines the rows of this many batches at most.
-BATCHES_PER_WHOLE = 20
+         "_quantities long, _rating_sum decimal(38,10), _ratings long")
 
 
 def revenue_events(log: DataFrame, since: object = None) -> DataFrame:
@@ -68,23 +65,6 @@ def _sums(changes: DataFrame) -> DataFrame:
         total(as_money(F.col("rating")), "decimal(38,10)").alias("_rating_sum"), number("rating").alias("_ratings"))
 
 
-def _rows(spark: SparkSession, table: str, whole_at: int, batches: list[int]) -> DataFrame:
-    """The latest row of every customer in the given batches."""
-    paths = [f"{table}/whole_at={whole_at}/batch_id={n}" for n in batches]
-    written = spark.read.schema(TABLE).option("basePath", f"{table}/whole_at={whole_at}").parquet(*paths)
-    latest = F.max_by(F.struct(*SUMS), "batch_id").alias("row")
-    return written.groupBy("customer_id").agg(latest).select("customer_id", "row.*")
-
-
-def _latest(spark: SparkSession, table: str, before: int | None = None) -> tuple[int, list[int]] | None:
-    """The last complete start of the table and the batches since, of those before a given one."""
-    for start in sorted(folder_numbers(spark, table, "whole_at"), reverse=True):
-        batches = [n for n in folder_numbers(spark, f"{table}/whole_at={start}", "batch_id") if before is None or n < before]
-        if start in batches:
-            return start, sorted(batches)
-    return None
-
-
 def _changes(events: DataFrame, sink: str, batch_id: int) -> DataFrame | None:
     """``change`` (1 or -1) and fields of the copies that start or stop counting; writes the former."""
     spark, folder = events.sparkSession, f"{sink}/events"
@@ -113,31 +93,15 @@ def update_revenue(events: DataFrame, sink: str, batch_id: int) -> None:
     try:
         changes = _changes(events, sink, batch_id)
         if changes is not None:
-            _write_customers(_sums(changes), f"{sink}/customers", batch_id)
+            update_rows(_sums(changes), f"{sink}/customers", batch_id,
+                        lambda rows: rows.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in SUMS]))
     finally:
         events.unpersist()
 
 
-def _write_customers(sums: DataFrame, table: str, batch_id: int) -> None:
-    spark = sums.sparkSession
-    last = _latest(spark, table, batch_id)
-    start = last[0] if last and len(last[1]) < BATCHES_PER_WHOLE else batch_id
-    new = sums
-    if last:
-        before = _rows(spark, table, *last)
-        if start != batch_id:
-            changed = sums.select(F.col("customer_id").alias("changed"))
-            before = before.join(changed, F.col("customer_id").eqNullSafe(F.col("changed")), "left_semi")
-        new = before.unionByName(sums).groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in SUMS])
-    new = new.select("customer_id", *[F.col(c).cast("decimal(38,10)" if c in ("_revenue", "_rating_sum") else "long").alias(c) for c in SUMS])
-    new.write.mode("overwrite").parquet(f"{table}/whole_at={start}/batch_id={batch_id}")
-
-
 def current_revenue(spark: SparkSession, sink: str) -> DataFrame:
     """The table as it is now: one row of metrics per customer with an event."""
-    table = f"{sink}/customers"
-    last = _latest(spark, table)
-    rows = _rows(spark, table, *last) if last else spark.createDataFrame([], TABLE).drop("batch_id")
+    rows = current_rows(spark, f"{sink}/customers", TABLE)
     return finish_revenue(rows.where("txn_count > 0").withColumn(
         "quantity_total", F.when(F.col("_quantities") > 0, F.col("_quantity")))
         .withColumn("_revenue", F.when(F.col("_amounts") > 0, F.col("_revenue")))

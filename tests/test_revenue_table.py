@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kirana.schemas import SALE_EVENT_LOG
 from kirana.streaming import consumers as C
-from kirana.streaming import revenue_table
+from kirana.streaming import keyed_table, revenue_table
 from kirana.streaming.revenue_table import current_revenue, revenue_events
 
 
@@ -36,11 +36,11 @@ def run(spark, folder, sink, checkpoint):
 
 
 def test_one_current_row_per_customer_after_every_restart(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(revenue_table, "BATCHES_PER_WHOLE", 3)
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_WHOLE", 2)
     folder, sink, checkpoint = (str(tmp_path / name) for name in ("log", "sink", "checkpoint"))
     rows = made_up_log(1, 40)
-    for part in range(8):
-        log = spark.createDataFrame(rows[part::8], "shard int, offset long, key string, payload string").withColumn(
+    for part in range(6):
+        log = spark.createDataFrame(rows[part::6], "shard int, offset long, key string, payload string").withColumn(
             "appended_at", F.lit(None).cast("timestamp_ntz"))
         log.coalesce(1).write.mode("append").parquet(folder)
         if part % 2:  # two files, so two batches, and a restart each time
@@ -49,7 +49,7 @@ def test_one_current_row_per_customer_after_every_restart(spark, tmp_path, monke
             expected = C.customer_revenue_of(C.kept_events(batch, C.REVENUE_FIELDS))
             found = current_revenue(spark, sink)
             assert found.columns == expected.columns and rows_of(found) == rows_of(expected)
-    assert len(list((tmp_path / "sink" / "customers").glob("whole_at=*"))) == 3  # the table was written whole at batches 0, 3 and 6
+    assert len(list((tmp_path / "sink" / "customers").glob("whole_at=*"))) == 3  # the table was written whole at batches 0, 2 and 4
 
 
 def test_a_batch_run_again_and_a_clock_set_back_change_nothing(spark, tmp_path):

@@ -19,6 +19,9 @@ CASES = {
     "payment_mix": (batch.payment_mix, batch.PAYMENT_MIX_SQL, False),
     "top_customers": (batch.top_customers, batch.TOP_CUSTOMERS_SQL, False),
     "monetization_report": (batch.monetization_report, batch.MONETIZATION_REPORT_SQL, False),
+    "cross_sell_products": (batch.cross_sell_products, batch.CROSS_SELL_PRODUCTS_SQL, False),
+    "backfill_missing_events": (events.backfill_missing_events, events.BACKFILL_MISSING_EVENTS_SQL, False),
+    "stream_current_orders": (streams.stream_current_orders, events.STREAM_CURRENT_ORDERS_SQL, False),
     "payment_labels": (batch.payment_labels, batch.PAYMENT_LABELS_SQL, False),
     "order_date_range": (batch.order_date_range, batch.ORDER_DATE_RANGE_SQL, False),
     "parse_order_dates": (batch.parse_order_dates, batch.PARSE_ORDER_DATES_SQL, False),

@@ -16,10 +16,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.plans import batch, events, serde, streams, timeseries
+from kirana.plans import batch, corrections, events, handover, serde, streams, timeseries
 from kirana.session import build_session
 
-MODULES = (batch, timeseries, events, streams, serde)
+MODULES = (batch, timeseries, handover, events, corrections, streams, serde)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

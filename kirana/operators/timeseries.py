@@ -103,3 +103,30 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
         F.coalesce(then["customers"], none).alias("active_customers"),
         (F.lit(100.0) * F.coalesce(then["customers"], none) / size).alias("retention_pct"),
         F.coalesce(then["orders"], none).alias("orders"), F.coalesce(then["revenue"], F.lit(0.0)).alias("revenue"))
+
+
+def customer_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each customer's successive homes as dated periods, with the orders and revenue of each.
+
+    A period runs from one registration date to the day before the next; of
+    several homes registered on one day the smallest (city, state) counts.
+    Orders before the first registration belong to the first period; those
+    without a readable day or a known customer are left out.
+    """
+    homes = (customers.where(F.col("customer_id").isNotNull() & F.col("registration_date").isNotNull())
+             .groupBy("customer_id", F.col("registration_date").alias("valid_from"))
+             .agg(F.min(F.struct("city", "state")).alias("home")))
+    by_customer = Window.partitionBy("customer_id").orderBy("valid_from")  # one row per registration day
+    periods = homes.select("customer_id", "valid_from", F.date_sub(F.lead("valid_from").over(by_customer), 1).alias("valid_to"),
+                           "home.city", "home.state")
+    # a hot customer is one row per day before anything is joined
+    days = (_dated(orders).groupBy("customer_id", F.col("_day").alias("order_day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(as_money(F.col("total_amount"))).alias("amount")))
+    starts = homes.groupBy("customer_id").agg(F.sort_array(F.collect_list("valid_from")).alias("starts"))
+    begun = F.array_max(F.filter("starts", lambda start: start <= F.col("order_day")))
+    credited = (days.join(starts, "customer_id")
+                .groupBy("customer_id", F.coalesce(begun, F.col("starts")[0]).alias("valid_from"))
+                .agg(F.sum("n").alias("n"), F.sum("amount").cast("double").alias("revenue")))
+    return periods.join(credited, ["customer_id", "valid_from"], "left").select(
+        "customer_id", "valid_from", "valid_to", "city", "state", F.coalesce("n", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"))

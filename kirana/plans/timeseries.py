@@ -34,6 +34,12 @@ def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.customer_cohorts(read_tables(spark, tables_dir, "order_records")[0])
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers' successive homes as dated periods, each with the orders and revenue of its days."""
+    customers, orders = read_tables(spark, tables_dir, "customer_master", "order_records")
+    return timeseries.customer_history(customers, orders)
+
+
 # Reference SQL (DuckDB dialect) of the jobs above, used by the test suite.
 
 ORDER_DAY_SQL = ("CASE WHEN regexp_full_match(trim(order_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
@@ -102,3 +108,16 @@ SELECT cohort_month, k::INTEGER AS months_since, cohort_size, coalesce(active, 0
        coalesce(revenue, 0) AS revenue
 FROM g LEFT JOIN a USING (cohort_month, k)
 """
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH h AS (SELECT customer_id, registration_date AS valid_from, min(struct_pack(city := city, state := state)) AS home
+           FROM customer_master WHERE customer_id IS NOT NULL AND registration_date IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, lead(valid_from) OVER w - 1 AS valid_to, row_number() OVER w = 1 AS earliest FROM h
+      WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)),
+o AS (SELECT customer_id, {ORDER_DAY_SQL} AS day, total_amount FROM order_records)
+SELECT p.customer_id, valid_from::DATE AS valid_from, valid_to::DATE AS valid_to, home.city AS city, home.state AS state,
+       count(o.day)::BIGINT AS orders, coalesce(sum(CAST(total_amount AS DECIMAL(38,10)))::DOUBLE, 0) AS revenue
+FROM p LEFT JOIN o ON o.customer_id = p.customer_id AND o.day IS NOT NULL
+                  AND (earliest OR o.day >= valid_from) AND (valid_to IS NULL OR o.day <= valid_to)
+GROUP BY ALL
+"""

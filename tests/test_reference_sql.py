@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kirana.plans import batch, events, streams, timeseries
+from kirana.plans import batch, corrections, events, handover, streams, timeseries
 from tests.compare import compare_with_sql
 from tests.conftest import duck_views
 
@@ -30,6 +30,11 @@ CASES = {
     "conform_charge_requests": (batch.conform_charge_requests, batch.CONFORM_CHARGE_REQUESTS_SQL, False),
     "charge_ids": (batch.charge_ids, batch.CHARGE_IDS_SQL, False),
     "charge_ledger": (batch.charge_ledger, batch.CHARGE_LEDGER_SQL, False),
+    "customer_history": (timeseries.customer_history, timeseries.CUSTOMER_HISTORY_SQL, False),
+    "export_customer_revenue": (handover.export_customer_revenue, handover.EXPORT_CUSTOMER_REVENUE_SQL, False),
+    "balanced_order_layout": (handover.balanced_order_layout, handover.BALANCED_ORDER_LAYOUT_SQL, False),
+    "repair_audit_trail": (corrections.repair_audit_trail, corrections.REPAIR_AUDIT_TRAIL_SQL, False),
+    "net_revenue_statement": (corrections.net_revenue_statement, corrections.NET_REVENUE_STATEMENT_SQL, False),
     "customer_cohorts": (timeseries.customer_cohorts, timeseries.CUSTOMER_COHORTS_SQL, False),
     "project_customer_dimension": (batch.project_customer_dimension, batch.PROJECT_CUSTOMER_DIMENSION_SQL, False),
     "star_join": (batch.star_join, batch.STAR_JOIN_SQL, False),

@@ -174,7 +174,7 @@ def test_top_matches_equal_brute_force(spark):
     rows = [(i, rng.normal(size=8).round(1).tolist()) for i in range(300)]
     rows += [(300, None), (350, [float("nan")] * 8), (400, [None] * 8)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = topk.top_matches(vectors.where("vec_id % 50 = 0"), vectors, block=16, pack_rows=64, query_rows=4).collect()
+    found = topk.top_matches(vectors, "vec_id % 50 = 0", block=16, pack_rows=64, query_rows=4).collect()
     matrix = np.array([np.floor(256 * np.array(v)) for _, v in rows[:300]], dtype=np.int64)
     expected = set()
     for q in range(0, 300, 50):
@@ -184,6 +184,22 @@ def test_top_matches_equal_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_repeated_ids_have_matches_of_their_own(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i // 2, rng.integers(-3, 4, size=6 if i % 3 else 4).astype(float).tolist(), i) for i in range(240)]
+    rows += [(50, rows[100][1], 500), (None, [1.0], 501), (7, [], 502)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, asked long").repartition(5)
+    found = topk.top_matches(vectors, "vec_id % 50 = 0", k=3, block=8, pack_rows=32, query_rows=3)
+    matrix = np.array([[256 * x for x in v] + [0] * (6 - len(v)) for _, v, _ in rows[:241]], dtype=np.int64)
+    ids, expected = np.array([i for i, _, _ in rows[:241]]), []
+    for q in np.flatnonzero(ids % 50 == 0):
+        score = matrix @ matrix[q]
+        best = [i for i in np.lexsort((ids, -score)) if i != q][:3]
+        expected += [(int(ids[q]), n, int(ids[i]), int(score[i])) for n, i in enumerate(best, start=1)]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+    assert "CartesianProduct" in found._jdf.queryExecution().toString()  # no pack is shuffled or broadcast
+
+
 def test_boilerplate_lines_go_and_others_stay(spark):
     shared = "subscribe to our letter today"
     rows = [(i, f"own line number {i} of this text\n{shared}\nshort", f"site{i % 12}") for i in range(24)]
@@ -247,7 +263,7 @@ def test_empty_tables_give_empty_results(spark, ranks):
     assert substring_dedup.without_repeats(empty).count() == pii.personal_data(empty).count() == 0
     assert line_dedup.without_boilerplate(empty).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
-    assert topk.top_matches(vectors, vectors).count() == 0
+    assert topk.top_matches(vectors, "true").count() == 0
     assert transcripts.parse_transcripts(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 from kirana.llm.bpe import encode_texts, merged_by_ranks, vocabulary
 from kirana.llm.shared import map_batches, read_table, small_batches, stored
 
+#: Target shares count in billionths.
+SHARE_UNITS = 10**9
+
 
 def source_queues(documents: DataFrame, rank_file: str, end_id: int) -> DataFrame:
     """Tokenise every document and line it up in its source's queue.
@@ -47,21 +52,61 @@ def source_queues(documents: DataFrame, rank_file: str, end_id: int) -> DataFram
                                             "doc_tokens long, ids binary")
 
 
+class Turns:
+    """How far queues have got that send tokens by fixed weights until each runs dry.
+
+    At time ``t`` a queue has sent ``weight * t`` tokens, or all it had.  When
+    a queue runs dry the others share its place by their own weights.
+    """
+
+    def __init__(self, totals: list[int], weights: list[int]):
+        self.totals, self.weights, self.tokens = totals, weights, sum(totals)
+        self.order = sorted(range(len(totals)), key=lambda i: Fraction(totals[i], weights[i]))
+        self.dry, self.active = [0], [sum(weights)]  # tokens of dry queues, and weights of the others, by their number
+        for i in self.order:
+            self.dry.append(self.dry[-1] + totals[i])
+            self.active.append(self.active[-1] - weights[i])
+        self.dry_times = [totals[i] / weights[i] for i in self.order]
+
+    def sent(self, tokens: int) -> list[int]:
+        """Whole tokens that each queue has sent when so many have been sent in all."""
+        def ran_dry(n: int) -> bool:
+            i = self.order[n]
+            return (tokens - self.dry[n]) * self.weights[i] >= self.active[n] * self.totals[i]
+
+        n = bisect_left(range(len(self.order)), True, key=lambda n: not ran_dry(n))
+        out = self.totals.copy()
+        for i in self.order[n:]:
+            out[i] = self.weights[i] * (tokens - self.dry[n]) // self.active[n]
+        return out
+
+    def sent_in_all(self, queue: int, tokens: int) -> float:
+        """About how many tokens have been sent in all when a queue has sent so many."""
+        time = tokens / self.weights[queue]
+        n = bisect_left(self.dry_times, time)
+        return self.dry[n] + self.active[n] * time
+
+
 class Mixture:
     """Deficit round-robin over the source queues, in closed form.
 
-    In every window each queue may send its share of the window's tokens.
-    The share is rarely whole, so what a queue could not send is its deficit
-    and adds to the next window's turn: after ``w`` windows it has sent the
-    whole part of ``w`` shares.  That makes the position of any token in the
-    output a sum over the sources, with no pass over earlier documents.
+    In every window each queue may send its share of the window's tokens: its
+    target share, or the corpus's own.  The share is rarely whole, so what a
+    queue could not send is its deficit and adds to the next window's turn:
+    after ``w`` windows it has sent the whole part of ``w`` shares.  That makes
+    the position of any token in the output a sum over the sources, with no
+    pass over earlier documents.  Queues without a target follow when all
+    others have run dry.
     """
 
-    def __init__(self, totals: list[int], window_tokens: int, sequence_tokens: int):
-        self.totals, self.size = np.array(totals, dtype=np.int64), sequence_tokens
-        self.tokens = int(self.totals.sum())
+    def __init__(self, totals: list[int], window_tokens: int, sequence_tokens: int, targets: list[float] | None = None):
+        self.size, self.window, self.tokens, self.known = sequence_tokens, window_tokens, sum(totals), {}
         self.windows = max(1, -(-self.tokens // window_tokens))
-        self.whole, self.rest = np.divmod(self.totals, self.windows)
+        weights = totals if targets is None else [round(share * SHARE_UNITS) for share in targets]
+        first = [i for i, weight in enumerate(weights) if weight > 0]
+        last = [i for i, weight in enumerate(weights) if weight <= 0]
+        self.groups = [(queues, Turns([totals[i] for i in queues], [by[i] for i in queues]))
+                       for queues, by in ((first, weights), (last, totals)) if queues]
         tail = self.tokens % sequence_tokens
         # the last tokens fill sequences whose lengths are powers of two, which need no padding
         sizes = [1 << b for b in range(tail.bit_length() - 1, -1, -1) if tail >> b & 1]
@@ -69,12 +114,31 @@ class Mixture:
 
     def sent(self, windows: int) -> np.ndarray:
         """Tokens each queue has sent after so many windows."""
-        return self.whole * windows + self.rest * windows // self.windows
+        if windows not in self.known:
+            if len(self.known) >= 4096:
+                self.known.clear()
+            out = np.zeros(sum(len(queues) for queues, _ in self.groups), dtype=np.int64)
+            tokens = min(windows * self.window, self.tokens)
+            for queues, turns in self.groups:
+                out[queues] = turns.sent(min(tokens, turns.tokens))
+                tokens = max(0, tokens - turns.tokens)
+            self.known[windows] = out
+        return self.known[windows]
+
+    def _window(self, queue: int, start: int) -> int:
+        """About the window in which a token of a queue is sent."""
+        before = 0
+        for queues, turns in self.groups:
+            if queue in queues:
+                place = before + turns.sent_in_all(queues.index(queue), start)
+                return min(self.windows - 1, int(place / self.window))
+            before += turns.tokens
+        raise KeyError(queue)
 
     def pieces(self, queue: int, start: int, length: int) -> list[tuple[int, int, int, int]]:
         """``(start in the document, length, sequence, offset)`` of a document at ``start`` of its queue."""
         out, done = [], 0
-        window = min(self.windows - 1, int(start * self.windows // max(1, int(self.totals[queue]))))
+        window = self._window(queue, start)
         while done < length:
             sent, after = self.sent(window), self.sent(window + 1)
             if after[queue] <= start + done:
@@ -103,11 +167,14 @@ class Mixture:
 
 
 def pack_documents(documents: DataFrame, rank_file: str, sequence_tokens: int = 2048,
-                   window_sequences: int = 64, end_id: int = 1) -> DataFrame:
+                   window_sequences: int = 64, end_id: int = 1,
+                   targets: Mapping[str | None, float] | None = None) -> DataFrame:
     """Every document's tokens, each followed by ``end_id``, laid out in full sequences.
 
-    All tokens are packed exactly once, so the mixture that every window of
-    ``window_sequences`` can hold is the corpus's own share of each source.
+    ``targets`` gives sources their proportions of the tokens in every window
+    of ``window_sequences``; by default each has its own share of the corpus.
+    All tokens are packed exactly once: when a source runs dry the others keep
+    their proportions to each other, and sources without a target come last.
     Documents are cut only where a sequence, or their source's turn in a
     window, ends.  Returns one row per piece with the CRC-32 of its ids.
 
@@ -125,7 +192,8 @@ def pack_documents(documents: DataFrame, rank_file: str, sequence_tokens: int =
                     "queue-starts")
     totals = starts.groupBy("queue").agg(F.sum("tokens").alias("tokens")).orderBy("queue").collect()
     number = {row.queue: i for i, row in enumerate(totals)}
-    mixture = Mixture([row.tokens for row in totals], sequence_tokens * window_sequences, sequence_tokens)
+    mixture = Mixture([row.tokens for row in totals], sequence_tokens * window_sequences, sequence_tokens,
+                      None if targets is None else [targets.get(row.queue, 0.0) for row in totals])
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -85,6 +85,44 @@ def test_packing_keeps_every_token_once_and_fills_sequences(documents, ranks):
     assert all(n == 64 or n & (n - 1) == 0 for n in filled.values())
 
 
+def test_windows_meet_target_proportions_while_sources_last(spark, ranks):
+    rows = [(i, "word " * (20 + i % 7), ("web", "books", "code", None)[i % 4]) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    targets = {"web": 3, "books": 1, "code": 1}
+    pieces = packing.pack_documents(documents, ranks, 64, 4, targets=targets).collect()
+    sent, source = {}, {i: s for i, _, s in rows}
+    for r in pieces:  # 64 divides a window, so pieces of full sequences lie in one
+        sent.setdefault(r.sequence_id // 4, Counter())[source[r.doc_id]] += r.length
+    total, every = Counter(), Counter()
+    for window in sent.values():
+        every.update(window)
+    for number, window in sorted(sent.items()):
+        total.update(window)
+        if total["web"] == every["web"]:
+            break
+        assert all(abs(total[s] - (number + 1) * 256 * share / 5) <= 4 for s, share in targets.items()) and not total[None]
+    assert number > 5 and every.keys() == {"web", "books", "code", None}
+    last = max(r.sequence_id for r in pieces if source[r.doc_id] is not None)
+    assert min(r.sequence_id for r in pieces if source[r.doc_id] is None) >= last - 4
+    whole = {r.doc_id: r.doc_tokens for r in pieces}
+    assert sum(whole.values()) == sum(r.length for r in pieces) and len(whole) == len(rows)
+
+
+def test_mixtures_send_every_token_once():
+    rng = random.Random(8)
+    for _ in range(60):
+        totals = [rng.choice([1, 7, rng.randint(1, 4000)]) for _ in range(rng.randint(1, 6))]
+        targets = rng.choice([None, [rng.choice([0.0, 0.2, 1.0, rng.random()]) for _ in totals]])
+        mixture, places = packing.Mixture(totals, 64, 16, targets), []
+        for queue, total in enumerate(totals):
+            start = 0
+            while start < total:
+                length = min(total - start, rng.randint(1, 90))
+                places += [(s, o + i) for _, n, s, o in mixture.pieces(queue, start, length) for i in range(n)]
+                start += length
+        assert len(set(places)) == len(places) == sum(totals)
+
+
 def test_suffix_order_finds_repeated_strings():
     rng = random.Random(3)
     for trial in range(40):

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.operators import timeseries
+from kirana.operators import repurchase, timeseries
 from kirana.sources.tables import read_tables
 
 
@@ -40,6 +42,11 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.customer_history(customers, orders)
 
 
+def repurchase_scores(spark: SparkSession, tables_dir: str, horizon: int = 90, as_of: dt.date | None = None) -> DataFrame:
+    """Each customer's chance to buy again within ``horizon`` days, so that retention offers reach those about to leave."""
+    return repurchase.repurchase_scores(read_tables(spark, tables_dir, "order_records")[0], horizon, as_of)
+
+
 # Reference SQL (DuckDB dialect) of the jobs above, used by the test suite.
 
 ORDER_DAY_SQL = ("CASE WHEN regexp_full_match(trim(order_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "

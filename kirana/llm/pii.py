@@ -38,6 +38,11 @@ CUES = frozenset("""account api call card contact contacto correo courriel credi
 key mail mobile number passwd passwort password phone secret tarjeta tel telefon telefono telephone token""".split())
 
 
+#: Span lengths between which the classifier tells spans apart, and the number of looks that gives.
+LENGTHS = (8, 12, 20)
+LOOKS = (len(LENGTHS) + 1) * 3 * 2
+
+
 def _luhn(digits: str) -> bool:
     total = sum(int(d) for d in digits[-1::-2])
     return (total + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
@@ -83,8 +88,17 @@ def loose_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def look(span: str) -> int:
+    """What a span itself looks like, as one number below :data:`LOOKS`: its length, share of digits and variety."""
+    digits = sum(c.isdigit() for c in span)
+    length = bisect_left(LENGTHS, len(span))
+    share = 0 if not digits else 1 if 2 * digits < len(span) else 2
+    varied = 2 * len(set(span)) > min(len(span), 20)
+    return (length * 3 + share) * 2 + varied
+
+
 def votes(text: str, kind: int, start: int, end: int, base: bool) -> int:
-    """The three labelers' votes (0 no, 1 abstains, 2 yes) with kind and base rule, as one number.
+    """The three labelers' votes (0 no, 1 abstains, 2 yes) with kind, base rule and look, as one number.
 
     The regex labeler trusts strict forms; the gazetteer knows words that
     announce personal data; the context labeler wants a span that stands
@@ -97,7 +111,7 @@ def votes(text: str, kind: int, start: int, end: int, base: bool) -> int:
     named = 2 if any(w in CUES for w in before[-4:]) else 1
     edges = text[max(0, start - 1):start] + text[end:end + 1]
     alone = 0 if any(c.isalnum() or c in "/_#" for c in edges) else 2
-    return (((kind * 2 + base) * 3 + shape) * 3 + named) * 3 + alone
+    return ((((kind * 2 + base) * 3 + shape) * 3 + named) * 3 + alone) * LOOKS + look(span)
 
 
 def candidate_spans(text: str) -> list[tuple[int, int, int, bool, int]]:
@@ -114,18 +128,20 @@ def candidate_spans(text: str) -> list[tuple[int, int, int, bool, int]]:
 
 
 def accepted_patterns(counts: dict[int, int], steps: int = 50) -> list[int]:
-    """Vote patterns that mark personal data, from how often each pattern occurs.
+    """Patterns of votes and looks that mark personal data, from how often each pattern occurs.
 
     Expectation-maximisation estimates each labeler's reliability without
     labels (starting from the majority vote); its probabilities then train a
-    logistic classifier on votes and kind, which decides.
+    logistic classifier on the votes, the kind and the look of a span, which
+    decides.  So a span that no labeler is sure of goes with those it looks
+    like.
     """
     if not counts:
         return []
     codes = np.array(sorted(counts))
     weight = np.array([counts[c] for c in codes.tolist()], dtype=np.float64)
-    ballots = np.stack([codes // 9 % 3, codes // 3 % 3, codes % 3], axis=1)
-    kind = codes // 54
+    voted, seen = np.divmod(codes, LOOKS)
+    ballots = np.stack([voted // 9 % 3, voted // 3 % 3, voted % 3], axis=1)
     truth = np.clip(0.5 + (ballots - 1).sum(axis=1) / 6, 0.05, 0.95)
     onehot = np.eye(3)[ballots]
     for _ in range(steps):
@@ -134,7 +150,8 @@ def accepted_patterns(counts: dict[int, int], steps: int = 50) -> list[int]:
         no = np.einsum("n,nlv->lv", weight * (1 - truth), onehot) + 1
         odds = np.log(yes / yes.sum(axis=1, keepdims=True)) - np.log(no / no.sum(axis=1, keepdims=True))
         truth = 1 / (1 + np.exp(-(np.log(prior / (1 - prior)) + np.einsum("nlv,lv->n", onehot, odds))))
-    inputs = np.concatenate([onehot.reshape(len(codes), -1), np.eye(len(KINDS))[kind]], axis=1)
+    looks = [np.eye(len(LENGTHS) + 1)[seen // 6], np.eye(3)[seen // 2 % 3], np.eye(2)[seen % 2]]
+    inputs = np.concatenate([onehot.reshape(len(codes), -1), np.eye(len(KINDS))[voted // 54], *looks], axis=1)
     share, beta = weight / weight.sum(), np.zeros(inputs.shape[1])
     for _ in range(2000):
         guess = 1 / (1 + np.exp(-inputs @ beta))
@@ -157,7 +174,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
 
 
 def fit_patterns(candidates: DataFrame) -> list[int]:
-    """Accepted vote patterns of a corpus; the driver sees one count per pattern (270 at most)."""
+    """Accepted vote patterns of a corpus; the driver sees one count per pattern (a few thousand at most)."""
     counted = candidates.select(F.explode("spans.pattern").alias("pattern")).groupBy("pattern").count()
     return accepted_patterns({r["pattern"]: r["count"] for r in counted.collect()})
 

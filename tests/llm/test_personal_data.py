@@ -40,3 +40,16 @@ def test_a_long_text_full_of_personal_data_takes_seconds():
     started = time.monotonic()
     assert len(pii.candidate_spans(text)) >= 75_000
     assert time.monotonic() - started < 20
+
+
+def test_unsure_spans_go_with_those_they_look_like():
+    def pattern(votes: tuple[int, int, int], span: str) -> int:
+        shape, named, alone = votes
+        return (((4 * 2 * 3 + shape) * 3 + named) * 3 + alone) * pii.LOOKS + pii.look(span)
+
+    key, word = "q7Zp4x9TnB2mK8vLw3Rd", "aaaaaaaa"  # made up for the test
+    counts = {pattern((2, 2, 2), key): 500, pattern((0, 1, 0), word): 500, pattern((2, 1, 0), key): 20, pattern((2, 1, 0), word): 20}
+    accepted = pii.accepted_patterns(counts)
+    assert pattern((2, 2, 2), key) in accepted and pattern((0, 1, 0), word) not in accepted
+    assert pii.accepted_patterns({}) == []
+    assert len({pii.look(s) for s in (key, word, "555-010-2233", "a" * 30)}) == 4 and pii.look("9876543210" * 9) < pii.LOOKS

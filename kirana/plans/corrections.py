@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import corrections
-from kirana.plans.events import COMMITTED_SQL, KEPT_EVENTS_SQL, _number_field, _string_field
+from kirana.plans.events import COMMITTED_SQL, KEPT_EVENTS_SQL, number_field, string_field
 from kirana.session import run_dir
 from kirana.sources.files import write_json
 from kirana.sources.tables import read_tables
@@ -40,7 +40,7 @@ def net_revenue_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 REPAIR_AUDIT_TRAIL_SQL = f"""
 WITH kept AS (SELECT * FROM audit_trail QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY line_no) = 1),
-lost AS (SELECT k.*, {_string_field('Order_ID')} AS ordered, {_string_field('Customer_ID')} AS customer
+lost AS (SELECT k.*, {string_field('Order_ID')} AS ordered, {string_field('Customer_ID')} AS customer
          FROM ({KEPT_EVENTS_SQL}) k JOIN ({COMMITTED_SQL}) c ON c.shard = k.shard AND c.consumer_group = 'audit-writer'
          WHERE k."offset" < c.committed_offset AND k.event_id NOT IN (SELECT event_id FROM audit_trail))
 SELECT line_no, event_id, order_id, customer_id, total_amount, false AS restored FROM kept
@@ -50,9 +50,9 @@ SELECT (SELECT coalesce(max(line_no) + 1, 0) FROM audit_trail) + row_number() OV
 """
 
 NET_REVENUE_STATEMENT_SQL = f"""
-WITH r AS (SELECT shard, "offset", payload, {_string_field('Order_ID')} AS order_id, {_string_field('Order_Status')} AS status,
-                  CAST(coalesce({_number_field('Total_Amount')}, 0) AS DECIMAL(28,10)) AS amount,
-                  CAST(date_trunc('month', try_strptime({_string_field('event_time')}, '%Y-%m-%dT%H:%M:%S')) AS DATE) AS order_month
+WITH r AS (SELECT shard, "offset", payload, {string_field('Order_ID')} AS order_id, {string_field('Order_Status')} AS status,
+                  CAST(coalesce({number_field('Total_Amount')}, 0) AS DECIMAL(28,10)) AS amount,
+                  CAST(date_trunc('month', try_strptime({string_field('event_time')}, '%Y-%m-%dT%H:%M:%S')) AS DATE) AS order_month
            FROM sale_event_log),
 v AS (SELECT *, row_number() OVER (PARTITION BY order_id, payload ORDER BY shard, "offset") AS copy,
              min(struct_pack(s := shard, o := "offset")) OVER (PARTITION BY order_id, payload) AS place FROM r WHERE order_id IS NOT NULL),

@@ -235,7 +235,7 @@ def _text_field(name: str) -> str:
     return f"""nullif(regexp_extract(payload, '(?i)"{name}": "([^"]*)"', 1), '')"""
 
 
-def _number_field(name: str) -> str:
+def number_field(name: str) -> str:
     raw = f"""regexp_extract(payload, '(?i)"{name}": "?([^",}}]*)"?[,}}]', 1)"""
     return (f"CASE WHEN regexp_full_match(trim({raw}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
             f" THEN CAST(trim({raw}) AS DOUBLE) END")
@@ -244,8 +244,8 @@ def _number_field(name: str) -> str:
 LOG_VIEW_SQL = f"""
 SELECT shard, "offset", payload, {_text_field('event_id')} AS event_id,
        {_text_field('Customer_ID')} AS customer_id, {_text_field('Order_ID')} AS order_id,
-       {_number_field('Total_Amount')} AS total_amount, {_number_field('Quantity')} AS quantity,
-       {_number_field('Rating')} AS rating,
+       {number_field('Total_Amount')} AS total_amount, {number_field('Quantity')} AS quantity,
+       {number_field('Rating')} AS rating,
        coalesce({_text_field('Payment_Method')}, {_text_field('mechanism')}, 'Unknown') AS payment_method,
        try_strptime({_text_field('event_time')}, '%Y-%m-%dT%H:%M:%S') AS event_time
 FROM sale_event_log
@@ -569,17 +569,17 @@ WHERE event_id NOT IN (SELECT event_id FROM ({LOG_VIEW_SQL}) WHERE event_id IS N
 """
 
 
-def _string_field(name: str) -> str:
+def string_field(name: str) -> str:
     """Like :func:`_text_field`, but empty text stays."""
     return f"""CASE WHEN regexp_matches(payload, '(?i)"{name}": "') THEN regexp_extract(payload, '(?i)"{name}": "([^"]*)"', 1) END"""
 
 
 STREAM_CURRENT_ORDERS_SQL = f"""
-WITH v AS (SELECT {_string_field('Order_ID')} AS order_id, payload, min(struct_pack(shard := shard, "offset" := "offset")) AS place
+WITH v AS (SELECT {string_field('Order_ID')} AS order_id, payload, min(struct_pack(shard := shard, "offset" := "offset")) AS place
            FROM sale_event_log GROUP BY ALL HAVING order_id IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY place DESC) AS newest, count(*) OVER (PARTITION BY order_id) AS versions FROM v)
-SELECT order_id, {_string_field('Customer_ID')} AS customer_id, {_string_field('Order_Status')} AS order_status,
-       {_string_field('Payment_Method')} AS payment_method, {_number_field('Total_Amount')} AS total_amount,
-       CAST(trunc({_number_field('Quantity')}) AS BIGINT) AS quantity, versions, place.shard AS shard, place."offset" AS "offset"
+SELECT order_id, {string_field('Customer_ID')} AS customer_id, {string_field('Order_Status')} AS order_status,
+       {string_field('Payment_Method')} AS payment_method, {number_field('Total_Amount')} AS total_amount,
+       CAST(trunc({number_field('Quantity')}) AS BIGINT) AS quantity, versions, place.shard AS shard, place."offset" AS "offset"
 FROM r WHERE newest = 1
 """

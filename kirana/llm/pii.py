@@ -201,7 +201,8 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the number of base spans of each kind, their digest, and all spans as text."""
     found = personal_data(read_table(spark, folder, "documents"))
     base = F.filter("spans", lambda s: s["base"])
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    kinds = base["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
               for k, name in enumerate(KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"),
                         _written(F.col("spans")).alias("spans"))

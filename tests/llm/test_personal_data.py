@@ -30,6 +30,15 @@ def test_base_spans_of_all_kinds_equal_plain_patterns():
         assert set(pii.base_spans(text)) == plain_spans(text), text
 
 
+def test_report_counts_the_base_spans_of_each_kind(spark, tmp_path):
+    email, ip, card, phone = "ann@mail.example.com", "10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010-2233"
+    texts = [None, "nothing", email, ip, card, phone, f"{ip}, {ip}, {ip}", f"{phone}; {phone}; {card}; {email}"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    counts = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in pii.personal_data_report(spark, str(tmp_path)).collect()}
+    assert counts == {0: (0, 0, 0, 0), 1: (0, 0, 0, 0), 2: (1, 0, 0, 0), 3: (0, 1, 0, 0), 4: (0, 0, 1, 0), 5: (0, 0, 0, 1),
+                      6: (0, 3, 0, 0), 7: (1, 0, 1, 2)}
+
+
 def test_long_runs_of_digits_are_no_address_and_no_error():
     assert pii.base_spans("0" * 5000 + ".1.1.1") == [(1, 0, 5006)]
     assert pii.base_spans("9" * 5000 + ".1.1.1") == []

@@ -42,11 +42,13 @@ def known_rows(facts: DataFrame, dimension: DataFrame, key: str, parts: int = 32
     """The rows of ``facts`` whose key the dimension has.
 
     Each key's rows are dealt out to ``parts`` tasks and the dimension's keys
-    go to all of them, so a key with very many rows fills no task.
+    go to all of them, so a key with very many rows fills no task.  The
+    keys are dealt out as well, never broadcast: the planner takes them for
+    as few as before they were repeated.
     """
     salted = facts.withColumn("_part", (F.monotonically_increasing_id() % parts).cast("int"))
     keys = dimension.select(key).distinct().select(key, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
-    return salted.join(keys, [key, "_part"], "left_semi").drop("_part")
+    return salted.join(keys.hint("merge"), [key, "_part"], "left_semi").drop("_part")
 
 
 def project_customer_dimension(customers: DataFrame) -> DataFrame:

@@ -90,6 +90,13 @@ def test_rows_with_a_known_key_are_kept_once_each(spark):
     assert sorted(known_rows(facts, dimension, "k").groupBy("k").count().collect()) == [("b", 1), ("hot", 100)]
 
 
+def test_keys_repeated_for_every_part_are_not_broadcast(spark, capsys):
+    from kirana.operators.joins import known_rows
+    known_rows(spark.range(1000), spark.range(500), "id").explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and "Broadcast" not in plan
+
+
 def test_common_buyers_of_a_customer_who_bought_everything(spark):
     from kirana.operators.baskets import common_buyers
     bought = {("all", f"p{i:02}") for i in range(40)} | {(f"c{i}", f"p{j:02}") for i in range(15) for j in range(i, 40, 7)}

@@ -4,8 +4,8 @@ Texts are cut into overlapping fragments at content-defined anchors, so that
 equal strings always fall under the same anchor.  Fragments whose anchor
 repeats meet in one partition, where a suffix order with common prefix
 lengths is built column by column over all of them.  Under an anchor with very
-many places, strings are counted by their digests instead, so that no task
-needs all of its fragments.
+many places, fragments are dealt out in parts and strings are compared by their
+digests instead, so that no task needs all of them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +72,16 @@ def anchored_runs(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.
     return first, last, place[first], gram[place[first]].view(np.int64)
 
 
-def repeated_starts(strings: list[bytes], length: int) -> np.ndarray:
+def _common_prefixes(strings: list[bytes], most: int) -> np.ndarray:
+    """How many bytes every string but the first shares with the one before it, up to ``most``."""
+    sizes = np.minimum([len(s) for s in strings], most)
+    table = np.frombuffer(b"".join(s[:most].ljust(most + 1, b"\0") for s in strings), dtype=np.uint8).reshape(-1, most + 1)
+    differ = table[1:] != table[:-1]
+    differ[:, most] = True
+    return np.minimum(np.argmax(differ, axis=1), np.minimum(sizes[1:], sizes[:-1]))
+
+
+def repeated_starts(strings: list[bytes], length: int, anchors: list[int] | None = None) -> np.ndarray:
     """Places in the joined strings where ``length`` bytes start that also start at another place.
 
     Suffixes of all strings are put in order together, the shortest first:
@@ -79,21 +90,27 @@ def repeated_starts(strings: list[bytes], length: int) -> np.ndarray:
     Burrows-Wheeler transform, and its common prefix with its neighbours is
     one more than the smallest between their tails.  Each round reads and
     writes the order once from front to back.
+
+    ``anchors`` are places in the strings, if wanted strings only start up to
+    there and equal ones always at the same distance.  The suffixes from there
+    on are sorted at once, and only what is before them needs rounds.
     """
     data = np.frombuffer(b"".join(strings), dtype=np.uint8)
-    sizes = np.fromiter(map(len, strings), dtype=np.int64, count=len(strings))
-    starts = np.cumsum(sizes) - sizes
+    starts = np.cumsum([0, *map(len, strings)])[:-1]
     count = len(strings)
-    before = np.where(sizes > 0, data[np.maximum(starts + sizes - 1, 0)], BEGIN).astype(np.uint8)
+    sizes = np.array([len(s) for s in strings] if anchors is None else anchors, dtype=np.int64)
+    tails = [s[size:] for s, size in zip(strings, sizes.tolist())]
+    live, at = np.array(sorted(range(count), key=tails.__getitem__), dtype=np.int64), np.arange(count)
     common = np.zeros(count + 1, dtype=np.min_scalar_type(length))
-    source = np.full(count, -1, dtype=np.int32)
-    live, at = np.arange(count), np.arange(count)  # strings by the place of their last suffix
+    common[1:-1] = _common_prefixes([tails[i] for i in live.tolist()], length)
+    source = (starts + sizes)[live].astype(np.int32)
+    before = np.where(sizes > 0, data[np.maximum(starts + sizes - 1, 0)], BEGIN).astype(np.uint8)[live]
     for size in range(1, int(sizes.max(initial=0)) + 1):
         going = sizes[live] >= size
         live, at = live[going], at[going]
         order = np.argsort(before, kind="stable")
-        rank = np.empty(len(order), dtype=np.int64)
-        rank[order] = np.arange(len(order))
+        rank = np.empty(len(order), dtype=np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
         place, symbol = rank[at], before[at]
 
         def shared(low: np.ndarray, high: np.ndarray, same: np.ndarray) -> np.ndarray:
@@ -149,8 +166,11 @@ def _runs_of(batch: pa.RecordBatch, length: int) -> tuple[bytes, np.ndarray, tup
     return whole, sizes, anchored_runs(np.frombuffer(whole, dtype=np.uint8), sizes, length)
 
 
-def _repeated_anchors(rows: DataFrame, length: int, crowd: int) -> tuple[np.ndarray, np.ndarray]:
-    """A bit for every hash value under which some anchor repeats, and the anchors with over ``crowd`` places in order."""
+def _repeated_anchors(rows: DataFrame, length: int, crowd: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bit for every hash value under which some anchor repeats, and the anchors with over ``crowd`` places.
+
+    These come in order, with the number of parts of about ``crowd`` places that each is dealt out in.
+    """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 1 << 20):
             found, times = np.unique(_runs_of(batch, length)[2][3], return_counts=True)
@@ -161,25 +181,26 @@ def _repeated_anchors(rows: DataFrame, length: int, crowd: int) -> tuple[np.ndar
               .groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1")
               .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"),
-                   F.collect_list(F.when(F.col("times") > crowd, F.col("anchor"))).alias("crowded")))
+                   F.collect_list(F.when(F.col("times") > crowd, F.struct("anchor", "times"))).alias("crowded")))
     bits, crowded = np.zeros(FILTER_BITS // 8, dtype=np.uint8), []
     for row in filled.toLocalIterator():
         part = np.frombuffer(row.bits, dtype=np.uint8)
         bits[(row.bucket - 1) * len(part):row.bucket * len(part)] = part
         crowded += row.crowded
-    return bits, np.sort(np.array(crowded, dtype=np.int64))
+    anchors, times = np.array(sorted(crowded), dtype=np.int64).reshape(-1, 2).T
+    return bits, anchors, times // crowd + 1
 
 
-def _fragments(rows: DataFrame, repeated: np.ndarray, crowded: np.ndarray, length: int) -> DataFrame:
-    """``kind, anchor, anchor_at, fragment, texts, starts``: fragments with repeated anchors and where they occur.
+def _fragments(rows: DataFrame, repeated: np.ndarray, crowded: np.ndarray, parts: np.ndarray, length: int) -> DataFrame:
+    """``kind, part, anchor, anchor_at, fragment, texts, starts``: fragments with repeated anchors and where they occur.
 
     A fragment of a crowded anchor names two places at most; if a batch has
     more, all of them are in a row of their own, which can go to any task.
     """
-    shared = rows.sparkSession.sparkContext.broadcast((repeated, crowded))
+    shared = rows.sparkSession.sparkContext.broadcast((repeated, crowded, parts))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, crowded = shared.value
+        bits, crowded, parts = shared.value
         for batch in small_batches(batches, "text", 1 << 20):
             keys = batch["text_key"].to_numpy()
             whole, sizes, (first, last, at, anchor) = _runs_of(batch, length)
@@ -197,104 +218,138 @@ def _fragments(rows: DataFrame, repeated: np.ndarray, crowded: np.ndarray, lengt
                 [pa.array([k for k, _, _ in number], pa.int64()), pa.array([p for _, p, _ in number], pa.int32()),
                  pa.array([f for _, _, f in number], pa.binary())], ["anchor", "anchor_at", "fragment"])
             own = found["anchor"].to_numpy()
-            crowd = np.searchsorted(crowded, own, side="right") > np.searchsorted(crowded, own)
+            nearest = np.searchsorted(crowded, own)
+            crowd = np.searchsorted(crowded, own, side="right") > nearest
+            part = np.zeros(len(own), dtype=np.int32)
+            for i in np.flatnonzero(crowd).tolist():
+                part[i] = crc32(found["fragment"][i].as_py()) % parts[nearest[i]]
             more = crowd & (times > 2)
             nth = np.arange(len(order)) - np.repeat(np.cumsum(times) - times, times)
             for kind, chosen, places in ((np.where(crowd, CROWDED, FEW), np.ones(len(own), dtype=bool), ~np.repeat(more, times) | (nth < 2)),
                                          (np.full(len(own), FURTHER), more, np.repeat(more, times))):
                 counts = np.bincount(group[order[places]], minlength=len(own))[chosen]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(kind[chosen].astype(np.int32)), *found.filter(pa.array(chosen)).columns,
+                    [pa.array(kind[chosen].astype(np.int32)), pa.array(part[chosen]), *found.filter(pa.array(chosen)).columns,
                      list_array(keys[text][order[places]], counts), list_array(place[order[places]].astype(np.int32), counts)],
-                    ["kind", *found.schema.names, "texts", "starts"])
+                    ["kind", "part", *found.schema.names, "texts", "starts"])
+
+    return map_batches(rows.select("text_key", "text"), cut, "kind int, part int, anchor long, anchor_at int, "
+                                                             "fragment binary, texts array<long>, starts array<int>")
 
-    return map_batches(rows.select("text_key", "text"), cut, "kind int, anchor long, anchor_at int, fragment binary, "
-                                                             "texts array<long>, starts array<int>")
+
+class Piece(NamedTuple):
+    """A fragment with its anchor's place in it and the places that have it, as arrays of texts and of starts in them."""
+    fragment: bytes
+    anchor_at: int
+    texts: list[np.ndarray]
+    starts: list[np.ndarray]
+
+    @property
+    def repeats(self) -> bool:
+        return len(self.texts) > 1 or len(self.texts[0]) > 1
+
+
+def _pieces(group: pa.Table) -> list[Piece]:
+    """The different fragments of a group."""
+    pieces: dict[bytes, Piece] = {}
+    for batch in group.to_batches():
+        texts, starts = batch["texts"], batch["starts"]
+        keys, places = texts.values.to_numpy(), starts.values.to_numpy()
+        for fragment, at, a, b, c, d in zip(batch["fragment"].to_pylist(), batch["anchor_at"].to_pylist(),
+                                            *(ends for o in (texts.offsets.to_pylist(), starts.offsets.to_pylist()) for ends in (o, o[1:]))):
+            piece = pieces.setdefault(fragment, Piece(fragment, at, [], []))
+            piece.texts.append(keys[a:b])
+            piece.starts.append(places[c:d])
+    return list(pieces.values())
 
 
 def _covered(fragments: DataFrame, length: int, collection_bytes: int = 1 << 18) -> DataFrame:
     """``text_key, start, stop`` of the bytes that repeated strings cover.
 
-    Fragments of a crowded anchor are dealt out by their own bytes.  One with
-    several places repeats as a whole; the strings of the others are counted
-    by digest over all tasks, together with those of the former.
+    Fragments of a crowded anchor are dealt out in parts.  Strings that repeat
+    within a part are found there, as whole stretches; the others are counted
+    by digest over all parts.
     """
     schema = pa.schema([("text_key", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
                         ("high", pa.int64()), ("low", pa.int64())])
 
-    def spans(pieces: list[tuple[bytes, list, list]], starts: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    def spans(pieces: list[Piece], starts: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         """Places of repeated strings, as spans in every text that has the fragment."""
-        texts, firsts, stops, offset = [], [], [], 0
-        for fragment, keys, places in pieces:
-            if sum(map(len, keys)) > 1:
-                ranges = [(0, len(fragment))]
+        texts, places, ranges, offset = [], [], [], 0
+        for piece in pieces:
+            size = len(piece.fragment)
+            if piece.repeats:
+                own = [(0, size)]
             else:
-                own = starts[np.searchsorted(starts, offset):np.searchsorted(starts, offset + len(fragment))] - offset
-                cuts = np.flatnonzero(np.diff(own) > 1)
-                ranges = [(int(own[a]), int(own[b]) + length) for a, b in
-                          zip([0, *(cuts + 1)], [*cuts, len(own) - 1])] if len(own) else []
-            offset += len(fragment)
-            for a, b in ranges:
-                for key, place in zip(keys, places):
-                    texts.append(key)
-                    firsts.append(place + a)
-                    stops.append(place + b)
+                found = starts[np.searchsorted(starts, offset):np.searchsorted(starts, offset + size)] - offset
+                cuts = np.flatnonzero(np.diff(found) > 1)
+                own = [(int(found[a]), int(found[b]) + length) for a, b in
+                       zip([0, *(cuts + 1)], [*cuts, len(found) - 1])] if len(found) else []
+            offset += size
+            for span in own:
+                texts += piece.texts
+                places += piece.starts
+                ranges += [span] * len(piece.texts)
         if texts:
-            columns = [pa.array(np.concatenate(c), t) for c, t in zip((texts, firsts, stops), schema.types)]
-            none = pa.nulls(len(columns[0]), pa.int64())
-            yield pa.RecordBatch.from_arrays([*columns, none, none], schema=schema)
-
-    def strings(pieces: list[tuple[bytes, list, list]]) -> Iterator[pa.RecordBatch]:
-        """The digest of every string, with its place if the fragment has only one."""
-        digests, texts, firsts = [], [], []
-        for fragment, keys, places in pieces:
-            count, once = len(fragment) - length + 1, sum(map(len, keys)) == 1
-            digests += [blake2b(fragment[i:i + length], digest_size=16).digest() for i in range(count)]
-            texts += [int(keys[0][0]) if once else None] * count
-            firsts += range(int(places[0][0]), int(places[0][0]) + count)
-        halves = np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2)
-        firsts = np.array(firsts, dtype=np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            (texts, firsts, firsts + length, halves[:, 0].copy(), halves[:, 1].copy()), schema.types)], schema=schema)
+            first, stop = np.repeat(np.array(ranges, dtype=np.int32), [len(t) for t in texts], axis=0).T
+            place = np.concatenate(places)
+            none = pa.nulls(len(place), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(texts)), pa.array(place + first), pa.array(place + stop),
+                                              none, none], schema=schema)
+
+    def strings(pieces: list[Piece]) -> Iterator[pa.RecordBatch]:
+        """Spans of the strings that repeat here, and the digest of every different string, with its place if it has only one."""
+        counts = np.array([len(p.fragment) - length + 1 for p in pieces])
+        halves = np.frombuffer(b"".join(blake2b(p.fragment[i:i + length], digest_size=16).digest()
+                                        for p, count in zip(pieces, counts.tolist()) for i in range(count)), dtype="<i8").reshape(-1, 2)
+        nth = np.arange(len(halves)) - np.repeat(np.cumsum(counts) - counts, counts)
+        order = np.lexsort(halves.T)
+        new = np.append(True, (halves[order[1:]] != halves[order[:-1]]).any(axis=1))
+        again = np.add.reduceat(np.repeat([1 + p.repeats for p in pieces], counts)[order], np.flatnonzero(new)) > 1
+        repeated = np.empty(len(order), dtype=bool)
+        repeated[order] = again[np.cumsum(new) - 1]
+        sizes = counts + length - 1
+        yield from spans(pieces, (np.repeat(np.cumsum(sizes) - sizes, counts) + nth)[repeated])
+        one = order[new]
+        text, first = (np.repeat([getattr(p, name)[0][0] for p in pieces], counts)[one] for name in ("texts", "starts"))
+        first = (first + nth[one]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(text, mask=again), *(pa.array(c) for c in (
+            first, first + np.int32(length), halves[one, 0], halves[one, 1]))], schema=schema)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, crowd = [], 0, []
+
+        def ordered() -> Iterator[pa.RecordBatch]:
+            return spans(held, repeated_starts([p.fragment for p in held], length, [p.anchor_at for p in held]))
+
         for group in key_groups(batches, ["kind", "key"]):
-            pieces: dict[bytes, tuple[list, list]] = {}
-            for fragment, keys, places in zip(group["fragment"].to_pylist(), group["texts"], group["starts"]):
-                known = pieces.setdefault(fragment, ([], []))
-                known[0].append(keys.values.to_numpy())
-                known[1].append(places.values.to_numpy())
-            found = [(fragment, *known) for fragment, known in pieces.items()]
+            found = _pieces(group)
             if group["kind"][0].as_py() == CROWDED:
                 crowd += found
                 if len(crowd) >= 1000:
-                    yield from spans([f for f in crowd if sum(map(len, f[1])) > 1], None)
                     yield from strings(crowd)
                     crowd = []
-            elif all(sum(map(len, keys)) > 1 for _, keys, _ in found):
+            elif all(p.repeats for p in found):
                 yield from spans(found, None)  # every string here repeats with its whole fragment
             elif len(found) > 1:
-                places = dict(zip(group["fragment"].to_pylist(), group["anchor_at"].to_pylist()))
-                possible = may_repeat([f for f, _, _ in found], [places[f] for f, _, _ in found], length)
+                possible = may_repeat([p.fragment for p in found], [p.anchor_at for p in found], length)
                 # whole repeats need no order of their own, but others may share part of them
-                yield from spans([f for f, p in zip(found, possible) if not p and sum(map(len, f[1])) > 1], None)
-                ordered = [f for f, p in zip(found, possible) if p]
-                if all(sum(map(len, keys)) > 1 for _, keys, _ in ordered):
-                    yield from spans(ordered, None)
+                yield from spans([p for p, may in zip(found, possible) if not may and p.repeats], None)
+                rest = [p for p, may in zip(found, possible) if may]
+                if all(p.repeats for p in rest):
+                    yield from spans(rest, None)
                     continue
-                held += ordered
-                size += sum(len(f) for f, _, _ in ordered)
+                held += rest
+                size += sum(len(p.fragment) for p in rest)
             if size >= collection_bytes:
-                yield from spans(held, repeated_starts([f for f, _, _ in held], length))
+                yield from ordered()
                 held, size = [], 0
         if held:
-            yield from spans(held, repeated_starts([f for f, _, _ in held], length))
+            yield from ordered()
         if crowd:
-            yield from spans([f for f in crowd if sum(map(len, f[1])) > 1], None)
             yield from strings(crowd)
 
-    key = (F.when(F.col("kind") == FEW, F.col("anchor")).when(F.col("kind") == CROWDED, F.xxhash64("fragment"))
+    key = (F.when(F.col("kind") == FEW, F.col("anchor")).when(F.col("kind") == CROWDED, F.xxhash64("anchor", "part"))
            .otherwise(F.xxhash64("fragment", F.get("texts", F.lit(0)))))
     dealt = fragments.withColumn("key", key).repartition("kind", "key").sortWithinPartitions("kind", "key")
     found = stored(map_batches(dealt, find, "text_key long, start int, stop int, high long, low long"), "repeated-places")

@@ -136,6 +136,38 @@ def test_suffix_order_finds_repeated_strings():
         assert substring_dedup.repeated_starts(strings, length).tolist() == [p for p, w in windows if times[w] > 1]
 
 
+def test_suffix_order_sorts_what_follows_an_anchor_at_once():
+    rng = random.Random(5)
+    for _ in range(40):
+        heads = ["".join(rng.choices("ab", k=rng.randint(0, 5))) for _ in range(9)]
+        strings = [f"{head}{rng.choice('XY')}{''.join(rng.choices('ab', k=rng.randint(0, 5)))}".encode() for head in heads]
+        places, at = [], 0
+        for head, s in zip(heads, strings):
+            places += [(at + i, s[i:i + 5]) for i in range(len(head) + 1) if len(head) < i + 5 <= len(s)]
+            at += len(s)
+        times = Counter(w for _, w in places)
+        found = substring_dedup.repeated_starts(strings, 5, [len(head) for head in heads])
+        assert [p for p, _ in places if p in set(found.tolist())] == [p for p, w in places if times[w] > 1]
+
+
+def test_strings_that_repeat_in_a_crowded_part_are_found_as_stretches(spark, monkeypatch):
+    passage = prose(20, 90)
+    texts = [f"{prose(100 + i, 50)} {passage} {prose(200 + i, 50)}" for i in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    tables, keep = {}, substring_dedup.stored
+
+    def noted(df, name):
+        tables[name] = keep(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(substring_dedup, "stored", noted)
+    removed = {r.n_removed for r in substring_dedup.without_repeats(rows, crowd=50).collect()}
+    assert min(removed) >= len(passage)
+    places = tables["repeated-places"].where("high IS NOT NULL AND text_key IS NOT NULL")
+    # each string of the passage has 60 places, of which hardly any is compared on its own
+    assert places.join(tables["repeated-strings"], ["high", "low"], "left_semi").count() < len(texts)
+
+
 def test_repeated_passages_equal_brute_force(documents):
     texts = [(t or "").encode() for t in TEXTS]
     windows = Counter(t[i:i + 200] for t in [*texts, texts[8]] for i in range(len(t) - 199))
